@@ -1,0 +1,66 @@
+"""Picking, numbering and scanning rows per key in ways that a hot key cannot overload."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` columns per key; nulls count as lowest.
+
+    This is an aggregation, so each task reduces a hot key to one row before the shuffle.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))
+    return latest.select(*keys, "latest.*").select(*rows.columns)
+
+
+def leader(item: str, votes: str) -> Column:
+    """Aggregate: the item with most votes, and the lowest such item in a tie."""
+    return F.min_by(item, F.struct(-F.col(votes), item))
+
+
+def with_place(rows: DataFrame, *order: Column | str, per: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each ``per`` group from 1 as ``place``.
+
+    A group is sorted in one task, so aggregate or limit the rows first.
+    """
+    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+
+
+def first_rows(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
+    """The first ``limit`` rows with their ``place``. Each task passes on only that many."""
+    return with_place(rows.orderBy(*order).limit(limit), *order)
+
+
+def with_every(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Repeat each row for every distinct value of a short list, such as candidates or blocks."""
+    listed = values.agg(F.collect_set(column)).scalar()
+    return rows.withColumn(column, listed).withColumn(column, F.explode(column))
+
+
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, span: int
+) -> DataFrame:
+    """Add ``running_max``: the key's greatest ``value`` up to and including this ``position``.
+
+    One window per key would sort a hot key in a single task. Here a task sees only ``span``
+    consecutive integer positions, plus one number that sums up all earlier spans. Keys must not be
+    null.
+    """
+    rows = rows.withColumn("span_no", F.expr(f"{position} div {span}"))
+    earlier = Window.partitionBy(*keys).orderBy("span_no")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*keys, "span_no")
+        .agg(F.max(value).alias("span_max"))
+        .select(*keys, "span_no", F.max("span_max").over(earlier).alias("carried"))
+    )
+    so_far = Window.partitionBy(*keys, "span_no").orderBy(position)
+    return (
+        rows.withColumn("running_max", F.max(value).over(so_far))
+        .join(carried, [*keys, "span_no"])
+        .withColumn("running_max", F.greatest("running_max", "carried"))
+        .drop("span_no", "carried")
+    )

@@ -1,0 +1,109 @@
+"""Bringing votes that were delivered by file together with those that arrived live."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.basics import non_empty, total
+from tallyhall.operators import lookups, validation
+from tallyhall.operators.integrity import time_order
+from tallyhall.schemas import BOOLEAN, LONG, TEXT, struct
+from tallyhall.sources.tables import BatchFolder, KeyedLayout, KeyedTable
+
+# An entry sums up any number of votes under one id. Summing up entries again gives an entry, in
+# whatever order and however often they come, which is what makes a repeated merge harmless.
+_LEDGER = KeyedLayout(
+    struct(
+        vote_id=TEXT,
+        only_in_files=BOOLEAN,
+        received=LONG,
+        candidate_id=TEXT,
+        in_files=BOOLEAN,
+        disputed=BOOLEAN,
+    ),
+    keys=("vote_id",),
+)
+
+_APPLIED = struct(file_name=TEXT, department_code=TEXT, block=TEXT, added_votes=LONG)
+
+
+class VoteLedger:
+    """One entry per vote id. A live vote outranks a file vote, and an earlier one a later one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, folder, _LEDGER)
+
+    def merge_live(self, valid: DataFrame) -> None:
+        """Add valid typed votes."""
+        self._merge(valid, from_file=False)
+
+    def merge_files(self, lines: DataFrame, candidates: DataFrame) -> None:
+        """Add the valid votes among the lines of vote files."""
+        payload = validation.LINE_PAYLOAD
+        fields = (payload.text(name).alias(name) for name in ("vote_id", "candidate_id", "ingestion_ts"))
+        self._merge(validation.valid_payloads(lines, payload, candidates).select(*fields), from_file=True)
+
+    def read(self) -> DataFrame:
+        """Each id with its candidate, its ``origin``, and whether its votes name several."""
+        origin = F.when(F.col("only_in_files"), "file").when(F.col("in_files"), "both")
+        entries = self._table.read().withColumn("origin", origin.otherwise("live"))
+        return entries.select("vote_id", "candidate_id", "origin", "disputed")
+
+    def _merge(self, votes: DataFrame, from_file: bool) -> None:
+        entries = votes.select(
+            "vote_id",
+            F.lit(from_file).alias("only_in_files"),
+            time_order("ingestion_ts").alias("received"),
+            "candidate_id",
+            F.lit(from_file).alias("in_files"),
+            F.lit(False).alias("disputed"),
+            F.lit(True).alias("touched"),
+        )
+        both = entries.unionByName(self._table.read(), allowMissingColumns=True)
+        merged = both.groupBy("vote_id").agg(
+            F.min(F.struct("only_in_files", "received", "candidate_id")).alias("first"),
+            F.max("in_files").alias("in_files"),
+            (F.max("disputed") | (F.min("candidate_id") != F.max("candidate_id"))).alias("disputed"),
+            F.max("touched").alias("touched"),
+        )
+        self._table.upsert(merged.where("touched").select("vote_id", "first.*", "in_files", "disputed"))
+
+
+def backfill_departments(
+    stored: DataFrame, lines: DataFrame, communes: DataFrame, candidates: DataFrame, folder: str
+) -> DataFrame:
+    """Add the valid votes of files to the stored department counts, each file only once.
+
+    ``folder/applied_files`` records what every file contributed. The table that is written to
+    ``folder/votes_by_department_block`` and returned is always ``stored`` plus that record.
+    """
+    spark = stored.sparkSession
+    applied = BatchFolder(spark, f"{folder}/applied_files")
+    known = applied.read(_APPLIED).select("file_name").distinct()
+    new_lines = lines.join(lookups.broadcast_if_small(known), "file_name", "anti")
+    applied.append(_contributions(new_lines, communes, candidates))
+
+    added = applied.read(_APPLIED).where(F.col("added_votes") > 0)
+    both = stored.unionByName(added, allowMissingColumns=True)
+    updated = both.groupBy("department_code", "block").agg(
+        total("votes_count").alias("stored_votes"),
+        total("added_votes").alias("added_votes"),
+        (total("votes_count") + total("added_votes")).alias("votes_count"),
+    )
+    return BatchFolder(spark, f"{folder}/votes_by_department_block").replace(updated)
+
+
+def _contributions(lines: DataFrame, communes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Countable votes per file, department and block. A file without any still gets a row."""
+    payload = validation.LINE_PAYLOAD
+    votes = validation.classify_payloads(lines, payload, candidates).select(
+        "file_name",
+        "error_reason",
+        payload.text("city_code").alias("city_code"),
+        payload.text("candidate_id").alias("candidate_id"),
+    )
+    counts = F.isnull("error_reason") & non_empty("department_code")
+    return (
+        lookups.enrich_votes(votes, communes, candidates)
+        .groupBy("file_name", "department_code", F.col("candidate_block").alias("block"))
+        .agg(F.count_if(counts).alias("added_votes"))
+    )

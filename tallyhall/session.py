@@ -1,0 +1,51 @@
+"""Creating a Spark session, and sharing it between actions."""
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
+
+# These settings only affect speed. Results are the same in any session and any time zone.
+_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Outputs have a handful of partition values; keeping a file open for each avoids a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    name: str = "tallyhall", master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
+    """A session tuned for these jobs. Without ``master``, spark-submit's choice applies."""
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows cached while the block uses them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once. Waits for all, then raises the first failure."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

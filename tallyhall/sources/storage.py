@@ -1,0 +1,107 @@
+"""Folders on whichever file system Spark is configured for, and shared working space."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhall.session import is_local
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects behind ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder, at ``path``."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents unless they exist."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with ``prefix``; none if there is no folder."""
+    files, location = _locate(spark, folder)
+    if not files.exists(location):
+        return []
+    names = (status.getPath().getName() for status in files.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    files, location = _locate(spark, source)
+    if exists(spark, target):
+        raise FileExistsError(target)
+    if not files.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time, or fail if the file system does not keep it."""
+    files, location = _locate(spark, path)
+    files.setTimes(location, epoch_millis, -1)
+    if files.getFileStatus(location).getModificationTime() != epoch_millis:
+        raise OSError(f"The file system of {path} does not let modification times be set")
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing uses yet, in the shared folder named by ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared work folder that is removed again when the block ends."""
+    folder = new_work_folder(spark, purpose)
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows to shared storage and return a scan of them.
+
+    This cuts the lineage in a way that survives the loss of executors. It also gives the optimizer
+    the true size of the rows, which ``checkpoint()`` does not.
+    """
+    spark = rows.sparkSession
+    path = path or new_work_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which is huge where the size is unknown. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

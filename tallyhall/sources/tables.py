@@ -1,0 +1,165 @@
+"""Parquet folders that can be appended to, replaced and upserted while others read them.
+
+Every write goes to a hidden folder first and is then renamed to ``batch=<number>-<label>``. Readers
+therefore never see half a write, a retry of a labelled write does nothing, and no file is ever
+overwritten. Like Spark's own checkpoints, this needs a file system with atomic renames.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhall.operators.grouping import latest_per_key
+from tallyhall.schemas import TEXT, struct
+from tallyhall.sources import storage
+
+_PREFIX = "batch="
+_FULL = "-full"
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame of that schema without rows."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+@dataclass(frozen=True)
+class BatchFolder:
+    """A folder of numbered batches. A *full* batch supersedes all those before it."""
+
+    spark: SparkSession
+    path: str
+
+    def batches(self) -> list[str]:
+        """The names of all batches, oldest first."""
+        names = storage.list_names(self.spark, self.path, _PREFIX)
+        return [name.removeprefix(_PREFIX) for name in names]
+
+    def current_batches(self) -> list[str]:
+        """The last full batch and those after it. Older ones may be archived at any time."""
+        return self.batches_since(_FULL)
+
+    def batches_since(self, ending: str) -> list[str]:
+        """The last batch whose name has that ending and those after it; all if there is none."""
+        batches = self.batches()
+        marked = [position for position, name in enumerate(batches) if name.endswith(ending)]
+        return batches[max(marked, default=0) :]
+
+    def path_of(self, batch: str) -> str:
+        """The folder that holds the files of one batch."""
+        return f"{self.path}/{_PREFIX}{batch}"
+
+    def latest_path(self) -> str:
+        """The folder of the newest batch."""
+        batches = self.batches()
+        if not batches:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return self.path_of(batches[-1])
+
+    def next_number(self) -> int:
+        """The number that the next batch will get."""
+        return _number_after(self.batches())
+
+    def commit(
+        self, write: Callable[[str], None], label: str | None = None, full: bool = False
+    ) -> str:
+        """Let ``write`` fill a new batch, unless one has that label. Returns the batch's name."""
+        ending = f"-{label or uuid.uuid4().hex}{_FULL if full else ''}"
+        batches = self.batches()
+        for batch in batches:
+            if batch.lstrip("0123456789") == ending:
+                return batch
+        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        write(hidden)
+        batch = f"{_number_after(batches):09d}{ending}"
+        storage.rename(self.spark, hidden, self.path_of(batch))
+        return batch
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows to the table, and return them as written."""
+        return self.read(rows.schema, [self.commit(rows.write.parquet, label)])
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make these rows the whole table, and return them as written."""
+        return self.read(rows.schema, [self.commit(rows.write.parquet, label, full=True)])
+
+    def read(self, schema: StructType, batches: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the current or the given batches. ``schema`` may ask for ``batch`` too."""
+        batches = self.current_batches() if batches is None else batches
+        if not batches:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self.path_of, batches)).select(*schema.names)
+
+
+def _number_after(batches: list[str]) -> int:
+    return int(batches[-1].split("-")[0]) + 1 if batches else 0
+
+
+@dataclass(frozen=True)
+class KeyedLayout:
+    """The columns of a table that holds one row per key, and the order in which it is read."""
+
+    schema: StructType
+    keys: tuple[str, ...]
+    descending: tuple[str, ...] = ()
+    versioned_by: tuple[str, ...] = ()
+
+    def order(self) -> list[Column]:
+        """The keys as sort expressions."""
+        return [F.desc(key) if key in self.descending else F.asc(key) for key in self.keys]
+
+
+class KeyedTable:
+    """A table with one row per key, where a write costs only as much as the rows it changes.
+
+    Of the rows written for a key, the one with the greatest ``versioned_by`` columns counts, and
+    among equals the one written last. One job at a time may write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: KeyedLayout, compact_after: int = 16):
+        self.folder = BatchFolder(spark, path)
+        self.layout = layout
+        self._compact_after = compact_after
+
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Create the table, empty or from rows with distinct keys. An existing table is kept."""
+        storage.make_folder(self.folder.spark, self.folder.path)
+        if rows is not None and not self.folder.batches():
+            self._write_whole(rows)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert or replace rows with distinct keys."""
+        self.folder.commit(rows.sortWithinPartitions(*self.layout.order()).write.parquet, label)
+        if self._is_fragmented():
+            self.compact()
+
+    def read(self) -> DataFrame:
+        """The current rows. Filters on key columns reach the Parquet files."""
+        layout, batches = self.layout, self.folder.current_batches()
+        if len(batches) <= 1:
+            return self.folder.read(layout.schema, batches)
+        written = self.folder.read(struct(*layout.schema, batch=TEXT), batches)
+        latest = latest_per_key(written, layout.keys, [*layout.versioned_by, "batch"])
+        return latest.select(*layout.schema.names)
+
+    def compact(self) -> None:
+        """Rewrite the table as one batch, so that reading it needs no shuffle."""
+        self._write_whole(self.read())
+
+    def _write_whole(self, rows: DataFrame) -> None:
+        order = self.layout.order()
+        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        self.folder.commit(clustered.write.parquet, full=True)
+
+    def _is_fragmented(self) -> bool:
+        # Waiting until the changes outweigh the base keeps all rewrites linear in the data.
+        batches = self.folder.current_batches()
+        if len(batches) % self._compact_after:
+            return False
+        spark = self.folder.spark
+        base, *changes = (storage.stored_bytes(spark, self.folder.path_of(b)) for b in batches)
+        return sum(changes) >= base
