@@ -28,7 +28,7 @@ def lenient_count(value: Column) -> Column:
 def _whole_part(decimal_text: Column) -> Column:
     # The double only screens out extreme exponents; it is too coarse for the value itself.
     magnitude = F.abs(decimal_text.try_cast("double"))
-    before_point = F.substring_index(decimal_text, ".", 1)
+    before_point = F.substring_index(F.regexp_replace(decimal_text, r"^[+-]?\.", "0."), ".", 1)
     return (
         F.when(magnitude < 1, 0)
         .when(~F.lower(decimal_text).contains("e"), before_point.try_cast("long"))

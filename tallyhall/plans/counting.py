@@ -18,7 +18,7 @@ from tallyhall.sources.logs import FolderLog
 from tallyhall.sources.replay import replay_in_order
 from tallyhall.streaming import dedup, event_time, freshness
 from tallyhall.streaming.counters import CountStore, start_counts
-from tallyhall.streaming.election_night import ElectionNight
+from tallyhall.streaming.election_night import ElectionNight, NightOutputs
 from tallyhall.streaming.runtime import wait_for
 
 logger = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def election_night_run(spark: SparkSession, data_dir: str, work_dir: str | None
     """Run the whole chain over the raw log, and report the leading block of each department."""
     night = _election_night(Dataset(spark, data_dir), Workspace(spark, work_dir))
     night.catch_up()
-    return reports.leading_blocks(night.serving.read().department_block).drop("bloc_label")
+    return reports.leading_blocks(night.outputs.serving.read().department_block).drop("bloc_label")
 
 
 def stream_freshness_monitor(
@@ -125,5 +125,5 @@ def _run_count(spark: SparkSession, data_dir: str, work_dir: str | None, count:
 
 
 def _election_night(data: Dataset, work: Workspace) -> ElectionNight:
-    raw = FolderLog(data.spark, data.path("vote_log"))
-    return ElectionNight(raw, data["candidates"], work.folder, work.run.checkpoint, raw_topics=())
+    raw, outputs = FolderLog(data.spark, data.path("vote_log")), NightOutputs(data.spark, work.folder)
+    return ElectionNight(raw, data["candidates"], outputs, work.run.checkpoint, raw_topics=())

@@ -9,8 +9,12 @@ from pathlib import Path
 FOLDER = Path(__file__).parent
 
 
+def complete(query: str) -> str:
+    """The query as one statement together with the shared expressions."""
+    return f"{(FOLDER / '_shared.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def statements(folder: Path = FOLDER) -> dict[str, str]:
-    """The statements in a folder by name, each complete with the shared expressions."""
-    shared = (FOLDER / "_shared.sql").read_text(encoding="utf-8")
+    """The complete statement of each file in a folder, by name."""
     files = sorted(folder.glob("[a-z]*.sql"))
-    return {file.stem: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})" for file in files}
+    return {file.stem: complete(file.read_text(encoding="utf-8")) for file in files}

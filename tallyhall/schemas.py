@@ -69,6 +69,7 @@ MESSAGE = struct(
     msg_key=BinaryType(),
     msg_value=TEXT,
 )
+TEXT_KEYED_MESSAGE = struct(*without(MESSAGE, "msg_key", "msg_value"), msg_key=TEXT, msg_value=TEXT)
 
 CITY_MINUTE = struct(city_code=TEXT, minute_bucket=TEXT, candidate_id=TEXT, votes_count=LONG)
 CANDIDATE_CITY = struct(candidate_id=TEXT, city_code=TEXT, minute_bucket=TEXT, votes_count=LONG)

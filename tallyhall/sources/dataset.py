@@ -9,7 +9,7 @@ from tallyhall.sources.logs import stream_parquet
 
 TABLES = {
     "votes": schemas.VOTE,
-    "vote_log": schemas.MESSAGE,
+    "vote_log": schemas.TEXT_KEYED_MESSAGE,
     "vote_file_lines": schemas.FILE_LINE,
     "count_updates": schemas.MESSAGE,
     "stored_city_minute": schemas.CITY_MINUTE,

@@ -30,9 +30,10 @@ class VoteTables:
         """The valid votes, in the declared columns."""
         return self._read("valid", self._folder.batches())
 
-    def rejected(self) -> DataFrame:
+    def rejected(self, **extra_columns: DataType) -> DataFrame:
         """The votes that are still rejected, with their ``error_reason``."""
-        return self._read("rejected", self._folder.batches_since(_REVALIDATED), error_reason=TEXT)
+        batches = self._folder.batches_since(_REVALIDATED)
+        return self._read("rejected", batches, error_reason=TEXT, **extra_columns)
 
     def quarantined(self) -> DataFrame:
         """File name and text of the lines that held no JSON object."""
@@ -45,7 +46,7 @@ class VoteTables:
         batches = self._folder.batches()
         return (
             self._read("valid", batches, **columns)
-            .union(self._read("rejected", self._folder.batches_since(_REVALIDATED), **columns))
+            .union(self.rejected(**extra_columns))
             .union(self._read("quarantined", batches, **columns))
         )
 
@@ -54,7 +55,7 @@ class VoteTables:
 
         Returns the checked votes with their ``old_reason`` and ``new_reason``.
         """
-        rejects = self.rejected().withColumnRenamed("error_reason", "old_reason")
+        rejects = self.rejected(file_name=TEXT).withColumnRenamed("error_reason", "old_reason")
         label = f"{self._folder.next_number()}{_REVALIDATED}"
         batch = self._commit(classify_votes(rejects, candidates), label)
         checked = self._folder.read(struct(*self._schema, old_reason=TEXT, error_reason=TEXT), [batch])

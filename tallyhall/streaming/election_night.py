@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.blocks import OTHER_BLOCK
@@ -34,27 +34,33 @@ _COUNTS = (
 )
 
 
+class NightOutputs:
+    """The logs and tables that the chain keeps in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.validated = FolderLog(spark, f"{folder}/validated")
+        self.counts = CountStore(spark, f"{folder}/counts")
+        self.changelog = FolderLog(spark, f"{folder}/changelog")
+        self.serving = ServingStore(spark, f"{folder}/serving")
+
+
 class ElectionNight:
     """The three stages between a raw log and the serving tables.
 
-    Results go to the folder ``output`` and progress to ``checkpoint``. Made again with the same
-    folders, the chain resumes without losing or recounting a message.
+    Made again with the same outputs and ``checkpoint`` folder, the chain resumes without losing or
+    recounting a message.
     """
 
     def __init__(
         self,
         raw: MessageLog,
         candidates: DataFrame,
-        output: str,
+        outputs: NightOutputs,
         checkpoint: str,
         raw_topics: tuple[str, ...] = (RAW_TOPIC,),
     ):
-        spark = candidates.sparkSession
-        self.validated = FolderLog(spark, f"{output}/validated")
-        self.counts = CountStore(spark, f"{output}/counts")
-        self.changelog = FolderLog(spark, f"{output}/changelog")
-        self.serving = ServingStore(spark, f"{output}/serving")
-        self.stages = {"validate": self._validate, "count": self._count, "load": self._load}
+        self.outputs = outputs
+        self.stages = (self._validate, self._count, self._load)
         self._raw = raw
         self._raw_topics = raw_topics
         self._candidates = candidates
@@ -66,31 +72,30 @@ class ElectionNight:
 
     def start(self, interval: str) -> list[StreamingQuery]:
         """Start all stages side by side, each looking for new input at that interval."""
-        return [job for start_stage in self.stages.values() for job in start_stage(interval)]
+        return [job for start_stage in self.stages for job in start_stage(interval)]
 
     def catch_up(self) -> None:
         """Carry everything that has arrived through all stages, and check that it adds up."""
         arrived = self.raw_messages().count()
-        for start_stage in self.stages.values():
+        for start_stage in self.stages:
             wait_for(*start_stage())
-        kpis = self.counts.rejection_kpis().first()
+        kpis = self.outputs.counts.rejection_kpis().first()
         counted = kpis.valid_votes + kpis.rejected_votes
         # Messages may have come in between the first count and the validator's start.
         if counted != arrived and not arrived < counted <= self.raw_messages().count():
             raise UnbalancedCounts(
-                f"{arrived} raw messages, but {kpis.valid_votes} valid "
-                f"and {kpis.rejected_votes} rejected votes"
+                f"{arrived} raw messages, but {kpis.valid_votes} valid and {kpis.rejected_votes} rejected votes"
             )
 
     def _validate(self, interval: str | None = None) -> list[StreamingQuery]:
         run = Run(f"{self._checkpoint}/validator", interval)
         raw = self._raw.stream(*self._raw_topics)
-        return [start_validator(raw, self._candidates, self.validated, run)]
+        return [start_validator(raw, self._candidates, self.outputs.validated, run)]
 
     def _count(self, interval: str | None = None) -> list[StreamingQuery]:
-        run = Run(f"{self._checkpoint}/counts", interval)
-        return start_counts(self.validated.stream(), self.counts, self.changelog, run, _COUNTS)
+        run, outputs = Run(f"{self._checkpoint}/counts", interval), self.outputs
+        return start_counts(outputs.validated.stream(), outputs.counts, outputs.changelog, run, _COUNTS)
 
     def _load(self, interval: str | None = None) -> list[StreamingQuery]:
-        run = Run(f"{self._checkpoint}/loader", interval)
-        return [start_loader(self.changelog.stream(*LOADED_TOPICS), self.serving, run)]
+        run, outputs = Run(f"{self._checkpoint}/loader", interval), self.outputs
+        return [start_loader(outputs.changelog.stream(*LOADED_TOPICS), outputs.serving, run)]

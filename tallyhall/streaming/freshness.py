@@ -14,7 +14,7 @@ from tallyhall.functions.basics import non_empty, total
 from tallyhall.operators.counts import BY_CITY_MINUTE
 from tallyhall.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP, VALID_TOPIC, struct
 from tallyhall.sources.tables import BatchFolder
-from tallyhall.streaming.election_night import ElectionNight
+from tallyhall.streaming.election_night import ElectionNight, NightOutputs
 from tallyhall.streaming.runtime import wait_for
 
 READING = struct(
@@ -29,7 +29,9 @@ READING = struct(
 )
 
 
-def take_reading(night: ElectionNight, readings: BatchFolder, goal_seconds: float = 10.0) -> DataFrame:
+def take_reading(
+    raw: DataFrame, outputs: NightOutputs, readings: BatchFolder, goal_seconds: float = 10.0
+) -> DataFrame:
     """Append and return the backlog in votes of each stage and of the chain from end to end.
 
     ``seconds_behind`` is the longest wait since the previous reading: the time since the oldest
@@ -52,39 +54,42 @@ def take_reading(night: ElectionNight, readings: BatchFolder, goal_seconds: floa
         "seconds_behind": seconds,
         "within_goal": seconds <= goal_seconds,
     }
-    reading = _backlogs(night).join(waiting, "stage", "left").withColumns(measures)
+    reading = _backlogs(raw, outputs).join(waiting, "stage", "left").withColumns(measures)
     return readings.append(reading.select(*READING.names))
 
 
 def track_catch_up(night: ElectionNight, readings: BatchFolder) -> DataFrame:
     """Let the chain catch up, with a reading at the start and after each stage. Returns all."""
-    take_reading(night, readings)
-    for start_stage in night.stages.values():
+    take_reading(night.raw_messages(), night.outputs, readings)
+    for start_stage in night.stages:
         wait_for(*start_stage())
-        take_reading(night, readings)
+        take_reading(night.raw_messages(), night.outputs, readings)
     return readings.read(READING)
 
 
-def _backlogs(night: ElectionNight) -> DataFrame:
+def _backlogs(raw: DataFrame, outputs: NightOutputs) -> DataFrame:
     """Per stage, the votes that have ``arrived`` and the ``backlog`` among them.
 
     Counting and loading are measured on the city counts, which are the largest and slowest.
     """
-    # Listed from the end of the chain to its start, so that no stage seems ahead of its input.
     in_a_city = F.when(non_empty("city_code"), F.col("votes_in_minute"))
     parts = [
-        night.serving.read().city_minute.agg(F.sum("votes_count").alias("served")),
-        night.counts.read(BY_CITY_MINUTE).agg(
+        outputs.serving.read().city_minute.agg(F.sum("votes_count").alias("served")),
+        outputs.counts.read(BY_CITY_MINUTE).agg(
             F.sum("votes_in_minute").alias("counted"), F.sum(in_a_city).alias("servable")
         ),
-        night.validated.read().agg(
+        outputs.validated.read().agg(
             F.count("*").alias("validated"), F.count_if(F.col("topic") == VALID_TOPIC).alias("valid")
         ),
-        night.raw_messages().agg(F.count("*").alias("raw")),
+        raw.agg(F.count("*").alias("raw")),
     ]
     figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     steps = {"validate": ("raw", "validated"), "count": ("valid", "counted"), "load": ("servable", "served")}
-    stages = {name: (total(given), total(given) - total(done)) for name, (given, done) in steps.items()}
+    # The tables are not listed at one instant, so a stage can seem to be ahead of its input.
+    stages = {
+        name: (total(given), F.greatest(total(given) - total(done), F.lit(0)))
+        for name, (given, done) in steps.items()
+    }
     stages["end_to_end"] = (total("raw"), sum(backlog for _, backlog in stages.values()))
     rows = (
         F.struct(F.lit(name).alias("stage"), arrived.alias("arrived"), backlog.alias("backlog"))
