@@ -60,7 +60,7 @@ def votes_by_party(candidate_city: DataFrame, candidates: DataFrame, colours: Da
 
 def votes_per_minute(city_minute: DataFrame) -> DataFrame:
     """The national series. Spellings of one instant are added up; unreadable ones are left out."""
-    series = _minute_totals(city_minute).withColumn("label", minute_label("ts"))
+    series = _sum_by(_timed_buckets(city_minute), "ts").withColumn("label", minute_label("ts"))
     return with_place(series, "ts")
 
 
@@ -130,7 +130,7 @@ def all_panels(tables: Serving[DataFrame], candidates: DataFrame, communes: Data
         _panel("candidate", candidate_ranking(by_candidate, candidates), "candidate_id", "candidate_name"),
         _panel("party", _party_totals(by_candidate, candidates), "party"),
         _panel("block", votes_by_block(by_candidate, candidates), "block"),
-        _panel("minute", _minute_totals(by_city), F.unix_millis("ts")),
+        _panel("minute", _sum_by(_timed_buckets(by_city), F.unix_millis("ts").alias("millis")), "millis"),
         _panel("commune", top_communes(by_city, communes), "city_code", "commune"),
         _map_or_fallback(tables, communes),
     ]
@@ -165,10 +165,9 @@ def _party_totals(candidate_city: DataFrame, candidates: DataFrame) -> DataFrame
     return _sum_by(named, "party")
 
 
-def _minute_totals(city_minute: DataFrame) -> DataFrame:
+def _timed_buckets(city_minute: DataFrame) -> DataFrame:
     # Summing per spelling first leaves only a few buckets to parse.
-    buckets = _sum_by(city_minute, "minute_bucket")
-    return _sum_by(with_readable_minute(buckets), "ts")
+    return with_readable_minute(_sum_by(city_minute, "minute_bucket"))
 
 
 def _map_or_fallback(tables: Serving[DataFrame], communes: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ judged_objects AS (
     FROM vote_objects, formats
 ),
 classified_messages AS (
-    SELECT vote_log.*, doc, error_reason, epoch_ms(msg_time) // 60000 * 60000 AS sent_minute
+    SELECT vote_log.*, doc, error_reason, epoch_us(msg_time) // 60000000 * 60000 AS sent_minute
     FROM vote_log JOIN judged_objects ON msg_value IS NOT DISTINCT FROM text
 ),
 valid_messages AS (SELECT * FROM classified_messages WHERE error_reason IS NULL),

@@ -9,7 +9,10 @@ FROM (
     UNION ALL
     SELECT 'block', block, NULL, sum(votes) FROM candidate_counts GROUP BY block
     UNION ALL
-    SELECT 'minute', epoch_ms(ts)::VARCHAR, NULL, sum(votes) FROM city_counts WHERE ts IS NOT NULL GROUP BY 2
+    SELECT 'minute', (epoch_us(ts) // 1000)::VARCHAR, NULL, sum(votes)
+    FROM city_counts
+    WHERE ts IS NOT NULL
+    GROUP BY 2
     UNION ALL
     SELECT 'commune', city_code, commune, votes_count FROM ranked_communes WHERE place <= 10
     UNION ALL

@@ -138,7 +138,7 @@ def test_three_kinds_of_commune_get_three_profiles(spark, candidates):
 def test_the_forecast_beats_repeating_the_previous_quarter_and_never_looks_ahead(spark, data, exact, folder):
     rows = rows_of(estimates.vote_volume_forecast(spark, data.folder, folder))
     used = "FROM valid_votes WHERE region_code <> '' AND cast_at IS NOT NULL"
-    cast = Counter(exact(f"SELECT region_code, epoch_ms(cast_at) // 900000 * 900 {used}"))
+    cast = Counter(exact(f"SELECT region_code, epoch_us(cast_at) // 900_000_000 * 900 {used}"))
     assert len(rows) == 16 * len({region for region, _ in cast})
     assert all(actual == cast[region, start.timestamp()] and guess >= 0 for region, start, actual, guess in rows)
 
