@@ -1,4 +1,7 @@
-"""Turning loosely typed JSON counts into 64-bit integers. No value makes these fail."""
+"""Turning loosely typed JSON counts into 64-bit integers. No value makes these fail.
+
+Each function takes a field's text and its variant, which is read only if the text is no integer.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,20 +12,16 @@ _INTEGER_TEXT = r"\A *[+-]?\d+ *\z"
 _DECIMAL_TEXT = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def strict_count(value: Column) -> Column:
-    """A variant number cut toward zero, or integer text; null for anything else or too large."""
-    kind, text = json_type(value), value.try_cast("string")
-    return F.when(kind == "number", value.try_cast("long")).when(
-        (kind == "string") & text.rlike(_INTEGER_TEXT), text.try_cast("long")
+def strict_count(text: Column, value: Column) -> Column:
+    """A number cut toward zero, or integer text; null for anything else, or beyond 64 bits."""
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("long")).when(
+        json_type(value) == "number", value.try_cast("long")
     )
 
 
-def lenient_count(value: Column) -> Column:
+def lenient_count(text: Column, value: Column) -> Column:
     """Like ``strict_count``, but text may also have a fraction and an exponent."""
-    kind, text = json_type(value), value.try_cast("string")
-    return F.when(kind == "number", value.try_cast("long")).when(
-        (kind == "string") & text.rlike(_DECIMAL_TEXT), _whole_part(F.trim(text))
-    )
+    return F.coalesce(strict_count(text, value), F.when(text.rlike(_DECIMAL_TEXT), _whole_part(F.trim(text))))
 
 
 def _whole_part(decimal_text: Column) -> Column:
@@ -30,7 +29,7 @@ def _whole_part(decimal_text: Column) -> Column:
     magnitude = F.abs(decimal_text.try_cast("double"))
     before_point = F.substring_index(F.regexp_replace(decimal_text, r"^[+-]?\.", "0."), ".", 1)
     return (
-        F.when(magnitude < 1, 0)
-        .when(~F.lower(decimal_text).contains("e"), before_point.try_cast("long"))
+        F.when(~F.lower(decimal_text).contains("e"), before_point.try_cast("long"))
+        .when(magnitude < 1, 0)
         .when(magnitude < 1e19, decimal_text.try_cast("decimal(38,18)").try_cast("long"))
     )

@@ -1,22 +1,25 @@
 """Reading and editing JSON payloads whose fields may have any type.
 
-The validation rules tell ``true`` from ``"true"`` and ``0`` from ``"0"``, which a declared schema
-cannot. A payload is therefore parsed once into a map of variants, one per top-level field.
+A payload is parsed once, into a map from field name to text. The rules also tell ``true`` from
+``"true"`` and ``0`` from ``"0"``, which that text does not. Only the few rows where this is in doubt
+are parsed again, as variants, which keep the types but are slower to read.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from tallyhall.functions.basics import evaluated_once, translate
+from tallyhall.functions.basics import evaluated_once, non_empty, translate
 
-# The JSON values that count as "not given", as to_json spells them.
-_FALSY = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Numbers that a variant would spell differently: 2.0 becomes 2, and very long ones are cut.
-_RESPELLED_NUMBER = r"\.0+[\s,\]}]|\d{39}"
+# Besides null and "", the JSON values that count as "not given", as the parser spells them.
+_FALSY = ("0", "0.0", "-0.0", "false", "[]", "{}")
+
+_START_OF_NON_STRING = r"\A[-\d\[{tf\"]"
+_FLAT_VALUE = r'(?:"(?:[^"\\]++|\\.)*+"|[^,}]++)'
 
 
 def to_compact_json(value: Column) -> Column:
@@ -25,7 +28,7 @@ def to_compact_json(value: Column) -> Column:
 
 
 def typed_fields(text: Column | str, schema: StructType) -> Column:
-    """One column per field of ``schema``, read from a JSON object in a single parse.
+    """One column per field of ``schema``, read from text that is known to be a JSON object.
 
     A text column holds the JSON text of a value that is no string. A value that does not fit its
     column is null and leaves the other columns alone.
@@ -36,13 +39,7 @@ def typed_fields(text: Column | str, schema: StructType) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-        "ARRAY": "array",
-        "OBJECT": "object",
-    }
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
     return F.when(value.isNotNull(), F.coalesce(translate(spark_type, names), F.lit("number")))
 
 
@@ -50,8 +47,8 @@ def json_type(value: Column) -> Column:
 class Payload:
     """Expressions over the JSON objects in the text column ``source``.
 
-    ``parse`` adds the column of parsed fields that all other methods read. Field names are
-    matched exactly, at the top level only, and must be plain identifiers.
+    ``parse`` adds the column that all other methods read. Field names are matched exactly, and at
+    the top level only.
     """
 
     source: str
@@ -59,111 +56,110 @@ class Payload:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """Add the parsed fields, null unless the whole text is one strict JSON object."""
-        # The parser stops after the first value and ignores whatever follows. Placing the text
-        # in an array, ahead of its own hash, shows whether anything did follow.
+        # The parser stops after the first value and ignores whatever follows. Placing the text in
+        # an array, ahead of its own hash, shows whether anything did follow.
         seal = F.xxhash64(self.source).cast("string")
-        sealed = F.concat(F.lit("["), self.source, F.lit(","), seal, F.lit("]"))
-        fields = F.when(
-            F.try_variant_get("sealed_payload", "$[1]", "string") == seal,
-            F.try_variant_get("sealed_payload", "$[0]", "map<string,variant>"),
+        sealed = F.concat(F.lit("["), self.source, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+        fields = F.get("sealed_payload", 0)
+        strict_fields = (
+            F.when(~F.get("sealed_payload", 1)["seal"].eqNullSafe(seal), None)
+            .when(self._may_nest(), F.when(F.try_parse_json(self.source).isNotNull(), fields))
+            .when(F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields), fields)
         )
         return (
-            rows.withColumn("sealed_payload", F.try_parse_json(sealed))
-            .withColumn(self.parsed, evaluated_once(fields))
+            rows.withColumn("sealed_payload", F.from_json(sealed, "array<map<string,string>>", _STRICT))
+            .withColumn(self.parsed, evaluated_once(strict_fields))
             .drop("sealed_payload")
         )
 
     @property
     def fields(self) -> Column:
-        """The map from field name to variant."""
+        """The map from name to text: a string unescaped, null as null, else the value's JSON."""
         return F.col(self.parsed)
 
+    @property
+    def variants(self) -> Column:
+        """The map from name to variant. Every use parses the text again."""
+        return F.try_parse_json(self.source).try_cast("map<string,variant>")
+
+    @property
+    def given_fields(self) -> Column:
+        """``fields`` without those that are null, ``""``, zero, false, ``[]`` or ``{}``."""
+        return F.map_filter(self.fields, self._is_given)
+
     @property
     def is_object(self) -> Column:
         """Whether the text is one strict JSON object with no field name twice."""
         return self.fields.isNotNull()
 
-    def is_true(self, name: str) -> Column:
-        """Whether the field is JSON ``true``; ``1`` and ``"true"`` are not."""
-        return F.expr(f"to_json({self._value(name)}) <=> 'true'")
+    def text(self, name: str) -> Column:
+        """The field's text, under its own name; null if it is absent or null."""
+        return self.fields[name].alias(name)
 
     def is_given(self, name: str) -> Column:
-        """False if the field is absent, null, ``""``, zero, false, ``[]`` or ``{}``."""
-        return F.expr(self._is_given(name))
+        """Whether the field is among the ``given_fields``."""
+        return self._is_given(F.lit(name), self.fields[name])
 
     def string(self, name: str) -> Column:
         """The field if it is a JSON string, else null."""
-        value = self._value(name)
-        return F.expr(f"IF(schema_of_variant({value}) = 'STRING', {value}::string, NULL)")
-
-    def text(self, name: str) -> Column:
-        """A string field unescaped, any other value as its JSON text; null if absent or null."""
-        return F.expr(self._text(name))
-
-    def first_given(self, *names: str) -> Column:
-        """The variant of the first of these fields that is given."""
-        cases = " ".join(f"WHEN {self._is_given(name)} THEN {self._value(name)}" for name in names)
-        return F.expr(f"CASE {cases} END")
-
-    def first_given_text(self, *names: str) -> Column:
-        """The text of the first of these fields that is given."""
-        cases = " ".join(f"WHEN {self._is_given(name)} THEN {self._text(name)}" for name in names)
-        return F.expr(f"CASE {cases} END")
-
-    def first_not_null(self, *names: str) -> Column:
-        """The variant of the first of these fields that is present and not null."""
-        values = [self._value(name) for name in names]
-        cases = " ".join(f"WHEN schema_of_variant({v}) != 'VOID' THEN {v}" for v in values)
-        return F.expr(f"CASE {cases} END")
+        text = self.fields[name]
+        checked = F.when(self._is_string(F.lit(name)), text)
+        return F.when(text.rlike(_START_OF_NON_STRING), checked).otherwise(text)
+
+    def boolean(self, name: str) -> Column:
+        """The field if it is JSON ``true`` or ``false``; null for ``1``, ``"true"`` and all else."""
+        text = self.fields[name]
+        value = F.when(text.isin("true", "false"), text == "true")
+        may_be_quoted = F.col(self.source).contains(F.concat(text, F.lit('"'))) | self._escapes_ascii()
+        return F.when(may_be_quoted, F.when(~self._is_string(F.lit(name)), value)).otherwise(value)
+
+    def columns(self, schema: StructType) -> list[Column]:
+        """What ``typed_fields`` gives for a schema of text and booleans, without another parse."""
+        booleans = {field.name for field in schema if field.dataType == BooleanType()}
+        return [self.boolean(name).alias(name) if name in booleans else self.text(name) for name in schema.names]
 
     def with_fields(self, *columns: str) -> Column:
         """The object's text with one field added or overwritten per named text column.
 
         All other fields keep their values and JSON types.
         """
-        source, present, replaced = F.col(self.source), F.map_keys(self.fields), F.lit([*columns])
-        others = F.map_filter(self.fields, lambda name, _: ~name.isin(*columns))
+        # Each member is led by a comma here, so that any can be cut out or joined on.
+        members = F.concat(F.lit(","), self._after_opening_brace())
+        replaced = rf',\s*+"(?:{"|".join(columns)})"\s*+:\s*+{_FLAT_VALUE}'
+        is_flat = ~(self._may_nest() | F.col(self.source).contains("[") | self._escapes_ascii())
         kept = (
-            F.when(~F.arrays_overlap(present, replaced), source)
-            .when(source.rlike(_RESPELLED_NUMBER), self._copy_of(others))
-            .otherwise(F.to_json(others))
-        )
-        added = to_compact_json(F.struct(*columns))
-        nothing_kept = F.size(F.array_except(present, replaced)) == 0
-        return F.when(nothing_kept, added).otherwise(_joined_objects(added, kept))
-
-    def _copy_of(self, fields: Column) -> Column:
-        """The given fields as an object, with every value but strings copied from the source."""
-        as_written = F.from_json(self.source, "map<string,string>")
-
-        def member(name: Column, value: Column, written: Column) -> Column:
-            is_string = F.schema_of_variant(value) == "STRING"
-            spelled = F.coalesce(F.when(~is_string, written), F.to_json(value))
-            return F.concat(F.to_json(name.cast("variant")), F.lit(":"), spelled)
-
-        members = F.map_values(F.map_zip_with(fields, as_written, member))
-        return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-
-    def _value(self, name: str) -> str:
-        if not name.isidentifier():
-            raise ValueError(f"Not a plain field name: {name!r}")
-        return f"{self.parsed}['{name}']"
-
-    def _is_given(self, name: str) -> str:
-        falsy = ", ".join(f"'{spelling}'" for spelling in _FALSY)
-        return f"coalesce(to_json({self._value(name)}), 'null') NOT IN ({falsy})"
-
-    def _text(self, name: str) -> str:
-        # A variant forgets how a number was written, so the rare non-string is read again.
-        value = self._value(name)
-        return (
-            f"CASE WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT', 'VOID') "
-            f"THEN {value}::string "
-            f"WHEN {value} IS NOT NULL THEN get_json_object({self.source}, '$.{name}') END"
+            F.when(F.size(self.fields) == 0, "}")
+            .when(~F.arrays_overlap(F.map_keys(self.fields), F.lit([*columns])), members)
+            .when(is_flat, F.regexp_replace(members, replaced, ""))
+            .otherwise(self._members_except(columns))
         )
+        return F.concat(F.rtrim(to_compact_json(F.struct(*columns)), F.lit("}")), kept)
+
+    def _members_except(self, names: tuple[str, ...]) -> Column:
+        """The other members spelled anew, each led by a comma, and the closing brace."""
+
+        def member(name: Column, value: Column, text: Column) -> Column:
+            # A variant would spell 2.0 as 2, so only strings and nulls are taken from it.
+            spelled = F.coalesce(F.when(F.schema_of_variant(value) != "STRING", text), F.to_json(value))
+            whole = F.concat(F.lit(","), F.to_json(name.cast("variant")), F.lit(":"), spelled)
+            return F.when(~name.isin(*names), whole)
+
+        members = F.map_values(F.map_zip_with(self.variants, self.fields, member))
+        return F.concat(F.array_join(members, ""), F.lit("}"))
+
+    def _is_given(self, name: Column, text: Column) -> Column:
+        return F.when(text.isin(*_FALSY), self._is_string(name)).otherwise(non_empty(text))
+
+    def _is_string(self, name: Column) -> Column:
+        return F.schema_of_variant(self.variants[name]) == "STRING"
+
+    def _may_nest(self) -> Column:
+        return self._after_opening_brace().contains("{")
 
+    def _after_opening_brace(self) -> Column:
+        return F.ltrim(self.source, F.lit("{ \t\r\n"))
 
-def _joined_objects(flat: Column, other: Column) -> Column:
-    """The members of two non-empty JSON objects as one; the first holds no nested object."""
-    after_brace = F.ltrim(other, F.lit("{ \t\r\n"))
-    return F.concat(F.rtrim(flat, F.lit("}")), F.lit(","), after_brace)
+    def _escapes_ascii(self) -> Column:
+        """Whether a plain character is written as an escape, which would hide it from a search."""
+        source = F.col(self.source)
+        return source.contains("\\u00") & source.rlike(r"\\u00[2-7]")

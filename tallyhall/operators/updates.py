@@ -7,6 +7,7 @@ can never erase a good count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.basics import evaluated_once
 from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.functions.numbers import lenient_count, strict_count
 from tallyhall.functions.payloads import Payload
@@ -41,12 +42,13 @@ def decode_updates(messages: DataFrame) -> DataFrame:
     and candidate otherwise. The outcome is tombstone, malformed, bad_count, missing_key or stored.
     """
     for_department = F.col("topic") == BY_DEPARTMENT_BLOCK.topic
+    parsed = _PAYLOAD.parse(messages).withColumn("given", _PAYLOAD.given_fields)
     fields = F.when(for_department, _department_fields()).otherwise(_city_fields())
-    decoded = _PAYLOAD.parse(messages).select("*", F.inline(F.array(fields)))
-    completed = decoded.withColumns(
+    completed = parsed.select("*", F.inline(F.array(fields))).withColumns(
         {
             "area_code": F.coalesce("area", F.when(~for_department, _in_key(_CITY_IN_KEY))),
             "choice": F.coalesce("named", F.when(~for_department, _in_key(_CANDIDATE_IN_KEY))),
+            "votes_count": evaluated_once(F.when(F.isnull("count_name"), 0).otherwise(strict_count(*_sent_count()))),
         }
     )
     outcome = (
@@ -100,9 +102,9 @@ def count_outcomes(decoded: DataFrame) -> DataFrame:
 def clean_counts(messages: DataFrame) -> DataFrame:
     """Force the count in each JSON update to a whole number, and say if it was one."""
     objects = _PAYLOAD.parse(messages).where(_PAYLOAD.is_object)
-    sent = objects.withColumn("sent", _PAYLOAD.first_not_null(*_MINUTE_VOTES, *_DEPARTMENT_VOTES))
-    verdict = F.when(F.isnull("sent"), "missing").when(F.isnull("whole"), "junk")
-    return sent.withColumn("whole", lenient_count(F.col("sent"))).select(
+    named = objects.withColumn("count_name", _first_name(_PAYLOAD.fields, _MINUTE_VOTES + _DEPARTMENT_VOTES))
+    verdict = F.when(F.isnull("count_name"), "missing").when(F.isnull("whole"), "junk")
+    return named.withColumn("whole", lenient_count(*_sent_count())).select(
         "topic",
         "partition_no",
         "msg_offset",
@@ -127,25 +129,35 @@ def compact_changelog(messages: DataFrame) -> DataFrame:
 
 def _department_fields() -> Column:
     return F.struct(
-        _PAYLOAD.first_given_text(*_DEPARTMENT).alias("area"),
+        _first_given(_DEPARTMENT).alias("area"),
         F.lit("").alias("minute_bucket"),
-        F.coalesce(_PAYLOAD.first_given_text(*_BLOCK), F.lit(OTHER_BLOCK)).alias("named"),
-        _count(_DEPARTMENT_VOTES).alias("votes_count"),
+        _first_given(_BLOCK, default=OTHER_BLOCK).alias("named"),
+        _first_name(F.col("given"), _DEPARTMENT_VOTES).alias("count_name"),
     )
 
 
 def _city_fields() -> Column:
     return F.struct(
-        _PAYLOAD.first_given_text(*_CITY).alias("area"),
-        F.coalesce(_PAYLOAD.first_given_text(*_MINUTE), F.lit("")).alias("minute_bucket"),
-        _PAYLOAD.first_given_text(*_CANDIDATE).alias("named"),
-        _count(_MINUTE_VOTES).alias("votes_count"),
+        _first_given(_CITY).alias("area"),
+        _first_given(_MINUTE, default="").alias("minute_bucket"),
+        _first_given(_CANDIDATE).alias("named"),
+        _first_name(F.col("given"), _MINUTE_VOTES).alias("count_name"),
     )
 
 
-def _count(names: tuple[str, ...]) -> Column:
-    """The count under one of these names: 0 if there is none, and null if it is unusable."""
-    return strict_count(F.coalesce(_PAYLOAD.first_given(*names), F.lit(0).cast("variant")))
+def _first_given(names: tuple[str, ...], default: str | None = None) -> Column:
+    given = F.col("given")
+    return F.coalesce(*(given[name] for name in names), F.lit(default))
+
+
+def _first_name(fields: Column, names: tuple[str, ...]) -> Column:
+    """The first of the names that has a value among the fields."""
+    return F.coalesce(*(F.when(fields[name].isNotNull(), name) for name in names))
+
+
+def _sent_count() -> tuple[Column, Column]:
+    """The text and the variant of the field that the column ``count_name`` names."""
+    return _PAYLOAD.fields[F.col("count_name")], _PAYLOAD.variants[F.col("count_name")]
 
 
 def _in_key(pattern: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.basics import evaluated_once, non_empty
 from tallyhall.functions.payloads import Payload, to_compact_json, typed_fields
 from tallyhall.operators.lookups import broadcast_if_small, candidate_ids
-from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE
+from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, without
 
 MALFORMED_PAYLOAD = "MALFORMED_PAYLOAD"
 INVALID_SIGNATURE = "INVALID_SIGNATURE"
@@ -30,6 +30,9 @@ UNKNOWN_CITY_KEY = "UNKNOWN"
 MESSAGE_PAYLOAD = Payload("msg_value")
 LINE_PAYLOAD = Payload("line_text")
 
+_TOPIC_SCHEMAS = {VALID_TOPIC: VOTE, REJECTED_TOPIC: REJECTED_VOTE}
+_ORIGIN = ("partition_no", "msg_offset", "msg_time")
+
 
 def flag_broken_rules(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add one never-null flag per rule to typed votes."""
@@ -56,7 +59,7 @@ def valid_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 def classify_payloads(rows: DataFrame, payload: Payload, candidates: DataFrame) -> DataFrame:
     """Parse the JSON vote in each row and add its ``error_reason``. No text makes this fail."""
     flags = {
-        "bad_signature": ~payload.is_true("signature_ok"),
+        "bad_signature": ~payload.boolean("signature_ok").eqNullSafe(True),
         "missing_id": ~payload.is_given("vote_id"),
     }
     matched = _flag_unknown_candidate(payload.parse(rows), payload.string("candidate_id"), candidates)
@@ -79,6 +82,7 @@ def route_messages(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     payload = MESSAGE_PAYLOAD
     is_valid = F.col("error_reason").isNull()
     wrapped = to_compact_json(F.struct("error_reason", F.col("msg_value").alias("raw_payload")))
+    key = F.when(payload.is_given("city_code"), payload.text("city_code")).otherwise(UNKNOWN_CITY_KEY)
     value = (
         F.when(is_valid, F.col("msg_value"))
         .when(payload.is_object, payload.with_fields("error_reason"))
@@ -89,7 +93,7 @@ def route_messages(raw: DataFrame, candidates: DataFrame) -> DataFrame:
         "partition_no",
         F.when(is_valid, VALID_TOPIC).otherwise(REJECTED_TOPIC).alias("topic"),
         "msg_time",
-        F.coalesce(payload.first_given_text("city_code"), F.lit(UNKNOWN_CITY_KEY)).alias("msg_key"),
+        key.alias("msg_key"),
         value.alias("msg_value"),
         "error_reason",
     )
@@ -97,9 +101,16 @@ def route_messages(raw: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def typed_messages(routed: DataFrame, topic: str) -> DataFrame:
     """The messages of the valid or the rejected topic, in that topic's declared columns."""
-    schema = {VALID_TOPIC: VOTE, REJECTED_TOPIC: REJECTED_VOTE}[topic]
     messages = routed.where(F.col("topic") == topic)
-    return messages.select("partition_no", "msg_offset", "msg_time", typed_fields("msg_value", schema))
+    return messages.select(*_ORIGIN, typed_fields("msg_value", _TOPIC_SCHEMAS[topic]))
+
+
+def typed_from_raw(raw: DataFrame, candidates: DataFrame, topic: str) -> DataFrame:
+    """What ``typed_messages`` gives after ``route_messages``, with one parse instead of two."""
+    schema, payload = _TOPIC_SCHEMAS[topic], MESSAGE_PAYLOAD
+    on_topic = classify_payloads(raw, payload, candidates).where(F.isnull("error_reason") == (topic == VALID_TOPIC))
+    fields = payload.columns(without(schema, "error_reason"))
+    return on_topic.select(*_ORIGIN, *fields, "error_reason").select(*_ORIGIN, *schema.names)
 
 
 def rule_failure_matrix(votes: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import counts, reports
 from tallyhall.operators.timelines import with_readable_time
-from tallyhall.operators.validation import typed_messages
-from tallyhall.plans.inputs import classified_votes, routed_messages, valid_votes
+from tallyhall.plans.inputs import classified_votes, typed_stream, valid_votes
 from tallyhall.plans.settings import REPLAY_BATCHES
 from tallyhall.plans.workspace import Workspace
 from tallyhall.schemas import VALID_TOPIC
@@ -17,7 +16,7 @@ from tallyhall.sources.dataset import Dataset
 from tallyhall.sources.logs import FolderLog
 from tallyhall.sources.replay import replay_in_order
 from tallyhall.streaming import dedup, event_time, freshness
-from tallyhall.streaming.counters import CountStore, start_counts
+from tallyhall.streaming.counters import CountStore, start_count
 from tallyhall.streaming.election_night import ElectionNight, NightOutputs
 from tallyhall.streaming.runtime import wait_for
 
@@ -85,7 +84,7 @@ def stream_event_time_counts(
 ) -> DataFrame:
     """Keep one-minute counts by the time of casting, which late messages correct."""
     work = Workspace(spark, work_dir)
-    valid = typed_messages(routed_messages(Dataset(spark, data_dir)), VALID_TOPIC)
+    valid = typed_stream(Dataset(spark, data_dir), VALID_TOPIC)
     table = work.keyed_table("cast_counts", event_time.CAST_COUNTS)
     wait_for(event_time.start_cast_counts(valid, table, work.run))
     return table.read()
@@ -109,9 +108,9 @@ def stream_counts_with_lateness_limit(
 def stream_dedup_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pass on the first valid message of each vote id."""
     work = Workspace(spark, work_dir)
-    routed = routed_messages(Dataset(spark, data_dir), one_batch=True)
+    valid = typed_stream(Dataset(spark, data_dir), VALID_TOPIC, one_batch=True)
     output = work.table("first_copies")
-    wait_for(dedup.start_deduplication(typed_messages(routed, VALID_TOPIC), output, work.run))
+    wait_for(dedup.start_deduplication(valid, output, work.run))
     first_copies = output.read(dedup.FIRST_COPY)
     return first_copies.select("vote_id", "partition_no", "msg_offset", "candidate_id", "city_code")
 
@@ -119,8 +118,8 @@ def stream_dedup_votes(spark: SparkSession, data_dir: str, work_dir: str | None
 def _run_count(spark: SparkSession, data_dir: str, work_dir: str | None, count: counts.Count) -> DataFrame:
     work = Workspace(spark, work_dir)
     store = CountStore(spark, work.path("counts"))
-    routed = routed_messages(Dataset(spark, data_dir))
-    wait_for(*start_counts(routed, store, work.log("changelog"), work.run, [count]))
+    votes = typed_stream(Dataset(spark, data_dir), count.input_topic)
+    wait_for(start_count(votes, count, store, work.log("changelog"), work.run))
     return store.read(count)
 
 

@@ -19,9 +19,9 @@ def classified_votes(data: Dataset) -> DataFrame:
     return validation.classify_votes(data["votes"], data["candidates"])
 
 
-def routed_messages(data: Dataset, one_batch: bool = False) -> DataFrame:
-    """The raw log as a stream of valid and rejected messages."""
-    return validation.route_messages(data.stream("vote_log", one_batch), data["candidates"])
+def typed_stream(data: Dataset, topic: str, one_batch: bool = False) -> DataFrame:
+    """The valid or the rejected messages of the raw log, as a stream of typed columns."""
+    return validation.typed_from_raw(data.stream("vote_log", one_batch), data["candidates"], topic)
 
 
 def stored_tables(data: Dataset) -> Serving[DataFrame]:

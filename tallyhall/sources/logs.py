@@ -16,6 +16,7 @@ ARRIVAL_ORDER = ("msg_time", "partition_no", "msg_offset")
 
 _KAFKA_SCHEME = "kafka://"
 _BATCH_BYTES_PER_CORE = 512 << 20
+_WORTH_SPREADING_BYTES = range(512 << 10, 16 << 20)
 
 # monotonically_increasing_id numbers the rows of one task in its lowest 33 bits.
 _OFFSETS_PER_BATCH = 1 << 33
@@ -30,6 +31,18 @@ def file_stream_reader(spark: SparkSession, one_batch: bool = False) -> DataStre
     return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
 
 
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows of one smallish file among all cores; any other input is left as it is.
+
+    Spark would give such a file to a single task, although its JSON takes seconds to parse. Larger
+    inputs are split by the scan itself and are never shuffled for this.
+    """
+    spark = rows.sparkSession
+    if storage.is_file(spark, path) and storage.stored_bytes(spark, path) in _WORTH_SPREADING_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, one_batch: bool = False
 ) -> DataFrame:
@@ -65,7 +78,7 @@ class FolderLog:
         schema = struct(*without(MESSAGE, "topic"), batch=TEXT, topic=TEXT)
         self._create()
         messages = stream_parquet(self.spark, self.path, schema)
-        return _of_topics(messages, topics).select(*MESSAGE.names)
+        return spread_for_parsing(_of_topics(messages, topics).select(*MESSAGE.names), self.path)
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         """Add rows of ``topic``, ``msg_key`` and ``msg_value``.

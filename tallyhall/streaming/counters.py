@@ -41,29 +41,34 @@ class CountStore:
         )
 
 
-def start_counts(
-    routed: DataFrame,
-    store: CountStore,
-    changelog: MessageLog,
-    run: Run,
-    counts: Sequence[Count] = ALL_COUNTS,
-) -> list[StreamingQuery]:
-    """Start one job per count over a stream of the validator's messages.
+def start_count(
+    votes: DataFrame, count: Count, store: CountStore, changelog: MessageLog, run: Run
+) -> StreamingQuery:
+    """Keep one count over a stream of typed messages.
 
     After every batch, the groups that changed are written to their table and to the changelog as
     absolute values. There is no lateness limit, so every vote counts, and a minute is published
     while it is still open.
     """
-    return [_start_count(routed, count, store.table(count), changelog, run) for count in counts]
+    table = store.table(count)
 
-
-def _start_count(
-    routed: DataFrame, count: Count, table: KeyedTable, changelog: MessageLog, run: Run
-) -> StreamingQuery:
     def publish(changed: DataFrame, label: str) -> None:
         with cached(changed):
             table.upsert(changed, label)
             changelog.append(count.to_messages(changed), label)
 
-    counted = count.aggregate(typed_messages(routed, count.input_topic))
-    return run.part(count.name).start(counted, publish)
+    return run.part(count.name).start(count.aggregate(votes), publish)
+
+
+def start_counts(
+    validated: DataFrame,
+    store: CountStore,
+    changelog: MessageLog,
+    run: Run,
+    counts: Sequence[Count] = ALL_COUNTS,
+) -> list[StreamingQuery]:
+    """Start one job per count over a stream of the validator's messages."""
+    return [
+        start_count(typed_messages(validated, count.input_topic), count, store, changelog, run)
+        for count in counts
+    ]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.basics import non_empty
-from tallyhall.functions.payloads import typed_fields
 from tallyhall.operators import lookups, validation
 from tallyhall.schemas import FILE_VOTE, RAW_TOPIC, SET_ASIDE_TOPIC, TEXT
 from tallyhall.sources.logs import MessageLog
@@ -56,12 +55,11 @@ def start_importer(
     The checkpoint remembers the files that were read, so importing again adds only new ones.
     """
     payload = validation.LINE_PAYLOAD
-    text = F.col("line_text")
     classified = validation.classify_payloads(lines, payload, candidates).select(
-        typed_fields(F.when(payload.is_object, text).otherwise("{}"), FILE_VOTE),
+        *payload.columns(FILE_VOTE),
         "error_reason",
         "file_name",
-        F.when(~payload.is_object, text).alias("line_text"),
+        F.when(~payload.is_object, F.col("line_text")).alias("line_text"),
     )
     return run.start(classified, tables.add)
 

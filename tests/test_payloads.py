@@ -1,6 +1,7 @@
 """JSON payloads and loosely typed numbers. The broken texts are made up for these tests."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from tallyhall.functions.numbers import lenient_count, strict_count
 from tallyhall.functions.payloads import Payload, json_type, typed_fields
 from tallyhall.schemas import BOOLEAN, TEXT, struct
 from tests.builders import frame
+from tests.comparing import same_json, strict_object
 
 PAYLOAD = Payload("text")
 
@@ -33,6 +35,26 @@ def test_only_one_whole_strict_object_is_accepted(spark):
     assert evaluate(spark, expected, PAYLOAD.is_object) == expected
 
 
+def test_randomly_damaged_text_is_judged_as_python_judges_it(spark):
+    chance, texts = random.Random(0), set()
+    for _ in range(5000):
+        text = list('{"a": "x\\"y", "b": -1.5e2, "c": [true, {"a": null, "b": {}}], "d": 0}')
+        for _ in range(chance.randint(1, 3)):
+            start = chance.randrange(len(text) + 1)
+            text[start : start + chance.randrange(3)] = chance.choice(["", *'{}[]",:\\ ab0.-\n'])
+        texts.add("".join(text))
+    expected = {text: strict_object(text) is not None for text in texts}
+    assert evaluate(spark, texts, PAYLOAD.is_object) == expected and 100 < sum(expected.values())
+
+
+def test_booleans_and_strings_are_told_from_their_lookalikes(spark):
+    booleans = {"true": True, "false": False, 'true, "b": "true"': True}
+    booleans |= dict.fromkeys(['"true"', '"\\u0074rue"', '"tru\\u0065"', "1", "null", "[true]"])
+    assert evaluate_field(spark, booleans, PAYLOAD.boolean("a")) == booleans
+    strings = {'"C01"': "C01", '"7"': "7", '"[]"': "[]", **dict.fromkeys(["7", "-1", "true", "[]", "1e400"])}
+    assert evaluate_field(spark, strings, PAYLOAD.string("a")) == strings
+
+
 def test_empty_values_of_every_type_are_not_given(spark):
     expected = dict.fromkeys(["null", '""', "0", "-0", "0.0", "-0.00", "0e5", "false", "[ ]", "{ }"], False)
     expected |= dict.fromkeys(['" "', '"0"', '"null"', '"false"', '"[]"', "7", "0.1", "true", "[0]"], True)
@@ -57,7 +79,7 @@ def test_text_unescapes_strings_and_spells_out_other_values(spark):
 def test_json_types(spark):
     expected = {'"true"': "string", "true": "boolean", "null": "null", "[1]": "array", '{"b": 1}': "object"}
     expected |= dict.fromkeys(["1", "0.0", "1e3", "9" * 50], "number")
-    assert evaluate_field(spark, expected, json_type(PAYLOAD.fields["a"])) == expected
+    assert evaluate_field(spark, expected, json_type(PAYLOAD.variants["a"])) == expected
 
 
 def test_setting_a_field_keeps_all_other_values_and_types(spark):
@@ -65,14 +87,14 @@ def test_setting_a_field_keeps_all_other_values_and_types(spark):
         {},
         {"é\n": "à\\", "nested": {"note": 1, "list": [None, {}]}, "none": None},
         {"whole": 2.0, "deep": [{"x": 100.0}], "text": "2.0", "none": None, "flag": True, "empty": ""},
+        {"text": ', "note": "x"}', "ends": "a,", "last": 2.0},
         {"huge": 10**45, "fraction": 0.25, "long": "x" * 20_000},
     ]
-    texts = [json.dumps({**fields, **old}) for fields in others for old in ({}, {"note": [1]})]
-    for text, changed in evaluate(spark, [*texts, " { } "], PAYLOAD.with_fields("note")).items():
-        expected = {**json.loads(text), "note": 'é"}'}
-        members = json.loads(changed, object_pairs_hook=list)
-        assert len(members) == len(expected) and 'é\\"}' in changed
-        assert json.dumps(json.loads(changed), sort_keys=True) == json.dumps(expected, sort_keys=True)
+    earlier = [{}, {"note": [1]}, {"note": None}, {"note": 'a",}\\'}]
+    texts = [json.dumps(both) for fields in others for old in earlier for both in (fields | old, old | fields)]
+    texts += [" { } ", '{"\\u006eote": 1, "b": 2}', '{\n"note"\t: 1e3 ,"b":2 }']
+    for text, changed in evaluate(spark, texts, PAYLOAD.with_fields("note")).items():
+        assert same_json(changed, {**json.loads(text), "note": 'é"}'}) and "é" in changed
 
 
 def test_one_odd_field_does_not_blank_the_other_typed_columns(spark):
@@ -84,7 +106,7 @@ def test_one_odd_field_does_not_blank_the_other_typed_columns(spark):
 def test_strict_counts(spark):
     expected = {"7": 7, "3.75": 3, "-3.75": -3, "1e3": 1000, '"7"': 7, '"-07"': -7, str(2**63 - 1): 2**63 - 1}
     expected |= dict.fromkeys(['"3.5"', '"1e3"', '"7 voix"', "true", "[1]", str(2**63), "1e30", f'"{2**63}"'])
-    assert evaluate_field(spark, expected, strict_count(PAYLOAD.fields["a"])) == expected
+    assert evaluate_field(spark, expected, strict_count(PAYLOAD.text("a"), PAYLOAD.variants["a"])) == expected
 
 
 def test_lenient_counts(spark):
@@ -92,4 +114,4 @@ def test_lenient_counts(spark):
     expected |= {f'"{2**63 - 1}.9"': 2**63 - 1, f'"-{2**63}"': -(2**63), '"0.99999999999999999999999"': 0}
     expected |= {'".99999999999999999999999"': 0, '"9007199254740993e0"': 9007199254740993}
     expected |= dict.fromkeys(['"x"', '""', '"NaN"', '"1d"', '"0x1"', '"1e999999999"', f'"{2**63}"', "false"])
-    assert evaluate_field(spark, expected, lenient_count(PAYLOAD.fields["a"])) == expected
+    assert evaluate_field(spark, expected, lenient_count(PAYLOAD.text("a"), PAYLOAD.variants["a"])) == expected
