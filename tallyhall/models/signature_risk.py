@@ -15,7 +15,7 @@ from tallyhall.functions.basics import total
 from tallyhall.functions.times import HOUR, parse_instant, period_number
 from tallyhall.models.evaluation import exact_sum
 from tallyhall.operators.integrity import STATION, at_a_station
-from tallyhall.operators.lookups import broadcast_if_small
+from tallyhall.operators.joins import broadcast_if_small
 from tallyhall.schemas import DOUBLE, LONG, TEXT, struct
 from tallyhall.sources.storage import materialize, scratch_folder
 from tallyhall.sources.tables import BatchFolder

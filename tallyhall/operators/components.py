@@ -1,9 +1,10 @@
 """Connected components of a graph that is too large for one machine.
 
-This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a component's size
-and not with the length of its chains. Neighbours are only ever reduced to their minimum, never
-collected, so a node may have any number of them.
+Each pass hooks every node to its lowest neighbour, follows those hooks upward a few times, and moves
+every edge to where its two ends arrived. This is the connect, shortcut and alter scheme of Liu and
+Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). The number of passes
+follows the logarithm of a component's size and not the length of its chains. Neighbours are only
+ever reduced to their minimum, so a node may have any number of them.
 """
 
 import itertools
@@ -11,43 +12,56 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.operators.joins import is_small, measured
 from tallyhall.sources.storage import materialize, scratch_folder
 
+_SHORTCUTS_PER_PASS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is the lowest node it is connected to.
 
     ``links`` has two columns of one orderable type. A node linked only to itself is left out.
     """
-    one, other = links.columns
-    edges = links.where(F.col(one) != F.col(other))
-    edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = edges.distinct()
-    with scratch_folder(links.sparkSession, "components") as folder:
+    with scratch_folder(links.sparkSession, "components") as scratch:
         for step in itertools.count():
-            edges = materialize(edges, f"{folder}/{step}")
+            edges = materialize(_downward(links), f"{scratch}/{step}/edges")
             if _forms_stars(edges):
                 break
-            edges = _small_star(_large_star(edges))
+            links = _contract(edges, f"{scratch}/{step}")
         centres = edges.select("low", "low").distinct()
         return materialize(edges.union(centres).toDF("node", "component"))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _downward(links: DataFrame) -> DataFrame:
+    """The distinct links between different nodes, each from its ``high`` to its ``low`` end."""
+    one, other = links.columns
+    proper = links.where(F.col(one) != F.col(other))
+    return proper.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
+
+
+def _contract(edges: DataFrame, scratch: str) -> DataFrame:
+    """Links with the same components as the edges, but closer to their lowest nodes."""
 
+    def as_lookup(pointers: DataFrame, name: str) -> DataFrame:
+        # There are no more pointers than edges.
+        pointers = pointers.toDF("node", "target")
+        return F.broadcast(pointers) if is_small(edges) else measured(pointers, f"{scratch}/{name}")
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Reconnect the higher neighbours of each node to the lowest one in its neighbourhood."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    ancestors = edges.groupBy("high").agg(F.min("low").alias("low"))
+    parents = as_lookup(ancestors, "parents")
+    for _ in range(_SHORTCUTS_PER_PASS):
+        ancestors = _follow(ancestors, "low", parents)
+    lifted = as_lookup(ancestors, "ancestors")
+    moved = _follow(_follow(edges.withColumn("origin", F.col("high")), "high", lifted), "low", lifted)
+    # Each edge now joins two ancestors, and the node that it came from is tied to the first.
+    return moved.select("high", F.explode(F.array("low", "origin")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Reconnect each node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+def _follow(rows: DataFrame, end: str, pointers: DataFrame) -> DataFrame:
+    """Move one end of each row to the node that it points to, if it points anywhere."""
+    joined = rows.join(pointers, F.col(end) == F.col("node"), "left")
+    return joined.withColumn(end, F.coalesce("target", end)).select(*rows.columns)
 
 
 def _forms_stars(edges: DataFrame) -> bool:

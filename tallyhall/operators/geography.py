@@ -1,12 +1,15 @@
 """Results on the map: where communes lie, which areas a block holds, and smoothed shares."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.basics import total
 from tallyhall.operators import lookups, spatial
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.grouping import leader
+from tallyhall.operators.joins import broadcast_if_small, is_small
 from tallyhall.operators.results import city_block_votes
 from tallyhall.schemas import DOUBLE, LONG, TEXT, struct
 from tallyhall.sources.storage import materialize
@@ -16,9 +19,14 @@ NEIGHBOUR_KM = 10.0
 
 _SMOOTHED = struct(city_code=TEXT, block=TEXT, votes=LONG, share=DOUBLE)
 
-# The groups whose shares are summed in each smoothing step, and the column that names each.
-_CELL, _SITE, _COMMUNE = range(3)
-_GROUP_COLUMNS = ("cell", "site", "entry_no")
+
+class _Block(NamedTuple):
+    """A political block, and the columns that hold a commune's votes and share for it."""
+
+    name: str
+    votes: str
+    share: str
+    national_share: float
 
 
 def check_outlines(communes: DataFrame, shapes: DataFrame, city_minute: DataFrame) -> DataFrame:
@@ -26,7 +34,7 @@ def check_outlines(communes: DataFrame, shapes: DataFrame, city_minute: DataFram
     listed = lookups.current_communes(communes, "code_departement", "centre")
     inside = spatial.locate_points(listed, "city_code", "centre", shapes)
     located = (
-        inside.join(lookups.broadcast_if_small(shapes.select("feature_no", "code")), "feature_no")
+        inside.join(broadcast_if_small(shapes.select("feature_no", "code")), "feature_no")
         .groupBy("city_code")
         .agg(F.min_by("code", "feature_no").alias("located_code"), F.count("*").alias("features"))
     )
@@ -56,14 +64,10 @@ def strongholds(
     near = spatial.find_neighbourhoods(led, "city_code", "centre", distance_km, per=["block"])
 
     # All communes of a cell are near each other, so only whole cells need connecting.
-    cells = near.points.select("city_code", "cell")
-    links = near.reach.join(cells.toDF("site", "one"), "site").join(cells.toDF("group", "other"), "group")
-    areas = connected_components(links.select("one", "other")).toDF("cell", "area")
-    members = near.points.join(areas, "cell", "left").select(
-        "city_code", "block", F.coalesce("area", "cell").alias("stronghold_id")
-    )
-    sizes = members.groupBy("stronghold_id").agg(F.count("*").alias("stronghold_size"))
-    return members.join(sizes, "stronghold_id").select(*members.columns, "stronghold_size")
+    areas = connected_components(near.reach.select("cell", "group_cell")).toDF("cell", "area")
+    members = near.points.join(areas, "cell", "left").withColumn("stronghold_id", F.coalesce("area", "cell"))
+    size = F.count("*").over(Window.partitionBy("stronghold_id"))
+    return members.select("city_code", "block", "stronghold_id", size.alias("stronghold_size"))
 
 
 def smoothed_shares(
@@ -86,71 +90,50 @@ def smoothed_shares(
     all_votes = sum(national.values())
     if not all_votes:
         return empty_frame(city_minute.sparkSession, _SMOOTHED)
-    columns = {f"block_{number}": block for number, block in enumerate(national)}
-    national_shares = {name: national[block] / all_votes for name, block in columns.items()}
+    blocks = [_Block(name, f"votes_{n}", f"share_{n}", national[name] / all_votes) for n, name in enumerate(national)]
 
     own_votes = counts.groupBy("city_code").agg(
-        *(F.sum(F.when(F.col("block") == b, F.col("votes"))).alias(name) for name, b in columns.items())
+        *(F.sum(F.when(F.col("block") == block.name, F.col("votes"))).alias(block.votes) for block in blocks)
     )
-    near = spatial.find_neighbourhoods(_mapped(communes), "entry_no", "centre", distance_km)
-    places = near.points.join(own_votes, "city_code", "left").fillna(0, list(columns))
-    fixed, weights = _smoothing_terms(places, near, national_shares, borrowed_votes)
+    places = _mapped(communes).join(own_votes, "city_code", "left").fillna(0)
+    near = spatial.find_neighbourhoods(places, "entry_no", "centre", distance_km)
+    reach = materialize(near.reach.select("site", "group", "size"))
 
-    shares = fixed.select(*_GROUP_COLUMNS, *(F.lit(s).alias(n) for n, s in national_shares.items()))
+    shares = near.points.drop("centre").withColumns({b.share: F.lit(b.national_share) for b in blocks})
     for _ in range(steps):
-        shares = _smoothing_step(shares, fixed, weights, list(columns))
-
-    per_block = (
-        F.struct(F.lit(block).alias("block"), F.col("own")[name].alias("votes"), F.col(name).alias("share"))
-        for name, block in columns.items()
+        groups = _group_sums(shares, blocks)
+        # There are at most two groups per commune.
+        reached = reach.join(F.broadcast(groups) if is_small(near.points) else groups, ["group", "size"])
+        shares = _next_shares(shares, reached, blocks, borrowed_votes).checkpoint()
+    rows = (
+        F.struct(F.lit(name).alias("block"), F.col(votes).alias("votes"), F.col(share).alias("share"))
+        for name, votes, share, _ in blocks
     )
-    named = shares.join(fixed.select("entry_no", "city_code", "own"), "entry_no")
-    return named.select("city_code", F.inline(F.array(*per_block)))
+    return shares.select("city_code", F.inline(F.array(*rows)))
 
 
 def _mapped(communes: DataFrame) -> DataFrame:
     return lookups.current_communes(communes, "centre").where(spatial.on_the_globe(F.col("centre")))
 
 
-def _memberships() -> Column:
-    return F.posexplode(F.array(*_GROUP_COLUMNS)).alias("level", "group")
+def _group_sums(shares: DataFrame, blocks: list[_Block]) -> DataFrame:
+    """The summed shares of the communes in each cell and at each site."""
+    groups = (F.struct(F.col(kind).alias("group"), F.col(f"{kind}_size").alias("size")) for kind in ("cell", "site"))
+    members = shares.select("*", F.inline(F.array_distinct(F.array(*groups))))
+    return members.groupBy("group", "size").agg(*(F.sum(block.share).alias(block.share) for block in blocks))
 
 
-def _smoothing_terms(
-    places: DataFrame, near: spatial.Neighbourhoods, national: dict[str, float], borrowed: float
-) -> tuple[DataFrame, DataFrame]:
-    """Express one step as: new shares = a fixed part + weighted sums of groups' old shares.
-
-    A commune's neighbours are the groups that it reaches, less the commune itself.
-    """
-    level = F.when(F.col("is_cell"), _CELL).otherwise(_SITE)
-    reach = materialize(near.reach.select("site", level.alias("level"), "group"))
-    sizes = near.points.select(_memberships()).groupBy("level", "group").count()
-    crowds = reach.join(sizes, ["level", "group"]).groupBy("site")
-    crowds = crowds.agg((F.sum("count") - 1).alias("neighbours"))
-
-    mass = sum(map(F.col, national)) + borrowed
-    from_nation = F.when(F.col("neighbours") == 0, borrowed).otherwise(0.0)
-    fixed = materialize(
-        places.join(crowds, "site").select(
-            "city_code",
-            *_GROUP_COLUMNS,
-            F.struct(*national).alias("own"),
-            F.try_divide(borrowed / mass, "neighbours").alias("weight"),
-            *(((F.col(n) + from_nation * share) / mass).alias(n) for n, share in national.items()),
-        )
+def _next_shares(shares: DataFrame, reached: DataFrame, blocks: list[_Block], borrowed_votes: float) -> DataFrame:
+    """One step. A commune's neighbours are all the groups that its site reaches, less itself."""
+    nearby = reached.groupBy("site").agg(
+        (F.sum("size") - 1).alias("neighbours"),
+        F.struct(*(F.sum(block.share).alias(block.share) for block in blocks)).alias("nearby"),
     )
-    borrowers = fixed.where(F.isnotnull("weight")).select(*_GROUP_COLUMNS, "weight")
-    itself = {"level": F.lit(_COMMUNE), "group": F.col("entry_no"), "weight": -F.col("weight")}
-    return fixed, materialize(borrowers.join(reach, "site").unionByName(borrowers.withColumns(itself)))
+    mass = sum(F.col(block.votes) for block in blocks) + borrowed_votes
 
+    def next_share(block: _Block) -> Column:
+        mean = F.try_divide(F.col("nearby")[block.share] - F.col(block.share), "neighbours")
+        return (F.col(block.votes) + borrowed_votes * F.coalesce(mean, F.lit(block.national_share))) / mass
 
-def _smoothing_step(
-    shares: DataFrame, fixed: DataFrame, weights: DataFrame, blocks: list[str]
-) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in blocks]
-    groups = shares.select(_memberships(), *blocks).groupBy("level", "group").agg(*sums)
-    borrowed = weights.join(groups, ["level", "group"]).select(
-        *_GROUP_COLUMNS, *((F.col("weight") * F.col(name)).alias(name) for name in blocks)
-    )
-    return borrowed.union(fixed.select(*borrowed.columns)).groupBy(*_GROUP_COLUMNS).agg(*sums)
+    updated = shares.join(nearby, "site").withColumns({block.share: next_share(block) for block in blocks})
+    return updated.select(*shares.columns)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SALTS_PER_PARTITION = 8
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` columns per key; nulls count as lowest.
@@ -40,6 +42,18 @@ def with_every(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, listed).withColumn(column, F.explode(column))
 
 
+def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows of the same non-null ``key``, as a window would.
+
+    A window or a plain join would bring a hot key together in one task. Here rows are salted by
+    ``spread_by``, and each key's values are repeated only for the salts that its rows have.
+    """
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+
+
 def with_running_max(
     rows: DataFrame, keys: Sequence[str], position: str, value: str, span: int
 ) -> DataFrame:

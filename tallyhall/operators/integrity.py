@@ -7,7 +7,8 @@ from tallyhall.functions.basics import non_empty, total
 from tallyhall.functions.payloads import to_compact_json
 from tallyhall.functions.times import MINUTE, parse_instant, period_start
 from tallyhall.operators.components import connected_components
-from tallyhall.operators.grouping import leader
+from tallyhall.operators.grouping import leader, with_group_values
+from tallyhall.operators.joins import broadcast_if_small, measured
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.sources.storage import materialize
 
@@ -29,8 +30,8 @@ def time_order(text: str) -> Column:
 def duplicate_ids(valid: DataFrame) -> DataFrame:
     """The vote ids counted more than once: as exact copies, resent later, or in conflict."""
     compared = valid.drop("vote_id", "ingestion_ts").columns
-    # Only a digest of each vote is shuffled, and all copies of an id reduce to a few values.
-    digests = valid.select(
+    # Only a digest of each repeat is shuffled, and all copies of an id reduce to a few values.
+    digests = _with_repeated(valid, "vote_id").select(
         "vote_id",
         "candidate_id",
         _digest(compared).alias("content"),
@@ -41,12 +42,11 @@ def duplicate_ids(valid: DataFrame) -> DataFrame:
         .when(F.min("arrival") != F.max("arrival"), "resent")
         .otherwise("exact")
     )
-    ids = digests.groupBy("vote_id").agg(
+    return digests.groupBy("vote_id").agg(
         F.count("*").alias("copies"),
         F.size(F.collect_set("candidate_id")).cast("long").alias("candidates_named"),
         kind.alias("kind"),
     )
-    return ids.where(F.col("copies") > 1)
 
 
 def surplus_votes(valid: DataFrame) -> DataFrame:
@@ -55,15 +55,12 @@ def surplus_votes(valid: DataFrame) -> DataFrame:
     The first is the earliest cast, then the one for the lowest candidate id. Votes that name no
     voter are never surplus.
     """
-    named = valid.where(non_empty("voter_hash"))
-    repeaters = named.groupBy("voter_hash").count().where(F.col("count") > 1)
+    repeats = _with_repeated(valid.where(non_empty("voter_hash")), "voter_hash")
     rank = F.struct(time_order("event_time"), "candidate_id", _digest(valid.columns))
-    distinct_votes = named.join(repeaters, "voter_hash", "semi").groupBy(*valid.columns).count()
-    ranked = materialize(distinct_votes.withColumn("rank", rank))
-    firsts = ranked.groupBy("voter_hash").agg(F.min("rank").alias("first_rank"))
+    ranked = materialize(repeats.groupBy(*valid.columns).count().withColumn("rank", rank))
+    compared = with_group_values(ranked, "voter_hash", "rank", F.min("rank").alias("first_rank"))
     copies = F.col("count") - (F.col("rank") == F.col("first_rank")).cast("long")
-    surplus = ranked.join(firsts, "voter_hash").select(*valid.columns, copies.alias("copies"))
-    return surplus.where(F.col("copies") > 0)
+    return compared.select(*valid.columns, copies.alias("copies")).where(F.col("copies") > 0)
 
 
 def recount_without(valid: DataFrame, surplus: DataFrame) -> DataFrame:
@@ -106,21 +103,29 @@ def vote_bursts(valid: DataFrame, min_votes: int = 10, min_percent: int = 80) ->
 
 def identity_clusters(valid: DataFrame) -> DataFrame:
     """Vote ids that shared voters link together, over any number of steps, grouped into cases."""
-    uses = materialize(valid.where(non_empty("voter_hash")).select("vote_id", "voter_hash").distinct())
+    uses = valid.where(non_empty("voter_hash")).select("vote_id", "voter_hash")
+    voters = materialize(
+        uses.groupBy("voter_hash").agg(
+            F.min("vote_id").alias("lowest_id"), (F.min("vote_id") != F.max("vote_id")).alias("has_others")
+        )
+    )
     # Tying a voter's ids to the lowest one connects them with one link each rather than in pairs.
-    voters = uses.groupBy("voter_hash").agg(F.min("vote_id").alias("lowest_id"), F.count("*").alias("ids"))
-    links = uses.join(voters.where(F.col("ids") > 1), "voter_hash").select("vote_id", "lowest_id")
+    links = uses.join(measured(voters.where("has_others")), "voter_hash").select("vote_id", "lowest_id")
     members = connected_components(links).toDF("vote_id", "cluster_id")
-    sizes = (
-        uses.join(members, "vote_id")
-        .groupBy("cluster_id")
-        .agg(
-            F.count_distinct("vote_id").alias("cluster_votes"),
-            F.count_distinct("voter_hash").alias("cluster_voters"),
-        )
+
+    # Each voter is counted once, in the cluster of their lowest id.
+    voters = voters.join(broadcast_if_small(members), F.col("lowest_id") == F.col("vote_id"))
+    both = members.unionByName(voters.select("cluster_id", "voter_hash"), allowMissingColumns=True)
+    sizes = both.groupBy("cluster_id").agg(
+        F.count("vote_id").alias("cluster_votes"), F.count("voter_hash").alias("cluster_voters")
     )
-    clusters = members.join(sizes, "cluster_id")
-    return clusters.select("vote_id", "cluster_id", "cluster_votes", "cluster_voters")
+    return members.join(measured(sizes), "cluster_id").select("vote_id", *sizes.columns)
+
+
+def _with_repeated(votes: DataFrame, key: str) -> DataFrame:
+    """The votes whose ``key`` occurs more than once, found by shuffling that column alone."""
+    repeated = votes.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return votes.join(measured(repeated), key, "semi")
 
 
 def _digest(columns: list[str]) -> Column:

@@ -1,0 +1,30 @@
+"""Joins that broadcast a side only after checking its size."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhall.sources.storage import estimated_bytes, materialize
+
+BROADCAST_LIMIT_BYTES = 16 << 20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are known to fit on every executor."""
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if it is known to be small.
+
+    Any other is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def measured(lookup: DataFrame, path: str | None = None) -> DataFrame:
+    """Prepare a computed lookup whose size depends on the data, by writing it out if in doubt.
+
+    If it turns out small, the large side is never shuffled. If not, both sides of the join are
+    plain shuffles, which is the only shape in which Spark splits a hot key.
+    """
+    return broadcast_if_small(lookup if is_small(lookup) else materialize(lookup, path))

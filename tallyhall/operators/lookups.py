@@ -6,17 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.operators.grouping import latest_per_key
-from tallyhall.sources.storage import estimated_bytes
-
-BROADCAST_LIMIT_BYTES = 16 << 20
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if it is known to be small.
-
-    Any other is joined by shuffle, where adaptive execution splits the hot keys.
-    """
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+from tallyhall.operators.joins import broadcast_if_small
 
 
 def candidate_ids(candidates: DataFrame) -> DataFrame:

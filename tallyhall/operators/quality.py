@@ -9,6 +9,7 @@ from tallyhall.functions.payloads import json_type
 from tallyhall.functions.times import HOUR, parse_instant, period_start
 from tallyhall.operators import lookups, validation
 from tallyhall.operators.grouping import with_running_max
+from tallyhall.operators.joins import broadcast_if_small
 from tallyhall.schemas import VOTE
 
 # The column of the commune register or candidate list that each descriptive vote field copies.
@@ -88,7 +89,7 @@ def lookup_mismatches(votes: DataFrame, communes: DataFrame, candidates: DataFra
     """Per descriptive field, how many votes agree with the register or list, and how many not."""
     listed = lookups.current_candidates(candidates).withColumnRenamed("candidate_name", "listed_name")
     joined = lookups.with_commune_columns(votes, communes, "nom", "code_departement", "code_region")
-    joined = joined.join(lookups.broadcast_if_small(listed), "candidate_id", "left")
+    joined = joined.join(broadcast_if_small(listed), "candidate_id", "left")
 
     def verdict(sent: str, known: str) -> Column:
         return (

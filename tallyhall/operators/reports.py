@@ -14,6 +14,7 @@ from tallyhall.functions.blocks import block_colour, block_label
 from tallyhall.functions.times import iso_text, minute_label, parse_minute_bucket
 from tallyhall.operators import lookups
 from tallyhall.operators.grouping import first_rows, leader, with_place
+from tallyhall.operators.joins import broadcast_if_small
 from tallyhall.operators.timelines import with_readable_minute
 from tallyhall.sources.serving import Serving
 
@@ -55,7 +56,7 @@ def votes_by_block(candidate_city: DataFrame, candidates: DataFrame) -> DataFram
 def votes_by_party(candidate_city: DataFrame, candidates: DataFrame, colours: DataFrame) -> DataFrame:
     """Stored votes per party, ranked, with the party's colour if the palette has one."""
     parties = _party_totals(candidate_city, candidates)
-    return _ranked(parties.join(lookups.broadcast_if_small(colours), "party", "left"), "party")
+    return _ranked(parties.join(broadcast_if_small(colours), "party", "left"), "party")
 
 
 def votes_per_minute(city_minute: DataFrame) -> DataFrame:

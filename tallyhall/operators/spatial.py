@@ -1,12 +1,16 @@
-"""Spatial joins on grid cells: points within a distance of each other, and points in outlines."""
+"""Spatial joins on grid cells: points within a distance of each other, and points in outlines.
+
+The points are places, such as communes, whose number does not grow with the votes.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.operators.joins import broadcast_if_small
 from tallyhall.sources.storage import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -21,10 +25,13 @@ _BANDS_PER_DEGREE = 20
 class Neighbourhoods:
     """Which points are near which, stated in groups rather than pair by pair.
 
-    A *site* is all points at one position and a *cell* all points in one small cube; each is named
-    after its lowest point id. ``points`` is the input with ``site`` and ``cell`` added. A row of
-    ``reach`` says that all points of ``group``, a cell if ``is_cell`` and else a site, are within
-    the distance of ``site``. A site's groups hold each such point once, its own points included.
+    A *site* is all points at one position and a *cell* all points in one small cube. Such a group
+    is named by its lowest point id together with its size. ``points`` is the input with ``site``,
+    ``site_size``, ``cell`` and ``cell_size`` added.
+
+    A row of ``reach`` says that all points of the ``group`` of that ``size``, which lies in
+    ``group_cell``, are within the distance of the ``site`` in ``cell``. A site's groups hold each
+    such point once, its own points included.
     """
 
     points: DataFrame
@@ -47,12 +54,15 @@ def find_neighbourhoods(
     """
     located = points.withColumns(_in_units_of_reach(F.col(position), distance_km))
     cubes = {f"cube_{axis}": F.floor(F.col(axis) * _CELLS_PER_REACH) for axis in _AXES}
-    sites = located.groupBy(*per, *_AXES).agg(F.min(point_id).alias("site")).withColumns(cubes)
-    cell_names = sites.groupBy(*per, *cubes).agg(F.min("site").alias("cell"))
-    sites = sites.join(cell_names, [*per, *cubes]).drop(*cubes)
-    placed = materialize(located.join(sites, [*per, *_AXES]))
-    sites = placed.where(F.col(point_id) == F.col("site")).select(*per, "site", "cell", *_AXES)
-    return Neighbourhoods(placed.select(*points.columns, "site", "cell"), _reach(sites, per))
+    located = located.withColumns(cubes)
+    for group, keys in (("cell", [*per, *cubes]), ("site", [*per, *cubes, *_AXES])):
+        peers = Window.partitionBy(*keys)
+        located = located.withColumns(
+            {group: F.min(point_id).over(peers), f"{group}_size": F.count("*").over(peers)}
+        )
+    placed = materialize(located.drop(*cubes))
+    sites = placed.where(F.col(point_id) == F.col("site"))
+    return Neighbourhoods(placed.drop(*_AXES), _reach(sites, per))
 
 
 def locate_points(points: DataFrame, point_id: str, position: str, shapes: DataFrame) -> DataFrame:
@@ -95,27 +105,35 @@ def _reach(sites: DataFrame, per: Sequence[str]) -> DataFrame:
         return sum(gap * gap for gap in gaps) <= 1
 
     tiles = [f"tile_{axis}" for axis in _AXES]
-    boxes = sites.groupBy(*per, "cell").agg(
+    boxes = sites.groupBy(*per, F.col("cell").alias("group_cell")).agg(
         *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
         *(tile(F.min(axis)).alias(name) for axis, name in zip(_AXES, tiles)),
     )
-    probes = sites.drop("cell")
+    # Each site leads to many rows, so there is work for all cores even where the sites are few.
+    cores = sites.sparkSession.sparkContext.defaultParallelism
+    probes = sites.select(*per, "site", "cell", *_AXES).repartition(cores, "site")
     for axis, name in zip(_AXES, tiles):
         nearby = F.sequence(tile(F.col(axis) - 1), tile(F.col(axis) + 1))
         probes = probes.withColumn(name, F.explode(nearby))
 
     sides = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
-    touched = probes.join(boxes, [*per, *tiles])
+    touched = probes.join(broadcast_if_small(boxes), [*per, *tiles])
     touched = touched.where(within_reach([F.greatest(*pair, F.lit(0.0)) for pair in sides]))
-    touched = touched.withColumn("is_cell", within_reach([F.least(*pair) for pair in sides]))
+    touched = touched.withColumn("whole", within_reach([F.least(*pair) for pair in sides]))
 
     # A cell that lies wholly within reach joins as itself, and any other as its single sites.
-    members = sites.select("cell", F.col("site").alias("group"), F.struct(*_AXES).alias("at"))
-    whole = members.where(F.col("group") == F.col("cell")).withColumn("is_cell", F.lit(True))
-    groups = whole.unionByName(members.withColumn("is_cell", F.lit(False)))
+    offered = sites.withColumn("whole", F.explode(F.lit([True, False])))
+    groups = offered.where(~F.col("whole") | (F.col("site") == F.col("cell"))).select(
+        F.col("cell").alias("group_cell"),
+        "whole",
+        F.col("site").alias("group"),
+        F.when(F.col("whole"), F.col("cell_size")).otherwise(F.col("site_size")).alias("size"),
+        F.struct(*_AXES).alias("at"),
+    )
     is_near = within_reach([F.col(axis) - F.col("at")[axis] for axis in _AXES])
-    return touched.join(groups, ["cell", "is_cell"]).where(is_near).select("site", "is_cell", "group")
+    reached = touched.join(broadcast_if_small(groups), ["group_cell", "whole"]).where(is_near)
+    return reached.select("site", "cell", "group", "size", "group_cell")
 
 
 def _band(lat: Column) -> Column:

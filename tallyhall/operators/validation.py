@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.basics import evaluated_once, non_empty
 from tallyhall.functions.payloads import Payload, to_compact_json, typed_fields
-from tallyhall.operators.lookups import broadcast_if_small, candidate_ids
+from tallyhall.operators.joins import broadcast_if_small
+from tallyhall.operators.lookups import candidate_ids
 from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, without
 
 MALFORMED_PAYLOAD = "MALFORMED_PAYLOAD"

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.operators import counts, reports
+from tallyhall.operators import browsing, counts, reports
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.plans.inputs import classified_votes, typed_stream, valid_votes
 from tallyhall.plans.settings import REPLAY_BATCHES
@@ -16,9 +16,10 @@ from tallyhall.sources.dataset import Dataset
 from tallyhall.sources.logs import FolderLog
 from tallyhall.sources.replay import replay_in_order
 from tallyhall.streaming import dedup, event_time, freshness
-from tallyhall.streaming.counters import CountStore, start_count
+from tallyhall.streaming.counters import CountStore, start_count, start_counts
 from tallyhall.streaming.election_night import ElectionNight, NightOutputs
 from tallyhall.streaming.runtime import wait_for
+from tallyhall.streaming.validator import start_validator
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +48,18 @@ def rejected_by_reason(spark: SparkSession, data_dir: str, work_dir: str | None
     return _run_count(spark, data_dir, work_dir, counts.BY_REASON)
 
 
+def live_rejection_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Give the valid total, rejected total and rejection rate from the continuous counts."""
+    return _run_counts(spark, data_dir, work_dir, counts.BY_CANDIDATE, counts.BY_REASON).rejection_kpis()
+
+
+def preview_count_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run all four counts, and show the row count and the first rows of each table."""
+    store = _run_counts(spark, data_dir, work_dir, *counts.ALL_COUNTS)
+    previews = (browsing.preview(count.name, store.read(count), count.layout) for count in counts.ALL_COUNTS)
+    return reduce(DataFrame.union, previews)
+
+
 def write_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count the typed votes in one batch, and publish all four counts as changelog messages."""
     data, log = Dataset(spark, data_dir), Workspace(spark, work_dir).log("changelog")
@@ -123,6 +136,15 @@ def _run_count(spark: SparkSession, data_dir: str, work_dir: str | None, count:
     return store.read(count)
 
 
+def _run_counts(spark: SparkSession, data_dir: str, work_dir: str | None, *chosen: counts.Count) -> CountStore:
+    """Validate the raw log once, for several counts to read."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    validated, store = work.log("validated"), CountStore(spark, work.path("counts"))
+    wait_for(start_validator(data.stream("vote_log"), data["candidates"], validated, work.run.part("validator")))
+    wait_for(*start_counts(validated.stream(), store, work.log("changelog"), work.run, chosen))
+    return store
+
+
 def _election_night(data: Dataset, work: Workspace) -> ElectionNight:
     raw, outputs = FolderLog(data.spark, data.path("vote_log")), NightOutputs(data.spark, work.folder)
     return ElectionNight(raw, data["candidates"], outputs, work.run.checkpoint, raw_topics=())

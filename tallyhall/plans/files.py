@@ -37,6 +37,12 @@ def export_votes_jsonl(spark: SparkSession, data_dir: str, work_dir: str | None
     return vote_files.read_export(spark, folder)
 
 
+def enrich_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the place and candidate details that typed votes carry with those of the lists."""
+    data = Dataset(spark, data_dir)
+    return lookups.enrich_votes(data["votes"], data["communes"], data["candidates"]).select(*VOTE.names)
+
+
 def publish_file_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Enrich file votes from the lists and send them to the raw log. Returns the messages sent."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhall.operators.grouping import latest_per_key
+from tallyhall.operators.joins import is_small
 from tallyhall.schemas import TEXT, struct
 from tallyhall.sources import storage
 
@@ -139,17 +140,30 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet files."""
-        layout, batches = self.layout, self.folder.current_batches()
+        batches = self.folder.current_batches()
         if len(batches) <= 1:
-            return self.folder.read(layout.schema, batches)
-        written = self.folder.read(struct(*layout.schema, batch=TEXT), batches)
-        latest = latest_per_key(written, layout.keys, [*layout.versioned_by, "batch"])
-        return latest.select(*layout.schema.names)
+            return self.folder.read(self.layout.schema, batches)
+        base, changes = self._numbered(batches[:1]), self._numbered(batches[1:])
+        if is_small(base) or not is_small(changes):
+            return self._latest(base.union(changes))
+
+        # A few changes to a large base: only the rows that they compete with are shuffled.
+        changed = F.broadcast(changes.select(F.struct(*self.layout.keys).alias("changed_key")))
+        is_changed = F.struct(*self.layout.keys) == F.col("changed_key")
+        contested = self._latest(base.join(changed, is_changed, "semi").union(changes))
+        return base.join(changed, is_changed, "anti").drop("batch").union(contested)
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reading it needs no shuffle."""
         self._write_whole(self.read())
 
+    def _numbered(self, batches: list[str]) -> DataFrame:
+        rows = self.folder.read(struct(*self.layout.schema, batch=TEXT), batches)
+        return rows.withColumn("batch", F.substring_index("batch", "-", 1).cast("long"))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.layout.keys, [*self.layout.versioned_by, "batch"]).drop("batch")
+
     def _write_whole(self, rows: DataFrame) -> None:
         order = self.layout.order()
         clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

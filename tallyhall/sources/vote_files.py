@@ -7,7 +7,7 @@ from tallyhall.schemas import FILE_VOTE
 from tallyhall.sources.logs import file_stream_reader
 from tallyhall.sources.tables import BatchFolder
 
-_NAMED_FOLDER = r"/file_name=([^/]*)/[^/]*$"
+_NAMED_FOLDER = "file_name="
 
 
 def export_votes(votes: DataFrame, folder: str) -> str:
@@ -30,14 +30,18 @@ def stream_vote_lines(spark: SparkSession, inbox: str) -> DataFrame:
     ``file_name=<percent-encoded name>``.
     """
     lines = file_stream_reader(spark).option("recursiveFileLookup", True).text(inbox)
-    path = _percent_decoded(F.col("_metadata.file_path"))
-    name = F.when(path.rlike(_NAMED_FOLDER), _percent_decoded(F.regexp_extract(path, _NAMED_FOLDER, 1)))
-    return lines.where(F.trim("value") != "").select(
-        name.otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
+    path = F.col("_metadata.file_path")
+    parent = _percent_decoded(F.substring_index(F.substring_index(path, "/", -2), "/", 1))
+    of_parts = _percent_decoded(F.substr(F.col("parent"), F.lit(len(_NAMED_FOLDER) + 1)))
+    name = F.when(F.col("parent").startswith(_NAMED_FOLDER), of_parts)
+    filled = lines.where(F.trim("value") != "").withColumn("parent", parent)
+    return filled.select(
+        name.otherwise(_percent_decoded(F.col("_metadata.file_name"))).alias("file_name"),
         F.col("value").alias("line_text"),
     )
 
 
 def _percent_decoded(text: Column) -> Column:
     # url_decode is made for forms, where a plus sign means a space.
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))))
+    return F.coalesce(decoded, text)

@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE
 from tallyhall.operators.grouping import with_running_max
+from tallyhall.operators.joins import measured
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.schemas import LONG, TEXT, TIMESTAMP, struct
+from tallyhall.sources.storage import scratch_folder
 from tallyhall.sources.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.streaming.runtime import Run
 
@@ -50,14 +52,14 @@ class RetryTracker:
         if first is None:
             return
         # Parquet statistics let these bounds skip the batches of other times.
-        history, micros = self._history.read(_ATTEMPT), F.col("micros")
-        rejects = history.where(F.isnotnull("error_reason") & micros.between(first - self._within, last))
-        rejects = rejects.join(new.select("voter_hash").distinct(), "voter_hash", "semi").distinct()
-        answers = history.where(
-            F.isnull("error_reason") & micros.between(first - self._within, last + self._within)
-        )
-        answers = answers.join(rejects.select("voter_hash").distinct(), "voter_hash", "semi")
-        self._outcomes.upsert(_match(rejects.union(answers.distinct()), self._within), label)
+        micros, is_reject = F.col("micros"), F.isnotnull("error_reason")
+        nearby = self._history.read(_ATTEMPT).where(micros.between(first - self._within, last + self._within))
+        nearby = nearby.where(~is_reject | (micros <= last))
+        affected = nearby.where(is_reject).select("voter_hash").distinct()
+        affected = affected.join(new.select("voter_hash").distinct(), "voter_hash", "semi")
+        with scratch_folder(attempts.sparkSession, "retries") as scratch:
+            theirs = nearby.join(measured(affected, f"{scratch}/voters"), "voter_hash", "semi").distinct()
+            self._outcomes.upsert(_match(theirs, self._within), label)
 
 
 def _match(attempts: DataFrame, within: int) -> DataFrame:

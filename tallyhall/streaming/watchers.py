@@ -98,18 +98,19 @@ def station_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 def start_repeat_voter_alerts(valid: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
     """List a voter in a ``REPEAT_VOTERS`` table from their second vote id on, and keep it current.
 
-    Ids and cities are deduplicated one by one and then counted, so no voter's state is a set that
-    could grow without bound.
+    A voter may have any number of ids, so these are deduplicated one by one and then counted. Only
+    the cities, of which a country has a fixed number, are kept as a set.
     """
     named = valid.where(non_empty("voter_hash"))
-    ballots = named.select("voter_hash", "vote_id").dropDuplicates()
-    cities = named.where(non_empty("city_code")).select("voter_hash", "city_code").dropDuplicates()
-    times = named.select("voter_hash", parse_instant("event_time").alias("cast"))
-    facts = ballots.unionByName(cities, allowMissingColumns=True)
-    facts = facts.unionByName(times, allowMissingColumns=True)
+    # dropDuplicates has no map-side step. The salt thins out a much-copied vote in many tasks first.
+    salted = named.select("voter_hash", "vote_id", F.spark_partition_id().alias("salt")).dropDuplicates()
+    ballots = salted.drop("salt").dropDuplicates()
+    city = F.when(non_empty("city_code"), F.col("city_code"))
+    details = named.select("voter_hash", city.alias("city"), parse_instant("event_time").alias("cast"))
+    facts = ballots.unionByName(details, allowMissingColumns=True)
     voters = facts.groupBy("voter_hash").agg(
         F.count("vote_id").alias("ballots"),
-        F.count("city_code").alias("cities"),
+        F.size(F.collect_set("city")).cast("long").alias("cities"),
         F.min("cast").alias("first_cast"),
         F.max("cast").alias("last_cast"),
     )

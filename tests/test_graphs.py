@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhall import schemas
-from tallyhall.operators import geography, spatial
+from tallyhall.operators import geography, joins, spatial
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.integrity import identity_clusters
 from tests.builders import frame, vote, votes
@@ -51,7 +51,9 @@ def register(spark, centres):
     return frame(spark, schemas.COMMUNE, rows)
 
 
-def test_components_of_chains_hubs_and_random_links(spark):
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_components_of_chains_hubs_and_random_links(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     chance = random.Random(2)
     chain = chance.sample(range(200), 200)
     links = [*itertools.pairwise(chain), *((1500, leaf) for leaf in range(1400, 1600) if leaf != 1500)]
@@ -73,12 +75,12 @@ def test_identity_clusters(spark):
 def test_neighbourhoods_hold_each_near_point_once_without_listing_crowds_in_pairs(spark, centres):
     points = frame(spark, schemas.struct(id=schemas.TEXT, at=schemas.POINT), centres.items())
     near = spatial.find_neighbourhoods(points, "id", "at", 10.0)
-    members = defaultdict(list)
-    for point, site, cell in rows_of(near.points, "id", "site", "cell"):
-        members[False, site].append(point)
-        members[True, cell].append(point)
-    reach = rows_of(near.reach)
-    found = [(a, b) for site, *group in reach for a in members[False, site] for b in members[tuple(group)]]
+    members = defaultdict(set)
+    for point in near.points.collect():
+        for group in (point.site, (point.site, point.site_size), (point.cell, point.cell_size)):
+            members[group].add(point.id)
+    reach = rows_of(near.reach, "site", "group", "size")
+    found = [(a, b) for site, group, size in reach for a in members[site] for b in members[group, size]]
     expected = [(a, b) for a in centres for b in centres if kilometres(centres[a], centres[b]) <= 10]
     assert sorted(found) == expected and len(reach) < len(expected) / 2
 

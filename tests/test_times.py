@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tallyhall.functions import times
 from tests.builders import frame
 

@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from tallyhall.operators.validation import route_messages
 from tallyhall.plans.validation import validate_raw_votes
 from tallyhall.schemas import REJECTED_TOPIC, VALID_TOPIC
