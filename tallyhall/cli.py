@@ -106,7 +106,8 @@ def report(spark: SparkSession, options: Options) -> None:
 def run(spark: SparkSession, options: Options) -> None:
     """Run validator, counts and loader together, from the raw log to the serving tables."""
     outputs = NightOutputs(spark, options.output)
-    night = ElectionNight(open_log(spark, options.raw), _candidates(spark, options), outputs, options.checkpoint)
+    raw = open_log(spark, options.raw)
+    night = ElectionNight(raw, _candidates(spark, options), outputs, options.checkpoint)
     if options.interval:
         wait_for(*night.start(options.interval))
     else:

@@ -93,7 +93,7 @@ class Payload:
         return self.fields.isNotNull()
 
     def text(self, name: str) -> Column:
-        """The field's text, under its own name; null if it is absent or null."""
+        """The field's text; null if it is absent or null."""
         return self.fields[name].alias(name)
 
     def is_given(self, name: str) -> Column:
@@ -104,19 +104,20 @@ class Payload:
         """The field if it is a JSON string, else null."""
         text = self.fields[name]
         checked = F.when(self._is_string(F.lit(name)), text)
-        return F.when(text.rlike(_START_OF_NON_STRING), checked).otherwise(text)
+        return F.when(text.rlike(_START_OF_NON_STRING), checked).otherwise(text).alias(name)
 
     def boolean(self, name: str) -> Column:
         """The field if it is JSON ``true`` or ``false``; null for ``1``, ``"true"`` and all else."""
         text = self.fields[name]
         value = F.when(text.isin("true", "false"), text == "true")
         may_be_quoted = F.col(self.source).contains(F.concat(text, F.lit('"'))) | self._escapes_ascii()
-        return F.when(may_be_quoted, F.when(~self._is_string(F.lit(name)), value)).otherwise(value)
+        checked = F.when(~self._is_string(F.lit(name)), value)
+        return F.when(may_be_quoted, checked).otherwise(value).alias(name)
 
     def columns(self, schema: StructType) -> list[Column]:
         """What ``typed_fields`` gives for a schema of text and booleans, without another parse."""
         booleans = {field.name for field in schema if field.dataType == BooleanType()}
-        return [self.boolean(name).alias(name) if name in booleans else self.text(name) for name in schema.names]
+        return [self.boolean(name) if name in booleans else self.text(name) for name in schema.names]
 
     def with_fields(self, *columns: str) -> Column:
         """The object's text with one field added or overwritten per named text column.

@@ -82,7 +82,8 @@ def _area_shares(grid: DataFrame) -> DataFrame:
     share = even
     for depth in range(len(_AREA) + 1):
         area = _AREA[:depth]
-        share = _blend(summed("evidence", *area, "block"), summed("evidence", *area), share, _AREA_PRIOR_VOTES)
+        evidence = summed("evidence", *area, "block")
+        share = _blend(evidence, summed("evidence", *area), share, _AREA_PRIOR_VOTES)
     national = _blend(summed("votes", "block"), summed("votes"), even, 1.0)
     return areas.select(*_AREA, "block", share.alias("area_share"), national.alias("national_share"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhall.models.evaluation import exact_sum
 from tallyhall.operators.results import city_block_votes
 from tallyhall.session import run_together
-from tallyhall.sources.storage import materialize
+from tallyhall.sources.storage import checkpoint, materialize
 
 _COMMUNES_PER_TASK = 10_000
 
@@ -66,7 +66,7 @@ def _cluster(points: DataFrame, clusters: int, seed: int, restarts: int) -> Data
     # The starting centres depend on the layout of the rows, so the layout depends only on the data.
     laid_out = points.repartition(math.ceil(size / _COMMUNES_PER_TASK), "city_code")
     vectors = laid_out.sortWithinPartitions("city_code").withColumn("features", array_to_vector("share"))
-    vectors = vectors.checkpoint()
+    vectors = checkpoint(vectors)
     runs = (
         KMeans(k=clusters, seed=seed + attempt, maxIter=50, predictionCol="profile")
         for attempt in range(restarts)

@@ -87,4 +87,5 @@ def _win_chances(early: DataFrame, early_share: float) -> DataFrame:
     # With Gumbel noise of that variance, the chances of coming first are a softmax.
     scale = F.greatest(F.sqrt(6 * variance) / math.pi, F.lit(1e-9))
     odds = projected.withColumn("odds", F.exp((F.col("final") - F.max("final").over(department)) / scale))
-    return odds.withColumn("win_probability", exact("odds").cast("double") / summed("odds", "department_code"))
+    chance = exact("odds").cast("double") / summed("odds", "department_code")
+    return odds.withColumn("win_probability", chance)

@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.joins import is_small, measured
+from tallyhall.operators.joins import as_lookup, is_small
 from tallyhall.sources.storage import materialize, scratch_folder
 
 _SHORTCUTS_PER_PASS = 3
@@ -43,16 +43,16 @@ def _downward(links: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, scratch: str) -> DataFrame:
     """Links with the same components as the edges, but closer to their lowest nodes."""
 
-    def as_lookup(pointers: DataFrame, name: str) -> DataFrame:
+    def prepared(pointers: DataFrame, name: str) -> DataFrame:
         # There are no more pointers than edges.
         pointers = pointers.toDF("node", "target")
-        return F.broadcast(pointers) if is_small(edges) else measured(pointers, f"{scratch}/{name}")
+        return F.broadcast(pointers) if is_small(edges) else as_lookup(pointers, f"{scratch}/{name}")
 
     ancestors = edges.groupBy("high").agg(F.min("low").alias("low"))
-    parents = as_lookup(ancestors, "parents")
+    parents = prepared(ancestors, "parents")
     for _ in range(_SHORTCUTS_PER_PASS):
         ancestors = _follow(ancestors, "low", parents)
-    lifted = as_lookup(ancestors, "ancestors")
+    lifted = prepared(ancestors, "ancestors")
     moved = _follow(_follow(edges.withColumn("origin", F.col("high")), "high", lifted), "low", lifted)
     # Each edge now joins two ancestors, and the node that it came from is tied to the first.
     return moved.select("high", F.explode(F.array("low", "origin")))

@@ -12,7 +12,7 @@ from tallyhall.operators.grouping import leader
 from tallyhall.operators.joins import broadcast_if_small, is_small
 from tallyhall.operators.results import city_block_votes
 from tallyhall.schemas import DOUBLE, LONG, TEXT, struct
-from tallyhall.sources.storage import materialize
+from tallyhall.sources.storage import checkpoint, materialize
 from tallyhall.sources.tables import empty_frame
 
 NEIGHBOUR_KM = 10.0
@@ -90,7 +90,10 @@ def smoothed_shares(
     all_votes = sum(national.values())
     if not all_votes:
         return empty_frame(city_minute.sparkSession, _SMOOTHED)
-    blocks = [_Block(name, f"votes_{n}", f"share_{n}", national[name] / all_votes) for n, name in enumerate(national)]
+    blocks = [
+        _Block(name, f"votes_{number}", f"share_{number}", national[name] / all_votes)
+        for number, name in enumerate(national)
+    ]
 
     own_votes = counts.groupBy("city_code").agg(
         *(F.sum(F.when(F.col("block") == block.name, F.col("votes"))).alias(block.votes) for block in blocks)
@@ -104,7 +107,7 @@ def smoothed_shares(
         groups = _group_sums(shares, blocks)
         # There are at most two groups per commune.
         reached = reach.join(F.broadcast(groups) if is_small(near.points) else groups, ["group", "size"])
-        shares = _next_shares(shares, reached, blocks, borrowed_votes).checkpoint()
+        shares = checkpoint(_next_shares(shares, reached, blocks, borrowed_votes))
     rows = (
         F.struct(F.lit(name).alias("block"), F.col(votes).alias("votes"), F.col(share).alias("share"))
         for name, votes, share, _ in blocks
@@ -118,12 +121,16 @@ def _mapped(communes: DataFrame) -> DataFrame:
 
 def _group_sums(shares: DataFrame, blocks: list[_Block]) -> DataFrame:
     """The summed shares of the communes in each cell and at each site."""
-    groups = (F.struct(F.col(kind).alias("group"), F.col(f"{kind}_size").alias("size")) for kind in ("cell", "site"))
+    groups = (
+        F.struct(F.col(kind).alias("group"), F.col(f"{kind}_size").alias("size")) for kind in ("cell", "site")
+    )
     members = shares.select("*", F.inline(F.array_distinct(F.array(*groups))))
     return members.groupBy("group", "size").agg(*(F.sum(block.share).alias(block.share) for block in blocks))
 
 
-def _next_shares(shares: DataFrame, reached: DataFrame, blocks: list[_Block], borrowed_votes: float) -> DataFrame:
+def _next_shares(
+    shares: DataFrame, reached: DataFrame, blocks: list[_Block], borrowed_votes: float
+) -> DataFrame:
     """One step. A commune's neighbours are all the groups that its site reaches, less itself."""
     nearby = reached.groupBy("site").agg(
         (F.sum("size") - 1).alias("neighbours"),

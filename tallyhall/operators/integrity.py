@@ -8,7 +8,7 @@ from tallyhall.functions.payloads import to_compact_json
 from tallyhall.functions.times import MINUTE, parse_instant, period_start
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.grouping import leader, with_group_values
-from tallyhall.operators.joins import broadcast_if_small, measured
+from tallyhall.operators.joins import as_lookup, broadcast_if_small
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.sources.storage import materialize
 
@@ -110,7 +110,7 @@ def identity_clusters(valid: DataFrame) -> DataFrame:
         )
     )
     # Tying a voter's ids to the lowest one connects them with one link each rather than in pairs.
-    links = uses.join(measured(voters.where("has_others")), "voter_hash").select("vote_id", "lowest_id")
+    links = uses.join(as_lookup(voters.where("has_others")), "voter_hash").select("vote_id", "lowest_id")
     members = connected_components(links).toDF("vote_id", "cluster_id")
 
     # Each voter is counted once, in the cluster of their lowest id.
@@ -119,13 +119,13 @@ def identity_clusters(valid: DataFrame) -> DataFrame:
     sizes = both.groupBy("cluster_id").agg(
         F.count("vote_id").alias("cluster_votes"), F.count("voter_hash").alias("cluster_voters")
     )
-    return members.join(measured(sizes), "cluster_id").select("vote_id", *sizes.columns)
+    return members.join(as_lookup(sizes), "cluster_id").select("vote_id", *sizes.columns)
 
 
 def _with_repeated(votes: DataFrame, key: str) -> DataFrame:
     """The votes whose ``key`` occurs more than once, found by shuffling that column alone."""
     repeated = votes.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return votes.join(measured(repeated), key, "semi")
+    return votes.join(as_lookup(repeated), key, "semi")
 
 
 def _digest(columns: list[str]) -> Column:

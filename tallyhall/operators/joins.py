@@ -21,7 +21,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def measured(lookup: DataFrame, path: str | None = None) -> DataFrame:
+def as_lookup(lookup: DataFrame, path: str | None = None) -> DataFrame:
     """Prepare a computed lookup whose size depends on the data, by writing it out if in doubt.
 
     If it turns out small, the large side is never shuffled. If not, both sides of the join are

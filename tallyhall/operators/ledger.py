@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.operators import lookups, validation
 from tallyhall.operators.integrity import time_order
-from tallyhall.operators.joins import broadcast_if_small
+from tallyhall.operators.joins import as_lookup, broadcast_if_small
 from tallyhall.schemas import BOOLEAN, LONG, TEXT, struct
 from tallyhall.sources.storage import materialize
 from tallyhall.sources.tables import BatchFolder, KeyedLayout, KeyedTable
@@ -59,17 +59,22 @@ class VoteLedger:
             F.lit(from_file).alias("in_files"),
             F.lit(False).alias("disputed"),
         )
+        entries = _one_per_id(entries)
         if self._table.folder.batches():
             # Written out, a small delivery is broadcast and the ledger itself is never shuffled.
             entries = materialize(entries)
             known = self._table.read().join(broadcast_if_small(entries.select("vote_id")), "vote_id", "semi")
-            entries = entries.unionByName(known)
-        merged = entries.groupBy("vote_id").agg(
-            F.min(F.struct("only_in_files", "received", "candidate_id")).alias("first"),
-            F.max("in_files").alias("in_files"),
-            (F.max("disputed") | (F.min("candidate_id") != F.max("candidate_id"))).alias("disputed"),
-        )
-        self._table.upsert(merged.select("vote_id", "first.*", "in_files", "disputed"))
+            entries = _one_per_id(entries.unionByName(known))
+        self._table.upsert(entries)
+
+
+def _one_per_id(entries: DataFrame) -> DataFrame:
+    merged = entries.groupBy("vote_id").agg(
+        F.min(F.struct("only_in_files", "received", "candidate_id")).alias("first"),
+        F.max("in_files").alias("in_files"),
+        (F.max("disputed") | (F.min("candidate_id") != F.max("candidate_id"))).alias("disputed"),
+    )
+    return merged.select("vote_id", "first.*", "in_files", "disputed")
 
 
 def backfill_departments(
@@ -83,7 +88,7 @@ def backfill_departments(
     spark = stored.sparkSession
     applied = BatchFolder(spark, f"{folder}/applied_files")
     known = applied.read(_APPLIED).select("file_name").distinct()
-    new_lines = lines.join(broadcast_if_small(known), "file_name", "anti")
+    new_lines = lines.join(as_lookup(known), "file_name", "anti")
     applied.append(_contributions(new_lines, communes, candidates))
 
     added = applied.read(_APPLIED).where(F.col("added_votes") > 0)

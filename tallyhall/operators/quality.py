@@ -9,8 +9,9 @@ from tallyhall.functions.payloads import json_type
 from tallyhall.functions.times import HOUR, parse_instant, period_start
 from tallyhall.operators import lookups, validation
 from tallyhall.operators.grouping import with_running_max
-from tallyhall.operators.joins import broadcast_if_small
+from tallyhall.operators.joins import as_lookup
 from tallyhall.schemas import VOTE
+from tallyhall.sources.storage import checkpoint
 
 # The column of the commune register or candidate list that each descriptive vote field copies.
 _LISTED_AS = {
@@ -30,11 +31,8 @@ def payload_field_profile(raw: DataFrame) -> DataFrame:
     fields = objects.select(F.posexplode_outer(payload.variants).alias("position", "field_name", "value"))
     # Exactly one row per object opens it, even for an empty one, so one pass also counts objects.
     opens_object = F.coalesce(F.col("position") == 0, F.lit(True))
-    counted = (
-        fields.groupBy("field_name", json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("messages"), F.count_if(opens_object).alias("objects"))
-        .checkpoint()
-    )
+    kinds = fields.groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+    counted = checkpoint(kinds.agg(F.count("*").alias("messages"), F.count_if(opens_object).alias("objects")))
     return counted.where(F.isnotnull("field_name")).select(
         "field_name",
         "json_type",
@@ -48,7 +46,8 @@ def reconcile_counts(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row that follows every raw message to the serving tables or to where it drops out."""
     payload = validation.MESSAGE_PAYLOAD
     fields = ("candidate_id", "city_code", "department_code", "candidate_block")
-    votes = validation.classify_payloads(raw, payload, candidates).select("error_reason", *map(payload.text, fields))
+    classified = validation.classify_payloads(raw, payload, candidates)
+    votes = classified.select("error_reason", *map(payload.text, fields))
     votes = lookups.with_block(votes.replace("", OTHER_BLOCK, "candidate_block"), candidates)
 
     valid, has_city = F.isnull("error_reason"), non_empty("city_code")
@@ -89,7 +88,7 @@ def lookup_mismatches(votes: DataFrame, communes: DataFrame, candidates: DataFra
     """Per descriptive field, how many votes agree with the register or list, and how many not."""
     listed = lookups.current_candidates(candidates).withColumnRenamed("candidate_name", "listed_name")
     joined = lookups.with_commune_columns(votes, communes, "nom", "code_departement", "code_region")
-    joined = joined.join(broadcast_if_small(listed), "candidate_id", "left")
+    joined = joined.join(as_lookup(listed), "candidate_id", "left")
 
     def verdict(sent: str, known: str) -> Column:
         return (

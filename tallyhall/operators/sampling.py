@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.basics import non_empty, translate, uniform_draw
 from tallyhall.operators import lookups
 from tallyhall.operators.grouping import with_place
-from tallyhall.operators.joins import broadcast_if_small
+from tallyhall.operators.joins import as_lookup
 
 # The departments of each voting profile; all others have the default profile.
 PROFILE_DEPARTMENTS = {
@@ -56,7 +56,7 @@ def assign_candidates(votes: DataFrame, candidates: DataFrame, seed: int) -> Dat
     )
     drawn = drawn.withColumn("drawn_block", F.coalesce(*by_profile))
 
-    pooled = drawn.join(broadcast_if_small(_pools(candidates)), "drawn_block", "left")
+    pooled = drawn.join(as_lookup(_pools(candidates)), "drawn_block", "left")
     member = F.get("pool", (F.col("member_draw") * F.size("pool")).cast("int"))
     return pooled.select(*votes.columns, "profile", "drawn_block", member.alias("assigned_id"))
 

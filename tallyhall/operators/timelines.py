@@ -20,6 +20,7 @@ from tallyhall.functions.times import (
 )
 from tallyhall.operators.grouping import with_every, with_place
 from tallyhall.operators.lookups import with_commune_columns
+from tallyhall.sources.storage import checkpoint
 
 
 def with_readable_time(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -37,7 +38,7 @@ def cumulative_race(candidate_city: DataFrame) -> DataFrame:
     """Each candidate's votes, running total, running share and place at every stored instant."""
     buckets = candidate_city.groupBy("minute_bucket", "candidate_id")
     scored = with_readable_minute(buckets.agg(total("votes_count").alias("votes")))
-    scored = scored.groupBy("ts", "candidate_id").agg(F.sum("votes").alias("votes")).checkpoint()
+    scored = checkpoint(scored.groupBy("ts", "candidate_id").agg(F.sum("votes").alias("votes")))
     grid = with_every(scored.select("ts").distinct(), scored, "candidate_id")
 
     so_far = Window.partitionBy("candidate_id").orderBy("ts")

@@ -44,11 +44,12 @@ def decode_updates(messages: DataFrame) -> DataFrame:
     for_department = F.col("topic") == BY_DEPARTMENT_BLOCK.topic
     parsed = _PAYLOAD.parse(messages).withColumn("given", _PAYLOAD.given_fields)
     fields = F.when(for_department, _department_fields()).otherwise(_city_fields())
+    count = F.when(F.isnull("count_name"), 0).otherwise(strict_count(*_sent_count()))
     completed = parsed.select("*", F.inline(F.array(fields))).withColumns(
         {
             "area_code": F.coalesce("area", F.when(~for_department, _in_key(_CITY_IN_KEY))),
             "choice": F.coalesce("named", F.when(~for_department, _in_key(_CANDIDATE_IN_KEY))),
-            "votes_count": evaluated_once(F.when(F.isnull("count_name"), 0).otherwise(strict_count(*_sent_count()))),
+            "votes_count": evaluated_once(count),
         }
     )
     outcome = (

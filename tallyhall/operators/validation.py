@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.basics import evaluated_once, non_empty
 from tallyhall.functions.payloads import Payload, to_compact_json, typed_fields
-from tallyhall.operators.joins import broadcast_if_small
+from tallyhall.operators.joins import as_lookup
 from tallyhall.operators.lookups import candidate_ids
 from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, without
 
@@ -54,7 +54,7 @@ def valid_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """The typed votes that break no rule, by filters that reach the Parquet scan."""
     listed = candidates.where(non_empty("candidate_id")).select("candidate_id")
     signed = votes.where(F.col("signature_ok") & non_empty("vote_id"))
-    return signed.join(broadcast_if_small(listed), "candidate_id", "semi").select(*votes.columns)
+    return signed.join(as_lookup(listed), "candidate_id", "semi").select(*votes.columns)
 
 
 def classify_payloads(rows: DataFrame, payload: Payload, candidates: DataFrame) -> DataFrame:
@@ -109,7 +109,9 @@ def typed_messages(routed: DataFrame, topic: str) -> DataFrame:
 def typed_from_raw(raw: DataFrame, candidates: DataFrame, topic: str) -> DataFrame:
     """What ``typed_messages`` gives after ``route_messages``, with one parse instead of two."""
     schema, payload = _TOPIC_SCHEMAS[topic], MESSAGE_PAYLOAD
-    on_topic = classify_payloads(raw, payload, candidates).where(F.isnull("error_reason") == (topic == VALID_TOPIC))
+    is_valid = F.isnull("error_reason")
+    classified = classify_payloads(raw, payload, candidates)
+    on_topic = classified.where(is_valid if topic == VALID_TOPIC else ~is_valid)
     fields = payload.columns(without(schema, "error_reason"))
     return on_topic.select(*_ORIGIN, *fields, "error_reason").select(*_ORIGIN, *schema.names)
 
@@ -138,7 +140,7 @@ def counts_per_reason() -> list[Column]:
 
 
 def _flag_unknown_candidate(rows: DataFrame, named: Column, candidates: DataFrame) -> DataFrame:
-    listed = broadcast_if_small(candidate_ids(candidates).toDF("listed_id"))
+    listed = as_lookup(candidate_ids(candidates).toDF("listed_id"))
     matched = rows.join(listed, named == F.col("listed_id"), "left")
     return matched.withColumn("unknown_candidate", F.col("listed_id").isNull()).drop("listed_id")
 

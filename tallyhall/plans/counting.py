@@ -11,7 +11,7 @@ from tallyhall.operators.timelines import with_readable_time
 from tallyhall.plans.inputs import classified_votes, typed_stream, valid_votes
 from tallyhall.plans.settings import REPLAY_BATCHES
 from tallyhall.plans.workspace import Workspace
-from tallyhall.schemas import VALID_TOPIC
+from tallyhall.schemas import TEXT, VALID_TOPIC
 from tallyhall.sources.dataset import Dataset
 from tallyhall.sources.logs import FolderLog
 from tallyhall.sources.replay import replay_in_order
@@ -72,8 +72,9 @@ def write_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = N
         (counts.BY_REASON, classified_votes(data).where(F.isnotnull("error_reason"))),
     )
     messages = (count.to_messages(count.aggregate(votes)) for count, votes in inputs)
-    log.append(reduce(DataFrame.union, messages), label="dataset")
-    return log.read().select("topic", F.col("msg_key").cast("string"), "msg_value")
+    batch = log.append(reduce(DataFrame.union, messages))
+    published = log.read(batch=TEXT).where(F.col("batch") == batch)
+    return published.select("topic", F.col("msg_key").cast("string"), "msg_value")
 
 
 def election_night_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -136,11 +137,14 @@ def _run_count(spark: SparkSession, data_dir: str, work_dir: str | None, count:
     return store.read(count)
 
 
-def _run_counts(spark: SparkSession, data_dir: str, work_dir: str | None, *chosen: counts.Count) -> CountStore:
+def _run_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None, *chosen: counts.Count
+) -> CountStore:
     """Validate the raw log once, for several counts to read."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     validated, store = work.log("validated"), CountStore(spark, work.path("counts"))
-    wait_for(start_validator(data.stream("vote_log"), data["candidates"], validated, work.run.part("validator")))
+    raw = data.stream("vote_log")
+    wait_for(start_validator(raw, data["candidates"], validated, work.run.part("validator")))
     wait_for(*start_counts(validated.stream(), store, work.log("changelog"), work.run, chosen))
     return store
 

@@ -42,7 +42,7 @@ def typed_rejected_stream(spark: SparkSession, data_dir: str, work_dir: str | No
 def classify_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the typed votes into a valid and a rejected table, and return the rows of both."""
     tables = VoteTables(spark, Workspace(spark, work_dir).path("votes"))
-    tables.add(classified_votes(Dataset(spark, data_dir)), label="dataset")
+    tables.replace(classified_votes(Dataset(spark, data_dir)))
     return tables.classified()
 
 

@@ -16,6 +16,7 @@ ARRIVAL_ORDER = ("msg_time", "partition_no", "msg_offset")
 
 _KAFKA_SCHEME = "kafka://"
 _BATCH_BYTES_PER_CORE = 512 << 20
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 _WORTH_SPREADING_BYTES = range(512 << 10, 16 << 20)
 
 # monotonically_increasing_id numbers the rows of one task in its lowest 33 bits.
@@ -80,8 +81,8 @@ class FolderLog:
         messages = stream_parquet(self.spark, self.path, schema)
         return spread_for_parsing(_of_topics(messages, topics).select(*MESSAGE.names), self.path)
 
-    def append(self, messages: DataFrame, label: str | None = None) -> None:
-        """Add rows of ``topic``, ``msg_key`` and ``msg_value``.
+    def append(self, messages: DataFrame, label: str | None = None) -> str:
+        """Add rows of ``topic``, ``msg_key`` and ``msg_value``, and return the name of their batch.
 
         Forwarded messages keep their partition, offset and time. New ones get the partition of the
         task that writes them, and offsets above those of all earlier appends.
@@ -97,7 +98,7 @@ class FolderLog:
                 }
             )
         stored = messages.withColumn("msg_key", F.col("msg_key").cast("binary"))
-        folder.commit(stored.write.partitionBy("topic").parquet, label)
+        return folder.commit(stored.write.partitionBy("topic").parquet, label)
 
     def _create(self) -> None:
         if not storage.exists(self.spark, self.path):
@@ -119,7 +120,8 @@ class KafkaLog:
     def stream(self, *topics: str) -> DataFrame:
         """The messages of the given topics as a stream, from the earliest."""
         reader = self.spark.readStream.format("kafka").options(**self._subscription(topics))
-        return from_kafka_records(reader.load())
+        batch_size = self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        return from_kafka_records(reader.option("maxOffsetsPerTrigger", batch_size).load())
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         """Send rows of ``topic``, ``msg_key`` and ``msg_value``. Brokers keep no labels."""

@@ -39,7 +39,10 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    names = (status.getPath().getName() for status in files.listStatus(location))
+    # The paths are fetched as one text, since a long-running table has thousands of entries.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in names if name.startswith(prefix))
 
 
@@ -66,16 +69,20 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
         raise OSError(f"The file system of {path} does not let modification times be set")
 
 
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, in the shared folder named by ``spark.checkpoint.dir``."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhall-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -90,12 +97,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.delete(location, True)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to shared storage and return a scan of them.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, in a way that survives the loss of executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
 
-    This cuts the lineage in a way that survives the loss of executors. It also gives the optimizer
-    the true size of the rows, which ``checkpoint()`` does not.
-    """
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the size is known and columns can be pruned."""
     spark = rows.sparkSession
     path = path or new_work_folder(spark, "step")
     rows.write.parquet(path)

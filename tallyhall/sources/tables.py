@@ -39,15 +39,14 @@ class BatchFolder:
         names = storage.list_names(self.spark, self.path, _PREFIX)
         return [name.removeprefix(_PREFIX) for name in names]
 
-    def current_batches(self) -> list[str]:
-        """The last full batch and those after it. Older ones may be archived at any time."""
-        return self.batches_since(_FULL)
+    def current_batches(self, *also_full: str) -> list[str]:
+        """The last full batch and those after it. Older ones may be archived at any time.
 
-    def batches_since(self, ending: str) -> list[str]:
-        """The last batch whose name has that ending and those after it; all if there is none."""
+        Batches whose label has one of the ``also_full`` endings count as full too.
+        """
         batches = self.batches()
-        marked = [position for position, name in enumerate(batches) if name.endswith(ending)]
-        return batches[max(marked, default=0) :]
+        full = [position for position, name in enumerate(batches) if name.endswith((_FULL, *also_full))]
+        return batches[max(full, default=0) :]
 
     def path_of(self, batch: str) -> str:
         """The folder that holds the files of one batch."""

@@ -26,24 +26,28 @@ class VoteTables:
         """Store votes according to their ``error_reason``."""
         self._commit(classified, label)
 
+    def replace(self, classified: DataFrame) -> None:
+        """Make these votes the whole content of the tables."""
+        self._commit(classified, full=True)
+
     def valid(self) -> DataFrame:
         """The valid votes, in the declared columns."""
-        return self._read("valid", self._folder.batches())
+        return self._read("valid", self._folder.current_batches())
 
     def rejected(self, **extra_columns: DataType) -> DataFrame:
         """The votes that are still rejected, with their ``error_reason``."""
-        batches = self._folder.batches_since(_REVALIDATED)
+        batches = self._folder.current_batches(_REVALIDATED)
         return self._read("rejected", batches, error_reason=TEXT, **extra_columns)
 
     def quarantined(self) -> DataFrame:
         """File name and text of the lines that held no JSON object."""
-        lines = self._read("quarantined", self._folder.batches(), file_name=TEXT, line_text=TEXT)
+        lines = self._read("quarantined", self._folder.current_batches(), file_name=TEXT, line_text=TEXT)
         return lines.select("file_name", "line_text")
 
     def classified(self, **extra_columns: DataType) -> DataFrame:
         """The rows of all tables with their ``error_reason`` and any further stored columns."""
         columns = {"error_reason": TEXT, **extra_columns}
-        batches = self._folder.batches()
+        batches = self._folder.current_batches()
         return (
             self._read("valid", batches, **columns)
             .union(self.rejected(**extra_columns))
@@ -61,11 +65,11 @@ class VoteTables:
         checked = self._folder.read(struct(*self._schema, old_reason=TEXT, error_reason=TEXT), [batch])
         return checked.withColumnRenamed("error_reason", "new_reason")
 
-    def _commit(self, classified: DataFrame, label: str | None) -> str:
+    def _commit(self, classified: DataFrame, label: str | None = None, full: bool = False) -> str:
         reason = F.col("error_reason")
         status = F.when(reason.isNull(), "valid").when(reason == MALFORMED_PAYLOAD, "quarantined")
         writer = classified.withColumn("status", status.otherwise("rejected")).write
-        return self._folder.commit(writer.partitionBy("status").parquet, label)
+        return self._folder.commit(writer.partitionBy("status").parquet, label, full)
 
     def _read(self, status: str, batches: list[str], **extra_columns: DataType) -> DataFrame:
         rows = self._folder.read(struct(*self._schema, **extra_columns, status=TEXT), batches)

@@ -84,7 +84,7 @@ class ElectionNight:
         # Messages may have come in between the first count and the validator's start.
         if counted != arrived and not arrived < counted <= self.raw_messages().count():
             raise UnbalancedCounts(
-                f"{arrived} raw messages, but {kpis.valid_votes} valid and {kpis.rejected_votes} rejected votes"
+                f"{arrived} raw messages, but {kpis.valid_votes} valid and {kpis.rejected_votes} rejected"
             )
 
     def _validate(self, interval: str | None = None) -> list[StreamingQuery]:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE
 from tallyhall.operators.grouping import with_running_max
-from tallyhall.operators.joins import measured
+from tallyhall.operators.joins import as_lookup
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.schemas import LONG, TEXT, TIMESTAMP, struct
 from tallyhall.sources.storage import scratch_folder
@@ -58,7 +58,7 @@ class RetryTracker:
         affected = nearby.where(is_reject).select("voter_hash").distinct()
         affected = affected.join(new.select("voter_hash").distinct(), "voter_hash", "semi")
         with scratch_folder(attempts.sparkSession, "retries") as scratch:
-            theirs = nearby.join(measured(affected, f"{scratch}/voters"), "voter_hash", "semi").distinct()
+            theirs = nearby.join(as_lookup(affected, f"{scratch}/voters"), "voter_hash", "semi").distinct()
             self._outcomes.upsert(_match(theirs, self._within), label)
 
 

@@ -54,7 +54,8 @@ def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, st
     """The frame has the columns, types and rows that the statement gives."""
     expected = database.sql(statement)
     assert frame.columns == expected.columns
-    assert [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in frame.dtypes] == list(map(str, expected.types))
+    types = [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in frame.dtypes]
+    assert types == [str(kind) for kind in expected.types]
     assert_rows(frame, expected.fetchall())
 
 

@@ -146,7 +146,8 @@ def _log(chance: random.Random, make_entry) -> list[dict]:
     for _ in range(400):
         topic, key, value = make_entry()
         partition = chance.choice([0, 0, 1, 5])
-        offset = offsets[topic, partition] = offsets.get((topic, partition), 0) + chance.choice([1, 1, 40_000])
+        offset = offsets.get((topic, partition), 0) + chance.choice([1, 1, 40_000])
+        offsets[topic, partition] = offset
         sent = at(3630 + chance.randrange(-8, 8) * 15 + chance.choice([0, -0.001]))
         rows.append(message(offset, value, topic=topic, partition_no=partition, msg_time=sent, msg_key=key))
     chance.shuffle(rows)

@@ -18,7 +18,8 @@ def command(spark, tmp_path, candidates, communes, capsys):
     # The last line is cut off on purpose.
     lines = [*map(json.dumps, [vote(), vote(), vote(candidate_id="C02"), vote(candidate_id="C04")]), '{"cut']
     (tmp_path / "inbox" / "votes.jsonl").write_text("\n".join(lines))
-    shape = {"properties": {"code": "01"}, "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1]]]}}
+    triangle = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1]]]}
+    shape = {"properties": {"code": "01"}, "geometry": triangle}
     (tmp_path / "shapes").write_text(json.dumps({"features": [shape]}))
     paths = {
         "candidates": list_files.write_candidates(candidates, f"{tmp_path}/candidates"),
@@ -42,7 +43,9 @@ def test_stage_by_stage_from_files_to_the_report(spark, tmp_path, command):
     assert "departments.geojson" in command("report", "serving candidates communes report shapes")
 
     panels = rows_of(read_report(spark, f"{tmp_path}/report/panels"))
-    assert {("total", "all", None, 3), ("commune", "01001", "Bourg-Neuf", 3), ("map", "01", "gauche", 2)} < set(panels)
+    assert ("total", "all", None, 3) in panels
+    assert ("commune", "01001", "Bourg-Neuf", 3) in panels
+    assert ("map", "01", "gauche", 2) in panels
 
 
 def test_the_whole_chain_and_its_monitor(command):

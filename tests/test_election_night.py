@@ -66,13 +66,15 @@ def test_a_stalled_stage_shows_a_backlog_that_grows_older(spark, log, night, out
 
     wait_for(*night.stages[0]())
     first, second, third = read(), read(), read()
-    assert {stage: row.backlog for stage, row in third.items()} == dict(validate=0, count=2, load=0, end_to_end=2)
+    backlogs = {stage: row.backlog for stage, row in third.items()}
+    assert backlogs == {"validate": 0, "count": 2, "load": 0, "end_to_end": 2}
     assert 0 == first["count"].seconds_behind < second["count"].seconds_behind < third["count"].seconds_behind
     assert {stage for stage, row in third.items() if not row.within_goal} == {"count", "end_to_end"}
 
 
 def test_the_backlog_moves_down_the_chain_and_ends_at_zero(spark, small_dataset):
-    readings = {(row.reading_no, row.stage): row for row in stream_freshness_monitor(spark, small_dataset).collect()}
+    rows = stream_freshness_monitor(spark, small_dataset).collect()
+    readings = {(row.reading_no, row.stage): row for row in rows}
     assert readings[1, "validate"].backlog == Dataset(spark, small_dataset)["vote_log"].count()
     waiting = [key for key, row in sorted(readings.items()) if row.backlog and row.stage != "end_to_end"]
     assert waiting == [(1, "validate"), (2, "count"), (3, "load")]

@@ -68,14 +68,17 @@ def test_every_injected_defect_is_caught_by_its_rule(spark, dataset, exact):
 
 
 def test_a_quick_count_samples_a_tenth_of_each_candidate(spark, dataset, exact):
-    query = "SELECT candidate_id, count(vote_id) FROM last_candidates LEFT JOIN valid_votes USING (candidate_id)"
+    query = """
+        SELECT candidate_id, count(vote_id) FROM last_candidates LEFT JOIN valid_votes USING (candidate_id)
+    """
     cast = dict(exact(f"{query} GROUP BY ALL"))
     rows = estimates.quick_count(spark, dataset).collect()
     size = sum(row.sample_votes for row in rows)
     assert sorted(row.candidate_id for row in rows) == sorted(cast)
     for candidate_id, sampled, share, margin in rows:
         assert_plausible(sampled, cast[candidate_id] / 10)
-        assert (share, margin) == pytest.approx((sampled / size, 1.96 * math.sqrt(share * (1 - share) / size)))
+        assert share == pytest.approx(sampled / size)
+        assert margin == pytest.approx(1.96 * math.sqrt(share * (1 - share) / size))
 
 
 def test_an_audit_sample_is_even_over_each_pool(spark, dataset, exact):
@@ -125,7 +128,8 @@ def test_distinct_voters_are_within_five_percent(spark, dataset, exact):
 
 def test_lag_quantiles_are_within_two_thousandths_by_rank(spark, dataset, exact):
     lags = "SELECT channel, (epoch_us(received_at) - epoch_us(cast_at)) / 1e6 AS lag FROM classified_votes"
-    truth = dict(exact(f"SELECT channel, list(lag ORDER BY lag) FROM ({lags}) WHERE lag IS NOT NULL GROUP BY ALL"))
+    per_channel = f"SELECT channel, list(lag ORDER BY lag) FROM ({lags}) WHERE lag IS NOT NULL GROUP BY ALL"
+    truth = dict(exact(per_channel))
     for channel, size, *quantiles, greatest in estimates.approx_ingestion_lag(spark, dataset).collect():
         ordered = truth.pop(channel)
         assert (size, greatest) == (len(ordered), ordered[-1])

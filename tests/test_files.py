@@ -31,12 +31,14 @@ def test_the_candidate_file_is_standard_csv_in_line_order(spark, folder):
     expected = [[value or "" for value in row[1:]] for row in sorted(rows)]
     with open(path, encoding="utf-8", newline="") as file:
         assert list(csv.reader(file)) == [schemas.CANDIDATE.names[1:], *expected]
-    assert rows_of(list_files.read_candidates(spark, path)) == [(n, *row) for n, row in enumerate(expected, 1)]
+    numbered = [(line_no, *row) for line_no, row in enumerate(expected, 1)]
+    assert_rows(list_files.read_candidates(spark, path), numbered)
 
 
 def test_a_candidate_file_may_have_windows_line_ends(spark, tmp_path):
     path = tmp_path / "candidates.csv"
-    path.write_bytes(b"candidate_id,candidate_name,party,political_block\r\nC01,a,b,gauche\r\nC01,c,,centre\r\n")
+    header = b"candidate_id,candidate_name,party,political_block\r\n"
+    path.write_bytes(header + b"C01,a,b,gauche\r\nC01,c,,centre\r\n")
     loaded = lookups.current_candidates(list_files.read_candidates(spark, str(path)))
     assert_rows(loaded, [("C01", "c", "", "centre")])
 
@@ -88,13 +90,16 @@ def test_the_map_layer_is_geojson_that_reads_back(spark, folder):
     ring = [[0, 0], [1, 0], [0, 1], [0, 0]]
     assert led["geometry"] == {"type": "Polygon", "coordinates": [ring]} and silent["geometry"] is None
     assert (led["properties"]["fill"], led["properties"]["opacity"]) == ("#E3001B", pytest.approx(0.68))
-    assert (silent["properties"]["fill"], silent["properties"]["opacity"]) == ("#cccccc", pytest.approx(0.515))
-    assert_rows(geojson.read_shapes(spark, path), [(1, "01", "Côte", list(map(tuple, ring))), (2, "02", None, None)])
+    assert silent["properties"]["fill"] == "#cccccc"
+    assert silent["properties"]["opacity"] == pytest.approx(0.515)
+    outline = [tuple(point) for point in ring]
+    assert_rows(geojson.read_shapes(spark, path), [(1, "01", "Côte", outline), (2, "02", None, None)])
 
 
 def test_each_part_of_a_multi_polygon_is_a_feature(spark, tmp_path):
     parts = [[[[x, 0], [x + 1, 0], [x, 1.5], [x, 0]]] for x in (0, 5)]
-    feature = {"properties": {"code": "2A", "nom": "Îles"}, "geometry": {"type": "MultiPolygon", "coordinates": parts}}
+    islands = {"type": "MultiPolygon", "coordinates": parts}
+    feature = {"properties": {"code": "2A", "nom": "Îles"}, "geometry": islands}
     (tmp_path / "shapes.json").write_text(json.dumps({"features": [feature]}, indent=1))
     shapes = geojson.read_shapes(spark, str(tmp_path / "shapes.json"))
     assert [(row.code, row.outline[2]) for row in shapes.collect()] == [("2A", (0, 1.5)), ("2A", (5, 1.5))]
@@ -127,12 +132,15 @@ def test_importing_again_adds_only_new_files(spark, tmp_path, candidates, run):
     inbox, tables = tmp_path / "inbox", VoteTables(spark, f"{tmp_path}/tables", schemas.FILE_VOTE)
     inbox.mkdir()
     good, bad = json.dumps(vote(city_code=1001)), json.dumps(vote(signature_ok="true"))
-    for name, text in (("a b+é%20.jsonl", f'{good}\n\n  \n{{"cut\r\n{bad}\n{good}'), ("b.jsonl", good), (None, "")):
+    lines = vote_files.stream_vote_lines(spark, str(inbox))
+    mixed = f'{good}\n\n  \n{{"cut\r\n{bad}\n{good}'
+    for name, text in (("a b+é%20.jsonl", mixed), ("b.jsonl", good), (None, "")):
         if name:
             (inbox / name).write_text(text)
-        wait_for(intake.start_importer(vote_files.stream_vote_lines(spark, str(inbox)), candidates, tables, run))
+        wait_for(intake.start_importer(lines, candidates, tables, run))
 
-    assert_rows(intake.account_for_files(tables), [("a b+é%20.jsonl", 4, 1, 1, 0, 0, 2), ("b.jsonl", 1, 0, 0, 0, 0, 1)])
+    accounts = [("a b+é%20.jsonl", 4, 1, 1, 0, 0, 2), ("b.jsonl", 1, 0, 0, 0, 0, 1)]
+    assert_rows(intake.account_for_files(tables), accounts)
     assert_rows(tables.valid(), [[vote(city_code="1001")[name] for name in schemas.FILE_VOTE.names]] * 3)
     assert rows_of(tables.rejected(), "vote_id", "error_reason") == [("v1", "INVALID_SIGNATURE")]
     assert_rows(tables.quarantined(), [("a b+é%20.jsonl", '{"cut')])
@@ -145,12 +153,16 @@ def test_the_ledger_ends_the_same_however_often_files_are_merged(spark, folder,
     second = lines_of(spark, b=[vote(vote_id="3", candidate_id="C03", ingestion_ts=iso(4))])
     for lines in (first, second, first):
         ledger.merge_files(lines, candidates)
-    assert_rows(ledger.read(), [("v1", "C02", "both", True), ("v2", "C01", "live", False), ("3", "C03", "file", True)])
+    entries = [("v1", "C02", "both", True), ("v2", "C01", "live", False), ("3", "C03", "file", True)]
+    assert_rows(ledger.read(), entries)
 
 
 def test_a_file_is_backfilled_only_once(spark, folder, candidates, communes):
     stored = frame(spark, schemas.DEPARTMENT_BLOCK, [("01", "gauche", 10)])
-    files = {"a": [vote(department_code="99"), vote(), vote(city_code="unlisted")], "rejects": [vote(vote_id="")]}
+    files = {
+        "a": [vote(department_code="99"), vote(), vote(city_code="unlisted")],
+        "rejects": [vote(vote_id="")],
+    }
 
     def backfill():
         return rows_of(backfill_departments(stored, lines_of(spark, **files), communes, candidates, folder))

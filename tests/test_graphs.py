@@ -45,9 +45,10 @@ def centres():
 @pytest.fixture(scope="module")
 def register(spark, centres):
     places = {**centres, "off": (181.0, 0.0), "nan": (math.nan, 0.0), "half": (None, 1.0)}
-    rows = [{"entry_no": -1, "code": "00000", "centre": {"lon": 90.0, "lat": 0.0}}, {"entry_no": -2, "code": "none"}]
+    outdated = {"entry_no": -1, "code": "00000", "centre": (90.0, 0.0)}
+    rows = [outdated, {"entry_no": -2, "code": "none"}]
     for number, (code, (lon, lat)) in enumerate(places.items()):
-        rows.append({"entry_no": number, "code": code, "code_departement": "A", "centre": {"lon": lon, "lat": lat}})
+        rows.append({"entry_no": number, "code": code, "code_departement": "A", "centre": (lon, lat)})
     return frame(spark, schemas.COMMUNE, rows)
 
 
@@ -65,10 +66,13 @@ def test_components_of_chains_hubs_and_random_links(spark, monkeypatch, broadcas
 def test_identity_clusters(spark):
     chance = random.Random(3)
     uses = [(f"v{chance.randrange(80)}", f"vh_{chance.randrange(80)}") for _ in range(90)]
-    labels = lowest_connected([(a, b) for (a, x), (b, y) in itertools.combinations(uses, 2) if x == y and a != b])
-    ids, voters = Counter(labels.values()), Counter(label for label, _ in {(labels.get(a), x) for a, x in uses})
+    pairs = itertools.combinations(set(uses), 2)
+    labels = lowest_connected([(one[0], other[0]) for one, other in pairs if one[1] == other[1]])
+    ids = Counter(labels.values())
+    voters = Counter({voter: labels.get(vote_id) for vote_id, voter in uses}.values())
     unnamed = [("v1", None), ("lone", None), ("v2", ""), ("lone", "")]
-    clusters = identity_clusters(votes(spark, *(vote(vote_id=a, voter_hash=x) for a, x in uses * 2 + unnamed)))
+    cast = [vote(vote_id=vote_id, voter_hash=voter) for vote_id, voter in uses * 2 + unnamed]
+    clusters = identity_clusters(votes(spark, *cast))
     assert_rows(clusters, [(a, label, ids[label], voters[label]) for a, label in labels.items()])
 
 
@@ -90,7 +94,8 @@ def test_strongholds(spark, candidates, centres, register):
     cast = [(city, chance.choice(["C01", "C01", "C02"])) for city in list(centres)[5:] for _ in range(2)]
     scores = Counter((city, BLOCKS[candidate]) for city, candidate in cast)
     led = {city: min(("droite", "gauche"), key=lambda block: -scores[city, block]) for city, _ in cast}
-    links = [(a, b) for a in led for b in led if led[a] == led[b] and kilometres(centres[a], centres[b]) <= 10]
+    alike = [(a, b) for a in led for b in led if led[a] == led[b]]
+    links = [(a, b) for a, b in alike if kilometres(centres[a], centres[b]) <= 10]
     labels = lowest_connected(links)
     sizes = Counter(labels.values())
 
@@ -129,26 +134,30 @@ def test_nothing_is_smoothed_without_votes(spark, candidates, register):
 
 def contains(ring, x, y):
     edges = zip(ring, ring[1:] + ring[:1])
-    crossings = [x1 + (y - y1) * (x2 - x1) / (y2 - y1) for (x1, y1), (x2, y2) in edges if (y1 > y) != (y2 > y)]
+    straddling = [(*start, *end) for start, end in edges if (start[1] > y) != (end[1] > y)]
+    crossings = [x1 + (y - y1) * (x2 - x1) / (y2 - y1) for x1, y1, x2, y2 in straddling]
     return sum(x < crossing for crossing in crossings) % 2 == 1
 
 
 def test_outline_check(spark, centres, register):
-    star = [(2.5 + 0.5 * math.sin(0.8 * math.pi * n), 46.5 + 0.5 * math.cos(0.8 * math.pi * n)) for n in range(5)]
+    angles = [0.8 * math.pi * tip for tip in range(5)]
+    star = [(2.5 + 0.5 * math.sin(angle), 46.5 + 0.5 * math.cos(angle)) for angle in angles]
     rings = {
         "A": star,
         "B": [(2.0, 46.0), (2.6, 46.0), (2.6, 47.0), (2.0, 47.0), (2.0, 46.0)],
         None: [(-1e9, -1e9), (1e9, -1e9), (0.0, 5.0)],
     }
     junk = [None, (math.nan, 1.0), (math.inf, 1.0), (None, 1.0)]
-    features = [(number, code, None, ring[:2] + junk + ring[2:]) for number, (code, ring) in enumerate(rings.items())]
+    features = [(n, code, None, ring[:2] + junk + ring[2:]) for n, (code, ring) in enumerate(rings.items())]
     features += [(-1, "line", None, [(0.0, -90.0), (3.0, 90.0), *junk]), (-2, "bare", None, None)]
     stored = frame(spark, schemas.CITY_MINUTE, [("none", "1", "C01", 2), ("none", "2", "C01", None)])
 
-    expected = [("none", None, None, "no_centre", 2), *((code, "A", None, "no_centre", 0) for code in ("nan", "half"))]
+    expected = [(code, "A", None, "no_centre", 0) for code in ("nan", "half")]
+    expected.append(("none", None, None, "no_centre", 2))
     for city, centre in {**centres, "off": (181.0, 0.0)}.items():
         inside = [code for code, ring in rings.items() if contains(ring, *centre)]
         verdict = "off_map" if not inside else "agrees" if inside[0] == "A" else "differs"
         expected.append((city, "A", next(iter(inside), None), verdict, 0))
     assert {row[3] for row in expected} == {"no_centre", "off_map", "agrees", "differs"}
-    assert_rows(geography.check_outlines(register, frame(spark, schemas.DEPARTMENT_SHAPE, features), stored), expected)
+    shapes = frame(spark, schemas.DEPARTMENT_SHAPE, features)
+    assert_rows(geography.check_outlines(register, shapes, stored), expected)

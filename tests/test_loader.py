@@ -51,7 +51,8 @@ def test_aliases_defaults_and_message_keys(spark):
 def test_published_counts_load_back_and_a_minute_is_never_taken_for_a_city(spark):
     rows = [(city, "C01", NOON_MILLIS, NOON_MILLIS + 60_000, 3) for city in ("2B031", "", None)]
     sent = BY_CITY_MINUTE.to_messages(frame(spark, BY_CITY_MINUTE.layout.schema, rows))
-    loaded = updates.usable_updates(updates.decode_updates(sent.selectExpr("*", "0 partition_no", "0 msg_offset")))
+    logged = sent.selectExpr("*", "0 AS partition_no", "0 AS msg_offset")
+    loaded = updates.usable_updates(updates.decode_updates(logged))
     assert rows_of(loaded, "area_code", "minute_bucket", "votes_count") == [("2B031", str(NOON_MILLIS), 3)]
 
 

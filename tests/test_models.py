@@ -71,7 +71,8 @@ def test_a_saved_risk_model_scores_new_and_unseen_votes(spark, folder):
     faulty = [vote(polling_station_id="PS_002", signature_ok=None)] * 30
     SignatureRiskModel.train(votes(spark, *faulty, *[vote()] * 300), folder)
     new = votes(spark, vote(vote_id="1 sound"), {"vote_id": "2 unseen"}, {**faulty[0], "vote_id": "3 faulty"})
-    sound, unseen, broken = (row[1] for row in rows_of(SignatureRiskModel.load(spark, folder).score(new), "vote_id", "risk"))
+    scored = SignatureRiskModel.load(spark, folder).score(new)
+    sound, unseen, broken = (risk for _, risk in rows_of(scored, "vote_id", "risk"))
     assert 0 < sound < unseen < broken < 1 and unseen == pytest.approx(30 / 330, rel=0.05)
 
 
@@ -95,7 +96,8 @@ def test_block_weights_beat_the_national_shares(spark, data, exact, folder):
     quality = reported_quality(spark, folder)
     assert (quality.log_loss, quality.national_log_loss) == pytest.approx((loss, baseline), rel=1e-3)
 
-    relabelled = valid_votes(data).withColumn("candidate_id", F.when(is_held_out(), "C01").otherwise(F.col("candidate_id")))
+    other_label = F.when(is_held_out(), "C01").otherwise(F.col("candidate_id"))
+    relabelled = valid_votes(data).withColumn("candidate_id", other_label)
     again = learn_block_weights(relabelled.repartition(5), data["candidates"], data["communes"])
     assert rows_of(again.weights) == rows_of(learned)
 
@@ -140,7 +142,8 @@ def test_the_forecast_beats_repeating_the_previous_quarter_and_never_looks_ahead
     used = "FROM valid_votes WHERE region_code <> '' AND cast_at IS NOT NULL"
     cast = Counter(exact(f"SELECT region_code, epoch_us(cast_at) // 900_000_000 * 900 {used}"))
     assert len(rows) == 16 * len({region for region, _ in cast})
-    assert all(actual == cast[region, start.timestamp()] and guess >= 0 for region, start, actual, guess in rows)
+    for region, start, actual, guess in rows:
+        assert actual == cast[region, start.timestamp()] and guess >= 0
 
     error = math.sqrt(np.mean([(actual - guess) ** 2 for *_, actual, guess in rows]))
     baseline = math.sqrt(np.mean([(row[2] - cast[row[0], row[1].timestamp() - 900]) ** 2 for row in rows]))
@@ -156,7 +159,8 @@ def test_the_projection_beats_calling_the_early_leader_and_uses_only_early_votes
     projected = estimates.department_winner_projection(spark, data.folder)
     rows = projected.collect()
     used = "SELECT department_code, block FROM valid_votes WHERE department_code <> ''"
-    final, early = Counter(exact(used)), Counter(exact(f"{used} AND cast_at < TIMESTAMP '2026-05-10 12:00:00'"))
+    final = Counter(exact(used))
+    early = Counter(exact(f"{used} AND cast_at < TIMESTAMP '2026-05-10 12:00:00'"))
 
     def leaders(scores):
         return dict(sorted(scores, key=lambda pair: (-scores[pair], pair), reverse=True))
@@ -174,7 +178,7 @@ def test_the_projection_beats_calling_the_early_leader_and_uses_only_early_votes
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_models_give_finite_figures_for_odd_votes_and_none_for_no_votes(spark, odd_dataset, empty_dataset, model):
+def test_models_cope_with_odd_votes_and_with_none(spark, odd_dataset, empty_dataset, model):
     rows = model(spark, odd_dataset).collect()
     assert rows and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
     assert model(spark, empty_dataset).isEmpty()

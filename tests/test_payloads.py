@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.functions.numbers import lenient_count, strict_count
@@ -35,10 +36,11 @@ def test_only_one_whole_strict_object_is_accepted(spark):
     assert evaluate(spark, expected, PAYLOAD.is_object) == expected
 
 
-def test_randomly_damaged_text_is_judged_as_python_judges_it(spark):
+@pytest.mark.parametrize("last_value", ["null", '[true, {"a": null, "b": {}}]'])
+def test_randomly_damaged_text_is_judged_as_python_judges_it(spark, last_value):
     chance, texts = random.Random(0), set()
     for _ in range(5000):
-        text = list('{"a": "x\\"y", "b": -1.5e2, "c": [true, {"a": null, "b": {}}], "d": 0}')
+        text = list(f'{{"a": "x\\"y", "b": -1.5e2, "ab": "\\u00e9", "c": {last_value}}}')
         for _ in range(chance.randint(1, 3)):
             start = chance.randrange(len(text) + 1)
             text[start : start + chance.randrange(3)] = chance.choice(["", *'{}[]",:\\ ab0.-\n'])
@@ -91,14 +93,15 @@ def test_setting_a_field_keeps_all_other_values_and_types(spark):
         {"huge": 10**45, "fraction": 0.25, "long": "x" * 20_000},
     ]
     earlier = [{}, {"note": [1]}, {"note": None}, {"note": 'a",}\\'}]
-    texts = [json.dumps(both) for fields in others for old in earlier for both in (fields | old, old | fields)]
+    texts = [json.dumps(both) for rest in others for old in earlier for both in (rest | old, old | rest)]
     texts += [" { } ", '{"\\u006eote": 1, "b": 2}', '{\n"note"\t: 1e3 ,"b":2 }']
     for text, changed in evaluate(spark, texts, PAYLOAD.with_fields("note")).items():
         assert same_json(changed, {**json.loads(text), "note": 'é"}'}) and "é" in changed
 
 
 def test_one_odd_field_does_not_blank_the_other_typed_columns(spark):
-    texts = [(f'{{"a": 7, "flag": {flag}, "b": "x"}}',) for flag in ("1", '"true"', '""', "[true]", '{"b": 1}')]
+    flags = ("1", '"true"', '""', "[true]", '{"b": 1}')
+    texts = [(f'{{"a": 7, "flag": {flag}, "b": "x"}}',) for flag in flags]
     columns = typed_fields("text", struct(a=TEXT, flag=BOOLEAN, b=TEXT, B_=TEXT))
     assert set(frame(spark, "text string", texts).select(columns).collect()) == {("7", None, "x", None)}
 
@@ -114,4 +117,5 @@ def test_lenient_counts(spark):
     expected |= {f'"{2**63 - 1}.9"': 2**63 - 1, f'"-{2**63}"': -(2**63), '"0.99999999999999999999999"': 0}
     expected |= {'".99999999999999999999999"': 0, '"9007199254740993e0"': 9007199254740993}
     expected |= dict.fromkeys(['"x"', '""', '"NaN"', '"1d"', '"0x1"', '"1e999999999"', f'"{2**63}"', "false"])
-    assert evaluate_field(spark, expected, lenient_count(PAYLOAD.text("a"), PAYLOAD.variants["a"])) == expected
+    count = lenient_count(PAYLOAD.text("a"), PAYLOAD.variants["a"])
+    assert evaluate_field(spark, expected, count) == expected

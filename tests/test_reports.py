@@ -19,7 +19,8 @@ def tables(spark):
 
 
 def test_ties_go_to_the_lower_block_and_no_votes_are_no_share(spark):
-    rows = [("01", "gauche", 4), ("01", "centre", 4), ("01", "autre", 2), ("02", "Centre", None), ("02", "autre", 0)]
+    rows = [("01", "gauche", 4), ("01", "centre", 4), ("01", "autre", 2)]
+    rows += [("02", "Centre", None), ("02", "autre", 0)]
     leaders = reports.leading_blocks(frame(spark, schemas.DEPARTMENT_BLOCK, rows))
     assert_rows(leaders, [("01", "centre", "Centre", 4, 10, 0.4), ("02", "Centre", "Centre", 0, 0, 0.0)])
 
@@ -34,7 +35,8 @@ def test_a_refresh_replaces_the_fallback_with_the_map(spark, tables, candidates,
         return dict(read_report(spark, folder).groupBy("panel").count().collect())
 
     always = {"total": 1, "candidate": 1, "party": 1, "block": 1, "minute": 1, "commune": 10}
-    refresh_report(tables._replace(department_block=tables.department_block.limit(0)), candidates, communes, folder)
+    cities_only = tables._replace(department_block=tables.department_block.limit(0))
+    refresh_report(cities_only, candidates, communes, folder)
     assert panel_sizes() == {**always, "map_fallback": 15}
     refresh_report(tables, candidates, communes, folder)
     assert panel_sizes() == {**always, "map": 1}

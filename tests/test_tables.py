@@ -44,7 +44,8 @@ def test_readers_keep_the_old_rows_until_a_replacement_is_complete(spark, folder
 
 
 def test_the_greatest_version_of_a_key_counts_also_after_compaction(spark, folder):
-    table = KeyedTable(spark, folder, KeyedLayout(SCORES, ("name",), versioned_by=("version",)), compact_after=3)
+    layout = KeyedLayout(SCORES, ("name",), versioned_by=("version",))
+    table = KeyedTable(spark, folder, layout, compact_after=3)
     table.create(scores(spark, ("a", None, None), ("b", 1, None)))
     table.create(scores(spark, ("ignored", 1, None)))
     table.upsert(scores(spark, ("b", 9, 5), (None, 9, 1)))

@@ -13,7 +13,8 @@ def test_only_real_instants_with_a_zone_are_readable(spark):
         "2026-05-10T14:30:00.5+02:00": "2026-05-10T12:30:00.500000Z",
         "2024-02-29T23:59:59.999999-00:30": "2024-03-01T00:29:59.999999Z",
     }
-    expected |= dict.fromkeys([None, "", "60000", "2026-05-10", "2026-05-10T14:30:00", "2026-05-10 14:30:00Z"])
+    expected |= dict.fromkeys([None, "", "60000", "2026-05-10"])
+    expected |= dict.fromkeys(["2026-05-10T14:30:00", "2026-05-10 14:30:00Z"])
     expected |= dict.fromkeys(["2026-02-29T00:00:00Z", "2026-05-10T24:00:00Z", "2026-05-10T14:30:60Z"])
     expected |= dict.fromkeys(["2026-05-10T14:30:00Z\n", " 2026-05-10T14:30:00Z", "2026-05-10T14:30:00.Z"])
     assert spelled(spark, expected, times.parse_instant) == expected
@@ -35,4 +36,5 @@ def test_hours_are_cut_in_utc_also_before_the_epoch(spark):
         "2026-05-10T15:00:00Z": "2026-05-10T15:00:00.000000Z",
         "1969-12-31T23:59:59.5Z": "1969-12-31T23:00:00.000000Z",
     }
-    assert spelled(spark, expected, lambda text: times.period_start(times.parse_instant(text), 3600)) == expected
+    hours = spelled(spark, expected, lambda text: times.period_start(times.parse_instant(text), times.HOUR))
+    assert hours == expected

@@ -76,7 +76,8 @@ def test_a_restart_handles_only_new_messages_and_a_new_reader_all(spark, candida
     assert validate() == {}
     raw.append(messages(spark, message(2, vote())))
     assert validate() == {"total": 1, "valid": 1, "rejected": 0}
-    assert rows_of(output.read(), "msg_offset", "topic") == [(0, VALID_TOPIC), (1, REJECTED_TOPIC), (2, VALID_TOPIC)]
+    routed = rows_of(output.read(), "msg_offset", "topic")
+    assert routed == [(0, VALID_TOPIC), (1, REJECTED_TOPIC), (2, VALID_TOPIC)]
 
     assert validate(log("again"), run.part("new"))["total"] == 3
     assert rows_of(log("again").read()) == rows_of(output.read())
