@@ -122,16 +122,16 @@ class Payload:
     def with_fields(self, *columns: str) -> Column:
         """The object's text with one field added or overwritten per named text column.
 
-        All other fields keep their values and JSON types.
+        All other fields keep their values and JSON types, and accents come out unescaped.
         """
         # Each member is led by a comma here, so that any can be cut out or joined on.
         members = F.concat(F.lit(","), self._after_opening_brace())
         replaced = rf',\s*+"(?:{"|".join(columns)})"\s*+:\s*+{_FLAT_VALUE}'
-        is_flat = ~(self._may_nest() | F.col(self.source).contains("[") | self._escapes_ascii())
+        source = F.col(self.source)
+        is_flat_and_plain = ~(self._may_nest() | source.contains("[") | source.contains("\\u"))
         kept = (
             F.when(F.size(self.fields) == 0, "}")
-            .when(~F.arrays_overlap(F.map_keys(self.fields), F.lit([*columns])), members)
-            .when(is_flat, F.regexp_replace(members, replaced, ""))
+            .when(is_flat_and_plain, F.regexp_replace(members, replaced, ""))
             .otherwise(self._members_except(columns))
         )
         return F.concat(F.rtrim(to_compact_json(F.struct(*columns)), F.lit("}")), kept)

@@ -18,7 +18,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Outputs have a handful of partition values; keeping a file open for each avoids a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Lets stages with the same generated code share one compiled class.
+    # These let all stages and streams with the same generated code share one compiled class.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -21,6 +21,15 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, Spark's usual choices cost more than a small batch itself: its checkpoint writer
+# starts a process for every rename, and each job gets a class loader and compiles its code anew.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _REPORT_SECONDS = 2
 
 
@@ -87,12 +96,8 @@ def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset, just while a job starts and copies the settings."""
     defaults = dict(_DEFAULTS)
     if is_local(spark):
-        # Spark's usual choices cost seconds per batch on one machine: 200 state partitions, and a
-        # checkpoint writer that starts a process for every rename.
+        defaults |= _LOCAL_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
-            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        )
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

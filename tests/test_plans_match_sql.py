@@ -1,38 +1,24 @@
 """Every plan that SQL can state gives what its SQL gives."""
 
+from functools import partial
+
 import pytest
 
 from tallyhall.plans import sql
 from tallyhall.plans.catalog import all_plans
+from tallyhall.session import run_together
 from tests.comparing import assert_matches_sql, open_in_duckdb
 
 STATEMENTS = sql.statements()
 
-# The plans that must still give a row, or must choose what to show, when there is no data.
-DEFINED_WITHOUT_DATA = (
-    "channel_quality_by_hour",
-    "count_reconciliation",
-    "dashboard_report",
-    "election_night_run",
-    "headline_kpis",
-    "rejection_kpis",
-)
-
-
-def check(spark, name, dataset):
-    assert_matches_sql(all_plans()[name](spark, dataset), open_in_duckdb(dataset), STATEMENTS[name])
+# These refuse to run without a usable commune.
+NEED_COMMUNES = ("load_communes_file",)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_polling_day(spark, small_dataset, name):
-    check(spark, name, small_dataset)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dataset, name):
-    check(spark, name, odd_dataset)
-
+def test_on_a_polling_day_on_odd_rows_and_on_none(spark, small_dataset, odd_dataset, empty_dataset, name):
+    def check(dataset):
+        assert_matches_sql(all_plans()[name](spark, dataset), open_in_duckdb(dataset), STATEMENTS[name])
 
-@pytest.mark.parametrize("name", DEFINED_WITHOUT_DATA)
-def test_on_empty_tables(spark, empty_dataset, name):
-    check(spark, name, empty_dataset)
+    datasets = [small_dataset, odd_dataset] + ([] if name in NEED_COMMUNES else [empty_dataset])
+    run_together(spark, (partial(check, dataset) for dataset in datasets))
