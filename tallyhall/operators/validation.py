@@ -5,6 +5,8 @@ reason for rejection. Nothing else is checked, so repeats and votes without a pl
 Validation shuffles no votes and works on tables and streams alike.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyhall.functions.basics import evaluated_once, non_empty
 from tallyhall.functions.payloads import Payload, to_compact_json, typed_fields
 from tallyhall.operators.joins import as_lookup
 from tallyhall.operators.lookups import candidate_ids
-from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, without
+from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, struct, without
 
 MALFORMED_PAYLOAD = "MALFORMED_PAYLOAD"
 INVALID_SIGNATURE = "INVALID_SIGNATURE"
@@ -100,10 +102,13 @@ def route_messages(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def typed_messages(routed: DataFrame, topic: str) -> DataFrame:
-    """The messages of the valid or the rejected topic, in that topic's declared columns."""
-    messages = routed.where(F.col("topic") == topic)
-    return messages.select(*_ORIGIN, typed_fields("msg_value", _TOPIC_SCHEMAS[topic]))
+def typed_messages(routed: DataFrame, topic: str, only: Collection[str] | None = None) -> DataFrame:
+    """The messages of the valid or the rejected topic, in that topic's declared columns.
+
+    Naming the ``only`` ones needed lets the parser skip the others.
+    """
+    schema = struct(*(field for field in _TOPIC_SCHEMAS[topic] if only is None or field.name in only))
+    return routed.where(F.col("topic") == topic).select(*_ORIGIN, typed_fields("msg_value", schema))
 
 
 def typed_from_raw(raw: DataFrame, candidates: DataFrame, topic: str) -> DataFrame:

@@ -68,7 +68,5 @@ def start_counts(
     counts: Sequence[Count] = ALL_COUNTS,
 ) -> list[StreamingQuery]:
     """Start one job per count over a stream of the validator's messages."""
-    return [
-        start_count(typed_messages(validated, count.input_topic), count, store, changelog, run)
-        for count in counts
-    ]
+    inputs = [typed_messages(validated, count.input_topic, only=count.layout.keys) for count in counts]
+    return [start_count(votes, count, store, changelog, run) for votes, count in zip(inputs, counts)]
