@@ -1,27 +1,28 @@
-"""Turning loosely typed JSON counts into 64-bit integers. No value makes these fail.
-
-Each function takes a field's text and its variant, which is read only if the text is no integer.
-"""
+"""Turning loosely typed JSON counts into 64-bit integers. No value makes these fail."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhall.functions.payloads import json_type
-
 _INTEGER_TEXT = r"\A *[+-]?\d+ *\z"
 _DECIMAL_TEXT = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def strict_count(text: Column, value: Column) -> Column:
-    """A number cut toward zero, or integer text; null for anything else, or beyond 64 bits."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("long")).when(
-        json_type(value) == "number", value.try_cast("long")
-    )
+def strict_count(value: Column) -> Column:
+    """A variant number cut toward zero, or integer text; null for anything else or beyond 64 bits."""
+    text = value.try_cast("string")
+    return _count(value, F.when(text.rlike(_INTEGER_TEXT), text.try_cast("long")))
 
 
-def lenient_count(text: Column, value: Column) -> Column:
+def lenient_count(value: Column) -> Column:
     """Like ``strict_count``, but text may also have a fraction and an exponent."""
-    return F.coalesce(strict_count(text, value), F.when(text.rlike(_DECIMAL_TEXT), _whole_part(F.trim(text))))
+    text = value.try_cast("string")
+    return _count(value, F.when(text.rlike(_DECIMAL_TEXT), _whole_part(F.trim(text))))
+
+
+def _count(value: Column, if_text: Column) -> Column:
+    # Besides numbers and text, only a boolean would survive the cast.
+    kind = F.schema_of_variant(value)
+    return F.when(~kind.isin("STRING", "BOOLEAN"), value.try_cast("long")).when(kind == "STRING", if_text)
 
 
 def _whole_part(decimal_text: Column) -> Column:

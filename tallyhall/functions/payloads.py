@@ -1,24 +1,20 @@
 """Reading and editing JSON payloads whose fields may have any type.
 
-A payload is parsed once, into a map from field name to text. The rules also tell ``true`` from
-``"true"`` and ``0`` from ``"0"``, which that text does not. Only the few rows where this is in doubt
-are parsed again, as variants, which keep the types but are slower to read.
+The rules tell ``true`` from ``"true"`` and ``0`` from ``"0"``, which a declared schema cannot. A
+payload is therefore parsed once into a map of variants, one per top-level field.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from tallyhall.functions.basics import evaluated_once, non_empty, translate
+from tallyhall.functions.basics import evaluated_once, translate
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The JSON values that count as "not given", as to_json spells them.
+_FALSY = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
 
-# Besides null and "", the JSON values that count as "not given", as the parser spells them.
-_FALSY = ("0", "0.0", "-0.0", "false", "[]", "{}")
-
-_START_OF_NON_STRING = r"\A[-\d\[{tf\"]"
 _FLAT_VALUE = r'(?:"(?:[^"\\]++|\\.)*+"|[^,}]++)'
 
 
@@ -43,11 +39,26 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(translate(spark_type, names), F.lit("number")))
 
 
+def is_given(value: Column) -> Column:
+    """False if a variant is absent, null, ``""``, zero, false, ``[]`` or ``{}``; never null."""
+    return ~F.coalesce(F.to_json(value), F.lit("null")).isin(*_FALSY)
+
+
+def is_true(value: Column) -> Column:
+    """Whether a variant is JSON ``true``, which ``1`` and ``"true"`` are not; never null."""
+    return F.to_json(value).eqNullSafe("true")
+
+
+def only_string(value: Column) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 @dataclass(frozen=True)
 class Payload:
-    """Expressions over the JSON objects in the text column ``source``.
+    """The JSON objects in the text column ``source``. ``payload[name]`` is a field as a variant.
 
-    ``parse`` adds the column that all other methods read. Field names are matched exactly, and at
+    ``parse`` adds the column that everything else reads. Field names are matched exactly, and at
     the top level only.
     """
 
@@ -58,66 +69,51 @@ class Payload:
         """Add the parsed fields, null unless the whole text is one strict JSON object."""
         # The parser stops after the first value and ignores whatever follows. Placing the text in
         # an array, ahead of its own hash, shows whether anything did follow.
-        seal = F.xxhash64(self.source).cast("string")
-        sealed = F.concat(F.lit("["), self.source, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-        fields = F.get("sealed_payload", 0)
-        strict_fields = (
-            F.when(~F.get("sealed_payload", 1)["seal"].eqNullSafe(seal), None)
-            .when(self._may_nest(), F.when(F.try_parse_json(self.source).isNotNull(), fields))
-            .when(F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields), fields)
+        seal = F.xxhash64(self.source)
+        sealed = F.concat(F.lit("["), self.source, F.lit(","), seal.cast("string"), F.lit("]"))
+        fields = F.when(
+            F.try_variant_get("sealed_payload", "$[1]", "long") == seal,
+            F.try_variant_get("sealed_payload", "$[0]", "map<string,variant>"),
         )
         return (
-            rows.withColumn("sealed_payload", F.from_json(sealed, "array<map<string,string>>", _STRICT))
-            .withColumn(self.parsed, evaluated_once(strict_fields))
+            rows.withColumn("sealed_payload", F.try_parse_json(sealed))
+            .withColumn(self.parsed, evaluated_once(fields))
             .drop("sealed_payload")
         )
 
     @property
     def fields(self) -> Column:
-        """The map from name to text: a string unescaped, null as null, else the value's JSON."""
+        """The map from field name to variant."""
         return F.col(self.parsed)
 
-    @property
-    def variants(self) -> Column:
-        """The map from name to variant. Every use parses the text again."""
-        return F.try_parse_json(self.source).try_cast("map<string,variant>")
-
-    @property
-    def given_fields(self) -> Column:
-        """``fields`` without those that are null, ``""``, zero, false, ``[]`` or ``{}``."""
-        return F.map_filter(self.fields, self._is_given)
-
     @property
     def is_object(self) -> Column:
         """Whether the text is one strict JSON object with no field name twice."""
         return self.fields.isNotNull()
 
-    def text(self, name: str) -> Column:
-        """The field's text; null if it is absent or null."""
-        return self.fields[name].alias(name)
-
-    def is_given(self, name: str) -> Column:
-        """Whether the field is among the ``given_fields``."""
-        return self._is_given(F.lit(name), self.fields[name])
-
-    def string(self, name: str) -> Column:
-        """The field if it is a JSON string, else null."""
-        text = self.fields[name]
-        checked = F.when(self._is_string(F.lit(name)), text)
-        return F.when(text.rlike(_START_OF_NON_STRING), checked).otherwise(text).alias(name)
-
-    def boolean(self, name: str) -> Column:
-        """The field if it is JSON ``true`` or ``false``; null for ``1``, ``"true"`` and all else."""
-        text = self.fields[name]
-        value = F.when(text.isin("true", "false"), text == "true")
-        may_be_quoted = F.col(self.source).contains(F.concat(text, F.lit('"'))) | self._escapes_ascii()
-        checked = F.when(~self._is_string(F.lit(name)), value)
-        return F.when(may_be_quoted, checked).otherwise(value).alias(name)
-
-    def columns(self, schema: StructType) -> list[Column]:
-        """What ``typed_fields`` gives for a schema of text and booleans, without another parse."""
-        booleans = {field.name for field in schema if field.dataType == BooleanType()}
-        return [self.boolean(name) if name in booleans else self.text(name) for name in schema.names]
+    @property
+    def given_texts(self) -> Column:
+        """The ``text`` of every field that ``is_given``, as a map. Cheaper than reading many."""
+
+        def keep(name: Column, text: Column) -> Column:
+            return F.when(text.isin("", *_FALSY), is_given(self[name])).otherwise(text.isNotNull())
+
+        return F.when(self.is_object, F.map_filter(self._all_texts(), keep))
+
+    def __getitem__(self, name: Column | str) -> Column:
+        return self.fields[name]
+
+    def text(self, name: Column | str) -> Column:
+        """A string field unescaped, any other value as its JSON text; null if absent or null."""
+        # A variant would spell 2.0 as 2, so the rare values of other types are read again.
+        value = self[name]
+        is_plain = F.schema_of_variant(value).isin("STRING", "BIGINT", "VOID")
+        as_written = F.call_function("get_json_object", self.source, F.concat(F.lit("$."), F.lit(name)))
+        return F.when(is_plain, value.cast("string")).when(value.isNotNull(), as_written)
+
+    def texts(self, *names: str) -> list[Column]:
+        """The ``text`` of each field as a column of the same name."""
+        return [self.text(name).alias(name) for name in names]
 
     def with_fields(self, *columns: str) -> Column:
         """The object's text with one field added or overwritten per named text column.
@@ -125,10 +121,10 @@ class Payload:
         All other fields keep their values and JSON types, and accents come out unescaped.
         """
         # Each member is led by a comma here, so that any can be cut out or joined on.
-        members = F.concat(F.lit(","), self._after_opening_brace())
+        members = F.concat(F.lit(","), F.ltrim(self.source, F.lit("{ \t\r\n")))
         replaced = rf',\s*+"(?:{"|".join(columns)})"\s*+:\s*+{_FLAT_VALUE}'
         source = F.col(self.source)
-        is_flat_and_plain = ~(self._may_nest() | source.contains("[") | source.contains("\\u"))
+        is_flat_and_plain = ~(members.contains("{") | source.contains("[") | source.contains("\\u"))
         kept = (
             F.when(F.size(self.fields) == 0, "}")
             .when(is_flat_and_plain, F.regexp_replace(members, replaced, ""))
@@ -136,31 +132,16 @@ class Payload:
         )
         return F.concat(F.rtrim(to_compact_json(F.struct(*columns)), F.lit("}")), kept)
 
+    def _all_texts(self) -> Column:
+        return F.from_json(self.source, "map<string,string>")
+
     def _members_except(self, names: tuple[str, ...]) -> Column:
         """The other members spelled anew, each led by a comma, and the closing brace."""
 
-        def member(name: Column, value: Column, text: Column) -> Column:
-            # A variant would spell 2.0 as 2, so only strings and nulls are taken from it.
-            spelled = F.coalesce(F.when(F.schema_of_variant(value) != "STRING", text), F.to_json(value))
+        def member(name: Column, value: Column, as_written: Column) -> Column:
+            spelled = F.coalesce(F.when(F.schema_of_variant(value) != "STRING", as_written), F.to_json(value))
             whole = F.concat(F.lit(","), F.to_json(name.cast("variant")), F.lit(":"), spelled)
             return F.when(~name.isin(*names), whole)
 
-        members = F.map_values(F.map_zip_with(self.variants, self.fields, member))
-        return F.concat(F.array_join(members, ""), F.lit("}"))
-
-    def _is_given(self, name: Column, text: Column) -> Column:
-        return F.when(text.isin(*_FALSY), self._is_string(name)).otherwise(non_empty(text))
-
-    def _is_string(self, name: Column) -> Column:
-        return F.schema_of_variant(self.variants[name]) == "STRING"
-
-    def _may_nest(self) -> Column:
-        return self._after_opening_brace().contains("{")
-
-    def _after_opening_brace(self) -> Column:
-        return F.ltrim(self.source, F.lit("{ \t\r\n"))
-
-    def _escapes_ascii(self) -> Column:
-        """Whether a plain character is written as an escape, which would hide it from a search."""
-        source = F.col(self.source)
-        return source.contains("\\u00") & source.rlike(r"\\u00[2-7]")
+        members = F.map_zip_with(self.fields, self._all_texts(), member)
+        return F.concat(F.array_join(F.map_values(members), ""), F.lit("}"))

@@ -41,7 +41,7 @@ class VoteLedger:
     def merge_files(self, lines: DataFrame, candidates: DataFrame) -> None:
         """Add the valid votes among the lines of vote files."""
         payload = validation.LINE_PAYLOAD
-        fields = map(payload.text, ("vote_id", "candidate_id", "ingestion_ts"))
+        fields = payload.texts("vote_id", "candidate_id", "ingestion_ts")
         self._merge(validation.valid_payloads(lines, payload, candidates).select(*fields), from_file=True)
 
     def read(self) -> DataFrame:
@@ -105,7 +105,7 @@ def _contributions(lines: DataFrame, communes: DataFrame, candidates: DataFrame)
     """Countable votes per file, department and block. A file without any still gets a row."""
     payload = validation.LINE_PAYLOAD
     votes = validation.classify_payloads(lines, payload, candidates).select(
-        "file_name", "error_reason", payload.text("city_code"), payload.text("candidate_id")
+        "file_name", "error_reason", *payload.texts("city_code", "candidate_id")
     )
     counts = F.isnull("error_reason") & non_empty("department_code")
     return (

@@ -28,7 +28,7 @@ def payload_field_profile(raw: DataFrame) -> DataFrame:
     """How often each top-level field occurs with each JSON type, and whether it is declared."""
     payload = validation.MESSAGE_PAYLOAD
     objects = payload.parse(raw).where(payload.is_object)
-    fields = objects.select(F.posexplode_outer(payload.variants).alias("position", "field_name", "value"))
+    fields = objects.select(F.posexplode_outer(payload.fields).alias("position", "field_name", "value"))
     # Exactly one row per object opens it, even for an empty one, so one pass also counts objects.
     opens_object = F.coalesce(F.col("position") == 0, F.lit(True))
     kinds = fields.groupBy("field_name", json_type(F.col("value")).alias("json_type"))
@@ -47,7 +47,7 @@ def reconcile_counts(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     payload = validation.MESSAGE_PAYLOAD
     fields = ("candidate_id", "city_code", "department_code", "candidate_block")
     classified = validation.classify_payloads(raw, payload, candidates)
-    votes = classified.select("error_reason", *map(payload.text, fields))
+    votes = classified.select("error_reason", *payload.texts(*fields))
     votes = lookups.with_block(votes.replace("", OTHER_BLOCK, "candidate_block"), candidates)
 
     valid, has_city = F.isnull("error_reason"), non_empty("city_code")

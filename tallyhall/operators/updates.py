@@ -42,13 +42,13 @@ def decode_updates(messages: DataFrame) -> DataFrame:
     and candidate otherwise. The outcome is tombstone, malformed, bad_count, missing_key or stored.
     """
     for_department = F.col("topic") == BY_DEPARTMENT_BLOCK.topic
-    parsed = _PAYLOAD.parse(messages).withColumn("given", _PAYLOAD.given_fields)
-    fields = F.when(for_department, _department_fields()).otherwise(_city_fields())
-    count = F.when(F.isnull("count_name"), 0).otherwise(strict_count(*_sent_count()))
-    completed = parsed.select("*", F.inline(F.array(fields))).withColumns(
+    parsed = _PAYLOAD.parse(messages).withColumn("given", _PAYLOAD.given_texts)
+    sent = F.when(for_department, _department_fields()).otherwise(_city_fields())
+    count = F.when(F.isnull("count_field"), 0).otherwise(strict_count(_PAYLOAD[F.col("count_field")]))
+    completed = parsed.select("*", F.inline(F.array(sent))).withColumns(
         {
-            "area_code": F.coalesce("area", F.when(~for_department, _in_key(_CITY_IN_KEY))),
-            "choice": F.coalesce("named", F.when(~for_department, _in_key(_CANDIDATE_IN_KEY))),
+            "area_code": F.coalesce("sent_area", F.when(~for_department, _in_key(_CITY_IN_KEY))),
+            "choice": F.coalesce("sent_choice", F.when(~for_department, _in_key(_CANDIDATE_IN_KEY))),
             "votes_count": evaluated_once(count),
         }
     )
@@ -66,7 +66,7 @@ def decode_updates(messages: DataFrame) -> DataFrame:
         "minute_bucket",
         "choice",
         "votes_count",
-        (F.isnull("area") | F.isnull("named")).alias("recovered"),
+        (F.isnull("sent_area") | F.isnull("sent_choice")).alias("recovered"),
         outcome.alias("outcome"),
     )
 
@@ -103,9 +103,11 @@ def count_outcomes(decoded: DataFrame) -> DataFrame:
 def clean_counts(messages: DataFrame) -> DataFrame:
     """Force the count in each JSON update to a whole number, and say if it was one."""
     objects = _PAYLOAD.parse(messages).where(_PAYLOAD.is_object)
-    named = objects.withColumn("count_name", _first_name(_PAYLOAD.fields, _MINUTE_VOTES + _DEPARTMENT_VOTES))
-    verdict = F.when(F.isnull("count_name"), "missing").when(F.isnull("whole"), "junk")
-    return named.withColumn("whole", lenient_count(*_sent_count())).select(
+    values = (_PAYLOAD[name] for name in _MINUTE_VOTES + _DEPARTMENT_VOTES)
+    first = F.coalesce(*(F.when(~F.is_variant_null(value), value) for value in values))
+    sent = objects.withColumn("sent", evaluated_once(first))
+    verdict = F.when(F.isnull("sent"), "missing").when(F.isnull("whole"), "junk")
+    return sent.withColumn("whole", lenient_count(F.col("sent"))).select(
         "topic",
         "partition_no",
         "msg_offset",
@@ -130,19 +132,19 @@ def compact_changelog(messages: DataFrame) -> DataFrame:
 
 def _department_fields() -> Column:
     return F.struct(
-        _first_given(_DEPARTMENT).alias("area"),
+        _first_given(_DEPARTMENT).alias("sent_area"),
         F.lit("").alias("minute_bucket"),
-        _first_given(_BLOCK, default=OTHER_BLOCK).alias("named"),
-        _first_name(F.col("given"), _DEPARTMENT_VOTES).alias("count_name"),
+        _first_given(_BLOCK, default=OTHER_BLOCK).alias("sent_choice"),
+        _first_given_name(_DEPARTMENT_VOTES).alias("count_field"),
     )
 
 
 def _city_fields() -> Column:
     return F.struct(
-        _first_given(_CITY).alias("area"),
+        _first_given(_CITY).alias("sent_area"),
         _first_given(_MINUTE, default="").alias("minute_bucket"),
-        _first_given(_CANDIDATE).alias("named"),
-        _first_name(F.col("given"), _MINUTE_VOTES).alias("count_name"),
+        _first_given(_CANDIDATE).alias("sent_choice"),
+        _first_given_name(_MINUTE_VOTES).alias("count_field"),
     )
 
 
@@ -151,14 +153,9 @@ def _first_given(names: tuple[str, ...], default: str | None = None) -> Column:
     return F.coalesce(*(given[name] for name in names), F.lit(default))
 
 
-def _first_name(fields: Column, names: tuple[str, ...]) -> Column:
-    """The first of the names that has a value among the fields."""
-    return F.coalesce(*(F.when(fields[name].isNotNull(), name) for name in names))
-
-
-def _sent_count() -> tuple[Column, Column]:
-    """The text and the variant of the field that the column ``count_name`` names."""
-    return _PAYLOAD.fields[F.col("count_name")], _PAYLOAD.variants[F.col("count_name")]
+def _first_given_name(names: tuple[str, ...]) -> Column:
+    given = F.col("given")
+    return F.coalesce(*(F.when(given[name].isNotNull(), name) for name in names))
 
 
 def _in_key(pattern: str) -> Column:

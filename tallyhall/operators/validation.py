@@ -11,10 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.basics import evaluated_once, non_empty
-from tallyhall.functions.payloads import Payload, to_compact_json, typed_fields
+from tallyhall.functions.payloads import (
+    Payload,
+    is_given,
+    is_true,
+    only_string,
+    to_compact_json,
+    typed_fields,
+)
 from tallyhall.operators.joins import as_lookup
 from tallyhall.operators.lookups import candidate_ids
-from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, struct, without
+from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, struct
 
 MALFORMED_PAYLOAD = "MALFORMED_PAYLOAD"
 INVALID_SIGNATURE = "INVALID_SIGNATURE"
@@ -62,10 +69,10 @@ def valid_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 def classify_payloads(rows: DataFrame, payload: Payload, candidates: DataFrame) -> DataFrame:
     """Parse the JSON vote in each row and add its ``error_reason``. No text makes this fail."""
     flags = {
-        "bad_signature": ~payload.boolean("signature_ok").eqNullSafe(True),
-        "missing_id": ~payload.is_given("vote_id"),
+        "bad_signature": ~is_true(payload["signature_ok"]),
+        "missing_id": ~is_given(payload["vote_id"]),
     }
-    matched = _flag_unknown_candidate(payload.parse(rows), payload.string("candidate_id"), candidates)
+    matched = _flag_unknown_candidate(payload.parse(rows), only_string(payload["candidate_id"]), candidates)
     reason = F.when(payload.is_object, _first_broken_rule()).otherwise(MALFORMED_PAYLOAD)
     return matched.withColumns(flags).withColumn("error_reason", evaluated_once(reason)).drop(*RULES)
 
@@ -85,7 +92,7 @@ def route_messages(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     payload = MESSAGE_PAYLOAD
     is_valid = F.col("error_reason").isNull()
     wrapped = to_compact_json(F.struct("error_reason", F.col("msg_value").alias("raw_payload")))
-    key = F.when(payload.is_given("city_code"), payload.text("city_code")).otherwise(UNKNOWN_CITY_KEY)
+    key = F.when(is_given(payload["city_code"]), payload.text("city_code")).otherwise(UNKNOWN_CITY_KEY)
     value = (
         F.when(is_valid, F.col("msg_value"))
         .when(payload.is_object, payload.with_fields("error_reason"))
@@ -111,14 +118,14 @@ def typed_messages(routed: DataFrame, topic: str, only: Collection[str] | None =
     return routed.where(F.col("topic") == topic).select(*_ORIGIN, typed_fields("msg_value", schema))
 
 
-def typed_from_raw(raw: DataFrame, candidates: DataFrame, topic: str) -> DataFrame:
-    """What ``typed_messages`` gives after ``route_messages``, with one parse instead of two."""
-    schema, payload = _TOPIC_SCHEMAS[topic], MESSAGE_PAYLOAD
+def typed_from_raw(raw: DataFrame, candidates: DataFrame, topic: str, only: Collection[str]) -> DataFrame:
+    """Some text columns of ``typed_messages`` after ``route_messages``, with one parse, not two."""
     is_valid = F.isnull("error_reason")
-    classified = classify_payloads(raw, payload, candidates)
+    classified = classify_payloads(raw, MESSAGE_PAYLOAD, candidates)
+    declared = [name for name in _TOPIC_SCHEMAS[topic].names if name in only]
+    fields = {name: MESSAGE_PAYLOAD.text(name) for name in declared if name != "error_reason"}
     on_topic = classified.where(is_valid if topic == VALID_TOPIC else ~is_valid)
-    fields = payload.columns(without(schema, "error_reason"))
-    return on_topic.select(*_ORIGIN, *fields, "error_reason").select(*_ORIGIN, *schema.names)
+    return on_topic.withColumns(fields).select(*_ORIGIN, *declared)
 
 
 def rule_failure_matrix(votes: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def stream_event_time_counts(
 ) -> DataFrame:
     """Keep one-minute counts by the time of casting, which late messages correct."""
     work = Workspace(spark, work_dir)
-    valid = typed_stream(Dataset(spark, data_dir), VALID_TOPIC)
+    valid = typed_stream(Dataset(spark, data_dir), VALID_TOPIC, event_time.CAST_FIELDS)
     table = work.keyed_table("cast_counts", event_time.CAST_COUNTS)
     wait_for(event_time.start_cast_counts(valid, table, work.run))
     return table.read()
@@ -122,7 +122,7 @@ def stream_counts_with_lateness_limit(
 def stream_dedup_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pass on the first valid message of each vote id."""
     work = Workspace(spark, work_dir)
-    valid = typed_stream(Dataset(spark, data_dir), VALID_TOPIC, one_batch=True)
+    valid = typed_stream(Dataset(spark, data_dir), VALID_TOPIC, dedup.FIRST_COPY.names, one_batch=True)
     output = work.table("first_copies")
     wait_for(dedup.start_deduplication(valid, output, work.run))
     first_copies = output.read(dedup.FIRST_COPY)
@@ -132,7 +132,7 @@ def stream_dedup_votes(spark: SparkSession, data_dir: str, work_dir: str | None
 def _run_count(spark: SparkSession, data_dir: str, work_dir: str | None, count: counts.Count) -> DataFrame:
     work = Workspace(spark, work_dir)
     store = CountStore(spark, work.path("counts"))
-    votes = typed_stream(Dataset(spark, data_dir), count.input_topic)
+    votes = typed_stream(Dataset(spark, data_dir), count.input_topic, count.layout.keys)
     wait_for(start_count(votes, count, store, work.log("changelog"), work.run))
     return store.read(count)
 

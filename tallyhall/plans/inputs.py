@@ -1,5 +1,7 @@
 """The validated forms of a dataset that many plans start from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tallyhall.operators import validation
@@ -19,9 +21,9 @@ def classified_votes(data: Dataset) -> DataFrame:
     return validation.classify_votes(data["votes"], data["candidates"])
 
 
-def typed_stream(data: Dataset, topic: str, one_batch: bool = False) -> DataFrame:
-    """The valid or the rejected messages of the raw log, as a stream of typed columns."""
-    return validation.typed_from_raw(data.stream("vote_log", one_batch), data["candidates"], topic)
+def typed_stream(data: Dataset, topic: str, only: Collection[str], one_batch: bool = False) -> DataFrame:
+    """Some fields of the valid or the rejected messages of the raw log, as a stream."""
+    return validation.typed_from_raw(data.stream("vote_log", one_batch), data["candidates"], topic, only)
 
 
 def stored_tables(data: Dataset) -> Serving[DataFrame]:

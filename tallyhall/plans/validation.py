@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators import sampling, validation
-from tallyhall.plans.inputs import classified_votes, typed_stream, valid_votes
+from tallyhall.plans.inputs import classified_votes, valid_votes
 from tallyhall.plans.settings import SEED
 from tallyhall.plans.workspace import Workspace
 from tallyhall.schemas import REJECTED_TOPIC, TEXT, VALID_TOPIC
@@ -73,7 +73,8 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_table(data: Dataset, work: Workspace, topic: str) -> DataFrame:
-    typed = typed_stream(data, topic).drop("msg_time")
+    routed = validation.route_messages(data.stream("vote_log"), data["candidates"])
+    typed = validation.typed_messages(routed, topic).drop("msg_time")
     table = work.table(topic)
     wait_for(work.run.part(topic).start(typed, table.append))
     return table.read(typed.schema)

@@ -11,6 +11,7 @@ from tallyhall.schemas import LONG, struct, without
 from tallyhall.sources.tables import KeyedLayout, KeyedTable
 from tallyhall.streaming.runtime import Run, wait_for
 
+CAST_FIELDS = ("city_code", "candidate_id", "event_time")
 CAST_COUNTS = KeyedLayout(
     struct(*without(BY_CITY_MINUTE.layout.schema, "window_end"), fallback_votes=LONG, moved_votes=LONG),
     keys=BY_CITY_MINUTE.layout.keys,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.functions.numbers import lenient_count, strict_count
-from tallyhall.functions.payloads import Payload, json_type, typed_fields
+from tallyhall.functions.payloads import Payload, is_given, is_true, json_type, only_string, typed_fields
 from tallyhall.schemas import BOOLEAN, TEXT, struct
 from tests.builders import frame
 from tests.comparing import same_json, strict_object
@@ -51,17 +51,17 @@ def test_randomly_damaged_text_is_judged_as_python_judges_it(spark, last_value):
 
 def test_booleans_and_strings_are_told_from_their_lookalikes(spark):
     booleans = {"true": True, "false": False, 'true, "b": "true"': True}
-    booleans |= dict.fromkeys(['"true"', '"\\u0074rue"', '"tru\\u0065"', "1", "null", "[true]"])
-    assert evaluate_field(spark, booleans, PAYLOAD.boolean("a")) == booleans
+    booleans |= dict.fromkeys(['"true"', '"\\u0074rue"', '"tru\\u0065"', "1", "null", "[true]"], False)
+    assert evaluate_field(spark, booleans, is_true(PAYLOAD["a"])) == booleans
     strings = {'"C01"': "C01", '"7"': "7", '"[]"': "[]", **dict.fromkeys(["7", "-1", "true", "[]", "1e400"])}
-    assert evaluate_field(spark, strings, PAYLOAD.string("a")) == strings
+    assert evaluate_field(spark, strings, only_string(PAYLOAD["a"])) == strings
 
 
 def test_empty_values_of_every_type_are_not_given(spark):
     expected = dict.fromkeys(["null", '""', "0", "-0", "0.0", "-0.00", "0e5", "false", "[ ]", "{ }"], False)
     expected |= dict.fromkeys(['" "', '"0"', '"null"', '"false"', '"[]"', "7", "0.1", "true", "[0]"], True)
-    assert evaluate_field(spark, expected, PAYLOAD.is_given("a")) == expected
-    assert evaluate(spark, ['{"A": 1, "b": {"a": 1}}'], PAYLOAD.is_given("a")).popitem()[1] is False
+    assert evaluate_field(spark, expected, is_given(PAYLOAD["a"])) == expected
+    assert evaluate(spark, ['{"A": 1, "b": {"a": 1}}'], is_given(PAYLOAD["a"])).popitem()[1] is False
 
 
 def test_text_unescapes_strings_and_spells_out_other_values(spark):
@@ -81,7 +81,7 @@ def test_text_unescapes_strings_and_spells_out_other_values(spark):
 def test_json_types(spark):
     expected = {'"true"': "string", "true": "boolean", "null": "null", "[1]": "array", '{"b": 1}': "object"}
     expected |= dict.fromkeys(["1", "0.0", "1e3", "9" * 50], "number")
-    assert evaluate_field(spark, expected, json_type(PAYLOAD.variants["a"])) == expected
+    assert evaluate_field(spark, expected, json_type(PAYLOAD["a"])) == expected
 
 
 def test_setting_a_field_keeps_all_other_values_and_types(spark):
@@ -109,7 +109,7 @@ def test_one_odd_field_does_not_blank_the_other_typed_columns(spark):
 def test_strict_counts(spark):
     expected = {"7": 7, "3.75": 3, "-3.75": -3, "1e3": 1000, '"7"': 7, '"-07"': -7, str(2**63 - 1): 2**63 - 1}
     expected |= dict.fromkeys(['"3.5"', '"1e3"', '"7 voix"', "true", "[1]", str(2**63), "1e30", f'"{2**63}"'])
-    assert evaluate_field(spark, expected, strict_count(PAYLOAD.text("a"), PAYLOAD.variants["a"])) == expected
+    assert evaluate_field(spark, expected, strict_count(PAYLOAD["a"])) == expected
 
 
 def test_lenient_counts(spark):
@@ -117,5 +117,5 @@ def test_lenient_counts(spark):
     expected |= {f'"{2**63 - 1}.9"': 2**63 - 1, f'"-{2**63}"': -(2**63), '"0.99999999999999999999999"': 0}
     expected |= {'".99999999999999999999999"': 0, '"9007199254740993e0"': 9007199254740993}
     expected |= dict.fromkeys(['"x"', '""', '"NaN"', '"1d"', '"0x1"', '"1e999999999"', f'"{2**63}"', "false"])
-    count = lenient_count(PAYLOAD.text("a"), PAYLOAD.variants["a"])
+    count = lenient_count(PAYLOAD["a"])
     assert evaluate_field(spark, expected, count) == expected

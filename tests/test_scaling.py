@@ -11,7 +11,7 @@ from tallyhall.operators import joins, validation
 from tallyhall.operators.grouping import with_group_values, with_running_max
 from tallyhall.plans import sql
 from tallyhall.plans.catalog import all_plans
-from tallyhall.schemas import LONG, struct
+from tallyhall.schemas import LONG, VALID_TOPIC, VOTE, struct
 from tallyhall.sources import storage
 from tallyhall.sources.dataset import Dataset
 from tallyhall.sources.tables import KeyedLayout, KeyedTable
@@ -48,8 +48,8 @@ def shuffled_columns(plan):
 
 def test_routing_shuffles_no_message_and_parses_it_once(spark, small_dataset, explain):
     data = Dataset(spark, small_dataset)
-    valid = validation.typed_from_raw(data["vote_log"], data["candidates"], "vote_events_valid")
-    assert explain(valid.where("city_code != '' AND channel = 'booth'")).count("from_json(") == 1
+    valid = validation.typed_from_raw(data["vote_log"], data["candidates"], VALID_TOPIC, VOTE.names)
+    assert explain(valid.where("city_code != '' AND channel = 'booth'")).count("parseJson(") == 1
     routed = validation.route_messages(data["vote_log"], data["candidates"])
     assert "candidate_id" in shuffled_columns(explain(routed))
     assert "msg_value" not in shuffled_columns(explain(routed))
