@@ -103,12 +103,12 @@ class Payload:
     def __getitem__(self, name: Column | str) -> Column:
         return self.fields[name]
 
-    def text(self, name: Column | str) -> Column:
+    def text(self, name: str) -> Column:
         """A string field unescaped, any other value as its JSON text; null if absent or null."""
         # A variant would spell 2.0 as 2, so the rare values of other types are read again.
         value = self[name]
         is_plain = F.schema_of_variant(value).isin("STRING", "BIGINT", "VOID")
-        as_written = F.call_function("get_json_object", self.source, F.concat(F.lit("$."), F.lit(name)))
+        as_written = F.get_json_object(self.source, f"$.{name}")
         return F.when(is_plain, value.cast("string")).when(value.isNotNull(), as_written)
 
     def texts(self, *names: str) -> list[Column]:

@@ -2,6 +2,7 @@
 
 import math
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,7 @@ def replay_in_order(rows: DataFrame, arrival: str, folder: str, batches: int) ->
         for second, name in enumerate(names, start=int(time.time()) - len(names)):
             storage.set_modified(spark, f"{path}/{name}", second * 1000)
 
-    staged = BatchFolder(spark, folder)
-    return _in_batches(rows, staged.path_of(staged.commit(write_in_order, "replay")), batches)
+    return _in_batches(rows, _staged(BatchFolder(spark, folder), write_in_order), batches)
 
 
 def replay_table(columns: DataFrame, path: str, folder: str, batches: int) -> DataFrame:
@@ -41,12 +41,17 @@ def replay_table(columns: DataFrame, path: str, folder: str, batches: int) -> Da
     The table is read in place. Only one with too few files is first split up into ``folder``.
     """
     if len(columns.inputFiles()) < batches:
-        staged = BatchFolder(columns.sparkSession, folder)
         split = columns.repartition(batches * _files_per_batch(columns, batches))
-        path = staged.path_of(staged.commit(split.write.parquet, "replay"))
+        path = _staged(BatchFolder(columns.sparkSession, folder), split.write.parquet)
     return _in_batches(columns, path, batches)
 
 
+def _staged(folder: BatchFolder, write: Callable[[str], None]) -> str:
+    if not folder.batches():
+        folder.commit(write)
+    return folder.latest_path()
+
+
 def _files_per_batch(rows: DataFrame, batches: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if not rows.inputFiles():

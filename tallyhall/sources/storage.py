@@ -86,14 +86,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new shared work folder that is removed again when the block ends."""
-    folder = new_work_folder(spark, purpose)
-    make_folder(spark, folder)
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder in ``parent`` or the shared folder, and remove it when the block ends."""
+    folder = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
     try:
         yield folder
     finally:
-        files, location = _locate(spark, folder)
         files.delete(location, True)
 
 

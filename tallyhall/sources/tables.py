@@ -1,7 +1,7 @@
 """Parquet folders that can be appended to, replaced and upserted while others read them.
 
 Every write goes to a hidden folder first and is then renamed to ``batch=<number>-<label>``. Readers
-therefore never see half a write, a retry of a labelled write does nothing, and no file is ever
+therefore never see half a write, a retry of a labelled write adds nothing, and no file is ever
 overwritten. Like Spark's own checkpoints, this needs a file system with atomic renames.
 """
 
@@ -66,17 +66,21 @@ class BatchFolder:
     def commit(
         self, write: Callable[[str], None], label: str | None = None, full: bool = False
     ) -> str:
-        """Let ``write`` fill a new batch, unless one has that label. Returns the batch's name."""
+        """Let ``write`` fill a new batch, and return the batch's name.
+
+        If a batch has that label already, it stays and the new one is discarded. The write still
+        runs, because a stateful stream saves its state only for the batches that it computes.
+        """
         ending = f"-{label or uuid.uuid4().hex}{_FULL if full else ''}"
-        batches = self.batches()
-        for batch in batches:
-            if batch.lstrip("0123456789") == ending:
-                return batch
-        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        write(hidden)
-        batch = f"{_number_after(batches):09d}{ending}"
-        storage.rename(self.spark, hidden, self.path_of(batch))
-        return batch
+        with storage.scratch_folder(self.spark, "_writing", self.path) as hidden:
+            write(f"{hidden}/batch")
+            batches = self.batches()
+            for batch in batches:
+                if batch.lstrip("0123456789") == ending:
+                    return batch
+            batch = f"{_number_after(batches):09d}{ending}"
+            storage.rename(self.spark, f"{hidden}/batch", self.path_of(batch))
+            return batch
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to the table, and return them as written."""

@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -52,19 +53,17 @@ class Run:
     def start(self, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> StreamingQuery:
         """Pass the new or changed rows of each batch to ``write``, along with a label.
 
-        A batch that is tried again has the same label, by which tables and logs skip the writes
+        A batch that is tried again has the same label, by which tables and logs recognise the writes
         they already hold.
         """
-        spark = stream.sparkSession
-
-        def write_batch(rows: DataFrame, batch_id: int) -> None:
-            job_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(rows, f"{job_id}-{batch_id}")
-
+        job_id: Future[str] = Future()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger)
-        with _streaming_defaults(spark):
-            return writer.foreachBatch(write_batch).start(checkpointLocation=self.checkpoint)
+        writer = writer.foreachBatch(lambda rows, batch_id: write(rows, f"{job_id.result()}-{batch_id}"))
+        with _streaming_defaults(stream.sparkSession):
+            job = writer.start(checkpointLocation=self.checkpoint)
+        job_id.set_result(job.id)
+        return job
 
 
 def wait_for(*jobs: StreamingQuery) -> Counter:

@@ -1,7 +1,10 @@
 import json
 
+import pytest
+
 from tallyhall.operators import counts
 from tallyhall.operators.validation import route_messages
+from tallyhall.sources.logs import FolderLog
 from tallyhall.sources.tables import KeyedTable
 from tallyhall.streaming.counters import CountStore, start_counts
 from tallyhall.streaming.runtime import wait_for
@@ -40,7 +43,8 @@ def test_counts_carry_on_after_a_restart_and_publish_only_changes(spark, candida
     assert len(published(changelog, counts.BY_REASON)) == 1
 
 
-def test_a_crash_between_table_and_changelog_loses_and_recounts_nothing(spark, candidates, folder, log, run):
+@pytest.mark.parametrize("last_write", [(KeyedTable, "upsert"), (FolderLog, "append")])
+def test_a_crash_after_a_write_loses_and_recounts_nothing(spark, candidates, folder, log, run, last_write):
     raw, changelog, store = log("raw"), log("changelog"), CountStore(spark, f"{folder}/counts")
     raw.append(messages(spark, message(0, vote()), message(1, vote())))
 
@@ -48,9 +52,9 @@ def test_a_crash_between_table_and_changelog_loses_and_recounts_nothing(spark, c
         routed = route_messages(raw.stream(), candidates)
         return start_counts(routed, store, changelog, run, [counts.BY_CANDIDATE])
 
-    with fails_after(KeyedTable, "upsert"):
+    with fails_after(*last_write):
         wait_for_failure(*start())
-    assert published(changelog, counts.BY_CANDIDATE) == []
+    raw.append(messages(spark, message(2, vote())))
     wait_for(*start())
-    assert_rows(store.read(counts.BY_CANDIDATE), [("C01", 2)])
-    assert published(changelog, counts.BY_CANDIDATE) == [{"CANDIDATE_ID_V": "C01", "TOTAL_VOTES": 2}]
+    assert_rows(store.read(counts.BY_CANDIDATE), [("C01", 3)])
+    assert [update["TOTAL_VOTES"] for update in published(changelog, counts.BY_CANDIDATE)] == [2, 3]
