@@ -8,15 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall import schemas
+from tallyhall.core.session import build_session
+from tallyhall.core.tables import BatchFolder
 from tallyhall.operators import reports
 from tallyhall.operators.updates import LOADED_TOPICS
 from tallyhall.plans.catalog import all_plans
-from tallyhall.session import build_session
 from tallyhall.sources import geojson, list_files
 from tallyhall.sources.dashboard import refresh_report
 from tallyhall.sources.logs import open_log
 from tallyhall.sources.serving import ServingStore
-from tallyhall.sources.tables import BatchFolder
 from tallyhall.sources.vote_files import stream_vote_lines
 from tallyhall.sources.vote_tables import VoteTables
 from tallyhall.streaming import freshness, intake

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.sources.storage import estimated_bytes, materialize
+from tallyhall.core.storage import estimated_bytes, materialize
 
 BROADCAST_LIMIT_BYTES = 16 << 20
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.session import is_local
+from tallyhall.core.session import is_local
 
 
 def _locate(spark: SparkSession, path: str):

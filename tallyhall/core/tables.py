@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhall.operators.grouping import latest_per_key
-from tallyhall.operators.joins import is_small
+from tallyhall.core import storage
+from tallyhall.core.grouping import latest_per_key
+from tallyhall.core.joins import is_small
 from tallyhall.schemas import TEXT, struct
-from tallyhall.sources import storage
 
 _PREFIX = "batch="
 _FULL = "-full"

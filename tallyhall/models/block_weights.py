@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import with_every
+from tallyhall.core.storage import materialize
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.models.evaluation import exact, exact_sum, is_held_out
 from tallyhall.operators import lookups
-from tallyhall.operators.grouping import with_every
-from tallyhall.sources.storage import materialize
 
 # How many votes the shares of the level above count for, in a region or a department.
 _AREA_PRIOR_VOTES = 20.0

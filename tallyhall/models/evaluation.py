@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.tables import BatchFolder
 from tallyhall.functions.basics import as_column
-from tallyhall.sources.tables import BatchFolder
 
 logger = logging.getLogger(__name__)
 

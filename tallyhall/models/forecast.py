@@ -12,11 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.storage import materialize
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE, period_number
 from tallyhall.models.evaluation import exact_sum
 from tallyhall.operators.timelines import with_readable_time
-from tallyhall.sources.storage import materialize
 
 SLOT_SECONDS = 15 * MINUTE
 

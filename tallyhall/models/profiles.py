@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.session import run_together
+from tallyhall.core.storage import checkpoint, materialize
 from tallyhall.models.evaluation import exact_sum
 from tallyhall.operators.results import city_block_votes
-from tallyhall.session import run_together
-from tallyhall.sources.storage import checkpoint, materialize
 
 _COMMUNES_PER_TASK = 10_000
 

@@ -11,12 +11,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import leader, with_every
+from tallyhall.core.storage import materialize
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import parse_instant
 from tallyhall.models.evaluation import exact
-from tallyhall.operators.grouping import leader, with_every
 from tallyhall.operators.lookups import with_block
-from tallyhall.sources.storage import materialize
 
 _RECENT = timedelta(hours=2)
 

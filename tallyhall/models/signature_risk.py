@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.joins import broadcast_if_small
+from tallyhall.core.storage import materialize, scratch_folder
+from tallyhall.core.tables import BatchFolder
 from tallyhall.functions.basics import total
 from tallyhall.functions.times import HOUR, parse_instant, period_number
 from tallyhall.models.evaluation import exact_sum
 from tallyhall.operators.integrity import STATION, at_a_station
-from tallyhall.operators.joins import broadcast_if_small
 from tallyhall.schemas import DOUBLE, LONG, TEXT, struct
-from tallyhall.sources.storage import materialize, scratch_folder
-from tallyhall.sources.tables import BatchFolder
 
 # The groups of each step, and how many failures it takes before a group's own record outweighs
 # the step before. A faulty station differs far more from the rest than an hour does.

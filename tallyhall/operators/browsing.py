@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.grouping import first_rows, with_place
-from tallyhall.sources.tables import KeyedLayout
+from tallyhall.core.grouping import first_rows, with_place
+from tallyhall.core.tables import KeyedLayout
 
 _KEY_SLOTS = ("key_1", "key_2", "key_3")
 

@@ -12,8 +12,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.joins import as_lookup, is_small
-from tallyhall.sources.storage import materialize, scratch_folder
+from tallyhall.core.joins import as_lookup, is_small
+from tallyhall.core.storage import materialize, scratch_folder
 
 _SHORTCUTS_PER_PASS = 3
 

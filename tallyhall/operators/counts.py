@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.tables import KeyedLayout
 from tallyhall.functions.payloads import to_compact_json
 from tallyhall.schemas import LONG, REJECTED_TOPIC, TEXT, VALID_TOPIC, struct
-from tallyhall.sources.tables import KeyedLayout
 
 
 def count_by_candidate(valid: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import leader
+from tallyhall.core.joins import broadcast_if_small, is_small
+from tallyhall.core.storage import checkpoint, materialize
+from tallyhall.core.tables import empty_frame
 from tallyhall.functions.basics import total
 from tallyhall.operators import lookups, spatial
 from tallyhall.operators.components import connected_components
-from tallyhall.operators.grouping import leader
-from tallyhall.operators.joins import broadcast_if_small, is_small
 from tallyhall.operators.results import city_block_votes
 from tallyhall.schemas import DOUBLE, LONG, TEXT, struct
-from tallyhall.sources.storage import checkpoint, materialize
-from tallyhall.sources.tables import empty_frame
 
 NEIGHBOUR_KM = 10.0
 

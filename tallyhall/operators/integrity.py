@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import leader, with_group_values
+from tallyhall.core.joins import as_lookup, broadcast_if_small
+from tallyhall.core.storage import materialize
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.functions.payloads import to_compact_json
 from tallyhall.functions.times import MINUTE, parse_instant, period_start
 from tallyhall.operators.components import connected_components
-from tallyhall.operators.grouping import leader, with_group_values
-from tallyhall.operators.joins import as_lookup, broadcast_if_small
 from tallyhall.operators.timelines import with_readable_time
-from tallyhall.sources.storage import materialize
 
 STATION = ("city_code", "polling_station_id")
 

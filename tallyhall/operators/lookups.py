@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import latest_per_key
+from tallyhall.core.joins import as_lookup
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.blocks import OTHER_BLOCK
-from tallyhall.operators.grouping import latest_per_key
-from tallyhall.operators.joins import as_lookup
 
 
 def candidate_ids(candidates: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import with_running_max
+from tallyhall.core.joins import as_lookup
+from tallyhall.core.storage import checkpoint
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.functions.payloads import json_type
 from tallyhall.functions.times import HOUR, parse_instant, period_start
 from tallyhall.operators import lookups, validation
-from tallyhall.operators.grouping import with_running_max
-from tallyhall.operators.joins import as_lookup
 from tallyhall.schemas import VOTE
-from tallyhall.sources.storage import checkpoint
 
 # The column of the commune register or candidate list that each descriptive vote field copies.
 _LISTED_AS = {

@@ -9,14 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import first_rows, leader, with_place
+from tallyhall.core.joins import broadcast_if_small
 from tallyhall.functions.basics import as_column, total
 from tallyhall.functions.blocks import block_colour, block_label
 from tallyhall.functions.times import iso_text, minute_label, parse_minute_bucket
 from tallyhall.operators import lookups
-from tallyhall.operators.grouping import first_rows, leader, with_place
-from tallyhall.operators.joins import broadcast_if_small
 from tallyhall.operators.timelines import with_readable_minute
-from tallyhall.sources.serving import Serving
+from tallyhall.schemas import Serving
 
 TOP_COMMUNES = 10
 FALLBACK_COMMUNES = 15

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import with_place
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.operators import lookups
-from tallyhall.operators.grouping import with_place
 
 
 def commune_winners(valid: DataFrame, communes: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import with_place
+from tallyhall.core.joins import as_lookup
 from tallyhall.functions.basics import non_empty, translate, uniform_draw
 from tallyhall.operators import lookups
-from tallyhall.operators.grouping import with_place
-from tallyhall.operators.joins import as_lookup
 
 # The departments of each voting profile; all others have the default profile.
 PROFILE_DEPARTMENTS = {

@@ -4,20 +4,24 @@ The points are places, such as communes, whose number does not grow with the vot
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.operators.joins import broadcast_if_small
-from tallyhall.sources.storage import materialize
+from tallyhall.core.joins import broadcast_if_small
+from tallyhall.core.storage import materialize
 
 EARTH_RADIUS_KM = 6371.0
 
 _AXES = ("x", "y", "z")
+
+# A cell is small enough for all its points to reach each other. A tile is a larger cube of whole
+# cells, of which a site can reach at most two along each axis.
 _CELLS_PER_REACH = 4
-_CELLS_PER_TILE = 2 * _CELLS_PER_REACH
+_REACHES_PER_TILE = 2
+
 _BANDS_PER_DEGREE = 20
 
 
@@ -97,31 +101,37 @@ def _in_units_of_reach(position: Column, distance_km: float) -> dict[str, Column
     }
 
 
-def _reach(sites: DataFrame, per: Sequence[str]) -> DataFrame:
-    def tile(coordinate: Column) -> Column:
-        return F.floor(coordinate * (_CELLS_PER_REACH / _CELLS_PER_TILE))
+def _tile(coordinate: Column) -> Column:
+    return F.floor(coordinate / _REACHES_PER_TILE)
+
 
-    def within_reach(gaps: list[Column]) -> Column:
-        return sum(gap * gap for gap in gaps) <= 1
+def _within_reach(gaps: Iterable[Column]) -> Column:
+    return sum(gap * gap for gap in gaps) <= 1
 
-    tiles = [f"tile_{axis}" for axis in _AXES]
+
+def _touched_cells(sites: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Each site with the cells whose bounding box it reaches, and whether it reaches the ``whole`` box."""
     boxes = sites.groupBy(*per, F.col("cell").alias("group_cell")).agg(
         *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-        *(tile(F.min(axis)).alias(name) for axis, name in zip(_AXES, tiles)),
+        *(_tile(F.min(axis)).alias(f"tile_{axis}") for axis in _AXES),
     )
     # Each site leads to many rows, so there is work for all cores even where the sites are few.
     cores = sites.sparkSession.sparkContext.defaultParallelism
     probes = sites.select(*per, "site", "cell", *_AXES).repartition(cores, "site")
-    for axis, name in zip(_AXES, tiles):
-        nearby = F.sequence(tile(F.col(axis) - 1), tile(F.col(axis) + 1))
-        probes = probes.withColumn(name, F.explode(nearby))
+    for axis in _AXES:
+        nearby = F.sequence(_tile(F.col(axis) - 1), _tile(F.col(axis) + 1))
+        probes = probes.withColumn(f"tile_{axis}", F.explode(nearby))
 
+    # Per axis, how far the site lies outside each of the box's two sides; negative means inside.
     sides = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
-    touched = probes.join(broadcast_if_small(boxes), [*per, *tiles])
-    touched = touched.where(within_reach([F.greatest(*pair, F.lit(0.0)) for pair in sides]))
-    touched = touched.withColumn("whole", within_reach([F.least(*pair) for pair in sides]))
+    reaches_nearest = _within_reach(F.greatest(*pair, F.lit(0.0)) for pair in sides)
+    reaches_farthest = _within_reach(F.least(*pair) for pair in sides)
+    in_same_tile = probes.join(broadcast_if_small(boxes), [*per, *(f"tile_{axis}" for axis in _AXES)])
+    return in_same_tile.where(reaches_nearest).withColumn("whole", reaches_farthest)
+
 
+def _reach(sites: DataFrame, per: Sequence[str]) -> DataFrame:
     # A cell that lies wholly within reach joins as itself, and any other as its single sites.
     offered = sites.withColumn("whole", F.explode(F.lit([True, False])))
     groups = offered.where(~F.col("whole") | (F.col("site") == F.col("cell"))).select(
@@ -131,8 +141,8 @@ def _reach(sites: DataFrame, per: Sequence[str]) -> DataFrame:
         F.when(F.col("whole"), F.col("cell_size")).otherwise(F.col("site_size")).alias("size"),
         F.struct(*_AXES).alias("at"),
     )
-    is_near = within_reach([F.col(axis) - F.col("at")[axis] for axis in _AXES])
-    reached = touched.join(broadcast_if_small(groups), ["group_cell", "whole"]).where(is_near)
+    paired = _touched_cells(sites, per).join(broadcast_if_small(groups), ["group_cell", "whole"])
+    reached = paired.where(_within_reach(F.col(axis) - F.col("at")[axis] for axis in _AXES))
     return reached.select("site", "cell", "group", "size", "group_cell")
 
 

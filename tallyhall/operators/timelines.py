@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import with_every, with_place
+from tallyhall.core.storage import checkpoint
 from tallyhall.functions.basics import evaluated_once, non_empty, total
 from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.functions.times import (
@@ -18,9 +20,7 @@ from tallyhall.functions.times import (
     period_number,
     period_start,
 )
-from tallyhall.operators.grouping import with_every, with_place
 from tallyhall.operators.lookups import with_commune_columns
-from tallyhall.sources.storage import checkpoint
 
 
 def with_readable_time(rows: DataFrame, text: str, name: str) -> DataFrame:

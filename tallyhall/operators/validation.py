@@ -10,6 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.joins import as_lookup
 from tallyhall.functions.basics import evaluated_once, non_empty
 from tallyhall.functions.payloads import (
     Payload,
@@ -19,7 +20,6 @@ from tallyhall.functions.payloads import (
     to_compact_json,
     typed_fields,
 )
-from tallyhall.operators.joins import as_lookup
 from tallyhall.operators.lookups import candidate_ids
 from tallyhall.schemas import REJECTED_TOPIC, REJECTED_VOTE, VALID_TOPIC, VOTE, struct
 

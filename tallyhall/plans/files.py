@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.payloads import typed_fields
 from tallyhall.operators import lookups
-from tallyhall.operators.ledger import VoteLedger, backfill_departments
 from tallyhall.plans.inputs import valid_votes
 from tallyhall.plans.workspace import Workspace
 from tallyhall.schemas import LONG, RAW_TOPIC, TEXT, VOTE, struct
 from tallyhall.sources import list_files, vote_files
 from tallyhall.sources.dataset import Dataset
+from tallyhall.sources.ledger import VoteLedger, backfill_departments
 from tallyhall.streaming.intake import ENRICHED_FIELDS, start_publisher
 from tallyhall.streaming.runtime import wait_for
 

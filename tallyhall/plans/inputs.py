@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tallyhall.operators import validation
+from tallyhall.schemas import Serving
 from tallyhall.sources.dataset import Dataset
-from tallyhall.sources.serving import Serving
 
 STORED_TABLES = Serving("stored_city_minute", "stored_candidate_city", "stored_department_block")
 

@@ -5,15 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.core.storage import materialize
 from tallyhall.operators import browsing, updates
 from tallyhall.operators.counts import BY_DEPARTMENT_BLOCK
 from tallyhall.plans.inputs import STORED_TABLES, stored_tables
 from tallyhall.plans.workspace import Workspace
-from tallyhall.schemas import MESSAGE
+from tallyhall.schemas import MESSAGE, Serving
 from tallyhall.sources import serving
 from tallyhall.sources.dataset import Dataset
-from tallyhall.sources.serving import Serving, ServingStore
-from tallyhall.sources.storage import materialize
+from tallyhall.sources.serving import ServingStore
 from tallyhall.streaming import loader
 from tallyhall.streaming.follow import follow_updates
 from tallyhall.streaming.runtime import wait_for

@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from tallyhall.core.storage import new_work_folder
+from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.sources.logs import FolderLog
-from tallyhall.sources.storage import new_work_folder
-from tallyhall.sources.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.streaming.runtime import Run
 
 

@@ -1,5 +1,7 @@
 """Declared schemas and topic names. Nothing in the library infers a schema from data."""
 
+from typing import Generic, NamedTuple, TypeVar
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -90,3 +92,13 @@ COMMUNE = struct(
 )
 DEPARTMENT_SHAPE = struct(feature_no=LONG, code=TEXT, nom=TEXT, outline=ArrayType(POINT))
 PARTY_COLOUR = struct(party=TEXT, colour=TEXT)
+
+Item = TypeVar("Item")
+
+
+class Serving(NamedTuple, Generic[Item]):
+    """One item, such as a DataFrame, for each serving table."""
+
+    city_minute: Item
+    candidate_city: Item
+    department_block: Item

@@ -4,10 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.core.tables import BatchFolder, empty_frame
 from tallyhall.operators import reports
-from tallyhall.schemas import LONG, TEXT, struct
-from tallyhall.sources.serving import Serving
-from tallyhall.sources.tables import BatchFolder, empty_frame
+from tallyhall.schemas import LONG, TEXT, Serving, struct
 
 logger = logging.getLogger(__name__)
 

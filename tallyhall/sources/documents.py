@@ -5,17 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.sources import storage
-from tallyhall.sources.tables import BatchFolder
+from tallyhall.core import storage
+from tallyhall.core.tables import BatchFolder
 
 MAX_ROWS = 1_000_000
 
+_OPENING, _BODY, _CLOSING = range(3)
 
-def in_one_task(rows: DataFrame, order: str) -> DataFrame:
-    """The rows sorted in a single partition, after checking that they are few enough for that."""
+
+def require_few(rows: DataFrame) -> DataFrame:
+    """The rows, after checking that they are few enough for one task to write."""
     if rows.count() > MAX_ROWS:
         raise ValueError(f"A single file holds at most {MAX_ROWS:,} rows; write a table instead")
-    return rows.repartition(1).sortWithinPartitions(order)
+    return rows
 
 
 def write_json_array(
@@ -26,17 +28,16 @@ def write_json_array(
     Returns the file's path. The elements are streamed, so the document is never held in memory.
     """
     spark = rows.sparkSession
-    elements = in_one_task(rows.select(order, element.alias("text")), order)
-    follows = F.row_number().over(Window.partitionBy().orderBy(order)) > 1
-    body = elements.select(
-        F.lit(1).alias("section"), order, F.concat(F.when(follows, ",").otherwise(""), "text").alias("text")
-    )
+    elements = require_few(rows).select(F.lit(_BODY).alias("section"), element.alias("text"), order)
     opening, closing = (
-        spark.range(1).select(F.lit(section).alias("section"), F.lit(text).alias("text"))
-        for section, text in zip((0, 2), frame)
+        spark.range(1).select(F.lit(section), F.lit(text), F.lit(None))
+        for section, text in zip((_OPENING, _CLOSING), frame)
     )
-    lines = body.unionByName(opening.union(closing), allowMissingColumns=True)
-    document = lines.repartition(1).sortWithinPartitions("section", order).select("text")
+    in_order = Window.partitionBy().orderBy("section", order)
+    needs_comma = (F.col("section") == _BODY) & (F.lead("section").over(in_order) == _BODY)
+    line = F.concat("text", F.when(needs_comma, ",").otherwise(""))
+    lines = elements.union(opening).union(closing).withColumn("line", line)
+    document = lines.coalesce(1).sortWithinPartitions("section", order).select("line")
     return publish_file(document.write.text, BatchFolder(spark, folder), name)
 
 

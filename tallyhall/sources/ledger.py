@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.core.joins import as_lookup, broadcast_if_small
+from tallyhall.core.storage import materialize
+from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.operators import lookups, validation
 from tallyhall.operators.integrity import time_order
-from tallyhall.operators.joins import as_lookup, broadcast_if_small
 from tallyhall.schemas import BOOLEAN, LONG, TEXT, struct
-from tallyhall.sources.storage import materialize
-from tallyhall.sources.tables import BatchFolder, KeyedLayout, KeyedTable
 
 # An entry sums up any number of votes under one id. Summing up entries again gives an entry, in
 # whatever order and however often they come, which is what makes a repeated merge harmless.

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.core import storage
+from tallyhall.core.tables import BatchFolder, empty_frame
 from tallyhall.functions.payloads import to_compact_json
 from tallyhall.operators.lookups import require_usable_communes
 from tallyhall.schemas import CANDIDATE, COMMUNE, struct, without
-from tallyhall.sources import documents, storage
-from tallyhall.sources.tables import BatchFolder, empty_frame
+from tallyhall.sources import documents
 
 _CANDIDATE_FILE = without(CANDIDATE, "line_no")
 
@@ -33,8 +34,8 @@ _COMMUNE_FILE = struct(**{field: COMMUNE[name].dataType for field, name in _COMM
 
 def write_candidates(candidates: DataFrame, folder: str) -> str:
     """Export the list in line order as ``candidates.csv``, and return the file's path."""
-    lines = documents.in_one_task(candidates.fillna(""), "line_no").select(*_CANDIDATE_FILE.names)
-    writer = lines.write.options(**_CSV, quoteAll=True)
+    lines = documents.require_few(candidates).fillna("").repartition(1).sortWithinPartitions("line_no")
+    writer = lines.select(*_CANDIDATE_FILE.names).write.options(**_CSV, quoteAll=True)
     return documents.publish_file(writer.csv, BatchFolder(lines.sparkSession, folder), "candidates.csv")
 
 

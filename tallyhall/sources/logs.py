@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
+from tallyhall.core import storage
+from tallyhall.core.tables import BatchFolder
 from tallyhall.schemas import MESSAGE, TEXT, struct, without
-from tallyhall.sources import storage
-from tallyhall.sources.tables import BatchFolder
 
 # The order in which messages of different partitions count as having arrived.
 ARRIVAL_ORDER = ("msg_time", "partition_no", "msg_offset")

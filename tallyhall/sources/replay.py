@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.sources import storage
+from tallyhall.core import storage
+from tallyhall.core.tables import BatchFolder
 from tallyhall.sources.logs import file_stream_reader
-from tallyhall.sources.tables import BatchFolder
 
 _SMALLEST_FILE_BYTES = 4 << 20
 _LARGEST_FILE_BYTES = 256 << 20

@@ -1,27 +1,17 @@
 """The three serving tables: the same counts, laid out for reading by city, candidate or department."""
 
 from functools import partial
-from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhall import schemas
+from tallyhall.core.grouping import latest_per_key
+from tallyhall.core.session import cached, run_together
+from tallyhall.core.tables import KeyedLayout, KeyedTable
 from tallyhall.operators import updates
-from tallyhall.operators.grouping import latest_per_key
-from tallyhall.session import cached, run_together
-from tallyhall.sources.tables import KeyedLayout, KeyedTable
-
-Item = TypeVar("Item")
-
-
-class Serving(NamedTuple, Generic[Item]):
-    """One item, such as a DataFrame, for each serving table."""
-
-    city_minute: Item
-    candidate_city: Item
-    department_block: Item
+from tallyhall.schemas import Serving
 
 
 def _layout(schema: StructType) -> KeyedLayout:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.core.tables import BatchFolder
 from tallyhall.schemas import FILE_VOTE
 from tallyhall.sources.logs import file_stream_reader
-from tallyhall.sources.tables import BatchFolder
 
 _NAMED_FOLDER = "file_name="
 

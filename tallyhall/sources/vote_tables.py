@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tallyhall.core.tables import BatchFolder
 from tallyhall.operators.validation import MALFORMED_PAYLOAD, classify_votes
 from tallyhall.schemas import TEXT, VOTE, struct
-from tallyhall.sources.tables import BatchFolder
 
 _REVALIDATED = "-revalidated"
 

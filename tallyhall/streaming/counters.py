@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhall.core.session import cached
+from tallyhall.core.tables import KeyedTable
 from tallyhall.functions.basics import total
 from tallyhall.operators.counts import ALL_COUNTS, BY_CANDIDATE, BY_REASON, Count
 from tallyhall.operators.validation import typed_messages
-from tallyhall.session import cached
 from tallyhall.sources.logs import MessageLog
-from tallyhall.sources.tables import KeyedTable
 from tallyhall.streaming.runtime import Run
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhall.core.tables import BatchFolder
 from tallyhall.schemas import MESSAGE, VOTE, struct
 from tallyhall.sources.logs import ARRIVAL_ORDER
-from tallyhall.sources.tables import BatchFolder
 from tallyhall.streaming.runtime import Run
 
 # A first copy holds what the counts need, and the position of the whole message in the log.

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhall.core.tables import KeyedLayout, KeyedTable
 from tallyhall.functions.basics import total
 from tallyhall.functions.times import MINUTE, parse_instant, period_start
 from tallyhall.operators.counts import BY_CITY_MINUTE, count_by_city_minute
 from tallyhall.schemas import LONG, struct, without
-from tallyhall.sources.tables import KeyedLayout, KeyedTable
 from tallyhall.streaming.runtime import Run, wait_for
 
 CAST_FIELDS = ("city_code", "candidate_id", "event_time")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.grouping import first_rows
+from tallyhall.core.tables import BatchFolder
 from tallyhall.functions.payloads import Payload
-from tallyhall.operators.grouping import first_rows
 from tallyhall.schemas import INT, MESSAGE, struct
 from tallyhall.sources.logs import ARRIVAL_ORDER
-from tallyhall.sources.tables import BatchFolder
 from tallyhall.streaming.runtime import Run
 
 _SHOWN = ("partition_no", "msg_offset", "msg_time", "msg_value")

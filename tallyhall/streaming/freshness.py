@@ -10,10 +10,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.core.tables import BatchFolder
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.operators.counts import BY_CITY_MINUTE
 from tallyhall.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP, VALID_TOPIC, struct
-from tallyhall.sources.tables import BatchFolder
 from tallyhall.streaming.election_night import ElectionNight, NightOutputs
 from tallyhall.streaming.runtime import wait_for
 

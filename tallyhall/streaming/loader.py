@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhall.core.tables import KeyedLayout, KeyedTable
 from tallyhall.functions.basics import total
 from tallyhall.operators import updates
 from tallyhall.schemas import LONG, TEXT, struct
 from tallyhall.sources.serving import ServingStore
-from tallyhall.sources.tables import KeyedLayout, KeyedTable
 from tallyhall.streaming.runtime import Run
 
 OUTCOMES = KeyedLayout(struct(topic=TEXT, outcome=TEXT, messages=LONG, writes=LONG), ("topic", "outcome"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhall.core.grouping import first_rows, with_place
+from tallyhall.core.session import cached
+from tallyhall.core.tables import BatchFolder
 from tallyhall.functions.basics import non_empty
-from tallyhall.operators.grouping import first_rows, with_place
 from tallyhall.operators.reports import TOP_COMMUNES
 from tallyhall.schemas import INT, LONG, TEXT, struct
-from tallyhall.session import cached
-from tallyhall.sources.tables import BatchFolder
 from tallyhall.streaming.runtime import Run
 
 RANKING = struct(board=TEXT, place=INT, item=TEXT, votes=LONG)

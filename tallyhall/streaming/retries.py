@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhall.core.grouping import with_running_max
+from tallyhall.core.joins import as_lookup
+from tallyhall.core.storage import scratch_folder
+from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE
-from tallyhall.operators.grouping import with_running_max
-from tallyhall.operators.joins import as_lookup
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.schemas import LONG, TEXT, TIMESTAMP, struct
-from tallyhall.sources.storage import scratch_folder
-from tallyhall.sources.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.streaming.runtime import Run
 
 _MICROS_PER_SECOND = 1_000_000

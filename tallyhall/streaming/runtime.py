@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.session import is_local
+from tallyhall.core.session import is_local
 
 logger = logging.getLogger(__name__)
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhall.core.tables import KeyedLayout, KeyedTable
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE, parse_instant, period_number
 from tallyhall.operators.integrity import STATION, at_a_station
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIMESTAMP, struct
-from tallyhall.sources.tables import KeyedLayout, KeyedTable
 from tallyhall.streaming.runtime import Run
 
 SESSION_GAP_SECONDS = 30 * MINUTE

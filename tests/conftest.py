@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tallyhall import schemas
-from tallyhall.session import build_session
+from tallyhall.core.session import build_session
 from tallyhall.sources.logs import FolderLog
 from tallyhall.streaming.runtime import Run
 from tests import builders

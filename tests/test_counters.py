@@ -2,10 +2,10 @@ import json
 
 import pytest
 
+from tallyhall.core.tables import KeyedTable
 from tallyhall.operators import counts
 from tallyhall.operators.validation import route_messages
 from tallyhall.sources.logs import FolderLog
-from tallyhall.sources.tables import KeyedTable
 from tallyhall.streaming.counters import CountStore, start_counts
 from tallyhall.streaming.runtime import wait_for
 from tests.builders import NOON_MILLIS, at, message, messages, vote

@@ -2,9 +2,9 @@ import time
 
 import pytest
 
+from tallyhall.core.tables import BatchFolder
 from tallyhall.plans.counting import stream_freshness_monitor
 from tallyhall.sources.dataset import Dataset
-from tallyhall.sources.tables import BatchFolder
 from tallyhall.streaming.election_night import ElectionNight, NightOutputs, UnbalancedCounts
 from tallyhall.streaming.freshness import take_reading
 from tallyhall.streaming.runtime import wait_for

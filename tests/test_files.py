@@ -8,10 +8,10 @@ import pytest
 
 from tallyhall import schemas
 from tallyhall.operators import lookups, reports
-from tallyhall.operators.ledger import VoteLedger, backfill_departments
 from tallyhall.plans.files import publish_file_votes
 from tallyhall.sources import documents, geojson, list_files, vote_files
 from tallyhall.sources.dataset import Dataset
+from tallyhall.sources.ledger import VoteLedger, backfill_departments
 from tallyhall.sources.logs import FolderLog
 from tallyhall.sources.vote_tables import VoteTables
 from tallyhall.streaming import intake

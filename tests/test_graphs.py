@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhall import schemas
-from tallyhall.operators import geography, joins, spatial
+from tallyhall.core import joins
+from tallyhall.operators import geography, spatial
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.integrity import identity_clusters
 from tests.builders import frame, vote, votes

@@ -2,13 +2,13 @@
 
 import pytest
 
+from tallyhall.core.tables import BatchFolder, KeyedTable
 from tallyhall.functions.times import parse_instant
 from tallyhall.operators.counts import BY_CITY_MINUTE
 from tallyhall.operators.validation import classify_votes, route_messages, typed_messages
 from tallyhall.plans import sql
 from tallyhall.plans.counting import stream_counts_with_lateness_limit
 from tallyhall.schemas import VALID_TOPIC
-from tallyhall.sources.tables import BatchFolder, KeyedTable
 from tallyhall.streaming import dedup, event_time, rankings, watchers
 from tallyhall.streaming.retries import RetryTracker
 from tallyhall.streaming.runtime import wait_for

@@ -1,11 +1,11 @@
 import pytest
 
+from tallyhall.core.tables import BatchFolder
 from tallyhall.operators import updates
 from tallyhall.operators.counts import BY_CITY_MINUTE, BY_DEPARTMENT_BLOCK
 from tallyhall.plans.serving import compact_changelog, upsert_city_tables, upsert_department_block
 from tallyhall.schemas import MESSAGE
 from tallyhall.sources.serving import ServingStore
-from tallyhall.sources.tables import BatchFolder
 from tallyhall.streaming.follow import follow_updates
 from tallyhall.streaming.loader import start_loader
 from tallyhall.streaming.runtime import Run, wait_for

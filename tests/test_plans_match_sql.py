@@ -4,9 +4,9 @@ from functools import partial
 
 import pytest
 
+from tallyhall.core.session import run_together
 from tallyhall.plans import sql
 from tallyhall.plans.catalog import all_plans
-from tallyhall.session import run_together
 from tests.comparing import assert_matches_sql, open_in_duckdb
 
 STATEMENTS = sql.statements()

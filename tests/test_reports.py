@@ -4,8 +4,8 @@ import pytest
 
 from tallyhall import schemas
 from tallyhall.operators import reports
+from tallyhall.schemas import Serving
 from tallyhall.sources.dashboard import read_report, refresh_report
-from tallyhall.sources.serving import Serving
 from tests.builders import frame
 from tests.comparing import assert_rows
 

@@ -7,14 +7,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.operators import joins, validation
-from tallyhall.operators.grouping import with_group_values, with_running_max
+from tallyhall.core import joins, storage
+from tallyhall.core.grouping import with_group_values, with_running_max
+from tallyhall.core.tables import KeyedLayout, KeyedTable
+from tallyhall.operators import validation
 from tallyhall.plans import sql
 from tallyhall.plans.catalog import all_plans
 from tallyhall.schemas import LONG, VALID_TOPIC, VOTE, struct
-from tallyhall.sources import storage
 from tallyhall.sources.dataset import Dataset
-from tallyhall.sources.tables import KeyedLayout, KeyedTable
 from tests.builders import frame
 from tests.comparing import assert_matches_sql, assert_rows, open_in_duckdb
 

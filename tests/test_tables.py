@@ -3,11 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhall.core import storage
+from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.operators.validation import classify_votes
 from tallyhall.schemas import LONG, TEXT, struct
-from tallyhall.sources import logs, storage
+from tallyhall.sources import logs
 from tallyhall.sources.replay import replay_in_order, replay_table
-from tallyhall.sources.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.sources.vote_tables import VoteTables
 from tallyhall.streaming.runtime import wait_for
 from tests.builders import NOON, frame, vote, votes
