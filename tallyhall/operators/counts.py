@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.tables import KeyedLayout
+from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.functions.payloads import to_compact_json
 from tallyhall.schemas import LONG, REJECTED_TOPIC, TEXT, VALID_TOPIC, struct
 
@@ -35,6 +36,14 @@ def count_by_department_block(valid: DataFrame) -> DataFrame:
     return grouped.agg(F.count("*").alias("total_votes"))
 
 
+def count_for_map(valid: DataFrame) -> DataFrame:
+    """Like ``count_by_department_block``, but an empty block adds to autre.
+
+    The loader stores an empty block as autre. Counted apart, the two would overwrite each other.
+    """
+    return count_by_department_block(valid.replace("", OTHER_BLOCK, "candidate_block"))
+
+
 def count_by_reason(rejected: DataFrame) -> DataFrame:
     """Rejected votes per reason."""
     return rejected.groupBy("error_reason").agg(F.count("*").alias("rejected_count"))

@@ -6,6 +6,15 @@ from pyspark.sql import functions as F
 from tallyhall.core.grouping import with_place
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.operators import lookups
+from tallyhall.operators.counts import count_for_map
+from tallyhall.operators.reports import leading_blocks
+from tallyhall.schemas import DEPARTMENT_BLOCK
+
+
+def department_leaders(valid: DataFrame) -> DataFrame:
+    """The leading block of each department, straight from the votes instead of the serving tables."""
+    counted = count_for_map(valid.where(non_empty("department_code")))
+    return leading_blocks(counted.toDF(*DEPARTMENT_BLOCK.names))
 
 
 def commune_winners(valid: DataFrame, communes: DataFrame) -> DataFrame:

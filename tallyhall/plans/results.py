@@ -8,6 +8,11 @@ from tallyhall.plans.settings import POLLS_CLOSE, POLLS_OPEN
 from tallyhall.sources.dataset import Dataset
 
 
+def department_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the leading block of each department from the typed votes, in one batch."""
+    return results.department_leaders(valid_votes(Dataset(spark, data_dir)))
+
+
 def commune_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the winner, runner-up, margin and share in every commune."""
     data = Dataset(spark, data_dir)

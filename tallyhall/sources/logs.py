@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from tallyhall.core import storage
-from tallyhall.core.tables import BatchFolder
+from tallyhall.core.tables import BatchFolder, empty_frame
 from tallyhall.schemas import MESSAGE, TEXT, struct, without
 
 # The order in which messages of different partitions count as having arrived.
@@ -69,15 +69,17 @@ class FolderLog:
     def read(self, *topics: str, **extra_columns: DataType) -> DataFrame:
         """The messages of the given or all topics, with any further columns appended to them."""
         schema = struct(*MESSAGE, **extra_columns)
-        self._create()
+        if not storage.exists(self.spark, self.path):
+            return empty_frame(self.spark, schema)
         messages = self.spark.read.schema(schema).parquet(self.path)
         return _of_topics(messages, topics).select(*schema.names)
 
     def stream(self, *topics: str) -> DataFrame:
-        """The messages of the given or all topics as a stream, from the earliest."""
+        """The messages of the given or all topics as a stream, from the earliest, even if none has come."""
         # Folder columns must come last, also while the log is empty and Spark cannot see them.
         schema = struct(*without(MESSAGE, "topic"), batch=TEXT, topic=TEXT)
-        self._create()
+        if not storage.exists(self.spark, self.path):
+            storage.make_folder(self.spark, self.path)
         messages = stream_parquet(self.spark, self.path, schema)
         return spread_for_parsing(_of_topics(messages, topics).select(*MESSAGE.names), self.path)
 
@@ -100,10 +102,6 @@ class FolderLog:
         stored = messages.withColumn("msg_key", F.col("msg_key").cast("binary"))
         return folder.commit(stored.write.partitionBy("topic").parquet, label)
 
-    def _create(self) -> None:
-        if not storage.exists(self.spark, self.path):
-            storage.make_folder(self.spark, self.path)
-
 
 @dataclass(frozen=True)
 class KafkaLog:

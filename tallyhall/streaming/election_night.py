@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.operators import counts
 from tallyhall.operators.updates import LOADED_TOPICS
 from tallyhall.schemas import RAW_TOPIC
@@ -21,15 +20,10 @@ class UnbalancedCounts(RuntimeError):
     """The valid and rejected votes do not add up to the raw messages."""
 
 
-def _count_for_map(valid: DataFrame) -> DataFrame:
-    # The loader stores an empty block as autre. Counted apart, the two would overwrite each other.
-    return counts.count_by_department_block(valid.replace("", OTHER_BLOCK, "candidate_block"))
-
-
 _COUNTS = (
     counts.BY_CANDIDATE,
     counts.BY_CITY_MINUTE,
-    replace(counts.BY_DEPARTMENT_BLOCK, aggregate=_count_for_map),
+    replace(counts.BY_DEPARTMENT_BLOCK, aggregate=counts.count_for_map),
     counts.BY_REASON,
 )
 
