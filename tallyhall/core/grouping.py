@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SALTS_PER_PARTITION = 8
 
 
+def salt(spark: SparkSession, *spread_by: Column | str) -> Column:
+    """A repeatable number that spreads the rows of one key over all shuffle partitions."""
+    salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` columns per key; nulls count as lowest.
 
@@ -48,8 +54,7 @@ def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Co
     A window or a plain join would bring a hot key together in one task. Here rows are salted by
     ``spread_by``, and each key's values are repeated only for the salts that its rows have.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("salt", salt(rows.sparkSession, spread_by))
     groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 

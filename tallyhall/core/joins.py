@@ -1,30 +1,74 @@
-"""Joins that broadcast a side only after checking its size."""
+"""Joins that broadcast a side only after checking its size, and that split hot keys otherwise."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tallyhall.core.grouping import salt
 from tallyhall.core.storage import estimated_bytes, materialize
 
-BROADCAST_LIMIT_BYTES = 16 << 20
+BROADCAST_LIMIT_BYTES = 32 << 20
+
+_ROW_BYTES = 32
+_FIELD_BYTES = 8
+_LIST_COMPRESSION = 8
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are known to fit on every executor."""
-    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+    """Whether the rows fit on every executor once they are decoded.
 
+    Parquet may hold millions of rows in a few megabytes, so the stored size can only rule a side
+    out. One that passes is measured by a short job.
+    """
+    if estimated_bytes(rows) > BROADCAST_LIMIT_BYTES:
+        return False
+    size = _ROW_BYTES + _decoded_bytes(F.struct("*"), rows.schema)
+    return (rows.coalesce(1).agg(F.sum(size)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if it is known to be small.
 
-    Any other is joined by shuffle, where adaptive execution splits the hot keys.
-    """
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a stored lookup for broadcast if it is small. Any other is joined by shuffle."""
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def as_lookup(lookup: DataFrame, path: str | None = None) -> DataFrame:
-    """Prepare a computed lookup whose size depends on the data, by writing it out if in doubt.
+    """Write out a computed lookup whose size depends on the data, and broadcast it if it is small."""
+    return broadcast_if_small(materialize(lookup, path))
+
 
-    If it turns out small, the large side is never shuffled. If not, both sides of the join are
-    plain shuffles, which is the only shape in which Spark splits a hot key.
+def as_list(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup made from a list that does not grow with the votes, such as the candidates.
+
+    Such a list has no long runs to compress, so a small stored size is check enough and no job runs.
     """
-    return broadcast_if_small(lookup if is_small(lookup) else materialize(lookup, path))
+    is_short = estimated_bytes(lookup) * _LIST_COMPRESSION <= BROADCAST_LIMIT_BYTES
+    return F.broadcast(lookup) if is_short else as_lookup(lookup)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored lookup with one row per ``key``, however many rows share a key.
+
+    A small lookup is broadcast. Otherwise the rows are salted by ``spread_by``, and each lookup row
+    is repeated for just the salts that its key has. This needs no help from adaptive execution.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    salted = rows.withColumn("join_salt", salt(rows.sparkSession, *spread_by))
+    repeated = salted.select(key, "join_salt").distinct().join(lookup, key)
+    return salted.join(repeated, [key, "join_salt"], how).drop("join_salt")
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, slot, lambda size, item: size + _decoded_bytes(item, kind.elementType))
+        return F.coalesce(elements, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot

@@ -18,10 +18,11 @@ from tallyhall.core.storage import materialize, scratch_folder
 _SHORTCUTS_PER_PASS = 3
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, path: str | None = None) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is the lowest node it is connected to.
 
     ``links`` has two columns of one orderable type. A node linked only to itself is left out.
+    The result is stored at ``path``, or in the shared folder.
     """
     with scratch_folder(links.sparkSession, "components") as scratch:
         for step in itertools.count():
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 break
             links = _contract(edges, f"{scratch}/{step}")
         centres = edges.select("low", "low").distinct()
-        return materialize(edges.union(centres).toDF("node", "component"))
+        return materialize(edges.union(centres).toDF("node", "component"), path)
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -42,11 +43,12 @@ def _downward(links: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, scratch: str) -> DataFrame:
     """Links with the same components as the edges, but closer to their lowest nodes."""
+    # There are no more pointers than edges.
+    few_pointers = is_small(edges)
 
     def prepared(pointers: DataFrame, name: str) -> DataFrame:
-        # There are no more pointers than edges.
         pointers = pointers.toDF("node", "target")
-        return F.broadcast(pointers) if is_small(edges) else as_lookup(pointers, f"{scratch}/{name}")
+        return F.broadcast(pointers) if few_pointers else as_lookup(pointers, f"{scratch}/{name}")
 
     ancestors = edges.groupBy("high").agg(F.min("low").alias("low"))
     parents = prepared(ancestors, "parents")

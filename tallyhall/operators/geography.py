@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import leader
-from tallyhall.core.joins import broadcast_if_small, is_small
+from tallyhall.core.joins import as_list, is_small
 from tallyhall.core.storage import checkpoint, materialize
 from tallyhall.core.tables import empty_frame
 from tallyhall.functions.basics import total
@@ -34,7 +34,7 @@ def check_outlines(communes: DataFrame, shapes: DataFrame, city_minute: DataFram
     listed = lookups.current_communes(communes, "code_departement", "centre")
     inside = spatial.locate_points(listed, "city_code", "centre", shapes)
     located = (
-        inside.join(broadcast_if_small(shapes.select("feature_no", "code")), "feature_no")
+        inside.join(as_list(shapes.select("feature_no", "code")), "feature_no")
         .groupBy("city_code")
         .agg(F.min_by("code", "feature_no").alias("located_code"), F.count("*").alias("features"))
     )

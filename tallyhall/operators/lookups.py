@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import latest_per_key
-from tallyhall.core.joins import as_lookup
+from tallyhall.core.joins import as_list
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.blocks import OTHER_BLOCK
 
@@ -43,7 +43,7 @@ def require_usable_communes(communes: DataFrame) -> DataFrame:
 def with_commune_columns(rows: DataFrame, communes: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the register by ``city_code``; they are null for an unlisted city."""
     lookup = current_communes(communes, *columns).drop("entry_no")
-    return rows.join(as_lookup(lookup), "city_code", "left")
+    return rows.join(as_list(lookup), "city_code", "left")
 
 
 def with_commune_name(rows: DataFrame, communes: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def with_commune_name(rows: DataFrame, communes: DataFrame) -> DataFrame:
 
 def with_candidate_details(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``candidate_name``, ``party`` and ``block``; the defaults are the id twice and autre."""
-    lookup = as_lookup(current_candidates(candidates))
+    lookup = as_list(current_candidates(candidates))
     details = {
         "candidate_name": F.coalesce("candidate_name", "candidate_id"),
         "party": F.coalesce("party", "candidate_id"),
@@ -66,7 +66,7 @@ def with_candidate_details(rows: DataFrame, candidates: DataFrame) -> DataFrame:
 def with_block(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``block`` as the candidate list has it, whatever block the row itself claims."""
     lookup = current_candidates(candidates.select("line_no", "candidate_id", "political_block"))
-    joined = rows.join(as_lookup(lookup), "candidate_id", "left")
+    joined = rows.join(as_list(lookup), "candidate_id", "left")
     block = F.coalesce("political_block", F.lit(OTHER_BLOCK))
     return joined.withColumn("block", block).drop("political_block")
 
@@ -78,7 +78,7 @@ def enrich_votes(votes: DataFrame, communes: DataFrame, candidates: DataFrame) -
     """
     place = ("nom", "code_departement", "code_region")
     placed = with_commune_columns(votes.drop("candidate_name"), usable_communes(communes), *place)
-    joined = placed.join(as_lookup(current_candidates(candidates)), "candidate_id", "left")
+    joined = placed.join(as_list(current_candidates(candidates)), "candidate_id", "left")
     nothing = F.lit("")
     details = {
         "city_name": F.coalesce("nom", nothing),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import with_running_max
-from tallyhall.core.joins import as_lookup
+from tallyhall.core.joins import as_list
 from tallyhall.core.storage import checkpoint
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.blocks import OTHER_BLOCK
@@ -88,7 +88,7 @@ def lookup_mismatches(votes: DataFrame, communes: DataFrame, candidates: DataFra
     """Per descriptive field, how many votes agree with the register or list, and how many not."""
     listed = lookups.current_candidates(candidates).withColumnRenamed("candidate_name", "listed_name")
     joined = lookups.with_commune_columns(votes, communes, "nom", "code_departement", "code_region")
-    joined = joined.join(as_lookup(listed), "candidate_id", "left")
+    joined = joined.join(as_list(listed), "candidate_id", "left")
 
     def verdict(sent: str, known: str) -> Column:
         return (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import first_rows, leader, with_place
-from tallyhall.core.joins import broadcast_if_small
+from tallyhall.core.joins import as_list
 from tallyhall.functions.basics import as_column, total
 from tallyhall.functions.blocks import block_colour, block_label
 from tallyhall.functions.times import iso_text, minute_label, parse_minute_bucket
@@ -56,7 +56,7 @@ def votes_by_block(candidate_city: DataFrame, candidates: DataFrame) -> DataFram
 def votes_by_party(candidate_city: DataFrame, candidates: DataFrame, colours: DataFrame) -> DataFrame:
     """Stored votes per party, ranked, with the party's colour if the palette has one."""
     parties = _party_totals(candidate_city, candidates)
-    return _ranked(parties.join(broadcast_if_small(colours), "party", "left"), "party")
+    return _ranked(parties.join(as_list(colours), "party", "left"), "party")
 
 
 def votes_per_minute(city_minute: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import with_place
-from tallyhall.core.joins import as_lookup
+from tallyhall.core.joins import as_list
 from tallyhall.functions.basics import non_empty, translate, uniform_draw
 from tallyhall.operators import lookups
 
@@ -56,7 +56,7 @@ def assign_candidates(votes: DataFrame, candidates: DataFrame, seed: int) -> Dat
     )
     drawn = drawn.withColumn("drawn_block", F.coalesce(*by_profile))
 
-    pooled = drawn.join(as_lookup(_pools(candidates)), "drawn_block", "left")
+    pooled = drawn.join(as_list(_pools(candidates)), "drawn_block", "left")
     member = F.get("pool", (F.col("member_draw") * F.size("pool")).cast("int"))
     return pooled.select(*votes.columns, "profile", "drawn_block", member.alias("assigned_id"))
 

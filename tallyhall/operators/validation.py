@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.core.joins import as_lookup
+from tallyhall.core.joins import as_list
 from tallyhall.functions.basics import evaluated_once, non_empty
 from tallyhall.functions.payloads import (
     Payload,
@@ -63,7 +63,7 @@ def valid_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """The typed votes that break no rule, by filters that reach the Parquet scan."""
     listed = candidates.where(non_empty("candidate_id")).select("candidate_id")
     signed = votes.where(F.col("signature_ok") & non_empty("vote_id"))
-    return signed.join(as_lookup(listed), "candidate_id", "semi").select(*votes.columns)
+    return signed.join(as_list(listed), "candidate_id", "semi").select(*votes.columns)
 
 
 def classify_payloads(rows: DataFrame, payload: Payload, candidates: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def counts_per_reason() -> list[Column]:
 
 
 def _flag_unknown_candidate(rows: DataFrame, named: Column, candidates: DataFrame) -> DataFrame:
-    listed = as_lookup(candidate_ids(candidates).toDF("listed_id"))
+    listed = as_list(candidate_ids(candidates).toDF("listed_id"))
     matched = rows.join(listed, named == F.col("listed_id"), "left")
     return matched.withColumn("unknown_candidate", F.col("listed_id").isNull()).drop("listed_id")
 
