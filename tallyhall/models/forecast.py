@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.core.storage import materialize
+from tallyhall.core.grouping import with_every
+from tallyhall.core.storage import materialize, scratch_folder
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE, period_number
 from tallyhall.models.evaluation import exact_sum
@@ -21,7 +22,6 @@ from tallyhall.operators.timelines import with_readable_time
 SLOT_SECONDS = 15 * MINUTE
 
 _LAGS = 4
-_TRAINING_SLOTS = 7 * 96
 _FEATURES = (*(f"lag_{lag}" for lag in range(1, _LAGS + 1)), "usual", "deviation")
 
 # These coefficients repeat the region's previous quarter. The fit falls back on them by a ridge
@@ -39,11 +39,12 @@ class VolumeForecast:
 
 
 def forecast_volume(valid: DataFrame, train_until: datetime, slots: int) -> VolumeForecast:
-    """Train on the week before ``train_until``, then forecast that many quarters one at a time."""
+    """Train on all votes cast before ``train_until``, then forecast that many quarters one at a time."""
     cutoff = int(train_until.timestamp()) // SLOT_SECONDS
     timed = with_readable_time(valid.where(non_empty("region_code")), "event_time", "cast")
     counts = timed.groupBy("region_code", period_number("cast", SLOT_SECONDS).alias("slot")).count()
-    features = materialize(_features(_series(counts, cutoff, slots)))
+    with scratch_folder(valid.sparkSession, "forecast") as scratch:
+        features = materialize(_features(_series(materialize(counts, f"{scratch}/counts"), cutoff, slots)))
 
     training = features.where((F.col("slot") < cutoff) & F.col("polls_were_open"))
     estimate = sum(weight * F.col(name) for name, weight in zip(_FEATURES, _fit(training)))
@@ -59,15 +60,17 @@ def forecast_volume(valid: DataFrame, train_until: datetime, slots: int) -> Volu
 
 
 def _series(counts: DataFrame, cutoff: int, slots: int) -> DataFrame:
-    """Gap-free ``votes`` per quarter for each region that had a vote before the cutoff."""
-    first, last = cutoff - _TRAINING_SLOTS, cutoff + slots - 1
-    in_range = F.when(F.col("slot").between(first, last), F.struct("slot", "count"))
-    regions = counts.groupBy("region_code").agg(
-        F.min("slot").alias("earliest"), F.map_from_entries(F.collect_list(in_range)).alias("by_slot")
-    )
-    every_slot = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long")))
-    series = regions.where(F.col("earliest") < cutoff).withColumn("slot", every_slot)
-    return series.select("region_code", "slot", F.zeroifnull(F.col("by_slot")[F.col("slot")]).alias("votes"))
+    """``votes`` per quarter for each region that had a vote before the cutoff.
+
+    It has the forecast quarters, every earlier quarter with a vote, and the quarters that look back on
+    one. Longer silences are left out, since all that a lag would see of them is zeros.
+    """
+    last = cutoff + slots - 1
+    looking_back = counts.select(F.explode(F.sequence("slot", F.col("slot") + _LAGS)).alias("slot"))
+    quarters = looking_back.where(F.col("slot") <= last).union(counts.sparkSession.range(cutoff, last + 1))
+    regions = counts.where(F.col("slot") < cutoff).select("region_code").distinct()
+    series = with_every(regions, quarters, "slot").join(counts, ["region_code", "slot"], "left")
+    return series.select("region_code", "slot", F.zeroifnull("count").alias("votes"))
 
 
 def _features(series: DataFrame) -> DataFrame:
@@ -76,8 +79,8 @@ def _features(series: DataFrame) -> DataFrame:
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     own_so_far = F.sum("votes").over(before)
     share = F.try_divide(own_so_far, F.sum("national").over(before))
-    national = [F.lag("national", lag).over(in_order) for lag in range(1, _LAGS + 1)]
-    previous = F.lag("votes").over(in_order)
+    national = [F.lag("national", lag, 0).over(in_order) for lag in range(1, _LAGS + 1)]
+    previous = F.lag("votes", 1, 0).over(in_order)
     return series.withColumn("national", F.sum("votes").over(Window.partitionBy("slot"))).select(
         *series.columns,
         previous.alias("previous"),

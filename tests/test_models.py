@@ -16,7 +16,7 @@ from tallyhall.models.signature_risk import SignatureRiskModel
 from tallyhall.plans import estimates, settings, sql
 from tallyhall.plans.inputs import valid_votes
 from tallyhall.sources.dataset import Dataset
-from tests.builders import vote, votes
+from tests.builders import iso, vote, votes
 from tests.comparing import open_in_duckdb, rows_of
 
 MODELS = (
@@ -155,6 +155,14 @@ def test_the_forecast_beats_repeating_the_previous_quarter_and_never_looks_ahead
         assert (one[3] == other[3]) == ((one[1].hour, one[1].minute) <= (17, 0))
 
 
+def test_the_forecast_learns_from_votes_of_any_age(spark):
+    def forecast(*days_back):
+        cast = [vote(event_time=iso(900 * n - 86400 * day)) for day in days_back for n in range(16) for _ in range(n)]
+        return rows_of(forecast_volume(votes(spark, *cast), settings.FORECAST_TIME, 1).forecasts, "forecast")
+
+    assert forecast(0) != forecast(0, 1) == forecast(0, 4000)
+
+
 def test_the_projection_beats_calling_the_early_leader_and_uses_only_early_votes(spark, data, exact):
     projected = estimates.department_winner_projection(spark, data.folder)
     rows = projected.collect()
