@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tallyhall.core.tables import BatchFolder
-from tallyhall.operators.validation import MALFORMED_PAYLOAD, classify_votes
-from tallyhall.schemas import TEXT, VOTE, struct
+from tallyhall.operators.validation import MALFORMED_PAYLOAD, RULES, UNKNOWN_CANDIDATE, flag_broken_rules
+from tallyhall.schemas import BOOLEAN, TEXT, VOTE, struct
 
 _REVALIDATED = "-revalidated"
 
@@ -57,11 +57,16 @@ class VoteTables:
     def revalidate(self, candidates: DataFrame) -> DataFrame:
         """Check the rejects against a corrected list, and move those that pass to the valid table.
 
+        A list can only cure an unknown candidate, and only one that was sent as a string. The other rules
+        are not run again, since a stored id such as ``0`` no longer shows that it was no string.
         Returns the checked votes with their ``old_reason`` and ``new_reason``.
         """
-        rejects = self.rejected(file_name=TEXT).withColumnRenamed("error_reason", "old_reason")
-        label = f"{self._folder.next_number()}{_REVALIDATED}"
-        batch = self._commit(classify_votes(rejects, candidates), label)
+        rejects = self.rejected(file_name=TEXT, mistyped_candidate=BOOLEAN)
+        reason = F.col("error_reason")
+        is_listed = ~F.col("unknown_candidate") & ~F.col("mistyped_candidate").eqNullSafe(True)
+        reasons = {"old_reason": reason, "error_reason": F.when((reason != UNKNOWN_CANDIDATE) | ~is_listed, reason)}
+        judged = flag_broken_rules(rejects, candidates).withColumns(reasons).drop(*RULES)
+        batch = self._commit(judged, f"{self._folder.next_number()}{_REVALIDATED}")
         checked = self._folder.read(struct(*self._schema, old_reason=TEXT, error_reason=TEXT), [batch])
         return checked.withColumnRenamed("error_reason", "new_reason")
 

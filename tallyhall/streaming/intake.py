@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.basics import non_empty
-from tallyhall.functions.payloads import typed_fields
+from tallyhall.functions.payloads import only_string, typed_fields
 from tallyhall.operators import lookups, validation
 from tallyhall.schemas import FILE_VOTE, RAW_TOPIC, SET_ASIDE_TOPIC, TEXT
 from tallyhall.sources.logs import MessageLog
@@ -61,6 +61,7 @@ def start_importer(
         typed_fields(F.when(payload.is_object, text).otherwise("{}"), FILE_VOTE),
         "error_reason",
         "file_name",
+        only_string(payload["candidate_id"]).isNull().alias("mistyped_candidate"),
         F.when(~payload.is_object, text).alias("line_text"),
     )
     return run.start(classified, tables.add)
