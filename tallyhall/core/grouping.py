@@ -14,14 +14,16 @@ def salt(spark: SparkSession, *spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sticky: Sequence[str] = ()) -> DataFrame:
     """The row with the greatest ``order`` columns per key; nulls count as lowest.
 
+    A ``sticky`` column takes its greatest value over all rows of the key instead.
     This is an aggregation, so each task reduces a hot key to one row before the shuffle.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*rows.columns)
+    others = [name for name in rows.columns if name not in (*keys, *order, *sticky)]
+    greatest = (F.max(name).alias(name) for name in sticky)
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"), *greatest)
+    return latest.select(*keys, "latest.*", *sticky).select(*rows.columns)
 
 
 def leader(item: str, votes: str) -> Column:

@@ -14,6 +14,7 @@ BROADCAST_LIMIT_BYTES = 32 << 20
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 _LIST_COMPRESSION = 8
+_FILTER_WORDS = 1 << 19
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -62,6 +63,25 @@ def join_lookup(
     return salted.join(repeated, [key, "join_salt"], how).drop("join_salt")
 
 
+def flag_possible_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows whose values are among the ``keys``, and for a few others.
+
+    The keys are hashed into a bitmap of fixed size, so the broadcast is bounded however many there are,
+    and the rows are not shuffled. About 3% of other rows are flagged per million keys. Nulls match.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("filter_word"), "left")
+    return probed.withColumn(flag, F.zeroifnull("filter_bits").bitwiseAND(bit) != 0).drop(*bitmap.columns)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``flag_possible_matches`` flags: a semi-join for steps that can bear extra keys."""
+    return flag_possible_matches(rows, keys, "may_match").where("may_match").drop("may_match")
+
+
 def _decoded_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))

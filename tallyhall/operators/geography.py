@@ -103,10 +103,11 @@ def smoothed_shares(
     reach = materialize(near.reach.select("site", "group", "size"))
 
     shares = near.points.drop("centre").withColumns({b.share: F.lit(b.national_share) for b in blocks})
+    # There are at most two groups per commune.
+    few_groups = is_small(near.points)
     for _ in range(steps):
         groups = _group_sums(shares, blocks)
-        # There are at most two groups per commune.
-        reached = reach.join(F.broadcast(groups) if is_small(near.points) else groups, ["group", "size"])
+        reached = reach.join(F.broadcast(groups) if few_groups else groups, ["group", "size"])
         shares = checkpoint(_next_shares(shares, reached, blocks, borrowed_votes))
     rows = (
         F.struct(F.lit(name).alias("block"), F.col(votes).alias("votes"), F.col(share).alias("share"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import leader, with_group_values
-from tallyhall.core.joins import as_lookup, broadcast_if_small
-from tallyhall.core.storage import materialize
+from tallyhall.core.joins import join_lookup, possible_matches
+from tallyhall.core.storage import materialize, scratch_folder
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.functions.payloads import to_compact_json
 from tallyhall.functions.times import MINUTE, parse_instant, period_start
@@ -42,11 +42,12 @@ def duplicate_ids(valid: DataFrame) -> DataFrame:
         .when(F.min("arrival") != F.max("arrival"), "resent")
         .otherwise("exact")
     )
-    return digests.groupBy("vote_id").agg(
+    ids = digests.groupBy("vote_id").agg(
         F.count("*").alias("copies"),
         F.size(F.collect_set("candidate_id")).cast("long").alias("candidates_named"),
         kind.alias("kind"),
     )
+    return ids.where(F.col("copies") > 1)
 
 
 def surplus_votes(valid: DataFrame) -> DataFrame:
@@ -57,10 +58,11 @@ def surplus_votes(valid: DataFrame) -> DataFrame:
     """
     repeats = _with_repeated(valid.where(non_empty("voter_hash")), "voter_hash")
     rank = F.struct(time_order("event_time"), "candidate_id", _digest(valid.columns))
-    ranked = materialize(repeats.groupBy(*valid.columns).count().withColumn("rank", rank))
-    compared = with_group_values(ranked, "voter_hash", "rank", F.min("rank").alias("first_rank"))
     copies = F.col("count") - (F.col("rank") == F.col("first_rank")).cast("long")
-    return compared.select(*valid.columns, copies.alias("copies")).where(F.col("copies") > 0)
+    with scratch_folder(valid.sparkSession, "recount") as scratch:
+        ranked = materialize(repeats.groupBy(*valid.columns).count().withColumn("rank", rank), f"{scratch}/ranked")
+        compared = with_group_values(ranked, "voter_hash", "rank", F.min("rank").alias("first_rank"))
+        return materialize(compared.select(*valid.columns, copies.alias("copies")).where(F.col("copies") > 0))
 
 
 def recount_without(valid: DataFrame, surplus: DataFrame) -> DataFrame:
@@ -104,28 +106,29 @@ def vote_bursts(valid: DataFrame, min_votes: int = 10, min_percent: int = 80) ->
 def identity_clusters(valid: DataFrame) -> DataFrame:
     """Vote ids that shared voters link together, over any number of steps, grouped into cases."""
     uses = valid.where(non_empty("voter_hash")).select("vote_id", "voter_hash")
-    voters = materialize(
-        uses.groupBy("voter_hash").agg(
-            F.min("vote_id").alias("lowest_id"), (F.min("vote_id") != F.max("vote_id")).alias("has_others")
-        )
-    )
-    # Tying a voter's ids to the lowest one connects them with one link each rather than in pairs.
-    links = uses.join(as_lookup(voters.where("has_others")), "voter_hash").select("vote_id", "lowest_id")
-    members = connected_components(links).toDF("vote_id", "cluster_id")
-
-    # Each voter is counted once, in the cluster of their lowest id.
-    voters = voters.join(broadcast_if_small(members), F.col("lowest_id") == F.col("vote_id"))
-    both = members.unionByName(voters.select("cluster_id", "voter_hash"), allowMissingColumns=True)
-    sizes = both.groupBy("cluster_id").agg(
-        F.count("vote_id").alias("cluster_votes"), F.count("voter_hash").alias("cluster_voters")
+    voters = uses.groupBy("voter_hash").agg(
+        F.min("vote_id").alias("lowest_id"), (F.min("vote_id") != F.max("vote_id")).alias("has_others")
     )
-    return members.join(as_lookup(sizes), "cluster_id").select("vote_id", *sizes.columns)
+    with scratch_folder(valid.sparkSession, "identities") as scratch:
+        voters = materialize(voters, f"{scratch}/voters")
+        # Tying a voter's ids to the lowest one connects them with one link each rather than in pairs.
+        shared = possible_matches(uses, voters.where("has_others").select("voter_hash")).distinct()
+        shared = materialize(shared, f"{scratch}/shared")
+        links = with_group_values(shared, "voter_hash", "vote_id", F.min("vote_id").alias("lowest_id"))
+        members = connected_components(links.drop("voter_hash"), f"{scratch}/members").toDF("vote_id", "cluster_id")
+
+        # Each voter is counted once, in the cluster of their lowest id.
+        voters_per_id = voters.groupBy(F.col("lowest_id").alias("vote_id")).count()
+        sizes = members.join(voters_per_id, "vote_id", "left").groupBy("cluster_id").agg(
+            F.count("*").alias("cluster_votes"), total("count").alias("cluster_voters")
+        )
+        sized = join_lookup(members, materialize(sizes, f"{scratch}/sizes"), "cluster_id", ["vote_id"])
+        return materialize(sized.select("vote_id", *sizes.columns))
 
 
 def _with_repeated(votes: DataFrame, key: str) -> DataFrame:
-    """The votes whose ``key`` occurs more than once, found by shuffling that column alone."""
-    repeated = votes.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return votes.join(as_lookup(repeated), key, "semi")
+    """The votes whose ``key`` occurs more than once, and a few others. Only counts per key are shuffled."""
+    return possible_matches(votes, votes.groupBy(key).count().where(F.col("count") > 1).select(key))
 
 
 def _digest(columns: list[str]) -> Column:

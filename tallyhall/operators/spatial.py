@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.core.joins import broadcast_if_small
+from tallyhall.core.joins import as_list
 from tallyhall.core.storage import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -127,7 +127,7 @@ def _touched_cells(sites: DataFrame, per: Sequence[str]) -> DataFrame:
     sides = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
     reaches_nearest = _within_reach(F.greatest(*pair, F.lit(0.0)) for pair in sides)
     reaches_farthest = _within_reach(F.least(*pair) for pair in sides)
-    in_same_tile = probes.join(broadcast_if_small(boxes), [*per, *(f"tile_{axis}" for axis in _AXES)])
+    in_same_tile = probes.join(as_list(boxes), [*per, *(f"tile_{axis}" for axis in _AXES)])
     return in_same_tile.where(reaches_nearest).withColumn("whole", reaches_farthest)
 
 
@@ -141,7 +141,7 @@ def _reach(sites: DataFrame, per: Sequence[str]) -> DataFrame:
         F.when(F.col("whole"), F.col("cell_size")).otherwise(F.col("site_size")).alias("size"),
         F.struct(*_AXES).alias("at"),
     )
-    paired = _touched_cells(sites, per).join(broadcast_if_small(groups), ["group_cell", "whole"])
+    paired = _touched_cells(sites, per).join(as_list(groups), ["group_cell", "whole"])
     reached = paired.where(_within_reach(F.col(axis) - F.col("at")[axis] for axis in _AXES))
     return reached.select("site", "cell", "group", "size", "group_cell")
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.core.joins import as_lookup, broadcast_if_small
-from tallyhall.core.storage import materialize
+from tallyhall.core.joins import as_lookup, possible_matches
+from tallyhall.core.storage import materialize, scratch_folder
 from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.functions.basics import non_empty, total
 from tallyhall.operators import lookups, validation
@@ -60,12 +60,13 @@ class VoteLedger:
             F.lit(False).alias("disputed"),
         )
         entries = _one_per_id(entries)
-        if self._table.folder.batches():
-            # Written out, a small delivery is broadcast and the ledger itself is never shuffled.
-            entries = materialize(entries)
-            known = self._table.read().join(broadcast_if_small(entries.select("vote_id")), "vote_id", "semi")
-            entries = _one_per_id(entries.unionByName(known))
-        self._table.upsert(entries)
+        with scratch_folder(votes.sparkSession, "ledger") as scratch:
+            if self._table.folder.batches():
+                # An entry that is picked up needlessly is written back as it was.
+                entries = materialize(entries, f"{scratch}/entries")
+                known = possible_matches(self._table.read(), entries.select("vote_id"))
+                entries = _one_per_id(entries.unionByName(known))
+            self._table.upsert(entries)
 
 
 def _one_per_id(entries: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Whether voters whose vote was rejected got another one through soon after."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.core.grouping import with_running_max
-from tallyhall.core.joins import as_lookup
-from tallyhall.core.storage import scratch_folder
+from tallyhall.core.joins import possible_matches
 from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE
@@ -15,6 +17,7 @@ from tallyhall.schemas import LONG, TEXT, TIMESTAMP, struct
 from tallyhall.streaming.runtime import Run
 
 _MICROS_PER_SECOND = 1_000_000
+_MAX_STRETCHES = 32
 
 _ATTEMPT = struct(voter_hash=TEXT, micros=LONG, error_reason=TEXT)
 _OUTCOMES = KeyedLayout(
@@ -28,7 +31,7 @@ class RetryTracker:
 
     A stream-stream join would pair all of a voter's rejects with all their valid votes, and hold
     back unanswered rejects until a watermark passes. Here each batch is added to a history, and
-    the rejects that it can affect are matched again against that stretch of it.
+    the rejects that it can affect are matched again against the stretches of time that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 15 * MINUTE):
@@ -47,19 +50,33 @@ class RetryTracker:
         return self._outcomes.read()
 
     def _update(self, attempts: DataFrame, label: str) -> None:
-        new = self._history.append(attempts, label)
-        first, last = new.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
+        # In sorted files, Parquet statistics let a time filter skip all that lies outside the stretches.
+        new = self._history.append(attempts.sortWithinPartitions("micros"), label)
+        stretches = touched_stretches(new, "micros", self._within)
+        if not stretches:
             return
-        # Parquet statistics let these bounds skip the batches of other times.
-        micros, is_reject = F.col("micros"), F.isnotnull("error_reason")
-        nearby = self._history.read(_ATTEMPT).where(micros.between(first - self._within, last + self._within))
-        nearby = nearby.where(~is_reject | (micros <= last))
-        affected = nearby.where(is_reject).select("voter_hash").distinct()
-        affected = affected.join(new.select("voter_hash").distinct(), "voter_hash", "semi")
-        with scratch_folder(attempts.sparkSession, "retries") as scratch:
-            theirs = nearby.join(as_lookup(affected, f"{scratch}/voters"), "voter_hash", "semi").distinct()
-            self._outcomes.upsert(_match(theirs, self._within), label)
+
+        def near(after: int) -> Column:
+            return reduce(or_, (F.col("micros").between(a - self._within, b + after) for a, b in stretches))
+
+        nearby = self._history.read(_ATTEMPT).where(near(self._within) & (F.isnull("error_reason") | near(0)))
+        rejected = nearby.where(F.isnotnull("error_reason")).select("voter_hash")
+        affected = possible_matches(rejected, new.select("voter_hash"))
+        self._outcomes.upsert(_match(possible_matches(nearby, affected).distinct(), self._within), label)
+
+
+def touched_stretches(rows: DataFrame, time: str, slot: int) -> list[tuple[int, int]]:
+    """A few (first, last) pairs that cover every ``time``, parted at the widest gaps longer than ``slot``."""
+    slots = rows.groupBy(F.expr(f"{time} div {slot}")).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    edges = slots.select(
+        "first",
+        F.lag("last").over(Window.partitionBy().orderBy("first")).alias("before"),
+        F.max("last").over(Window.partitionBy()).alias("end"),
+    )
+    gap = F.col("first") - F.col("before")
+    starts = sorted(edges.where(gap.isNull() | (gap > slot)).orderBy(gap.desc_nulls_first()).take(_MAX_STRETCHES))
+    lasts = [start.before for start in starts[1:]] + [start.end for start in starts[:1]]
+    return [(start.first, last) for start, last in zip(starts, lasts)]
 
 
 def _match(attempts: DataFrame, within: int) -> DataFrame:

@@ -9,10 +9,10 @@ import pytest
 
 from tallyhall import schemas
 from tallyhall.core import joins
-from tallyhall.operators import geography, spatial
+from tallyhall.operators import spatial
 from tallyhall.operators.components import connected_components
-from tallyhall.operators.integrity import identity_clusters
-from tests.builders import frame, vote, votes
+from tallyhall.plans import audits, results
+from tests.builders import CANDIDATES, frame, vote, write_dataset
 from tests.comparing import assert_rows, rows_of
 
 BLOCKS = {"C01": "gauche", "C02": "droite", "C03": "autre", "C99": "autre"}
@@ -44,13 +44,19 @@ def centres():
 
 
 @pytest.fixture(scope="module")
-def register(spark, centres):
+def register(centres):
     places = {**centres, "off": (181.0, 0.0), "nan": (math.nan, 0.0), "half": (None, 1.0)}
     outdated = {"entry_no": -1, "code": "00000", "centre": (90.0, 0.0)}
     rows = [outdated, {"entry_no": -2, "code": "none"}]
     for number, (code, (lon, lat)) in enumerate(places.items()):
         rows.append({"entry_no": number, "code": code, "code_departement": "A", "centre": (lon, lat)})
-    return frame(spark, schemas.COMMUNE, rows)
+    return rows
+
+
+@pytest.fixture
+def dataset(tmp_path, register):
+    """Writes a dataset of the given tables, the candidates and the register."""
+    return lambda **tables: write_dataset(tmp_path, {"candidates": CANDIDATES, "communes": register, **tables})
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
@@ -64,7 +70,7 @@ def test_components_of_chains_hubs_and_random_links(spark, monkeypatch, broadcas
     assert_rows(found, lowest_connected(links).items())
 
 
-def test_identity_clusters(spark):
+def test_identity_clusters(spark, dataset):
     chance = random.Random(3)
     uses = [(f"v{chance.randrange(80)}", f"vh_{chance.randrange(80)}") for _ in range(90)]
     pairs = itertools.combinations(set(uses), 2)
@@ -73,7 +79,8 @@ def test_identity_clusters(spark):
     voters = Counter({voter: labels.get(vote_id) for vote_id, voter in uses}.values())
     unnamed = [("v1", None), ("lone", None), ("v2", ""), ("lone", "")]
     cast = [vote(vote_id=vote_id, voter_hash=voter) for vote_id, voter in uses * 2 + unnamed]
-    clusters = identity_clusters(votes(spark, *cast))
+    cast.append(vote(vote_id="rejected", voter_hash=uses[0][1], signature_ok=False))
+    clusters = audits.vote_identity_clusters(spark, dataset(votes=cast))
     assert_rows(clusters, [(a, label, ids[label], voters[label]) for a, label in labels.items()])
 
 
@@ -90,7 +97,7 @@ def test_neighbourhoods_hold_each_near_point_once_without_listing_crowds_in_pair
     assert sorted(found) == expected and len(reach) < len(expected) / 2
 
 
-def test_strongholds(spark, candidates, centres, register):
+def test_strongholds(spark, centres, dataset):
     chance = random.Random(4)
     cast = [(city, chance.choice(["C01", "C01", "C02"])) for city in list(centres)[5:] for _ in range(2)]
     scores = Counter((city, BLOCKS[candidate]) for city, candidate in cast)
@@ -101,12 +108,13 @@ def test_strongholds(spark, candidates, centres, register):
     sizes = Counter(labels.values())
 
     cast += [(city, "C01") for city in ("off", "nan", "half", "none", "unlisted", "", None)]
-    valid = votes(spark, *(vote(city_code=city, candidate_id=candidate) for city, candidate in cast))
+    cast += [("00000", "C99")]
+    folder = dataset(votes=[vote(city_code=city, candidate_id=candidate) for city, candidate in cast])
     expected = [(city, led[city], label, sizes[label]) for city, label in labels.items()]
-    assert_rows(geography.strongholds(valid, candidates, register), expected)
+    assert_rows(results.block_strongholds(spark, folder), expected)
 
 
-def test_smoothed_shares(spark, candidates, centres, register):
+def test_smoothed_shares(spark, centres, dataset):
     chance = random.Random(5)
     cities = [*chance.sample(list(centres), 60), "unlisted", "off"]
     stored = [(city, "", who, chance.choice([None, -3, 0, 1, 8])) for city in cities for who in BLOCKS]
@@ -124,13 +132,13 @@ def test_smoothed_shares(spark, candidates, centres, register):
             mass = sum(own[city, any_block] for any_block in blocks) + 5
             shares[city, block] = (own[city, block] + 5 * sum(theirs) / len(theirs)) / mass
 
-    smoothed = geography.smoothed_shares(frame(spark, schemas.CITY_MINUTE, stored), candidates, register)
+    smoothed = results.smoothed_commune_shares(spark, dataset(stored_city_minute=stored))
     assert_rows(smoothed, [(*pair, own[pair], share) for pair, share in shares.items()])
 
 
-def test_nothing_is_smoothed_without_votes(spark, candidates, register):
-    stored = frame(spark, schemas.CITY_MINUTE, [("00001", "", "C01", 0), ("00002", "", "C01", -4)])
-    assert geography.smoothed_shares(stored, candidates, register).isEmpty()
+def test_nothing_is_smoothed_without_votes(spark, dataset):
+    stored = [("00001", "", "C01", 0), ("00002", "", "C01", -4)]
+    assert results.smoothed_commune_shares(spark, dataset(stored_city_minute=stored)).isEmpty()
 
 
 def contains(ring, x, y):
@@ -140,7 +148,7 @@ def contains(ring, x, y):
     return sum(x < crossing for crossing in crossings) % 2 == 1
 
 
-def test_outline_check(spark, centres, register):
+def test_outline_check(spark, centres, dataset):
     angles = [0.8 * math.pi * tip for tip in range(5)]
     star = [(2.5 + 0.5 * math.sin(angle), 46.5 + 0.5 * math.cos(angle)) for angle in angles]
     rings = {
@@ -151,7 +159,7 @@ def test_outline_check(spark, centres, register):
     junk = [None, (math.nan, 1.0), (math.inf, 1.0), (None, 1.0)]
     features = [(n, code, None, ring[:2] + junk + ring[2:]) for n, (code, ring) in enumerate(rings.items())]
     features += [(-1, "line", None, [(0.0, -90.0), (3.0, 90.0), *junk]), (-2, "bare", None, None)]
-    stored = frame(spark, schemas.CITY_MINUTE, [("none", "1", "C01", 2), ("none", "2", "C01", None)])
+    stored = [("none", "1", "C01", 2), ("none", "2", "C01", None)]
 
     expected = [(code, "A", None, "no_centre", 0) for code in ("nan", "half")]
     expected.append(("none", None, None, "no_centre", 2))
@@ -160,5 +168,5 @@ def test_outline_check(spark, centres, register):
         verdict = "off_map" if not inside else "agrees" if inside[0] == "A" else "differs"
         expected.append((city, "A", next(iter(inside), None), verdict, 0))
     assert {row[3] for row in expected} == {"no_centre", "off_map", "agrees", "differs"}
-    shapes = frame(spark, schemas.DEPARTMENT_SHAPE, features)
-    assert_rows(geography.check_outlines(register, shapes, stored), expected)
+    folder = dataset(department_shapes=features, stored_city_minute=stored)
+    assert_rows(results.commune_outline_check(spark, folder), expected)
