@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from tallyhall.core import storage
 from tallyhall.core.grouping import latest_per_key
-from tallyhall.core.joins import is_small
+from tallyhall.core.joins import flag_possible_matches
 from tallyhall.schemas import TEXT, struct
 
 _PREFIX = "batch="
 _FULL = "-full"
+_MERGED = "-merged"
+_ARCHIVE = ".superseded"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -82,6 +84,18 @@ class BatchFolder:
             storage.rename(self.spark, f"{hidden}/batch", self.path_of(batch))
             return batch
 
+    def publish(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a full batch that is all that other programs find here, and return its path.
+
+        Earlier batches are kept in the hidden folder ``.superseded``, which readers pass over.
+        """
+        newest = self.commit(write, full=True)
+        for batch in self.batches():
+            if batch < newest:
+                storage.make_folder(self.spark, f"{self.path}/{_ARCHIVE}")
+                storage.rename(self.spark, self.path_of(batch), f"{self.path}/{_ARCHIVE}/{batch}")
+        return self.path_of(newest)
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to the table, and return them as written."""
         return self.read(rows.schema, [self.commit(rows.write.parquet, label)])
@@ -105,12 +119,16 @@ def _number_after(batches: list[str]) -> int:
 
 @dataclass(frozen=True)
 class KeyedLayout:
-    """The columns of a table that holds one row per key, and the order in which it is read."""
+    """The columns of a table that holds one row per key, and the order in which it is read.
+
+    An upsert may leave out the ``sticky`` columns, which then keep their value.
+    """
 
     schema: StructType
     keys: tuple[str, ...]
     descending: tuple[str, ...] = ()
     versioned_by: tuple[str, ...] = ()
+    sticky: tuple[str, ...] = ()
 
     def order(self) -> list[Column]:
         """The keys as sort expressions."""
@@ -121,7 +139,8 @@ class KeyedTable:
     """A table with one row per key, where a write costs only as much as the rows it changes.
 
     Of the rows written for a key, the one with the greatest ``versioned_by`` columns counts, and
-    among equals the one written last. One job at a time may write.
+    among equals the one written last. One job at a time may write. A read never spans more than
+    ``compact_after`` batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: KeyedLayout, compact_after: int = 16):
@@ -138,45 +157,54 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace rows with distinct keys."""
         self.folder.commit(rows.sortWithinPartitions(*self.layout.order()).write.parquet, label)
-        if self._is_fragmented():
-            self.compact()
+        batches = self._live_batches()
+        if len(batches) >= self._compact_after and not self.compact(min_share=1):
+            merged = self._clustered(self._latest(self._numbered(batches[1:])))
+            self.folder.commit(merged.write.parquet, f"{uuid.uuid4().hex}{_MERGED}")
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet files."""
-        batches = self.folder.current_batches()
+        """The current rows. Filters on key columns reach the Parquet files.
+
+        Only the changes, and the older rows that they may compete with, are shuffled.
+        """
+        batches = self._live_batches()
         if len(batches) <= 1:
             return self.folder.read(self.layout.schema, batches)
-        base, changes = self._numbered(batches[:1]), self._numbered(batches[1:])
-        if is_small(base) or not is_small(changes):
-            return self._latest(base.union(changes))
+        changes = self._numbered(batches[1:])
+        base = flag_possible_matches(self._numbered(batches[:1]), changes.select(*self.layout.keys), "contested")
+        contested = self._latest(base.where("contested").drop("contested").union(changes))
+        return base.where("NOT contested").drop("contested", "batch").union(contested)
 
-        # A few changes to a large base: only the rows that they compete with are shuffled.
-        changed = F.broadcast(changes.select(F.struct(*self.layout.keys).alias("changed_key")))
-        is_changed = F.struct(*self.layout.keys) == F.col("changed_key")
-        contested = self._latest(base.join(changed, is_changed, "semi").union(changes))
-        return base.join(changed, is_changed, "anti").drop("batch").union(contested)
+    def compact(self, min_share: float = 0) -> bool:
+        """Rewrite the table as one batch if it has changed by ``min_share`` of its size; say if it was.
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch, so that reading it needs no shuffle."""
-        self._write_whole(self.read())
+        Merged changes count again, so merging them never costs more than the rewrite that it puts off.
+        """
+        spark, batches = self.folder.spark, self.folder.current_batches()
+        if len(batches) <= 1:
+            return False
+        base, *changes = (storage.stored_bytes(spark, self.folder.path_of(batch)) for batch in batches)
+        is_due = sum(changes) >= min_share * base
+        if is_due:
+            self._write_whole(self.read())
+        return is_due
+
+    def _live_batches(self) -> list[str]:
+        """The base, and the changes from their last merge on."""
+        batches = self.folder.current_batches()
+        merges = [position for position, name in enumerate(batches) if name.endswith(_MERGED)]
+        return batches[:1] + batches[max(merges, default=1) :]
 
     def _numbered(self, batches: list[str]) -> DataFrame:
         rows = self.folder.read(struct(*self.layout.schema, batch=TEXT), batches)
         return rows.withColumn("batch", F.substring_index("batch", "-", 1).cast("long"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.layout.keys, [*self.layout.versioned_by, "batch"]).drop("batch")
+        layout = self.layout
+        return latest_per_key(rows, layout.keys, [*layout.versioned_by, "batch"], layout.sticky).drop("batch")
 
-    def _write_whole(self, rows: DataFrame) -> None:
-        order = self.layout.order()
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self.folder.commit(clustered.write.parquet, full=True)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.layout.order()).sortWithinPartitions(*self.layout.order())
 
-    def _is_fragmented(self) -> bool:
-        # Waiting until the changes outweigh the base keeps all rewrites linear in the data.
-        batches = self.folder.current_batches()
-        if len(batches) % self._compact_after:
-            return False
-        spark = self.folder.spark
-        base, *changes = (storage.stored_bytes(spark, self.folder.path_of(b)) for b in batches)
-        return sum(changes) >= base
+    def _write_whole(self, rows: DataFrame) -> None:
+        self.folder.commit(self._clustered(rows).write.parquet, full=True)
