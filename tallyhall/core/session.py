@@ -25,6 +25,14 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session whose checkpoints lie on a local disk, where Spark's usual checkpoint writer starts a
+# process for every rename. Nothing applies this by itself.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     name: str = "tallyhall", master: str | None = None, settings: dict[str, str] | None = None

@@ -10,8 +10,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.core.session import is_local
-
 logger = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -22,15 +20,6 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, Spark's usual choices cost more than a small batch itself: its checkpoint writer
-# starts a process for every rename, and each job gets a class loader and compiles its code anew.
-_LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.artifact.isolation.enabled": "false",
-}
-
 _REPORT_SECONDS = 2
 
 
@@ -66,10 +55,11 @@ class Run:
         return job
 
 
-def wait_for(*jobs: StreamingQuery) -> Counter:
+def wait_for(*jobs: StreamingQuery, meanwhile: Callable[[], object] = lambda: None) -> Counter:
     """Wait until the jobs end, logging the running totals of the counters they observe.
 
-    Returns those totals. If one job fails or the wait is interrupted, all are stopped.
+    Returns those totals. ``meanwhile`` is called every few seconds. If it or a job fails, or the wait is
+    interrupted, all jobs are stopped.
     """
     totals, last_counted = Counter(), {job.id: -1 for job in jobs}
     waiting = list(jobs)
@@ -78,6 +68,7 @@ def wait_for(*jobs: StreamingQuery) -> Counter:
             job = waiting.pop(0)
             if not job.awaitTermination(_REPORT_SECONDS):
                 waiting.append(job)
+                meanwhile()
             for progress in job.recentProgress:
                 if progress.observedMetrics and progress.batchId > last_counted[job.id]:
                     last_counted[job.id] = progress.batchId
@@ -94,8 +85,8 @@ def wait_for(*jobs: StreamingQuery) -> Counter:
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset, just while a job starts and copies the settings."""
     defaults = dict(_DEFAULTS)
-    if is_local(spark):
-        defaults |= _LOCAL_DEFAULTS
+    # Every batch commits every state partition, so a fixed number of cores is best given one each.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

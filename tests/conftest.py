@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tallyhall import schemas
-from tallyhall.core.session import build_session
+from tallyhall.core.session import LOCAL_DISK_SETTINGS, build_session
 from tallyhall.sources.logs import FolderLog
 from tallyhall.streaming.runtime import Run
 from tests import builders
@@ -13,6 +13,7 @@ from tests.odd_dataset import write_odd_dataset
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # On a few rows, the JVM's optimising compiler costs more time than it saves.
@@ -37,6 +38,11 @@ def medium_dataset():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dataset():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dataset(tmp_path_factory):
     return write_odd_dataset(tmp_path_factory.mktemp("odd"))
@@ -71,3 +77,31 @@ def run(folder):
 def log(spark, folder):
     """Opens a message log of that name in the test's folder."""
     return lambda name: FolderLog(spark, f"{folder}/{name}")
+
+
+@pytest.fixture
+def explain(capsys):
+    """Gives the physical plan of a DataFrame as text."""
+
+    def physical_plan(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return physical_plan
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends. None restores Spark's default."""
+    before = {}
+
+    def apply(key, value):
+        return spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        apply(key, value)
+
+    yield change
+    for key, value in before.items():
+        apply(key, value)
