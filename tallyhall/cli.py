@@ -4,24 +4,28 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall import schemas
 from tallyhall.core.session import build_session
+from tallyhall.core.storage import scratch_folder
 from tallyhall.core.tables import BatchFolder
-from tallyhall.operators import reports
+from tallyhall.operators import browsing, reports
+from tallyhall.operators.counts import BY_DEPARTMENT_BLOCK, SERVED_COUNTS
 from tallyhall.operators.updates import LOADED_TOPICS
 from tallyhall.plans.catalog import all_plans
-from tallyhall.sources import geojson, list_files
-from tallyhall.sources.dashboard import refresh_report
+from tallyhall.sources import list_files, serving
+from tallyhall.sources.dashboard import refresh_map, refresh_report
 from tallyhall.sources.logs import open_log
 from tallyhall.sources.serving import ServingStore
 from tallyhall.sources.vote_files import stream_vote_lines
 from tallyhall.sources.vote_tables import VoteTables
 from tallyhall.streaming import freshness, intake
-from tallyhall.streaming.counters import CountStore, start_counts
-from tallyhall.streaming.election_night import ElectionNight, NightOutputs
+from tallyhall.streaming.counters import CountStore, countable_votes, start_counts
+from tallyhall.streaming.election_night import ElectionNight, NightOutputs, chain_backlogs
+from tallyhall.streaming.follow import follow_updates
 from tallyhall.streaming.loader import start_loader
 from tallyhall.streaming.runtime import Run, wait_for
 from tallyhall.streaming.validator import start_validator
@@ -31,8 +35,9 @@ Options = argparse.Namespace
 _LOG = "a folder or kafka://host:port"
 _HELP = {
     "inbox": "folder in which JSON Lines vote files arrive",
-    "candidates": "candidate list, as a CSV file or a .parquet table",
-    "communes": "commune register, as a JSON file or a .parquet table",
+    "candidates": "candidate list, as a CSV file, a .parquet table or a folder of imported lists",
+    "communes": "commune register, as a JSON file, a .parquet table or a folder of imported lists",
+    "lists": "folder of the imported candidate list and commune register",
     "sample-communes": "commune file to use if the full one is absent",
     "shapes": "GeoJSON file of department outlines, to write a styled map layer as well",
     "raw": f"log of raw votes: {_LOG}",
@@ -45,10 +50,27 @@ _HELP = {
     "output": "folder for all logs and tables of the chain",
     "checkpoint": "folder of saved progress; reuse it to resume, or take a new one to replay",
     "interval": "keep running and look for input this often, e.g. '5 seconds'; default: catch up and end",
+    "ignore-keys": "never look for a missing city or candidate in the message key",
+    "by": "what the key names",
+    "key": "a city code, candidate id or department code",
+    "limit": "how many rows to show",
+    "topic": "the changelog to follow",
     "data": "folder with one <table>.parquet per table",
     "work-dir": "folder for the plan's outputs and progress; default: a new one in spark.checkpoint.dir",
     "save": "new folder to write the result to as Parquet; default: print its first rows",
 }
+_LOOKED_UP_BY = schemas.Serving("city", "candidate", "department")
+_DETAILS = {
+    "ignore-keys": {"action": "store_true"},
+    "by": {"choices": _LOOKED_UP_BY},
+    "limit": {"type": int},
+    "topic": {"default": BY_DEPARTMENT_BLOCK.topic},
+}
+
+
+def import_lists(spark: SparkSession, options: Options) -> None:
+    """Import the candidate file and the commune file as the tables that other commands can read."""
+    _print({"imported": list_files.ListStore(spark, options.lists).import_files(options.candidates, options.communes)})
 
 
 def publish(spark: SparkSession, options: Options) -> None:
@@ -59,17 +81,19 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 
 def import_files(spark: SparkSession, options: Options) -> None:
-    """Validate the votes in files straight into tables, and account for each file."""
+    """Validate the votes in files straight into tables, and account for each file in ``_account``."""
     lines = stream_vote_lines(spark, options.inbox)
     tables = VoteTables(spark, options.tables, schemas.FILE_VOTE)
     wait_for(intake.start_importer(lines, _candidates(spark, options), tables, _run(options)))
-    intake.account_for_files(tables).orderBy("file_name").show(truncate=False)
+    account = intake.account_for_files(tables)
+    saved = BatchFolder(spark, f"{options.tables}/_account").publish(account.write.parquet)
+    _show(spark.read.schema(account.schema).parquet(saved).orderBy("file_name"))
 
 
 def revalidate(spark: SparkSession, options: Options) -> None:
     """Check imported rejects against a corrected candidate list, and release those that pass."""
     checked = VoteTables(spark, options.tables, schemas.FILE_VOTE).revalidate(_candidates(spark, options))
-    checked.groupBy("old_reason", "new_reason").count().show(truncate=False)
+    _show(checked.groupBy("old_reason", "new_reason").count())
 
 
 def validate(spark: SparkSession, options: Options) -> None:
@@ -80,27 +104,49 @@ def validate(spark: SparkSession, options: Options) -> None:
 
 def count(spark: SparkSession, options: Options) -> None:
     """Keep the four counts and publish their changes."""
-    routed = open_log(spark, options.validated).stream(schemas.VALID_TOPIC, schemas.REJECTED_TOPIC)
-    store = CountStore(spark, options.counts)
-    wait_for(*start_counts(routed, store, open_log(spark, options.changelog), _run(options)))
+    votes, store = countable_votes(open_log(spark, options.validated)), CountStore(spark, options.counts)
+    wait_for(*start_counts(votes, store, open_log(spark, options.changelog), _run(options), SERVED_COUNTS))
     _print(store.rejection_kpis().first().asDict())
 
 
 def load(spark: SparkSession, options: Options) -> None:
     """Upsert count updates into the serving tables."""
-    changelog = open_log(spark, options.changelog).stream(*LOADED_TOPICS)
-    _print(wait_for(start_loader(changelog, ServingStore(spark, options.serving), _run(options))))
+    changelog, store = open_log(spark, options.changelog).stream(*LOADED_TOPICS), ServingStore(spark, options.serving)
+    _print(wait_for(start_loader(changelog, store, _run(options), recover_keys=not options.ignore_keys)))
+    store.settle()
+
+
+def look_up(spark: SparkSession, options: Options) -> None:
+    """Show the loaded counts of one city, candidate or department."""
+    which = _LOOKED_UP_BY.index(options.by)
+    table = ServingStore(spark, options.serving).read()[which]
+    _show(browsing.look_up(table, serving.LAYOUTS[which], options.key, options.limit).orderBy("place"))
+
+
+def preview(spark: SparkSession, options: Options) -> None:
+    """Show the row count and the first rows of each loaded serving table."""
+    for name, table, layout in zip(serving.NAMES, ServingStore(spark, options.serving).read(), serving.LAYOUTS):
+        _show(browsing.preview(name, table, layout, options.limit).orderBy("place"))
+
+
+def follow(spark: SparkSession, options: Options) -> None:
+    """Show the first updates of a changelog. With an interval, wait until there are enough."""
+    changelog = open_log(spark, options.changelog).stream(options.topic)
+    with scratch_folder(spark, "follow") as scratch:
+        own_run = Run(f"{scratch}/progress", options.interval)
+        seen = follow_updates(changelog, options.limit, BatchFolder(spark, f"{scratch}/seen"), own_run)
+        _show(seen.orderBy("seq_no"))
 
 
 def report(spark: SparkSession, options: Options) -> None:
-    """Refresh the dashboard's panels from the serving tables."""
+    """Refresh the dashboard's panels from the serving tables, and its header from the count tables."""
     tables = ServingStore(spark, options.serving).read()
-    lists = _candidates(spark, options, required=False), _communes(spark, options, required=False)
-    panels = refresh_report(tables, *lists, f"{options.report}/panels")
+    candidates, communes = _candidates(spark, options, required=False), _communes(spark, options, required=False)
+    header = options.counts and CountStore(spark, options.counts).header_panels(tables.candidate_city, candidates)
+    panels = refresh_report(tables, candidates, communes, f"{options.report}/panels", header)
     if options.shapes and not panels.isEmpty():
-        layer = reports.map_layer(geojson.read_shapes(spark, options.shapes), tables.department_block)
-        _print({"map_layer": geojson.write_layer(layer, f"{options.report}/map")})
-    panels.groupBy("panel").count().orderBy("panel").show()
+        _print({"map_layer": refresh_map(tables.department_block, options.shapes, f"{options.report}/map")})
+    _show(panels.groupBy("panel").count().orderBy("panel"))
 
 
 def run(spark: SparkSession, options: Options) -> None:
@@ -109,17 +155,16 @@ def run(spark: SparkSession, options: Options) -> None:
     raw = open_log(spark, options.raw)
     night = ElectionNight(raw, _candidates(spark, options), outputs, options.checkpoint)
     if options.interval:
-        wait_for(*night.start(options.interval))
+        night.keep_running(options.interval)
     else:
         night.catch_up()
-    reports.leading_block_summary(outputs.serving.read().department_block).orderBy("Dept").show(200)
+    _show(reports.leading_block_summary(outputs.serving.read().department_block).orderBy("Dept"))
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
-    """Take a reading of how far a running chain trails the raw log."""
-    raw = open_log(spark, options.raw).read(schemas.RAW_TOPIC)
-    readings = BatchFolder(spark, f"{options.output}/freshness")
-    freshness.take_reading(raw, NightOutputs(spark, options.output), readings).show(truncate=False)
+    """Take a reading of how far the chain that ``run`` keeps in these folders trails the raw log."""
+    backlogs = chain_backlogs(open_log(spark, options.raw), NightOutputs(spark, options.output), options.checkpoint)
+    _show(freshness.record_reading(backlogs, BatchFolder(spark, f"{options.output}/freshness")))
 
 
 def plan(spark: SparkSession, options: Options) -> None:
@@ -143,18 +188,23 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose, **details)
         command.set_defaults(action=action)
         for option in (*required.split(), *optional.split()):
-            command.add_argument(f"--{option}", required=option in required.split(), help=_HELP[option])
+            is_required = option in required.split()
+            command.add_argument(f"--{option}", required=is_required, help=_HELP[option], **_DETAILS.get(option, {}))
         return command
 
+    add(import_lists, "candidates communes lists")
     add(publish, "inbox candidates communes raw checkpoint", "sample-communes interval")
     add(import_files, "inbox candidates tables checkpoint", "interval")
     add(revalidate, "candidates tables")
     add(validate, "raw candidates validated checkpoint", "interval")
     add(count, "validated counts changelog checkpoint", "interval")
-    add(load, "changelog serving checkpoint", "interval")
-    add(report, "serving candidates communes report", "sample-communes shapes")
+    add(load, "changelog serving checkpoint", "interval ignore-keys")
+    add(look_up, "serving by key", "limit").set_defaults(limit=50)
+    add(preview, "serving", "limit").set_defaults(limit=20)
+    add(follow, "changelog", "topic limit interval").set_defaults(limit=10)
+    add(report, "serving candidates communes report", "counts sample-communes shapes")
     add(run, "raw candidates output checkpoint", "interval")
-    add(monitor, "raw output")
+    add(monitor, "raw output checkpoint")
 
     plans = all_plans()
     listing = "\n".join(f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in plans.items())
@@ -179,14 +229,24 @@ def _run(options: Options) -> Run:
 def _candidates(spark: SparkSession, options: Options, required: bool = True) -> DataFrame:
     if options.candidates.endswith(".parquet"):
         return spark.read.schema(schemas.CANDIDATE).parquet(options.candidates)
+    if (imported := list_files.ListStore(spark, options.candidates)).exists():
+        return imported.candidates()
     return list_files.read_candidates(spark, options.candidates, required)
 
 
 def _communes(spark: SparkSession, options: Options, required: bool = True) -> DataFrame:
     if options.communes.endswith(".parquet"):
         return spark.read.schema(schemas.COMMUNE).parquet(options.communes)
+    if (imported := list_files.ListStore(spark, options.communes)).exists():
+        return imported.communes()
     return list_files.read_communes(spark, options.communes, options.sample_communes, required)
 
 
+def _show(rows: DataFrame) -> None:
+    """Print all rows, fetching them a partition at a time."""
+    for row in chain([rows.columns], rows.toLocalIterator()):
+        print("", *("NULL" if value is None else value for value in row), "", sep="|")
+
+
 def _print(figures: dict) -> None:
     print(" ".join(f"{name}={value}" for name, value in figures.items()) or "nothing new")

@@ -61,12 +61,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, or fail if the file system does not keep it."""
-    files, location = _locate(spark, path)
-    files.setTimes(location, epoch_millis, -1)
-    if files.getFileStatus(location).getModificationTime() != epoch_millis:
-        raise OSError(f"The file system of {path} does not let modification times be set")
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one short text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -104,11 +101,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that the size is known and columns can be pruned."""
+    """Like ``checkpoint``, but as Parquet, so that the size is known and columns can be pruned.
+
+    Without a ``path`` the rows go to a new folder, which is removed when the application ends.
+    """
     spark = rows.sparkSession
-    path = path or new_work_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = path or new_work_folder(spark, "step")
+    rows.write.parquet(folder)
+    if not path:
+        files, location = _locate(spark, folder)
+        files.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -26,6 +26,13 @@ def translate(code: Column | str, meanings: dict[str, str]) -> Column:
     return F.create_map(*entries)[as_column(code)]
 
 
+def percent_decoded(text: Column) -> Column:
+    """Text with its ``%XX`` escapes undone, or as it is if they are not valid."""
+    # url_decode is made for forms, where a plus sign means a space.
+    decoded = F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))))
+    return F.coalesce(decoded, text)
+
+
 def evaluated_once(expression: Column) -> Column:
     """The same value, computed once per row however many filters use it later.
 

@@ -91,24 +91,15 @@ class Payload:
         """Whether the text is one strict JSON object with no field name twice."""
         return self.fields.isNotNull()
 
-    @property
-    def given_texts(self) -> Column:
-        """The ``text`` of every field that ``is_given``, as a map. Cheaper than reading many."""
-
-        def keep(name: Column, text: Column) -> Column:
-            return F.when(text.isin("", *_FALSY), is_given(self[name])).otherwise(text.isNotNull())
-
-        return F.when(self.is_object, F.map_filter(self._all_texts(), keep))
-
     def __getitem__(self, name: Column | str) -> Column:
         return self.fields[name]
 
-    def text(self, name: str) -> Column:
+    def text(self, name: Column | str) -> Column:
         """A string field unescaped, any other value as its JSON text; null if absent or null."""
         # A variant would spell 2.0 as 2, so the rare values of other types are read again.
         value = self[name]
         is_plain = F.schema_of_variant(value).isin("STRING", "BIGINT", "VOID")
-        as_written = F.get_json_object(self.source, f"$.{name}")
+        as_written = F.call_function("get_json_object", F.col(self.source), F.concat(F.lit("$."), F.lit(name)))
         return F.when(is_plain, value.cast("string")).when(value.isNotNull(), as_written)
 
     def texts(self, *names: str) -> list[Column]:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import first_rows, with_place
+from tallyhall.core.joins import as_list
 from tallyhall.core.tables import KeyedLayout
+from tallyhall.functions.basics import non_empty
 
 _KEY_SLOTS = ("key_1", "key_2", "key_3")
 
@@ -20,16 +22,35 @@ def look_up(table: DataFrame, layout: KeyedLayout, value: str, limit: int | None
     return numbered.select("place", *table.columns)
 
 
+def look_up_all(table: DataFrame, layout: KeyedLayout, requests: DataFrame, limit: int | None = None) -> DataFrame:
+    """``look_up`` for every non-empty value of a one-column list, with its ``request`` and ``matching_rows``.
+
+    Each task passes on only ``limit`` rows per request, however many match.
+    """
+    key = layout.keys[0]
+    found = table.join(as_list(requests.toDF(key).where(non_empty(key))), key, "semi")
+    numbered = with_place(found, *layout.order()[1:], per=[key])
+    shown = numbered if limit is None else numbered.where(F.col("place") <= limit)
+    counted = shown.join(found.groupBy(key).agg(F.count("*").alias("matching_rows")), key)
+    return counted.select(F.col(key).alias("request"), "place", *table.columns, "matching_rows")
+
+
+def first_page(table: DataFrame, layout: KeyedLayout, limit: int = 20) -> DataFrame:
+    """The first rows of a table in the columns of ``look_up_all``, as the answer to an empty request."""
+    size = table.agg(F.count("*")).scalar().alias("matching_rows")
+    return first_rows(table, limit, *layout.order()).select(F.lit("").alias("request"), "place", *table.columns, size)
+
+
 def preview(name: str, table: DataFrame, layout: KeyedLayout, limit: int = 20) -> DataFrame:
     """The first rows of a table of counts and its ``row_count``, in a shape that fits all tables.
 
     The table's last column is taken as its count.
     """
     keys = dict(zip(_KEY_SLOTS, map(F.col, layout.keys)))
-    return first_rows(table, limit, *layout.order()).select(
+    return first_page(table, layout, limit).select(
         F.lit(name).alias("table_name"),
         "place",
         *(keys.get(slot, F.lit(None)).cast("string").alias(slot) for slot in _KEY_SLOTS),
         F.col(table.columns[-1]).alias("votes_count"),
-        table.agg(F.count("*")).scalar().alias("row_count"),
+        F.col("matching_rows").alias("row_count"),
     )

@@ -1,16 +1,20 @@
 """The four vote counts and their changelog messages, defined once for tables and streams."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.tables import KeyedLayout
+from tallyhall.functions.basics import non_empty
 from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.functions.payloads import to_compact_json
+from tallyhall.functions.times import MINUTE, period_start
 from tallyhall.schemas import LONG, REJECTED_TOPIC, TEXT, VALID_TOPIC, struct
 
+MINUTE_KEY_BYTES = 8
+
 
 def count_by_candidate(valid: DataFrame) -> DataFrame:
     """All-time votes per candidate."""
@@ -51,33 +55,43 @@ def count_by_reason(rejected: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Count:
-    """One count: the votes it reads, how it groups them, and how it is stored and published."""
+    """One count: the votes it reads, how it groups them, and how it is stored and published.
+
+    A group is published only if none of its ``required`` keys is null or empty.
+    """
 
     name: str
     input_topic: str
     aggregate: Callable[[DataFrame], DataFrame]
     layout: KeyedLayout
     message_fields: tuple[str, ...]
+    required: tuple[str, ...] = ()
 
     @property
     def topic(self) -> str:
         """The changelog topic."""
         return self.name.upper()
 
-    def to_messages(self, counts: DataFrame) -> DataFrame:
-        """One changelog message per row, holding the absolute count.
+    def message(self) -> Column:
+        """A row of the count as a struct of ``topic``, ``msg_key`` and ``msg_value``.
 
-        A single key is sent bare and a compound key as a JSON object. The value names the columns
-        of the layout by ``message_fields``.
+        A single key is sent bare and a compound key as a JSON object. A minute follows as eight big-endian
+        bytes, so that its digits cannot pass for a code. The value holds the absolute count, and names the
+        columns of the layout by ``message_fields``.
         """
-        keys = [F.col(key).alias(key.upper()) for key in self.layout.keys]
+        codes = [F.col(key).alias(key.upper()) for key in self.layout.keys if key != "window_start"]
+        key = (codes[0] if len(codes) == 1 else to_compact_json(F.struct(*codes))).cast("binary")
+        if "window_start" in self.layout.keys:
+            key = F.concat(key, F.unhex(F.lpad(F.hex("window_start"), 2 * MINUTE_KEY_BYTES, "0")))
         renamed = zip(self.layout.schema.names, self.message_fields, strict=True)
-        value = F.struct(*(F.col(column).alias(field) for column, field in renamed))
-        return counts.select(
-            F.lit(self.topic).alias("topic"),
-            (keys[0] if len(keys) == 1 else to_compact_json(F.struct(*keys))).alias("msg_key"),
-            to_compact_json(value).alias("msg_value"),
-        )
+        value = to_compact_json(F.struct(*(F.col(column).alias(field) for column, field in renamed)))
+        return F.struct(F.lit(self.topic).alias("topic"), key.alias("msg_key"), value.alias("msg_value"))
+
+    def to_messages(self, counts: DataFrame) -> DataFrame:
+        """One changelog message per row that is published."""
+        for key in self.required:
+            counts = counts.where(non_empty(key))
+        return counts.select(self.message().alias("message")).select("message.*")
 
 
 BY_CANDIDATE = Count(
@@ -121,3 +135,34 @@ BY_REASON = Count(
     message_fields=("ERROR_REASON_V", "REJECTED_COUNT"),
 )
 ALL_COUNTS = (BY_CANDIDATE, BY_CITY_MINUTE, BY_DEPARTMENT_BLOCK, BY_REASON)
+
+# The counts as they must be kept when the loader reads their changelogs. It would look for the city of
+# a cityless group in the message key, and would let an empty block overwrite autre.
+SERVED_COUNTS = (
+    BY_CANDIDATE,
+    replace(BY_CITY_MINUTE, required=("city_code",)),
+    replace(BY_DEPARTMENT_BLOCK, aggregate=count_for_map),
+    BY_REASON,
+)
+
+
+def all_count_messages(classified: DataFrame, cast_at: Column) -> DataFrame:
+    """The changelog messages of all four counts, from one pass over a table of classified votes.
+
+    Minutes are those of ``cast_at``. A group with a null key is left out.
+    """
+    timed = classified.withColumn("window_start", F.unix_millis(period_start(cast_at, MINUTE)))
+    sets = [list(dict.fromkeys(("error_reason", *count.layout.keys))) for count in ALL_COUNTS]
+    columns = list(dict.fromkeys(key for keys in sets for key in keys))
+    totals = {count.layout.schema.names[-1]: F.col("votes") for count in ALL_COUNTS}
+    groups = timed.groupingSets(sets, *columns).agg(F.count("*").alias("votes"), F.grouping_id().alias("set_id"))
+    groups = groups.withColumns({**totals, "window_end": F.col("window_start") + 1000 * MINUTE})
+
+    def message_of(count: Count, keys: list[str]) -> Column:
+        set_id = sum(1 << place for place, column in enumerate(reversed(columns)) if column not in keys)
+        applies = (F.col("set_id") == set_id) & (F.isnull("error_reason") == (count.input_topic == VALID_TOPIC))
+        for key in count.layout.keys:
+            applies &= F.isnotnull(key)
+        return F.when(applies, count.message())
+
+    return groups.select(F.inline(F.array_compact(F.array(*map(message_of, ALL_COUNTS, sets)))))

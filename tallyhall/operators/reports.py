@@ -138,6 +138,19 @@ def all_panels(tables: Serving[DataFrame], candidates: DataFrame, communes: Data
     return reduce(DataFrame.unionByName, panels)
 
 
+def header_panels(kpis: DataFrame, by_reason: DataFrame, candidate_city: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``header`` and ``rejected`` panels, in the columns of ``all_panels`` and a ``rate``."""
+    top = candidate_ranking(candidate_city, candidates).where("place = 1")
+    rate = kpis.select(F.lit("header"), F.lit("rejection_rate"), "rejection_rate").toDF("panel", "item", "rate")
+    panels = [
+        _panel("header", kpis, F.lit("valid"), votes="valid_votes"),
+        _panel("header", kpis, F.lit("rejected"), votes="rejected_votes"),
+        _panel("header", top, F.lit("top_candidate"), "candidate_name"),
+        _panel("rejected", by_reason, "error_reason", votes="rejected_count"),
+    ]
+    return reduce(DataFrame.unionByName, panels).unionByName(rate, allowMissingColumns=True)
+
+
 def readable_counts(city_minute: DataFrame, candidates: DataFrame, communes: DataFrame) -> DataFrame:
     """Every row of the city table with its minute parsed and its codes explained."""
     timed = city_minute.fillna(0, "votes_count").withColumn("ts", parse_minute_bucket("minute_bucket"))

@@ -4,13 +4,13 @@ An update carries an absolute count. A tombstone or an unusable update changes n
 can never erase a good count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.basics import evaluated_once
 from tallyhall.functions.blocks import OTHER_BLOCK
 from tallyhall.functions.numbers import lenient_count, strict_count
-from tallyhall.functions.payloads import Payload
+from tallyhall.functions.payloads import Payload, is_given
 from tallyhall.operators.counts import BY_CITY_MINUTE, BY_DEPARTMENT_BLOCK
 from tallyhall.schemas import MESSAGE
 
@@ -34,24 +34,34 @@ _CANDIDATE_IN_KEY = r"C\d+"
 
 _PAYLOAD = Payload("msg_value")
 
+_HISTORY = ("for_department", "area_code", "minute_bucket", "choice")
 
-def decode_updates(messages: DataFrame) -> DataFrame:
+
+def decode_updates(messages: DataFrame, recover_keys: bool = True) -> DataFrame:
     """One uniform row per changelog message, with the ``outcome`` that loading it has.
 
     ``area_code`` and ``choice`` are department and block where ``for_department`` is set, and city
     and candidate otherwise. The outcome is tombstone, malformed, bad_count, missing_key or stored.
+    A missing city or candidate is searched for in the whole message key. Turn ``recover_keys`` off for
+    a producer whose keys hold other numbers, such as a minute in digits.
     """
     for_department = F.col("topic") == BY_DEPARTMENT_BLOCK.topic
-    parsed = _PAYLOAD.parse(messages).withColumn("given", _PAYLOAD.given_texts)
-    sent = F.when(for_department, _department_fields()).otherwise(_city_fields())
+    names = F.when(for_department, _given_names(_DEPARTMENT, _BLOCK, _DEPARTMENT_VOTES, ()))
+    names = names.otherwise(_given_names(_CITY, _CANDIDATE, _MINUTE_VOTES, _MINUTE))
+    named = _PAYLOAD.parse(messages).select("*", F.inline(F.array(names)))
+
+    def in_key(pattern: str) -> Column:
+        return F.when(~for_department & F.lit(recover_keys), _in_key(pattern))
+
+    area, choice, minute = (_PAYLOAD.text(F.col(name)) for name in ("area_field", "choice_field", "minute_field"))
     count = F.when(F.isnull("count_field"), 0).otherwise(strict_count(_PAYLOAD[F.col("count_field")]))
-    completed = parsed.select("*", F.inline(F.array(sent))).withColumns(
-        {
-            "area_code": F.coalesce("sent_area", F.when(~for_department, _in_key(_CITY_IN_KEY))),
-            "choice": F.coalesce("sent_choice", F.when(~for_department, _in_key(_CANDIDATE_IN_KEY))),
-            "votes_count": evaluated_once(count),
-        }
+    values = F.struct(
+        F.coalesce(area, in_key(_CITY_IN_KEY)).alias("area_code"),
+        F.coalesce(minute, F.lit("")).alias("minute_bucket"),
+        F.coalesce(choice, F.when(for_department, OTHER_BLOCK), in_key(_CANDIDATE_IN_KEY)).alias("choice"),
+        count.alias("votes_count"),
     )
+    completed = named.select("*", F.inline(F.array(values)))
     outcome = (
         F.when(F.isnull("msg_value"), "tombstone")
         .when(~_PAYLOAD.is_object, "malformed")
@@ -66,7 +76,7 @@ def decode_updates(messages: DataFrame) -> DataFrame:
         "minute_bucket",
         "choice",
         "votes_count",
-        (F.isnull("sent_area") | F.isnull("sent_choice")).alias("recovered"),
+        (F.isnull("area_field") | F.isnull("choice_field")).alias("recovered"),
         outcome.alias("outcome"),
     )
 
@@ -130,36 +140,46 @@ def compact_changelog(messages: DataFrame) -> DataFrame:
     return groups.select("*", "last.*").select(*MESSAGE.names, "superseded")
 
 
-def _department_fields() -> Column:
-    return F.struct(
-        _first_given(_DEPARTMENT).alias("sent_area"),
-        F.lit("").alias("minute_bucket"),
-        _first_given(_BLOCK, default=OTHER_BLOCK).alias("sent_choice"),
-        _first_given_name(_DEPARTMENT_VOTES).alias("count_field"),
-    )
-
+def lowering_updates(usable: DataFrame, span_offsets: int = 100_000) -> DataFrame:
+    """The updates whose count is below the ``previous_count`` of their row, which votes alone never cause.
 
-def _city_fields() -> Column:
-    return F.struct(
-        _first_given(_CITY).alias("sent_area"),
-        _first_given(_MINUTE, default="").alias("minute_bucket"),
-        _first_given(_CANDIDATE).alias("sent_choice"),
-        _first_given_name(_MINUTE_VOTES).alias("count_field"),
+    ``restored`` tells whether a later update reached that count again. A task sees only ``span_offsets``
+    offsets of a row's history, plus the last count before them and the highest after them.
+    """
+    updates = usable.select(*UPDATE_ORDER, *_HISTORY, "votes_count")
+    updates = updates.withColumn("span_no", F.expr(f"msg_offset div {span_offsets}")).repartition(*_HISTORY, "span_no")
+    spans = updates.groupBy(*_HISTORY, "span_no").agg(
+        F.max_by("votes_count", F.struct(*UPDATE_ORDER)).alias("last"), F.max("votes_count").alias("highest")
     )
+    before, after = _before_and_after("last", "highest", _HISTORY, ("span_no",))
+    carried = spans.select(*_HISTORY, "span_no", before.alias("before_span"), after.alias("after_span"))
+    before, after = _before_and_after("votes_count", "votes_count", (*_HISTORY, "span_no"), UPDATE_ORDER)
+    previous = F.coalesce(before, "before_span")
+    restored = F.coalesce(F.greatest(after, "after_span") >= previous, F.lit(False))
+    compared = updates.join(carried, [*_HISTORY, "span_no"]).select(
+        *UPDATE_ORDER, *_HISTORY, "votes_count", previous.alias("previous_count"), restored.alias("restored")
+    )
+    return compared.where(F.col("votes_count") < F.col("previous_count"))
 
 
-def _first_given(names: tuple[str, ...], default: str | None = None) -> Column:
-    given = F.col("given")
-    return F.coalesce(*(given[name] for name in names), F.lit(default))
+def _before_and_after(last: str, highest: str, keys: tuple[str, ...], order: tuple[str, ...]) -> tuple[Column, Column]:
+    """``last`` of the row before, and the greatest ``highest`` of the rows after."""
+    group = Window.partitionBy(*keys)
+    # A frame that grows is computed in one pass, while one that shrinks starts anew for every row.
+    later = group.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.lag(last).over(group.orderBy(*order)), F.max(highest).over(later)
 
 
-def _first_given_name(names: tuple[str, ...]) -> Column:
-    given = F.col("given")
-    return F.coalesce(*(F.when(given[name].isNotNull(), name) for name in names))
+def _given_names(*aliases: tuple[str, ...]) -> Column:
+    """Under which name the area, the choice, the count and the minute are first given; null if under none."""
+    firsts = (
+        F.coalesce(*(F.when(is_given(_PAYLOAD[name]), name) for name in names), F.lit(None).cast("string"))
+        for names in aliases
+    )
+    columns = ("area_field", "choice_field", "count_field", "minute_field")
+    return F.struct(*(first.alias(column) for first, column in zip(firsts, columns)))
 
 
 def _in_key(pattern: str) -> Column:
     # Latin-1 maps every byte to one character, so keys with a binary part can be searched too.
-    key = F.decode(F.col("msg_key").cast("binary"), "ISO-8859-1")
-    # The keys of our own counts spell out the minute, whose digits are no city code.
-    return F.regexp_substr(F.substring_index(key, '"WINDOW_START":', 1), F.lit(pattern))
+    return F.regexp_substr(F.decode(F.col("msg_key").cast("binary"), "ISO-8859-1"), F.lit(pattern))

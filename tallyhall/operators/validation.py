@@ -37,6 +37,9 @@ RULES = {
 
 UNKNOWN_CITY_KEY = "UNKNOWN"
 
+# The fields that the counts group by.
+COUNTED_FIELDS = ("city_code", "candidate_id", "department_code", "candidate_block")
+
 MESSAGE_PAYLOAD = Payload("msg_value")
 LINE_PAYLOAD = Payload("line_text")
 
@@ -87,7 +90,8 @@ def route_messages(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     """Turn each raw message into one for the valid or the rejected topic, keyed by city.
 
     A valid payload is passed on byte for byte. A rejected one gains its ``error_reason``, and text
-    that is no JSON object is wrapped in one. Partition, offset and time are kept for tracing.
+    that is no JSON object is wrapped in one. Partition, offset and time are kept for tracing. The
+    reason and the ``COUNTED_FIELDS`` come along as columns, which spares the counts a second parse.
     """
     payload = MESSAGE_PAYLOAD
     is_valid = F.col("error_reason").isNull()
@@ -106,6 +110,7 @@ def route_messages(raw: DataFrame, candidates: DataFrame) -> DataFrame:
         key.alias("msg_key"),
         value.alias("msg_value"),
         "error_reason",
+        *payload.texts(*COUNTED_FIELDS),
     )
 
 

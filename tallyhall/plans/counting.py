@@ -6,17 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.operators import browsing, counts, reports
+from tallyhall.functions.times import parse_instant
+from tallyhall.operators import browsing, counts, reports, validation
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.plans.inputs import classified_votes, typed_stream, valid_votes
-from tallyhall.plans.settings import REPLAY_BATCHES
 from tallyhall.plans.workspace import Workspace
 from tallyhall.schemas import TEXT, VALID_TOPIC
+from tallyhall.sources.dashboard import refresh_report
 from tallyhall.sources.dataset import Dataset
-from tallyhall.sources.logs import FolderLog
-from tallyhall.sources.replay import replay_in_order
+from tallyhall.sources.logs import ARRIVAL_ORDER, FolderLog
+from tallyhall.sources.replay import Replay
 from tallyhall.streaming import dedup, event_time, freshness
-from tallyhall.streaming.counters import CountStore, start_count, start_counts
+from tallyhall.streaming.counters import CountStore, countable_votes, start_count, start_counts
 from tallyhall.streaming.election_night import ElectionNight, NightOutputs
 from tallyhall.streaming.runtime import wait_for
 from tallyhall.streaming.validator import start_validator
@@ -63,18 +64,15 @@ def preview_count_tables(spark: SparkSession, data_dir: str, work_dir: str | Non
 def write_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count the typed votes in one batch, and publish all four counts as changelog messages."""
     data, log = Dataset(spark, data_dir), Workspace(spark, work_dir).log("changelog")
-    valid = valid_votes(data)
-    in_cities = with_readable_time(valid.where(F.isnotnull("city_code")), "event_time", "msg_time")
-    inputs = (
-        (counts.BY_CANDIDATE, valid),
-        (counts.BY_CITY_MINUTE, in_cities),
-        (counts.BY_DEPARTMENT_BLOCK, valid),
-        (counts.BY_REASON, classified_votes(data).where(F.isnotnull("error_reason"))),
+    batch = log.append(counts.all_count_messages(classified_votes(data), parse_instant("event_time")))
+    key = F.col("msg_key")
+    codes = F.length(key) - F.when(F.col("topic") == counts.BY_CITY_MINUTE.topic, counts.MINUTE_KEY_BYTES).otherwise(0)
+    return log.read(batch=TEXT).where(F.col("batch") == batch).select(
+        "topic",
+        F.substr(key, F.lit(1), codes).cast("string").alias("msg_key"),
+        F.hex(F.substr(key, codes + 1)).alias("key_suffix"),
+        "msg_value",
     )
-    messages = (count.to_messages(count.aggregate(votes)) for count, votes in inputs)
-    batch = log.append(reduce(DataFrame.union, messages))
-    published = log.read(batch=TEXT).where(F.col("batch") == batch)
-    return published.select("topic", F.col("msg_key").cast("string"), "msg_value")
 
 
 def election_night_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -84,6 +82,16 @@ def election_night_run(spark: SparkSession, data_dir: str, work_dir: str | None
     return reports.leading_blocks(night.outputs.serving.read().department_block).drop("bloc_label")
 
 
+def election_night_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the whole chain, and publish the dashboard with its header and rejections from the chain's tables."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    night = _election_night(data, work)
+    night.catch_up()
+    tables = night.outputs.serving.read()
+    header = night.outputs.counts.header_panels(tables.candidate_city, data["candidates"])
+    return refresh_report(tables, data["candidates"], data["communes"], work.path("report"), header)
+
+
 def stream_freshness_monitor(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -112,19 +120,22 @@ def stream_counts_with_lateness_limit(
     cast = with_readable_time(valid_votes(Dataset(spark, data_dir)), "event_time", "cast_at")
     votes = with_readable_time(cast, "ingestion_ts", "received_at")
     votes = votes.select("city_code", "candidate_id", "cast_at", "received_at")
-    stream = replay_in_order(votes, "received_at", work.path("replay"), REPLAY_BATCHES)
     table = work.keyed_table("bounded_counts", counts.BY_CITY_MINUTE.layout)
-    dropped = event_time.count_with_lateness_limit(stream, "cast_at", "1 hour", table, work.run)
+    dropped = sum(
+        event_time.count_with_lateness_limit(stream, "cast_at", "1 hour", table, work.run)
+        for stream in Replay(votes, ["received_at"], work.path("replay"))
+    )
     logger.log(logging.WARNING if dropped else logging.INFO, "Dropped %d late votes", dropped)
     return table.read().drop("window_end")
 
 
 def stream_dedup_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Pass on the first valid message of each vote id."""
-    work = Workspace(spark, work_dir)
-    valid = typed_stream(Dataset(spark, data_dir), VALID_TOPIC, dedup.FIRST_COPY.names, one_batch=True)
+    """Replay the raw log in order of arrival, and pass on the first valid message of each vote id."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    valid = validation.typed_from_raw(data["vote_log"], data["candidates"], VALID_TOPIC, dedup.FIRST_COPY.names)
     output = work.table("first_copies")
-    wait_for(dedup.start_deduplication(valid, output, work.run))
+    for stream in Replay(valid, ARRIVAL_ORDER, work.path("replay")):
+        wait_for(dedup.start_deduplication(stream, output, work.run))
     first_copies = output.read(dedup.FIRST_COPY)
     return first_copies.select("vote_id", "partition_no", "msg_offset", "candidate_id", "city_code")
 
@@ -145,7 +156,7 @@ def _run_counts(
     validated, store = work.log("validated"), CountStore(spark, work.path("counts"))
     raw = data.stream("vote_log")
     wait_for(start_validator(raw, data["candidates"], validated, work.run.part("validator")))
-    wait_for(*start_counts(validated.stream(), store, work.log("changelog"), work.run, chosen))
+    wait_for(*start_counts(countable_votes(validated), store, work.log("changelog"), work.run, chosen))
     return store
 
 

@@ -13,7 +13,7 @@ from tallyhall.sources.dataset import Dataset
 def dashboard_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build and publish all dashboard panels in one run."""
     data, folder = Dataset(spark, data_dir), Workspace(spark, work_dir).path("report")
-    return refresh_report(stored_tables(data), data["candidates"], data["communes"], folder)
+    return refresh_report(stored_tables(data), data["candidates"], data["communes"], folder).drop("rate")
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def department_map_layer(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Style each map feature by its leading block, and publish the layer as GeoJSON."""
     data = Dataset(spark, data_dir)
     layer = reports.map_layer(data["department_shapes"], data["stored_department_block"])
-    geojson.write_layer(layer, Workspace(spark, work_dir).path("map"))
+    features = layer.withColumn("geometry", geojson.outline_geometry("outline")).drop("outline")
+    geojson.write_layer(features, Workspace(spark, work_dir).path("map"))
     return layer.drop("outline")
 
 

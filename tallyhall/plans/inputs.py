@@ -21,9 +21,9 @@ def classified_votes(data: Dataset) -> DataFrame:
     return validation.classify_votes(data["votes"], data["candidates"])
 
 
-def typed_stream(data: Dataset, topic: str, only: Collection[str], one_batch: bool = False) -> DataFrame:
+def typed_stream(data: Dataset, topic: str, only: Collection[str]) -> DataFrame:
     """Some fields of the valid or the rejected messages of the raw log, as a stream."""
-    return validation.typed_from_raw(data.stream("vote_log", one_batch), data["candidates"], topic, only)
+    return validation.typed_from_raw(data.stream("vote_log"), data["candidates"], topic, only)
 
 
 def stored_tables(data: Dataset) -> Serving[DataFrame]:

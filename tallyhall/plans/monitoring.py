@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.operators.validation import classify_votes, valid_votes
-from tallyhall.plans.settings import REPLAY_BATCHES
 from tallyhall.plans.workspace import Workspace
 from tallyhall.sources.dataset import Dataset
-from tallyhall.sources.replay import replay_table
+from tallyhall.sources.replay import Replay
 from tallyhall.streaming import rankings, watchers
 from tallyhall.streaming.retries import RetryTracker
 from tallyhall.streaming.runtime import wait_for
@@ -37,8 +36,9 @@ def stream_repeat_voter_alerts(
     """Keep a live list of the voters who cast more than one valid vote."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     valid = valid_votes(data.stream("votes"), data["candidates"])
-    table = work.keyed_table("repeat_voters", watchers.REPEAT_VOTERS)
-    wait_for(watchers.start_repeat_voter_alerts(valid, table, work.run))
+    sightings, table = work.table("sightings"), work.keyed_table("repeat_voters", watchers.REPEAT_VOTERS)
+    wait_for(watchers.start_voter_sightings(valid, sightings, work.run.part("sightings")))
+    wait_for(watchers.start_repeat_voter_alerts(sightings, table, work.run.part("alerts")))
     return table.read()
 
 
@@ -55,8 +55,8 @@ def stream_rejected_then_accepted(
 def stream_live_rankings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Refresh the candidate ranking and the top ten communes batch by batch."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    votes = data["votes"].select("vote_id", "signature_ok", "candidate_id", "city_code")
-    stream = replay_table(votes, data.path("votes"), work.path("replay"), REPLAY_BATCHES)
+    votes = valid_votes(data["votes"], data["candidates"]).select("candidate_id", "city_code", "ingestion_ts")
     boards = work.table("rankings")
-    wait_for(rankings.start_rankings(valid_votes(stream, data["candidates"]), boards, work.run))
+    for stream in Replay(votes, ["ingestion_ts"], work.path("replay")):
+        wait_for(rankings.start_rankings(stream, boards, work.run))
     return boards.read(rankings.RANKING)

@@ -5,61 +5,63 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.core.storage import materialize
 from tallyhall.operators import browsing, updates
 from tallyhall.operators.counts import BY_DEPARTMENT_BLOCK
 from tallyhall.plans.inputs import STORED_TABLES, stored_tables
 from tallyhall.plans.workspace import Workspace
-from tallyhall.schemas import MESSAGE, Serving
+from tallyhall.schemas import Serving
 from tallyhall.sources import serving
 from tallyhall.sources.dataset import Dataset
+from tallyhall.sources.logs import ARRIVAL_ORDER
+from tallyhall.sources.replay import Replay
 from tallyhall.sources.serving import ServingStore
 from tallyhall.streaming import loader
-from tallyhall.streaming.follow import follow_updates
+from tallyhall.streaming.follow import follow_replay
 from tallyhall.streaming.runtime import wait_for
 
 _POSITION = ("topic", "partition_no", "msg_offset")
 _CITY_ROW = ("city_code", "minute_bucket", "candidate_id", "votes_count")
+_SERVED_ROW = ("area_code", "minute_bucket", "choice", "votes_count")
 
 
 def load_serving_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the changelogs into the three serving tables, and return the rows of all three."""
-    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    store = ServingStore(spark, work.path("serving"))
-    wait_for(loader.start_loader(data.stream("count_updates"), store, work.run))
-    tables = store.read()
-    uniform = Serving(
-        tables.city_minute.select(*_CITY_ROW),
-        tables.candidate_city.select(*_CITY_ROW),
-        tables.department_block.select("department_code", F.lit(""), "block", "votes_count"),
+    tables = _loaded_tables(Dataset(spark, data_dir), Workspace(spark, work_dir))
+    return _in_one_shape(tables).select("table_name", *_SERVED_ROW)
+
+
+def inspect_live_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = 50) -> DataFrame:
+    """Load the serving tables, preview each, and look up every listed commune, candidate and department."""
+    data = Dataset(spark, data_dir)
+    requests = Serving(
+        (data["communes"].select("code"), limit),
+        (data["candidates"].select("candidate_id"), limit),
+        (data["department_shapes"].select("code"), None),
+    )
+    answers = Serving._make(
+        browsing.look_up_all(table, layout, *asked).union(browsing.first_page(table, layout))
+        for table, layout, asked in zip(_loaded_tables(data, Workspace(spark, work_dir)), serving.LAYOUTS, requests)
     )
-    stacked = _stacked(dict(zip(serving.NAMES, uniform)))
-    return stacked.toDF("table_name", "area_code", "minute_bucket", "choice", "votes_count")
+    return _in_one_shape(answers).select("table_name", "request", "place", *_SERVED_ROW, "matching_rows")
 
 
 def upsert_city_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the city updates into copies of both stored city tables, and say what changed."""
     data = Dataset(spark, data_dir)
-    store, stored = ServingStore(spark, Workspace(spark, work_dir).path("serving")), stored_tables(data)
-    store.create(stored._replace(department_block=None))
+    store = ServingStore(spark, Workspace(spark, work_dir).path("serving"))
+    store.create(stored_tables(data)._replace(department_block=None))
     store.apply_to_cities(_city_updates(data))
-    merged = {
-        serving.NAMES.city_minute: serving.describe_merge(store.tables.city_minute, stored.city_minute),
-        serving.NAMES.candidate_city: serving.describe_merge(
-            store.tables.candidate_city, stored.candidate_city
-        ),
-    }
-    return _stacked({name: rows.select(*_CITY_ROW, "outcome") for name, rows in merged.items()})
+    merged = zip(serving.NAMES, map(serving.describe_merge, (store.tables.city_minute, store.tables.candidate_city)))
+    return _stacked({name: rows.select(*_CITY_ROW, "outcome") for name, rows in merged})
 
 
 def upsert_department_block(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the department updates into a copy of the stored table, and say what changed."""
     data = Dataset(spark, data_dir)
     store = ServingStore(spark, Workspace(spark, work_dir).path("serving"))
-    stored = data["stored_department_block"]
-    store.tables.department_block.create(stored)
+    store.create(Serving(None, None, data["stored_department_block"]))
     store.apply_to_departments(_department_updates(data))
-    return serving.describe_merge(store.tables.department_block, stored)
+    return serving.describe_merge(store.tables.department_block)
 
 
 def normalize_city_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +88,18 @@ def clean_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.clean_counts(Dataset(spark, data_dir)["count_updates"])
 
 
+def count_decrease_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the updates that lowered a published count, and whether a later one restored it."""
+    decoded = updates.decode_updates(Dataset(spark, data_dir)["count_updates"])
+    lowering = updates.lowering_updates(updates.usable_updates(decoded))
+    name = F.when(F.col("for_department"), "dept_block").otherwise("city_minute").alias("count_name")
+    return lowering.select(*_POSITION, name, *_SERVED_ROW, "previous_count", "restored")
+
+
 def compact_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write a copy of the changelogs that holds only the last update of each key."""
-    kept = materialize(updates.compact_changelog(Dataset(spark, data_dir)["count_updates"]))
-    Workspace(spark, work_dir).table("compacted").replace(kept.select(*MESSAGE.names))
+    kept = updates.compact_changelog(Dataset(spark, data_dir)["count_updates"])
+    kept = Workspace(spark, work_dir).table("compacted").replace(kept)
     return kept.select(*_POSITION, "msg_time", F.hex("msg_key").alias("key_hex"), "msg_value", "superseded")
 
 
@@ -98,9 +108,9 @@ def stream_follow_changes(
 ) -> DataFrame:
     """Follow the department changelog until its first updates have come."""
     work = Workspace(spark, work_dir)
-    messages = Dataset(spark, data_dir).stream("count_updates", one_batch=True)
-    followed = messages.where(F.col("topic") == BY_DEPARTMENT_BLOCK.topic)
-    return follow_updates(followed, limit, work.table("followed"), work.run)
+    messages = Dataset(spark, data_dir)["count_updates"].where(F.col("topic") == BY_DEPARTMENT_BLOCK.topic)
+    replay = Replay(messages.select(*ARRIVAL_ORDER, "msg_value"), ARRIVAL_ORDER, work.path("replay"))
+    return follow_replay(replay, limit, work.table("followed"), work.run)
 
 
 def city_history(spark: SparkSession, data_dir: str, city_code: str = "41007", limit: int = 50) -> DataFrame:
@@ -129,6 +139,20 @@ def preview_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(browsing.preview, STORED_TABLES, tables, serving.LAYOUTS))
 
 
+def _loaded_tables(data: Dataset, work: Workspace) -> Serving[DataFrame]:
+    store = ServingStore(data.spark, work.path("serving"))
+    wait_for(loader.start_loader(data.stream("count_updates"), store, work.run))
+    store.settle()
+    return store.read()
+
+
+def _in_one_shape(tables: Serving[DataFrame]) -> DataFrame:
+    """Rows of all three tables under their ``table_name``, with the keys as area, minute and choice."""
+    names = {"city_code": "area_code", "department_code": "area_code", "candidate_id": "choice", "block": "choice"}
+    timed = tables._replace(department_block=tables.department_block.withColumn("minute_bucket", F.lit("")))
+    return _stacked({name: rows.withColumnsRenamed(names) for name, rows in zip(serving.NAMES, timed)})
+
+
 def _city_updates(data: Dataset) -> DataFrame:
     return updates.city_updates(updates.usable_updates(updates.decode_updates(data["count_updates"])))
 
@@ -139,4 +163,4 @@ def _department_updates(data: Dataset) -> DataFrame:
 
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
     named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
-    return reduce(DataFrame.union, named)
+    return reduce(DataFrame.unionByName, named)

@@ -8,6 +8,3 @@ POLLS_OPEN = datetime(2026, 5, 10, 6, tzinfo=UTC)
 POLLS_CLOSE = datetime(2026, 5, 10, 20, tzinfo=UTC)
 PROJECTION_TIME = datetime(2026, 5, 10, 12, tzinfo=UTC)
 FORECAST_TIME = datetime(2026, 5, 10, 16, tzinfo=UTC)
-
-# In how many batches an archived table is replayed to a job whose state matters between them.
-REPLAY_BATCHES = 3

@@ -6,29 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.core.tables import BatchFolder, empty_frame
 from tallyhall.operators import reports
-from tallyhall.schemas import LONG, TEXT, Serving, struct
+from tallyhall.schemas import DOUBLE, LONG, TEXT, Serving, struct
+from tallyhall.sources import geojson
 
 logger = logging.getLogger(__name__)
 
-_PANEL_ROW = struct(panel=TEXT, item=TEXT, label=TEXT, votes=LONG)
+_PANEL_ROW = struct(panel=TEXT, item=TEXT, label=TEXT, votes=LONG, rate=DOUBLE)
 
 
 def refresh_report(
-    tables: Serving[DataFrame], candidates: DataFrame, communes: DataFrame, folder: str
+    tables: Serving[DataFrame], candidates: DataFrame, communes: DataFrame, folder: str, header: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the report in ``folder`` with one table per panel, and return its rows.
+    """Replace the report in ``folder`` with one table per panel, any ``header`` included, and return its rows.
 
     All panels change at once. While both city tables are empty, nothing is written or returned.
     """
     spark = candidates.sparkSession
+    nothing = empty_frame(spark, _PANEL_ROW)
     if not reports.has_city_counts(tables):
         logger.warning("No report: the city tables are empty. Are the counts and the loader running?")
-        return empty_frame(spark, _PANEL_ROW)
-    panels = reports.all_panels(tables, candidates, communes)
-    BatchFolder(spark, folder).commit(panels.write.partitionBy("panel").parquet, full=True)
+        return nothing
+    panels = reports.all_panels(tables, candidates, communes).unionByName(header or nothing, allowMissingColumns=True)
+    BatchFolder(spark, folder).publish(panels.write.partitionBy("panel").parquet)
     return read_report(spark, folder)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the latest report."""
     return BatchFolder(spark, folder).read(_PANEL_ROW)
+
+
+def refresh_map(department_block: DataFrame, boundaries_path: str, folder: str) -> str | None:
+    """Publish the boundaries styled by their leading blocks, and return the layer's path.
+
+    A missing or unreadable boundary file gives a warning and None, since a report is useful without a map.
+    """
+    try:
+        features = geojson.read_features(department_block.sparkSession, boundaries_path)
+    except (FileNotFoundError, ValueError) as error:
+        logger.warning("No map layer: %s", error)
+        return None
+    return geojson.write_layer(reports.map_layer(features, department_block), folder)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall import schemas
-from tallyhall.sources.logs import spread_for_parsing, stream_parquet
+from tallyhall.sources.logs import stream_parquet
 
 TABLES = {
     "votes": schemas.VOTE,
@@ -20,7 +20,6 @@ TABLES = {
     "department_shapes": schemas.DEPARTMENT_SHAPE,
     "party_colours": schemas.PARTY_COLOUR,
 }
-_HOLD_JSON = ("vote_log", "vote_file_lines", "count_updates")
 
 
 @dataclass(frozen=True)
@@ -35,11 +34,8 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spread(name, self.spark.read.schema(TABLES[name]).parquet(self.path(name)))
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def stream(self, name: str, one_batch: bool = False) -> DataFrame:
-        """The table as a stream. Its files come in no order, unless ``one_batch`` holds all."""
-        return self._spread(name, stream_parquet(self.spark, self.path(name), TABLES[name], one_batch))
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        return spread_for_parsing(rows, self.path(name)) if name in _HOLD_JSON else rows
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream whose files come in no order. ``Replay`` gives one."""
+        return stream_parquet(self.spark, self.path(name), TABLES[name])

@@ -8,18 +8,9 @@ from pyspark.sql import functions as F
 from tallyhall.core import storage
 from tallyhall.core.tables import BatchFolder
 
-MAX_ROWS = 1_000_000
-
 _OPENING, _BODY, _CLOSING = range(3)
 
 
-def require_few(rows: DataFrame) -> DataFrame:
-    """The rows, after checking that they are few enough for one task to write."""
-    if rows.count() > MAX_ROWS:
-        raise ValueError(f"A single file holds at most {MAX_ROWS:,} rows; write a table instead")
-    return rows
-
-
 def write_json_array(
     rows: DataFrame, element: Column, order: str, folder: str, name: str, frame: tuple[str, str]
 ) -> str:
@@ -28,7 +19,7 @@ def write_json_array(
     Returns the file's path. The elements are streamed, so the document is never held in memory.
     """
     spark = rows.sparkSession
-    elements = require_few(rows).select(F.lit(_BODY).alias("section"), element.alias("text"), order)
+    elements = rows.select(F.lit(_BODY).alias("section"), element.alias("text"), order)
     opening, closing = (
         spark.range(1).select(F.lit(section), F.lit(text), F.lit(None))
         for section, text in zip((_OPENING, _CLOSING), frame)
@@ -42,11 +33,11 @@ def write_json_array(
 
 
 def publish_file(write: Callable[[str], None], folder: BatchFolder, name: str) -> str:
-    """Publish the one file that ``write`` makes as the newest version of ``name``."""
+    """Publish the one file that ``write`` makes in place of any earlier ``name``."""
 
     def write_and_name(path: str) -> None:
         write(path)
         (part,) = storage.list_names(folder.spark, path, "part-")
         storage.rename(folder.spark, f"{path}/{part}", f"{path}/{name}")
 
-    return f"{folder.path_of(folder.commit(write_and_name, full=True))}/{name}"
+    return f"{folder.publish(write_and_name)}/{name}"

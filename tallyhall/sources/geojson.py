@@ -1,54 +1,63 @@
-"""Department outlines as GeoJSON."""
+"""Department boundaries as GeoJSON. A feature's ``geometry`` is kept as JSON text, so nothing of it is lost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.core import storage
 from tallyhall.functions.payloads import to_compact_json
 from tallyhall.operators.spatial import is_finite
 from tallyhall.sources import documents
 
-_COLLECTION = """
-    features array<struct<
-        properties: struct<code: string, nom: string>,
-        geometry: struct<type: string, coordinates: string>>>
-"""
+_COLLECTION = "features array<struct<properties: struct<code: string, nom: string>, geometry: string>>"
 _POLYGON = "array<array<array<double>>>"
 
 
-def read_shapes(spark: SparkSession, path: str) -> DataFrame:
-    """The outer ring of every polygon in a feature collection, numbered in file order.
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """``feature_no`` in file order, ``code``, ``nom`` and ``geometry`` of each feature of a collection.
 
-    A multi-polygon gives one row per part, and a feature without a polygon a null outline.
+    Raises ``FileNotFoundError`` without a file, and ``ValueError`` if it holds no feature collection.
     """
-    collection = spark.read.schema(_COLLECTION).json(path, multiLine=True, mode="FAILFAST")
-    features = collection.select(F.inline("features"))
-    kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
-    polygons = F.when(kind == "Polygon", F.array(F.from_json(coordinates, _POLYGON))).when(
-        kind == "MultiPolygon", F.from_json(coordinates, f"array<{_POLYGON}>")
-    )
-    parts = features.select("properties.*", F.explode_outer(polygons).alias("rings"))
-    outline = F.transform(F.get("rings", 0), lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat")))
-    feature_no = F.monotonically_increasing_id() + 1
-    return parts.select(feature_no.alias("feature_no"), "code", "nom", outline.alias("outline"))
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"There is no boundary file at {path}")
+    collection = spark.read.schema(_COLLECTION).json(path, multiLine=True, mode="DROPMALFORMED")
+    if collection.where(F.isnotnull("features")).isEmpty():
+        raise ValueError(f"The boundary file {path} is no GeoJSON feature collection")
+    features = collection.select(F.posexplode("features").alias("position", "feature"))
+    feature_no = (F.col("position") + 1).cast("long").alias("feature_no")
+    return features.select(feature_no, "feature.properties.*", "feature.geometry")
+
+
+def boundary_points(features: DataFrame) -> DataFrame:
+    """Every point of every ring of every polygon, each numbered from 1 in file order."""
+    kind = F.get_json_object("geometry", "$.type")
+    single, several = (F.from_json("geometry", f"coordinates {shape}") for shape in (_POLYGON, f"array<{_POLYGON}>"))
+    polygons = F.when(kind == "Polygon", F.array(single.coordinates)).when(kind == "MultiPolygon", several.coordinates)
+    parts = features.withColumns({"geometry_type": kind, "parts": polygons}).drop("geometry")
+    for number in ("polygon_no", "ring_no", "point_no"):
+        parts = parts.select(*parts.drop("parts").columns, F.posexplode("parts").alias(number, "parts"))
+        parts = parts.withColumn(number, F.col(number) + 1)
+    return parts.withColumns({"lon": F.get("parts", 0), "lat": F.get("parts", 1)}).drop("parts")
+
+
+def outline_geometry(outline: str) -> Column:
+    """One ring of points as a closed polygon; null if it has fewer than three usable points."""
+    ring = F.transform(F.filter(outline, is_finite), lambda point: F.array(point.lon, point.lat))
+    first, last = F.slice(ring, 1, 1), F.slice(ring, -1, 1)
+    closed = F.when(first == last, ring).otherwise(F.concat(ring, first))
+    polygon = F.struct(F.lit("Polygon").alias("type"), F.array(closed).alias("coordinates"))
+    return F.when(F.size(closed) > 3, to_compact_json(polygon))
 
 
 def write_layer(features: DataFrame, folder: str) -> str:
     """Export features as ``departments.geojson``, and return the file's path.
 
-    All columns but ``feature_no`` and ``outline`` become properties. Rings are closed, and an
-    outline with fewer than three usable points gives a null geometry.
+    All columns but ``feature_no`` and ``geometry`` become properties.
     """
-    ring = F.transform(F.filter("outline", is_finite), lambda point: F.array(point.lon, point.lat))
-    first, last = F.slice(ring, 1, 1), F.slice(ring, -1, 1)
-    closed = F.when(first == last, ring).otherwise(F.concat(ring, first))
-    polygon = F.struct(F.lit("Polygon").alias("type"), F.array(closed).alias("coordinates"))
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.col("feature_no").alias("id"),
-        F.struct(*features.drop("feature_no", "outline").columns).alias("properties"),
-        F.when(F.size(closed) > 3, polygon).alias("geometry"),
+    feature = F.format_string(
+        '{"type":"Feature","id":%s,"properties":%s,"geometry":%s}',
+        "feature_no",
+        to_compact_json(F.struct(*features.drop("feature_no", "geometry").columns)),
+        F.coalesce("geometry", F.lit("null")),
     )
     frame = ('{"type":"FeatureCollection","features":[', "]}")
-    return documents.write_json_array(
-        features, to_compact_json(feature), "feature_no", folder, "departments.geojson", frame
-    )
+    return documents.write_json_array(features, feature, "feature_no", folder, "departments.geojson", frame)

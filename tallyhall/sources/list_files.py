@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhall.core import storage
+from tallyhall.core.grouping import latest_per_key
 from tallyhall.core.tables import BatchFolder, empty_frame
+from tallyhall.functions.basics import non_empty
 from tallyhall.functions.payloads import to_compact_json
-from tallyhall.operators.lookups import require_usable_communes
-from tallyhall.schemas import CANDIDATE, COMMUNE, struct, without
+from tallyhall.operators.lookups import require_usable_communes, usable_communes
+from tallyhall.schemas import CANDIDATE, COMMUNE, DOUBLE, POINT, struct, without
 from tallyhall.sources import documents
 
 _CANDIDATE_FILE = without(CANDIDATE, "line_no")
 
 # Standard CSV: quotes are doubled and spaces belong to the value. Spark's defaults differ.
-_CSV = {
+STANDARD_CSV = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -29,19 +32,23 @@ _COMMUNE_FIELDS = {
     "population": "population",
     "centre": "centre",
 }
-_COMMUNE_FILE = struct(**{field: COMMUNE[name].dataType for field, name in _COMMUNE_FIELDS.items()})
+_COMMUNE_FILE = struct(
+    **{field: COMMUNE[name].dataType for field, name in _COMMUNE_FIELDS.items() if name != "centre"},
+    centre=struct(*POINT, coordinates=ArrayType(DOUBLE)),
+)
 
 
 def write_candidates(candidates: DataFrame, folder: str) -> str:
     """Export the list in line order as ``candidates.csv``, and return the file's path."""
-    lines = documents.require_few(candidates).fillna("").repartition(1).sortWithinPartitions("line_no")
-    writer = lines.select(*_CANDIDATE_FILE.names).write.options(**_CSV, quoteAll=True)
+    lines = candidates.fillna("").repartition(1).sortWithinPartitions("line_no")
+    writer = lines.select(*_CANDIDATE_FILE.names).write.options(**STANDARD_CSV, quoteAll=True)
     return documents.publish_file(writer.csv, BatchFolder(lines.sparkSession, folder), "candidates.csv")
 
 
 def read_candidates(spark: SparkSession, path: str, required: bool = True) -> DataFrame:
     """The lines of a candidate file, with ``line_no`` in file order and empty cells as empty text.
 
+    Columns are found by their header names, of which only ``candidate_id`` must be there.
     Validation needs the file. Reports pass ``required=False`` to treat a missing one as empty.
     """
     if not storage.exists(spark, path):
@@ -49,8 +56,12 @@ def read_candidates(spark: SparkSession, path: str, required: bool = True) -> Da
             raise FileNotFoundError(f"There is no candidate file at {path}")
         return empty_frame(spark, CANDIDATE)
     # A multi-line file is never split, so the generated ids follow the order of its lines.
-    lines = spark.read.schema(_CANDIDATE_FILE).options(**_CSV, multiLine=True).csv(path)
-    return _numbered(lines.fillna(""), "line_no").select(*CANDIDATE.names)
+    lines = spark.read.options(**STANDARD_CSV, multiLine=True).csv(path)
+    lines = lines.toDF(*(name.strip("\ufeff ") for name in lines.columns))
+    if "candidate_id" not in lines.columns:
+        raise ValueError(f"The header of the candidate file {path} has no candidate_id column")
+    cells = (F.col(name) if name in lines.columns else F.lit("").alias(name) for name in _CANDIDATE_FILE.names)
+    return _numbered(lines.select(*cells).fillna(""), "line_no").select(*CANDIDATE.names)
 
 
 def write_communes(communes: DataFrame, folder: str) -> str:
@@ -66,6 +77,7 @@ def read_communes(
 ) -> DataFrame:
     """The entries of the commune file, or of the sample file if the full one is absent.
 
+    A centre may be a GeoJSON point, as in the downloaded register, or have ``lon`` and ``lat`` fields.
     Publishing votes needs a file with a usable commune. Reports, which can show codes instead of
     names, pass ``required=False``.
     """
@@ -76,12 +88,45 @@ def read_communes(
             raise FileNotFoundError(f"There is no commune file at {' or '.join(choices)}")
         return empty_frame(spark, COMMUNE)
     entries = spark.read.schema(_COMMUNE_FILE).json(found, multiLine=True, mode="FAILFAST")
+    lon, lat = (F.coalesce(F.get("centre.coordinates", at), f"centre.{axis}") for at, axis in enumerate(POINT.names))
+    entries = entries.withColumn("centre", F.when(F.isnotnull("centre"), F.struct(lon, lat).cast(POINT)))
     communes = _numbered(entries.withColumnsRenamed(_COMMUNE_FIELDS), "entry_no").select(*COMMUNE.names)
     if required:
         require_usable_communes(communes)
     return communes
 
 
+class ListStore:
+    """The imported candidate list and commune register, with one row per id or code."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = BatchFolder(spark, folder)
+
+    def import_files(self, candidates_path: str, communes_path: str) -> str:
+        """Replace both tables at once, and return their folder. If a file is unusable, the old tables stay."""
+        spark = self._folder.spark
+        candidates = read_candidates(spark, candidates_path).where(non_empty("candidate_id"))
+        communes = usable_communes(read_communes(spark, communes_path))
+
+        def write(path: str) -> None:
+            latest_per_key(candidates, ["candidate_id"], ["line_no"]).write.parquet(f"{path}/candidates.parquet")
+            latest_per_key(communes, ["code"], ["entry_no"]).write.parquet(f"{path}/communes.parquet")
+
+        return self._folder.publish(write)
+
+    def exists(self) -> bool:
+        """Whether anything has been imported into this folder."""
+        return bool(self._folder.batches())
+
+    def candidates(self) -> DataFrame:
+        """The last line of each non-empty id."""
+        return self._folder.spark.read.schema(CANDIDATE).parquet(f"{self._folder.latest_path()}/candidates.parquet")
+
+    def communes(self) -> DataFrame:
+        """The last entry with a name of each non-empty code."""
+        return self._folder.spark.read.schema(COMMUNE).parquet(f"{self._folder.latest_path()}/communes.parquet")
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     # Streams refuse generated ids even on the static side of a join, and would parse the file again
     # for every batch. A written copy avoids both.

@@ -9,50 +9,36 @@ from pyspark.sql.types import DataType, StructType
 
 from tallyhall.core import storage
 from tallyhall.core.tables import BatchFolder, empty_frame
+from tallyhall.functions.basics import total
 from tallyhall.schemas import MESSAGE, TEXT, struct, without
+from tallyhall.sources.progress import Backlog, Progress
 
 # The order in which messages of different partitions count as having arrived.
 ARRIVAL_ORDER = ("msg_time", "partition_no", "msg_offset")
 
+ANY_FILE_AGE = "36500d"
+
 _KAFKA_SCHEME = "kafka://"
 _BATCH_BYTES_PER_CORE = 512 << 20
 _BATCH_MESSAGES_PER_CORE = 1_000_000
-_WORTH_SPREADING_BYTES = range(512 << 10, 16 << 20)
 
 # monotonically_increasing_id numbers the rows of one task in its lowest 33 bits.
 _OFFSETS_PER_BATCH = 1 << 33
 
 
-def file_stream_reader(spark: SparkSession, one_batch: bool = False) -> DataStreamReader:
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that takes files of any age, and a backlog in batches that suit the cluster."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if one_batch:
-        return reader
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-
-
-def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Share the rows of one smallish file among all cores; any other input is left as it is.
-
-    Spark would give such a file to a single task, although its JSON takes seconds to parse. Larger
-    inputs are split by the scan itself and are never shuffled for this.
-    """
-    spark = rows.sparkSession
-    if storage.is_file(spark, path) and storage.stored_bytes(spark, path) in _WORTH_SPREADING_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, one_batch: bool = False
-) -> DataFrame:
-    """A Parquet folder or single file as a stream. ``one_batch`` takes any backlog at once."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder or single file as a stream."""
     if storage.is_file(spark, path):
         # A file stream refuses the path of a file, but accepts a pattern that matches it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return file_stream_reader(spark, one_batch).schema(schema).parquet(path)
+    return file_stream_reader(spark).schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -74,14 +60,28 @@ class FolderLog:
         messages = self.spark.read.schema(schema).parquet(self.path)
         return _of_topics(messages, topics).select(*schema.names)
 
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str, **extra_columns: DataType) -> DataFrame:
         """The messages of the given or all topics as a stream, from the earliest, even if none has come."""
         # Folder columns must come last, also while the log is empty and Spark cannot see them.
-        schema = struct(*without(MESSAGE, "topic"), batch=TEXT, topic=TEXT)
+        schema = struct(*without(MESSAGE, "topic"), **extra_columns, batch=TEXT, topic=TEXT)
         if not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
         messages = stream_parquet(self.spark, self.path, schema)
-        return spread_for_parsing(_of_topics(messages, topics).select(*MESSAGE.names), self.path)
+        return _of_topics(messages, topics).select(*MESSAGE.names, *extra_columns)
+
+    def backlog(self, progress: Progress, *topics: str) -> Backlog:
+        """What the job with that progress has yet to handle. Older files are listed but never opened."""
+        if not storage.exists(self.spark, self.path):
+            return Backlog(0, None)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        since = progress.unread(listing, "path").agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+        if since is None:
+            return Backlog(0, None)
+        written = F.col("_metadata.file_modification_time")
+        messages = self.spark.read.schema(MESSAGE).parquet(self.path).where(written >= F.timestamp_micros(F.lit(since)))
+        files = _of_topics(messages, topics).groupBy("_metadata.file_path", written.alias("written")).count()
+        unread = progress.unread(files, "file_path")
+        return Backlog(*unread.agg(total("count"), F.unix_micros(F.min("written"))).first())
 
     def append(self, messages: DataFrame, label: str | None = None) -> str:
         """Add rows of ``topic``, ``msg_key`` and ``msg_value``, and return the name of their batch.
@@ -121,6 +121,12 @@ class KafkaLog:
         batch_size = self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
         return from_kafka_records(reader.option("maxOffsetsPerTrigger", batch_size).load())
 
+    def backlog(self, progress: Progress, *topics: str) -> Backlog:
+        """What the job with that progress has yet to handle, read from its saved offsets on."""
+        options = self._subscription(topics) | {"startingOffsets": progress.position() or "earliest"}
+        records = self.spark.read.format("kafka").options(**options).load()
+        return Backlog(*records.agg(F.count("*"), F.unix_micros(F.min("timestamp"))).first())
+
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         """Send rows of ``topic``, ``msg_key`` and ``msg_value``. Brokers keep no labels."""
         writer = to_kafka_records(messages).write.format("kafka")

@@ -1,68 +1,59 @@
 """Replaying an archived table as a stream, to run a live job over a past polling day."""
 
 import math
-import time
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core import storage
 from tallyhall.core.tables import BatchFolder
-from tallyhall.sources.logs import file_stream_reader
+from tallyhall.sources.logs import ANY_FILE_AGE
 
+_DELIVERY = "delivery"
 _SMALLEST_FILE_BYTES = 4 << 20
-_LARGEST_FILE_BYTES = 256 << 20
 
 
-def replay_in_order(rows: DataFrame, arrival: str, folder: str, batches: int) -> DataFrame:
-    """The rows as a stream of about ``batches`` equal batches, ordered by the ``arrival`` column.
+@dataclass(frozen=True)
+class Replay:
+    """Delivers ``rows`` in the order of the ``arrival`` columns, one batch at a time.
 
-    They are range-partitioned into files in ``folder``, so each batch is read in parallel. A
-    replay that is started again uses the same files.
+    A batch has about ``bytes_per_core`` of Parquet for each core, so their number grows with the table.
+    Iterating lets the next batch arrive and yields the stream, which a job should then catch up with. A
+    replay that is made again with the same ``folder`` goes on where it was.
     """
-    spark = rows.sparkSession
 
-    def write_in_order(path: str) -> None:
-        # The hash spreads rows that share one arrival value over several files.
-        order = (F.col(arrival), F.xxhash64(*rows.columns))
-        rows.repartitionByRange(batches * _files_per_batch(rows, batches), *order).write.parquet(path)
-        # A file stream goes by modification time, while the range order is in the files' numbers.
-        names = sorted(storage.list_names(spark, path, "part-"), key=lambda name: int(name.split("-")[1]))
-        for second, name in enumerate(names, start=int(time.time()) - len(names)):
-            storage.set_modified(spark, f"{path}/{name}", second * 1000)
-
-    return _in_batches(rows, _staged(BatchFolder(spark, folder), write_in_order), batches)
-
-
-def replay_table(columns: DataFrame, path: str, folder: str, batches: int) -> DataFrame:
-    """Some columns of the Parquet table at ``path`` as a stream of several batches, in any order.
-
-    The table is read in place. Only one with too few files is first split up into ``folder``.
-    """
-    if len(columns.inputFiles()) < batches:
-        split = columns.repartition(batches * _files_per_batch(columns, batches))
-        path = _staged(BatchFolder(columns.sparkSession, folder), split.write.parquet)
-    return _in_batches(columns, path, batches)
-
-
-def _staged(folder: BatchFolder, write: Callable[[str], None]) -> str:
-    if not folder.batches():
-        folder.commit(write)
-    return folder.latest_path()
-
-
-def _files_per_batch(rows: DataFrame, batches: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.inputFiles():
-        return cores
-    batch_bytes = storage.estimated_bytes(rows) / batches
-    to_fill_cores = min(cores, math.ceil(batch_bytes / _SMALLEST_FILE_BYTES))
-    return max(1, to_fill_cores, math.ceil(batch_bytes / _LARGEST_FILE_BYTES))
-
-
-def _in_batches(like: DataFrame, path: str, batches: int) -> DataFrame:
-    spark = like.sparkSession
-    files = len(spark.read.schema(like.schema).parquet(path).inputFiles())
-    reader = file_stream_reader(spark, one_batch=True).schema(like.schema)
-    return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(path)
+    rows: DataFrame
+    arrival: Sequence[str]
+    folder: str
+    min_batches: int = 3
+    bytes_per_core: int = 32 << 20
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        spark, inbox = self.rows.sparkSession, f"{self.folder}/inbox"
+        staged = BatchFolder(spark, f"{self.folder}/staged")
+        if not staged.batches():
+            staged.commit(self._write_batches)
+        storage.make_folder(spark, inbox)
+        reader = spark.readStream.schema(self.rows.schema)
+        stream = reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True).parquet(inbox)
+        if storage.list_names(spark, inbox, _DELIVERY):
+            yield stream
+        waiting = staged.latest_path()
+        for name in storage.list_names(spark, waiting, _DELIVERY):
+            storage.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+            yield stream
+
+    def _write_batches(self, path: str) -> None:
+        spark = self.rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        with storage.scratch_folder(spark, "replay") as scratch:
+            rows = storage.materialize(self.rows, f"{scratch}/rows")
+            size = storage.stored_bytes(spark, scratch)
+            batches = max(self.min_batches, math.ceil(size / (cores * self.bytes_per_core)))
+            files = min(cores, math.ceil(size / batches / _SMALLEST_FILE_BYTES))
+            # The hash spreads rows that share one arrival value over several files.
+            ranged = rows.repartitionByRange(batches * files, *self.arrival, F.xxhash64(*rows.columns))
+            number = F.format_string("%09d", F.floor(F.spark_partition_id() / files))
+            ranged.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(path)

@@ -13,14 +13,19 @@ from tallyhall.core.tables import KeyedLayout, KeyedTable
 from tallyhall.operators import updates
 from tallyhall.schemas import Serving
 
+_WORTH_COMPACTING = 0.1
+
 
 def _layout(schema: StructType) -> KeyedLayout:
     # Each row remembers which update set it, so late and replayed updates cannot undo newer ones.
+    # It also remembers its `initial` count, which is null unless the table was created with the row.
+    set_by = (schemas.MESSAGE[name] for name in updates.UPDATE_ORDER)
     return KeyedLayout(
-        schemas.struct(*schema, *(schemas.MESSAGE[name] for name in updates.UPDATE_ORDER)),
+        schemas.struct(*schema, *set_by, initial=schemas.struct(schema["votes_count"])),
         keys=tuple(schemas.without(schema, "votes_count").names),
         descending=("minute_bucket",),
         versioned_by=updates.UPDATE_ORDER,
+        sticky=("initial",),
     )
 
 
@@ -41,8 +46,8 @@ class ServingStore:
 
     def create(self, initial: Serving[DataFrame | None] | None = None) -> None:
         """Create the tables that do not exist yet, empty or as copies of ``initial``."""
-        contents = zip(self.tables, initial or (None, None, None))
-        run_together(self._spark, (partial(table.create, rows) for table, rows in contents))
+        copies = (rows and rows.withColumn("initial", F.struct("votes_count")) for rows in initial or [None] * 3)
+        run_together(self._spark, (partial(table.create, rows) for table, rows in zip(self.tables, copies)))
 
     def apply(self, usable_updates: DataFrame, label: str | None = None) -> None:
         """Upsert decoded updates of both kinds.
@@ -64,28 +69,33 @@ class ServingStore:
         """Upsert department updates into the department table."""
         self.tables.department_block.upsert(_winning(department_updates, LAYOUTS.department_block), label)
 
+    def settle(self) -> None:
+        """After a catch-up, compact the tables that have changed much, so that reports need no merge."""
+        run_together(self._spark, (partial(table.compact, _WORTH_COMPACTING) for table in self.tables))
+
     def read(self) -> Serving[DataFrame]:
         """The current keys and counts of each table."""
-        return Serving._make(table.read().drop(*updates.UPDATE_ORDER) for table in self.tables)
+        return Serving._make(table.read().drop(*updates.UPDATE_ORDER, "initial") for table in self.tables)
 
 
-def describe_merge(table: KeyedTable, before: DataFrame) -> DataFrame:
-    """The rows of a table that was created from ``before``, and what updates did to each.
+def describe_merge(table: KeyedTable) -> DataFrame:
+    """The rows of a serving table, and what updates did to each since it was created.
 
-    ``outcome`` is inserted, replaced or kept; ``old_count`` is the count in ``before``.
+    ``outcome`` is inserted, replaced or kept; ``old_count`` is the count that it was created with.
     """
-    keys = list(table.layout.keys)
-    old = before.select(*keys, F.col("votes_count").alias("old_count"), F.lit(True).alias("existed"))
-    outcome = F.when(F.isnull("msg_offset"), "kept").when(F.col("existed"), "replaced")
-    merged = table.read().join(old, keys, "left")
-    return merged.select(*keys, "votes_count", "old_count", outcome.otherwise("inserted").alias("outcome"))
+    outcome = F.when(F.isnull("msg_offset"), "kept").when(F.isnull("initial"), "inserted").otherwise("replaced")
+    old_count = F.col("initial.votes_count").alias("old_count")
+    return table.read().select(*table.layout.keys, "votes_count", old_count, outcome.alias("outcome"))
+
+
+def _updated_columns(rows: DataFrame, layout: KeyedLayout) -> DataFrame:
+    return rows.select(*layout.keys, "votes_count", *layout.versioned_by)
 
 
 def _winning(rows: DataFrame, layout: KeyedLayout) -> DataFrame:
-    return latest_per_key(rows.select(*layout.schema.names), layout.keys, layout.versioned_by)
+    return latest_per_key(_updated_columns(rows, layout), layout.keys, layout.versioned_by)
 
 
 def _upsert(table: KeyedTable, rows: DataFrame, label: str | None) -> None:
     # Ranges of the whole key let a lookup skip most files, and spread a hot city over many tasks.
-    rows = rows.select(*table.layout.schema.names)
-    table.upsert(rows.repartitionByRange(*table.layout.order()), label)
+    table.upsert(_updated_columns(rows, table.layout).repartitionByRange(*table.layout.order()), label)

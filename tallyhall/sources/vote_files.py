@@ -1,9 +1,10 @@
 """Votes as JSON Lines files, in the form without candidate name, party and block."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.core.tables import BatchFolder
+from tallyhall.functions.basics import percent_decoded
 from tallyhall.schemas import FILE_VOTE
 from tallyhall.sources.logs import file_stream_reader
 
@@ -11,10 +12,9 @@ _NAMED_FOLDER = "file_name="
 
 
 def export_votes(votes: DataFrame, folder: str) -> str:
-    """Write the votes as a new export that supersedes earlier ones, and return its folder."""
-    exports = BatchFolder(votes.sparkSession, folder)
+    """Write the votes as the one export that ``folder`` shows, and return the path of its files."""
     writer = votes.select(*FILE_VOTE.names).write.option("ignoreNullFields", False)
-    return exports.path_of(exports.commit(writer.json, full=True))
+    return BatchFolder(votes.sparkSession, folder).publish(writer.json)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,17 +31,11 @@ def stream_vote_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """
     lines = file_stream_reader(spark).option("recursiveFileLookup", True).text(inbox)
     path = F.col("_metadata.file_path")
-    parent = _percent_decoded(F.substring_index(F.substring_index(path, "/", -2), "/", 1))
-    of_parts = _percent_decoded(F.substr(F.col("parent"), F.lit(len(_NAMED_FOLDER) + 1)))
+    parent = percent_decoded(F.substring_index(F.substring_index(path, "/", -2), "/", 1))
+    of_parts = percent_decoded(F.substr(F.col("parent"), F.lit(len(_NAMED_FOLDER) + 1)))
     name = F.when(F.col("parent").startswith(_NAMED_FOLDER), of_parts)
     filled = lines.where(F.trim("value") != "").withColumn("parent", parent)
     return filled.select(
-        name.otherwise(_percent_decoded(F.col("_metadata.file_name"))).alias("file_name"),
+        name.otherwise(percent_decoded(F.col("_metadata.file_name"))).alias("file_name"),
         F.col("value").alias("line_text"),
     )
-
-
-def _percent_decoded(text: Column) -> Column:
-    # url_decode is made for forms, where a plus sign means a space.
-    decoded = F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))))
-    return F.coalesce(decoded, text)

@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhall.core.session import cached
 from tallyhall.core.tables import KeyedTable
 from tallyhall.functions.basics import total
+from tallyhall.functions.payloads import typed_fields
 from tallyhall.operators.counts import ALL_COUNTS, BY_CANDIDATE, BY_REASON, Count
-from tallyhall.operators.validation import typed_messages
-from tallyhall.sources.logs import MessageLog
+from tallyhall.operators.reports import header_panels
+from tallyhall.operators.validation import COUNTED_FIELDS
+from tallyhall.schemas import REJECTED_TOPIC, TEXT, VALID_TOPIC, struct
+from tallyhall.sources.logs import FolderLog, MessageLog
 from tallyhall.streaming.runtime import Run
 
 
@@ -40,6 +43,22 @@ class CountStore:
             F.try_divide(rejected, valid + rejected).alias("rejection_rate"),
         )
 
+    def header_panels(self, candidate_city: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The report's header and rejections, from these counts and the serving table by candidate."""
+        return header_panels(self.rejection_kpis(), self.read(BY_REASON), candidate_city, candidates)
+
+
+def countable_votes(validated: MessageLog) -> DataFrame:
+    """The validator's messages as a stream, with the columns that the counts group by.
+
+    A folder log stores those beside the payload, which is then never read. Brokers hold only the payload.
+    """
+    topics, columns = (VALID_TOPIC, REJECTED_TOPIC), dict.fromkeys((*COUNTED_FIELDS, "error_reason"), TEXT)
+    if not isinstance(validated, FolderLog):
+        return validated.stream(*topics).select("*", typed_fields("msg_value", struct(**columns)))
+    lacking = F.when(F.col("topic") == VALID_TOPIC, F.raise_error("This log lacks the validator's count columns"))
+    return validated.stream(*topics, **columns).withColumn("candidate_id", F.coalesce("candidate_id", lacking))
+
 
 def start_count(
     votes: DataFrame, count: Count, store: CountStore, changelog: MessageLog, run: Run
@@ -67,6 +86,6 @@ def start_counts(
     run: Run,
     counts: Sequence[Count] = ALL_COUNTS,
 ) -> list[StreamingQuery]:
-    """Start one job per count over a stream of the validator's messages."""
-    inputs = [typed_messages(validated, count.input_topic, only=count.layout.keys) for count in counts]
+    """Start one job per count over ``countable_votes``."""
+    inputs = [validated.where(F.col("topic") == count.input_topic) for count in counts]
     return [start_count(votes, count, store, changelog, run) for votes, count in zip(inputs, counts)]

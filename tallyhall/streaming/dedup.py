@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.core.tables import BatchFolder
+from tallyhall.operators.validation import COUNTED_FIELDS
 from tallyhall.schemas import MESSAGE, VOTE, struct
 from tallyhall.sources.logs import ARRIVAL_ORDER
 from tallyhall.streaming.runtime import Run
 
 # A first copy holds what the counts need, and the position of the whole message in the log.
-_COUNTED_FIELDS = ("candidate_id", "city_code", "department_code", "candidate_block")
 FIRST_COPY = struct(
     VOTE["vote_id"],
     *(MESSAGE[name] for name in ARRIVAL_ORDER),
-    *(VOTE[name] for name in _COUNTED_FIELDS),
+    *(VOTE[name] for name in COUNTED_FIELDS),
 )
 
 
@@ -26,7 +26,7 @@ def start_deduplication(valid: DataFrame, output: BatchFolder, run: Run) -> Stre
     """
     stamped = valid.withColumn("batch_time", F.current_timestamp())
     ids = stamped.groupBy("vote_id").agg(
-        F.min(F.struct(*ARRIVAL_ORDER, *_COUNTED_FIELDS)).alias("first"),
+        F.min(F.struct(*ARRIVAL_ORDER, *COUNTED_FIELDS)).alias("first"),
         (F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"),
     )
     # Each batch emits the ids that it touched. One that no other batch has touched is new.

@@ -1,33 +1,30 @@
 """The whole chain: raw log, validator, four counts, changelogs, loader and serving tables."""
 
-from dataclasses import replace
+import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.operators import counts
+from tallyhall.core.session import run_together
+from tallyhall.operators.counts import BY_CANDIDATE, BY_REASON, SERVED_COUNTS
 from tallyhall.operators.updates import LOADED_TOPICS
 from tallyhall.schemas import RAW_TOPIC
 from tallyhall.sources.logs import FolderLog, MessageLog
+from tallyhall.sources.progress import Backlog, Progress
 from tallyhall.sources.serving import ServingStore
-from tallyhall.streaming.counters import CountStore, start_counts
+from tallyhall.streaming.counters import CountStore, countable_votes, start_counts
 from tallyhall.streaming.loader import start_loader
 from tallyhall.streaming.runtime import Run, wait_for
 from tallyhall.streaming.validator import start_validator
 
+VALIDATOR, LOADER = "validator", "loader"
+
 
 class UnbalancedCounts(RuntimeError):
     """The valid and rejected votes do not add up to the raw messages."""
 
 
-_COUNTS = (
-    counts.BY_CANDIDATE,
-    counts.BY_CITY_MINUTE,
-    replace(counts.BY_DEPARTMENT_BLOCK, aggregate=counts.count_for_map),
-    counts.BY_REASON,
-)
-
-
 class NightOutputs:
     """The logs and tables that the chain keeps in one folder."""
 
@@ -38,6 +35,27 @@ class NightOutputs:
         self.serving = ServingStore(spark, f"{folder}/serving")
 
 
+def chain_backlogs(
+    raw: MessageLog, outputs: NightOutputs, checkpoint: str, raw_topics: tuple[str, ...] = (RAW_TOPIC,)
+) -> dict[str, Backlog]:
+    """What waits for the validator, for each count by its name, and for the loader.
+
+    This reads only saved progress, file listings and what is unhandled. Another application can ask while
+    the chain runs, and the answer holds when a stage has died. Stages are read in the order in which
+    messages pass them, so none is overlooked on its way.
+    """
+
+    def backlog(log: MessageLog, job: str, *topics: str) -> Backlog:
+        return log.backlog(Progress(raw.spark, f"{checkpoint}/{job}"), *topics)
+
+    counting = (partial(backlog, outputs.validated, f"counts/{c.name}", c.input_topic) for c in SERVED_COUNTS)
+    return {
+        VALIDATOR: backlog(raw, VALIDATOR, *raw_topics),
+        **dict(zip((count.name for count in SERVED_COUNTS), run_together(raw.spark, counting))),
+        LOADER: backlog(outputs.changelog, LOADER, *LOADED_TOPICS),
+    }
+
+
 class ElectionNight:
     """The three stages between a raw log and the serving tables.
 
@@ -68,28 +86,54 @@ class ElectionNight:
         """Start all stages side by side, each looking for new input at that interval."""
         return [job for start_stage in self.stages for job in start_stage(interval)]
 
+    def backlogs(self) -> dict[str, Backlog]:
+        """The ``chain_backlogs`` of this chain."""
+        return chain_backlogs(self._raw, self.outputs, self._checkpoint, self._raw_topics)
+
     def catch_up(self) -> None:
         """Carry everything that has arrived through all stages, and check that it adds up."""
         arrived = self.raw_messages().count()
         for start_stage in self.stages:
             wait_for(*start_stage())
-        kpis = self.outputs.counts.rejection_kpis().first()
-        counted = kpis.valid_votes + kpis.rejected_votes
-        # Messages may have come in between the first count and the validator's start.
-        if counted != arrived and not arrived < counted <= self.raw_messages().count():
-            raise UnbalancedCounts(
-                f"{arrived} raw messages, but {kpis.valid_votes} valid and {kpis.rejected_votes} rejected"
-            )
+        self._require_balance(at_least=arrived)
+        self.outputs.serving.settle()
+
+    def keep_running(self, interval: str, check_seconds: float = 60) -> None:
+        """Run all stages until one fails or is stopped, with a ``check_balance`` every so often."""
+        checked = time.monotonic()
+
+        def check_if_due() -> None:
+            nonlocal checked
+            if time.monotonic() - checked >= check_seconds:
+                self.check_balance()
+                checked = time.monotonic()
+
+        wait_for(*self.start(interval), meanwhile=check_if_due)
+
+    def check_balance(self) -> None:
+        """Raise unless valid plus rejected equals the raw messages, give or take those on their way."""
+        arrived, waiting = self.raw_messages().count(), self.backlogs()
+        on_their_way = sum(waiting[job].messages for job in (VALIDATOR, BY_CANDIDATE.name, BY_REASON.name))
+        self._require_balance(at_least=arrived - on_their_way)
+
+    def _require_balance(self, at_least: int) -> None:
+        valid, rejected, _ = self.outputs.counts.rejection_kpis().first()
+        if valid + rejected == at_least:
+            return
+        # More messages may have come in and been counted meanwhile.
+        arrived = self.raw_messages().count()
+        if not at_least < valid + rejected <= arrived:
+            raise UnbalancedCounts(f"{arrived} raw messages, but {valid} valid and {rejected} rejected")
 
     def _validate(self, interval: str | None = None) -> list[StreamingQuery]:
-        run = Run(f"{self._checkpoint}/validator", interval)
+        run = Run(f"{self._checkpoint}/{VALIDATOR}", interval)
         raw = self._raw.stream(*self._raw_topics)
         return [start_validator(raw, self._candidates, self.outputs.validated, run)]
 
     def _count(self, interval: str | None = None) -> list[StreamingQuery]:
         run, outputs = Run(f"{self._checkpoint}/counts", interval), self.outputs
-        return start_counts(outputs.validated.stream(), outputs.counts, outputs.changelog, run, _COUNTS)
+        return start_counts(countable_votes(outputs.validated), outputs.counts, outputs.changelog, run, SERVED_COUNTS)
 
     def _load(self, interval: str | None = None) -> list[StreamingQuery]:
-        run, outputs = Run(f"{self._checkpoint}/loader", interval), self.outputs
+        run, outputs = Run(f"{self._checkpoint}/{LOADER}", interval), self.outputs
         return [start_loader(outputs.changelog.stream(*LOADED_TOPICS), outputs.serving, run)]

@@ -1,5 +1,7 @@
 """Following a changelog for a few updates, to see that counts are flowing."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,11 @@ def follow_updates(changelog: DataFrame, limit: int, output: BatchFolder, run: R
     finally:
         job.stop()
     return output.read(_DELIVERED)
+
+
+def follow_replay(replay: Iterable[DataFrame], limit: int, output: BatchFolder, run: Run) -> DataFrame:
+    """``follow_updates`` over a replay, which is asked for no more batches than it takes."""
+    for changelog in replay:
+        if follow_updates(changelog, limit, output, run).count() >= limit:
+            break
+    return output.read(_DELIVERED)

@@ -1,98 +1,60 @@
-"""How far the serving tables trail the raw log.
-
-A reading looks only at what the stages have written. Another application can take it while they
-run, and it still tells the truth when one of them has died.
-"""
+"""How far the serving tables trail the raw log, as backlog and waiting time per job."""
 
 import time
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.core.tables import BatchFolder
-from tallyhall.functions.basics import non_empty, total
-from tallyhall.operators.counts import BY_CITY_MINUTE
-from tallyhall.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP, VALID_TOPIC, struct
-from tallyhall.streaming.election_night import ElectionNight, NightOutputs
+from tallyhall.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP, struct
+from tallyhall.sources.progress import Backlog
+from tallyhall.streaming.election_night import LOADER, VALIDATOR, ElectionNight
 from tallyhall.streaming.runtime import wait_for
 
 READING = struct(
     reading_no=INT,
     taken_at=TIMESTAMP,
     stage=TEXT,
-    arrived=LONG,
-    handled=LONG,
     backlog=LONG,
+    waiting_since=TIMESTAMP,
     seconds_behind=DOUBLE,
     within_goal=BOOLEAN,
 )
 
 
-def take_reading(
-    raw: DataFrame, outputs: NightOutputs, readings: BatchFolder, goal_seconds: float = 10.0
-) -> DataFrame:
-    """Append and return the backlog in votes of each stage and of the chain from end to end.
+def record_reading(backlogs: dict[str, Backlog], readings: BatchFolder, goal_seconds: float = 10.0) -> DataFrame:
+    """Append and return one row per job of the chain, and one for ``end_to_end``.
 
-    ``seconds_behind`` is the longest wait since the previous reading: the time since the oldest
-    vote that was then unhandled was first seen. It is as precise as readings are frequent.
+    ``seconds_behind`` is how long the oldest message that a job has not handled has been in its input, and
+    0 if there is none. From end to end it is the longest such wait, and the backlog is that of the
+    validator, the slowest count and the loader together.
     """
-    now = F.timestamp_micros(F.lit(time.time_ns() // 1000))
-    last_handled = F.max_by("handled", "reading_no").over(Window.partitionBy("stage"))
-    waiting = (
-        readings.read(READING)
-        .withColumn("last_handled", last_handled)
-        .where(F.col("arrived") > F.col("last_handled"))
-        .groupBy("stage")
-        .agg(F.min("taken_at").alias("since"))
+    counting = [waiting.messages for job, waiting in backlogs.items() if job not in (VALIDATOR, LOADER)]
+    overall = Backlog(
+        backlogs[VALIDATOR].messages + max(counting) + backlogs[LOADER].messages,
+        min((waiting.since_micros for waiting in backlogs.values() if waiting.messages), default=None),
+    )
+    stages = (
+        F.struct(F.lit(job), F.lit(messages).cast("long"), F.lit(since).cast("long"))
+        for job, (messages, since) in {**backlogs, "end_to_end": overall}.items()
     )
-    seconds = (F.unix_micros(now) - F.unix_micros(F.coalesce("since", now))) / 1e6
+    now = F.lit(time.time_ns() // 1000)
+    seconds = F.greatest((now - F.col("since")) / 1e6, F.lit(0.0))
     measures = {
         "reading_no": F.lit(readings.next_number() + 1),
-        "taken_at": now,
-        "handled": F.col("arrived") - F.col("backlog"),
+        "taken_at": F.timestamp_micros(now),
+        "waiting_since": F.timestamp_micros("since"),
         "seconds_behind": seconds,
         "within_goal": seconds <= goal_seconds,
     }
-    reading = _backlogs(raw, outputs).join(waiting, "stage", "left").withColumns(measures)
-    return readings.append(reading.select(*READING.names))
+    reading = readings.spark.range(1).select(F.inline(F.array(*stages)).alias("stage", "backlog", "since"))
+    return readings.append(reading.withColumns(measures).select(*READING.names))
 
 
 def track_catch_up(night: ElectionNight, readings: BatchFolder) -> DataFrame:
     """Let the chain catch up, with a reading at the start and after each stage. Returns all."""
-    take_reading(night.raw_messages(), night.outputs, readings)
+    record_reading(night.backlogs(), readings)
     for start_stage in night.stages:
         wait_for(*start_stage())
-        take_reading(night.raw_messages(), night.outputs, readings)
+        record_reading(night.backlogs(), readings)
     return readings.read(READING)
-
-
-def _backlogs(raw: DataFrame, outputs: NightOutputs) -> DataFrame:
-    """Per stage, the votes that have ``arrived`` and the ``backlog`` among them.
-
-    Counting and loading are measured on the city counts, which are the largest and slowest.
-    """
-    in_a_city = F.when(non_empty("city_code"), F.col("votes_in_minute"))
-    parts = [
-        outputs.serving.read().city_minute.agg(F.sum("votes_count").alias("served")),
-        outputs.counts.read(BY_CITY_MINUTE).agg(
-            F.sum("votes_in_minute").alias("counted"), F.sum(in_a_city).alias("servable")
-        ),
-        outputs.validated.read().agg(
-            F.count("*").alias("validated"), F.count_if(F.col("topic") == VALID_TOPIC).alias("valid")
-        ),
-        raw.agg(F.count("*").alias("raw")),
-    ]
-    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    steps = {"validate": ("raw", "validated"), "count": ("valid", "counted"), "load": ("servable", "served")}
-    # The tables are not listed at one instant, so a stage can seem to be ahead of its input.
-    stages = {
-        name: (total(given), F.greatest(total(given) - total(done), F.lit(0)))
-        for name, (given, done) in steps.items()
-    }
-    stages["end_to_end"] = (total("raw"), sum(backlog for _, backlog in stages.values()))
-    rows = (
-        F.struct(F.lit(name).alias("stage"), arrived.alias("arrived"), backlog.alias("backlog"))
-        for name, (arrived, backlog) in stages.items()
-    )
-    return figures.agg(F.array(*rows).alias("stages")).select(F.inline("stages"))

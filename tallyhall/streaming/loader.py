@@ -14,14 +14,14 @@ from tallyhall.streaming.runtime import Run
 OUTCOMES = KeyedLayout(struct(topic=TEXT, outcome=TEXT, messages=LONG, writes=LONG), ("topic", "outcome"))
 
 
-def start_loader(changelog: DataFrame, store: ServingStore, run: Run) -> StreamingQuery:
+def start_loader(changelog: DataFrame, store: ServingStore, run: Run, recover_keys: bool = True) -> StreamingQuery:
     """Upsert a stream of changelog messages into the serving tables, creating them if needed.
 
     The job counts its ``updates``, those ``skipped`` and the ``writes`` that the others cause.
     A failed write fails the batch; resuming or replaying changes no final count.
     """
     store.create()
-    decoded = updates.decode_updates(changelog).observe(
+    decoded = updates.decode_updates(changelog, recover_keys).observe(
         "loader",
         F.count("*").alias("updates"),
         F.count_if(F.col("outcome") != "stored").alias("skipped"),

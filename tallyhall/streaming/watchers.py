@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.core.tables import KeyedLayout, KeyedTable
+from tallyhall.core import storage
+from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE, parse_instant, period_number
 from tallyhall.operators.integrity import STATION, at_a_station
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIMESTAMP, struct
+from tallyhall.sources.logs import stream_parquet
 from tallyhall.streaming.runtime import Run
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -43,6 +45,7 @@ REPEAT_VOTERS = KeyedLayout(
     struct(voter_hash=TEXT, ballots=LONG, cities=LONG, first_cast=TIMESTAMP, last_cast=TIMESTAMP),
     keys=("voter_hash",),
 )
+_SIGHTING = REPEAT_VOTERS.schema
 
 
 def start_rejection_alerts(
@@ -95,23 +98,37 @@ def station_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     )
 
 
-def start_repeat_voter_alerts(valid: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
-    """List a voter in a ``REPEAT_VOTERS`` table from their second vote id on, and keep it current.
+def start_voter_sightings(valid: DataFrame, sightings: BatchFolder, run: Run) -> StreamingQuery:
+    """Append what each batch adds to what is known of voters, for ``start_repeat_voter_alerts``.
 
-    A voter may have any number of ids, so these are deduplicated one by one and then counted. Only
-    the cities, of which a country has a fixed number, are kept as a set.
+    The state has one small row per voter and vote id and per voter and city, so a voter with any number of
+    either is spread over all tasks. A sighting counts 1 the first time that its id or city is seen.
     """
-    named = valid.where(non_empty("voter_hash"))
-    # dropDuplicates has no map-side step. The salt thins out a much-copied vote in many tasks first.
-    salted = named.select("voter_hash", "vote_id", F.spark_partition_id().alias("salt")).dropDuplicates()
-    ballots = salted.drop("salt").dropDuplicates()
-    city = F.when(non_empty("city_code"), F.col("city_code"))
-    details = named.select("voter_hash", city.alias("city"), parse_instant("event_time").alias("cast"))
-    facts = ballots.unionByName(details, allowMissingColumns=True)
-    voters = facts.groupBy("voter_hash").agg(
-        F.count("vote_id").alias("ballots"),
-        F.size(F.collect_set("city")).cast("long").alias("cities"),
+    named = valid.where(non_empty("voter_hash")).withColumn("cast", parse_instant("event_time"))
+    facts = named.unpivot(["voter_hash", "cast"], ["vote_id", "city_code"], "kind", "value").where(non_empty("value"))
+    known = facts.withColumn("batch_time", F.current_timestamp()).groupBy("voter_hash", "kind", "value")
+    # Each batch emits the facts that it touched. One that no other batch has touched is new.
+    is_new = F.min("batch_time") == F.max("batch_time")
+    seen = known.agg(
+        (is_new & (F.col("kind") == "vote_id")).cast("long").alias("ballots"),
+        (is_new & (F.col("kind") == "city_code")).cast("long").alias("cities"),
         F.min("cast").alias("first_cast"),
         F.max("cast").alias("last_cast"),
     )
+    return run.start(seen.select(*_SIGHTING.names), sightings.append)
+
+
+def start_repeat_voter_alerts(sightings: BatchFolder, table: KeyedTable, run: Run) -> StreamingQuery:
+    """List a voter in a ``REPEAT_VOTERS`` table from their second vote id on, and keep it current.
+
+    Only the voters with new sightings are touched, and the state of each is four numbers.
+    """
+    storage.make_folder(sightings.spark, sightings.path)
+    seen = stream_parquet(sightings.spark, sightings.path, struct(*_SIGHTING, batch=TEXT))
+    voters = seen.groupBy("voter_hash").agg(
+        F.sum("ballots").alias("ballots"),
+        F.sum("cities").alias("cities"),
+        F.min("first_cast").alias("first_cast"),
+        F.max("last_cast").alias("last_cast"),
+    )
     return run.start(voters.where(F.col("ballots") > 1), table.upsert)

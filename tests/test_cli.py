@@ -7,7 +7,8 @@ import pytest
 from tallyhall.cli import main
 from tallyhall.sources import list_files
 from tallyhall.sources.dashboard import read_report
-from tests.builders import vote
+from tallyhall.sources.serving import ServingStore
+from tests.builders import message, messages, vote
 from tests.comparing import rows_of
 
 
@@ -40,18 +41,47 @@ def test_stage_by_stage_from_files_to_the_report(spark, tmp_path, command):
     assert command("validate", "raw candidates validated checkpoint") == "nothing new\n"
     assert "rejection_rate=0.25" in command("count", "validated counts changelog checkpoint")
     assert command("load", "changelog serving checkpoint") == "updates=4 skipped=0 writes=6\n"
-    assert "departments.geojson" in command("report", "serving candidates communes report shapes")
-
-    panels = rows_of(read_report(spark, f"{tmp_path}/report/panels"))
+    assert "departments.geojson" in command("report", "serving counts candidates communes report shapes")
+
+    command("report", "serving counts candidates communes report")
+    report = read_report(spark, f"{tmp_path}/report/panels")
+    assert spark.read.parquet(f"{tmp_path}/report/panels").count() == report.count()
+    assert rows_of(report.where("rate IS NOT NULL"), "item", "rate") == [("rejection_rate", 0.25)]
+    panels = rows_of(report.drop("rate"))
+    assert ("header", "top_candidate", "Liste du Pont", 2) in panels
+    assert ("rejected", "UNKNOWN_CANDIDATE", None, 1) in panels
     assert ("total", "all", None, 3) in panels
     assert ("commune", "01001", "Bourg-Neuf", 3) in panels
     assert ("map", "01", "gauche", 2) in panels
 
-
-def test_the_whole_chain_and_its_monitor(command):
+    assert "|1|01001|" in command("look-up", "serving by key", by="city", key="01001")
+    assert "|1|C02|01001|" in command("look-up", "serving by key", by="candidate", key="C02")
+    first_block = command("look-up", "serving by key limit", by="department", key="01", limit=1)
+    assert first_block.splitlines()[1:] == ["|1|01|droite|1|"]
+    assert "|votes_by_department_block|2|01|gauche|NULL|2|2|" in command("preview", "serving")
+    followed = command("follow", "changelog limit interval", limit=1, interval="1 second")
+    assert followed.count("DEPARTMENT_CODE_V") == 1
+
+
+def test_the_separate_stages_and_the_chain_serve_the_same_tables(spark, tmp_path, command, log):
+    cast = [*[vote(candidate_block="autre")] * 5, vote(candidate_block=""), vote(city_code="", candidate_block="")]
+    log("raw").append(messages(spark, *(message(offset, value) for offset, value in enumerate(cast))))
+    command("import-lists", "candidates communes lists")
+    command("validate", "raw candidates validated checkpoint", candidates=tmp_path / "lists")
+    command("count", "validated counts changelog checkpoint")
+    command("load", "changelog serving checkpoint")
+    command("run", "raw candidates output checkpoint")
+    staged, chained = (ServingStore(spark, f"{tmp_path}/{path}").read() for path in ("serving", "output/serving"))
+    assert list(map(rows_of, staged)) == list(map(rows_of, chained))
+    assert rows_of(staged.department_block) == [("01", "autre", 7)]
+    assert rows_of(staged.city_minute, "city_code", "votes_count") == [("01001", 6)]
+
+
+def test_the_whole_chain_and_its_monitor(tmp_path, command):
     command("publish", "inbox candidates communes raw checkpoint")
     assert "Gauche" in command("run", "raw candidates output checkpoint")
-    assert "end_to_end" in command("monitor", "raw output")
+    reading = command("monitor", "raw output checkpoint", checkpoint=f"{tmp_path}/progress/run")
+    assert "|end_to_end|0|NULL|0.0|True|" in reading
 
 
 def test_importing_and_then_releasing_rejects(tmp_path, command):
@@ -63,6 +93,13 @@ def test_importing_and_then_releasing_rejects(tmp_path, command):
     assert "|votes.jsonl|5|1|0|0|0|4|" in account
 
 
+def test_every_imported_file_is_accounted_for(spark, tmp_path, command):
+    for number in range(30):
+        (tmp_path / "inbox" / f"{number}.jsonl").write_text(json.dumps(vote()))
+    assert command("import-files", "inbox candidates tables checkpoint").count(".jsonl") == 31
+    assert spark.read.parquet(*map(str, tmp_path.glob("tables/_account/batch=*"))).count() == 31
+
+
 def test_a_plan_can_be_run_by_name(spark, small_dataset, folder):
     main(["plan", "top_communes", "--data", small_dataset, "--save", f"{folder}/top"])
     assert spark.read.parquet(f"{folder}/top").count() == 10

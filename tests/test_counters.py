@@ -1,12 +1,15 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tallyhall.core.session import LOCAL_DISK_SETTINGS
 from tallyhall.core.tables import KeyedTable
 from tallyhall.operators import counts
 from tallyhall.operators.validation import route_messages
+from tallyhall.schemas import VALID_TOPIC
 from tallyhall.sources.logs import FolderLog
-from tallyhall.streaming.counters import CountStore, start_counts
+from tallyhall.streaming.counters import CountStore, countable_votes, start_counts
 from tallyhall.streaming.runtime import wait_for
 from tests.builders import NOON_MILLIS, at, message, messages, vote
 from tests.comparing import assert_rows
@@ -17,7 +20,9 @@ def published(changelog, count):
     return [json.loads(row.msg_value) for row in changelog.read(count.topic).orderBy("msg_offset").collect()]
 
 
-def test_counts_carry_on_after_a_restart_and_publish_only_changes(spark, candidates, folder, log, run):
+def test_counts_carry_on_after_a_restart_and_publish_only_changes(spark, candidates, folder, log, run, configure):
+    for setting in LOCAL_DISK_SETTINGS:
+        configure(setting, None)
     raw, changelog, store = log("raw"), log("changelog"), CountStore(spark, f"{folder}/counts")
 
     def deliver(*rows):
@@ -58,3 +63,20 @@ def test_a_crash_after_a_write_loses_and_recounts_nothing(spark, candidates, fol
     wait_for(*start())
     assert_rows(store.read(counts.BY_CANDIDATE), [("C01", 3)])
     assert [update["TOTAL_VOTES"] for update in published(changelog, counts.BY_CANDIDATE)] == [2, 3]
+
+
+def test_the_counts_never_read_a_payload(spark, candidates, folder, log, run, capsys):
+    log("validated").append(route_messages(messages(spark, message(0, vote()), message(1, None)), candidates))
+    jobs = start_counts(countable_votes(log("validated")), CountStore(spark, folder), log("changelog"), run)
+    for job in jobs:
+        job.awaitTermination()
+        job.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan parquet") == 4 and "msg_value" not in plans and "json" not in plans.lower()
+
+
+def test_a_log_without_the_count_columns_is_refused(spark, folder, log, run):
+    log("validated").append(messages(spark, message(0, vote(), topic=VALID_TOPIC)))
+    votes = countable_votes(log("validated"))
+    with pytest.raises(StreamingQueryException, match="lacks the validator's count columns"):
+        wait_for(*start_counts(votes, CountStore(spark, folder), log("changelog"), run, [counts.BY_CANDIDATE]))

@@ -1,13 +1,17 @@
+import os
 import time
+from pathlib import Path
 
 import pytest
 
 from tallyhall.core.tables import BatchFolder
+from tallyhall.operators.counts import SERVED_COUNTS
 from tallyhall.plans.counting import stream_freshness_monitor
 from tallyhall.sources.dataset import Dataset
+from tallyhall.streaming.counters import countable_votes, start_counts
 from tallyhall.streaming.election_night import ElectionNight, NightOutputs, UnbalancedCounts
-from tallyhall.streaming.freshness import take_reading
-from tallyhall.streaming.runtime import wait_for
+from tallyhall.streaming.freshness import record_reading
+from tallyhall.streaming.runtime import Run, wait_for
 from tests.builders import NOON_MILLIS, message, messages, vote
 from tests.comparing import assert_rows, rows_of
 
@@ -56,28 +60,49 @@ def test_votes_flow_through_stages_that_started_on_an_empty_log(spark, log, nigh
             job.stop()
 
 
-def test_a_stalled_stage_shows_a_backlog_that_grows_older(spark, log, night, outputs, folder):
-    log("raw").append(messages(spark, message(0, vote()), message(1, vote()), message(2, None)))
-    readings = BatchFolder(spark, f"{folder}/readings")
+def test_a_running_chain_stops_when_its_counts_do_not_add_up(spark, log, night, candidates, outputs, folder):
+    log("raw").append(messages(spark, message(0, vote())))
+    night.check_balance()
+    wait_for(*night.stages[0]())
+    night.check_balance()
+    with pytest.raises(UnbalancedCounts, match="1 raw messages, but 2 valid"):
+        ElectionNight(log("raw"), candidates, outputs, f"{folder}/lost_progress").keep_running("1 second", 1)
+    assert not spark.streams.active
+
 
-    def read():
-        reading = take_reading(night.raw_messages(), outputs, readings, goal_seconds=0.001)
-        return {row.stage: row for row in reading.collect()}
+def test_the_first_reading_of_a_stalled_stage_is_outside_the_goal(spark, log, candidates, folder):
+    raw, outputs = log("raw é 1+%"), NightOutputs(spark, f"{folder}/night")
+    night = ElectionNight(raw, candidates, outputs, f"{folder}/progress")
+
+    def late_after_an_hour():
+        for file in Path(folder).rglob("*.parquet"):
+            os.utime(file, (0, file.stat().st_mtime - 3600))
+        reading = record_reading(night.backlogs(), BatchFolder(spark, f"{folder}/readings")).collect()
+        assert all(row.seconds_behind >= 3600 if row.backlog else row.within_goal for row in reading)
+        return {row.stage: row.backlog for row in reading if not row.within_goal}
+
+    raw.append(messages(spark, message(0, vote()), message(1, vote()), message(2, None)))
+    assert late_after_an_hour() == {"validator": 3, "end_to_end": 3}
+    night.catch_up()
+    assert late_after_an_hour() == {}
 
+    raw.append(messages(spark, message(3, vote())))
     wait_for(*night.stages[0]())
-    first, second, third = read(), read(), read()
-    backlogs = {stage: row.backlog for stage, row in third.items()}
-    assert backlogs == {"validate": 0, "count": 2, "load": 0, "end_to_end": 2}
-    assert 0 == first["count"].seconds_behind < second["count"].seconds_behind < third["count"].seconds_behind
-    assert {stage for stage, row in third.items() if not row.within_goal} == {"count", "end_to_end"}
+    others = [count for count in SERVED_COUNTS if count.name != "vote_count_by_dept_block"]
+    votes = countable_votes(outputs.validated)
+    wait_for(*start_counts(votes, outputs.counts, outputs.changelog, Run(f"{folder}/progress/counts"), others))
+    # Handled files are deliberately corrupted, to show that a reading does not open them.
+    for file in Path(outputs.validated.path).glob("batch=000000000-*/*/*.parquet"):
+        written = file.stat().st_mtime
+        file.write_bytes(b"spoiled")
+        os.utime(file, (0, written))
+    assert late_after_an_hour() == {"vote_count_by_dept_block": 1, "loader": 1, "end_to_end": 2}
 
 
 def test_the_backlog_moves_down_the_chain_and_ends_at_zero(spark, small_dataset):
     rows = stream_freshness_monitor(spark, small_dataset).collect()
     readings = {(row.reading_no, row.stage): row for row in rows}
-    assert readings[1, "validate"].backlog == Dataset(spark, small_dataset)["vote_log"].count()
-    waiting = [key for key, row in sorted(readings.items()) if row.backlog and row.stage != "end_to_end"]
-    assert waiting == [(1, "validate"), (2, "count"), (3, "load")]
-    stage_seconds = [readings[number + 1, stage].seconds_behind for number, stage in waiting]
-    assert readings[4, "end_to_end"].backlog == 0
-    assert readings[4, "end_to_end"].seconds_behind == pytest.approx(sum(stage_seconds))
+    assert readings[1, "validator"].backlog == Dataset(spark, small_dataset)["vote_log"].count()
+    waiting = {key for key, row in readings.items() if row.backlog and row.stage != "end_to_end"}
+    assert waiting == {(1, "validator"), *((2, count.name) for count in SERVED_COUNTS), (3, "loader")}
+    assert readings[4, "end_to_end"][3:] == (0, None, 0, True)

@@ -1,6 +1,7 @@
 """Files in and out. The broken lines are made up for these tests."""
 
 import csv
+import glob
 import json
 from pathlib import Path
 
@@ -9,10 +10,11 @@ import pytest
 from tallyhall import schemas
 from tallyhall.operators import lookups, reports
 from tallyhall.plans.files import publish_file_votes
-from tallyhall.sources import documents, geojson, list_files, vote_files
+from tallyhall.sources import geojson, list_files, vote_files
+from tallyhall.sources.dashboard import refresh_map
 from tallyhall.sources.dataset import Dataset
 from tallyhall.sources.ledger import VoteLedger, backfill_departments
-from tallyhall.sources.logs import FolderLog
+from tallyhall.sources.logs import FolderLog, stream_parquet
 from tallyhall.sources.vote_tables import VoteTables
 from tallyhall.streaming import intake
 from tallyhall.streaming.runtime import wait_for
@@ -64,10 +66,20 @@ def test_a_register_without_a_usable_commune_is_refused(spark, folder, communes)
         list_files.read_communes(spark, path)
 
 
-def test_a_large_table_is_not_forced_into_one_file(folder, communes, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_ROWS", 3)
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        list_files.write_communes(communes, folder)
+def test_lists_are_imported_by_header_and_from_either_form_of_centre(spark, tmp_path):
+    store = list_files.ListStore(spark, f"{tmp_path}/lists")
+    csv_path, json_path = tmp_path / "c.csv", tmp_path / "c.json"
+    centres = [{"type": "Point", "coordinates": [2, 46.5]}, {"lon": 9.0, "lat": 42.0}, None]
+    json_path.write_text(json.dumps([{"code": f"0{n}", "nom": "Bourg", "centre": c} for n, c in enumerate(centres)]))
+    for name in ("Old", "New"):
+        csv_path.write_text(f"political_block,note,candidate_id,candidate_name\ngauche,x,007,{name}\n", "utf-8-sig")
+        store.import_files(str(csv_path), str(json_path))
+
+    csv_path.write_text("id,candidate_name\nC01,Lost\n")
+    with pytest.raises(ValueError, match="no candidate_id column"):
+        store.import_files(str(csv_path), str(json_path))
+    assert_rows(store.candidates(), [(1, "007", "New", "", "gauche")])
+    assert rows_of(store.communes(), "code", "centre") == [("00", (2, 46.5)), ("01", (9, 42)), ("02", None)]
 
 
 def test_an_export_keeps_nulls_and_accents_and_replaces_the_one_before(spark, folder):
@@ -78,12 +90,14 @@ def test_an_export_keeps_nulls_and_accents_and_replaces_the_one_before(spark, fo
     expected = {name: odd[name] for name in schemas.FILE_VOTE.names}
     assert "Côte" in text and same_json(text, expected)
     assert_rows(vote_files.read_export(spark, folder), [expected.values()])
+    assert spark.read.json(folder).count() == len(glob.glob(f"{folder}/**/*.json", recursive=True)) == 1
 
 
 def test_the_map_layer_is_geojson_that_reads_back(spark, folder):
     triangle = [{"lon": x, "lat": y} for x, y in ((0.0, 0.0), (1.0, 0.0), (float("nan"), 0.0), (0.0, 1.0))]
     shapes = frame(spark, schemas.DEPARTMENT_SHAPE, [(2, "02", None, None), (1, "01", "Côte", triangle)])
     stored = frame(spark, schemas.DEPARTMENT_BLOCK, [("01", "gauche", 6), ("01", "centre", 4)])
+    shapes = shapes.withColumn("geometry", geojson.outline_geometry("outline")).drop("outline")
     path = geojson.write_layer(reports.map_layer(shapes, stored), folder)
 
     led, silent = json.loads(Path(path).read_text(encoding="utf-8"))["features"]
@@ -92,17 +106,26 @@ def test_the_map_layer_is_geojson_that_reads_back(spark, folder):
     assert (led["properties"]["fill"], led["properties"]["opacity"]) == ("#E3001B", pytest.approx(0.68))
     assert silent["properties"]["fill"] == "#cccccc"
     assert silent["properties"]["opacity"] == pytest.approx(0.515)
-    outline = [tuple(point) for point in ring]
-    assert_rows(geojson.read_shapes(spark, path), [(1, "01", "Côte", outline), (2, "02", None, None)])
+    features = geojson.read_features(spark, path)
+    assert rows_of(features, "feature_no", "code", "nom") == [(1, "01", "Côte"), (2, "02", None)]
+    assert [[row.lon, row.lat] for row in geojson.boundary_points(features).collect()] == ring
 
 
-def test_each_part_of_a_multi_polygon_is_a_feature(spark, tmp_path):
-    parts = [[[[x, 0], [x + 1, 0], [x, 1.5], [x, 0]]] for x in (0, 5)]
-    islands = {"type": "MultiPolygon", "coordinates": parts}
+def test_parts_and_holes_reach_the_map_layer_unchanged(spark, tmp_path):
+    rings = [[[x, 0], [x + 1, 0], [x, 1.2345678901234567], [x, 0]] for x in (0, 5, 5.1)]
+    islands = {"type": "MultiPolygon", "coordinates": [rings[:1], rings[1:]]}
     feature = {"properties": {"code": "2A", "nom": "Îles"}, "geometry": islands}
     (tmp_path / "shapes.json").write_text(json.dumps({"features": [feature]}, indent=1))
-    shapes = geojson.read_shapes(spark, str(tmp_path / "shapes.json"))
-    assert [(row.code, row.outline[2]) for row in shapes.collect()] == [("2A", (0, 1.5)), ("2A", (5, 1.5))]
+    path = refresh_map(frame(spark, schemas.DEPARTMENT_BLOCK, []), f"{tmp_path}/shapes.json", f"{tmp_path}/map")
+    assert [feature["geometry"] for feature in json.loads(Path(path).read_bytes())["features"]] == [islands]
+
+
+@pytest.mark.parametrize("content", [None, "", '{"features": [', "<html>"])
+def test_a_missing_or_unreadable_boundary_file_only_warns(spark, tmp_path, caplog, content):
+    if content is not None:
+        (tmp_path / "shapes.json").write_text(content)
+    assert refresh_map(frame(spark, schemas.DEPARTMENT_BLOCK, []), f"{tmp_path}/shapes.json", f"{tmp_path}/map") is None
+    assert "No map layer" in caplog.text
 
 
 def test_lines_are_published_as_by_hand(spark, odd_dataset, folder):
@@ -146,6 +169,18 @@ def test_importing_again_adds_only_new_files(spark, tmp_path, candidates, run):
     assert_rows(tables.quarantined(), [("a b+é%20.jsonl", '{"cut')])
 
 
+def test_revalidation_releases_nothing_that_was_rejected_for_its_json_type(spark, folder, candidates, run):
+    cast = [*(vote(vote_id=empty) for empty in (0, False, [], {})), vote(candidate_id=7), vote(candidate_id="7")]
+    lines_of(spark, a=cast).write.parquet(f"{folder}/lines")
+    tables = VoteTables(spark, f"{folder}/tables", schemas.FILE_VOTE)
+    lines = stream_parquet(spark, f"{folder}/lines", schemas.FILE_LINE)
+    wait_for(intake.start_importer(lines, candidates, tables, run))
+    assert tables.revalidate(candidates).where("NOT old_reason <=> new_reason").isEmpty()
+    corrected = candidates.union(frame(spark, schemas.CANDIDATE, [(9, "7", "Liste sept", "", "")]))
+    assert rows_of(tables.revalidate(corrected).where("new_reason IS NULL"), "vote_id", "candidate_id") == [("v1", "7")]
+    assert tables.rejected().count() == 5
+
+
 def test_the_ledger_ends_the_same_however_often_files_are_merged(spark, folder, candidates):
     ledger = VoteLedger(spark, folder)
     ledger.merge_live(votes(spark, vote(candidate_id="C02", ingestion_ts="n/a"), vote(vote_id="v2")))

@@ -9,8 +9,10 @@ from tallyhall.operators.validation import classify_votes, route_messages, typed
 from tallyhall.plans import sql
 from tallyhall.plans.counting import stream_counts_with_lateness_limit
 from tallyhall.schemas import VALID_TOPIC
+from tallyhall.sources.logs import ARRIVAL_ORDER
+from tallyhall.sources.replay import Replay
 from tallyhall.streaming import dedup, event_time, rankings, watchers
-from tallyhall.streaming.retries import RetryTracker
+from tallyhall.streaming.retries import RetryTracker, touched_stretches
 from tallyhall.streaming.runtime import wait_for
 from tests.builders import NOON_MILLIS, VoteFeed, at, iso, message, messages, vote
 from tests.comparing import assert_rows, open_in_duckdb, rows_of
@@ -86,6 +88,23 @@ def test_only_the_first_copy_of_an_id_passes_even_across_a_crash(spark, log, val
     assert rows_of(output.read(dedup.FIRST_COPY), "msg_offset", "vote_id") == [(2, "v1"), (4, "7")]
 
 
+@pytest.mark.parametrize("batches", [1, 4])
+def test_first_copies_do_not_depend_on_the_batches(spark, candidates, folder, run, batches):
+    sent = messages(spark, *(message(n, vote(vote_id=f"v{n % 13}"), msg_time=at(-n)) for n in range(40)))
+    valid, output = typed_messages(route_messages(sent, candidates), VALID_TOPIC), BatchFolder(spark, f"{folder}/out")
+    for stream in Replay(valid, ARRIVAL_ORDER, f"{folder}/replay", batches):
+        wait_for(dedup.start_deduplication(stream, output, run))
+    assert len(output.batches()) == batches
+    assert_rows(output.read(dedup.FIRST_COPY).select("msg_offset"), zip(range(27, 40)))
+
+
+def test_a_stray_time_gets_a_stretch_of_its_own(spark):
+    times = spark.range(1000, 2000).union(spark.range(-10**9, -10**9 + 1))
+    assert touched_stretches(times, "id", 10) == [(-(10**9), -(10**9)), (1000, 1999)]
+    scattered = touched_stretches(spark.range(0, 100_000, 100), "id", 10)
+    assert len(scattered) == 32 and all(any(a <= time <= b for a, b in scattered) for time in range(0, 100_000, 100))
+
+
 def test_a_commune_returns_to_the_board_with_all_its_votes(spark, feed, folder, run):
     boards = BatchFolder(spark, f"{folder}/boards")
     for cities, leader in (("AAB", ("A", 2)), ("B", ("A", 2)), ("B", ("B", 3))):
@@ -116,12 +135,13 @@ def test_a_late_vote_unites_two_sessions(feed, table, run):
     assert sessions_after(1800) == [(at(0), at(3600), 3), alone]
 
 
-def test_a_voter_is_listed_from_the_second_id_on(feed, table, run):
-    alerts = table(watchers.REPEAT_VOTERS)
+def test_a_voter_is_listed_from_the_second_id_on(spark, folder, feed, table, run):
+    sightings, alerts = BatchFolder(spark, f"{folder}/sightings"), table(watchers.REPEAT_VOTERS)
 
     def alerts_after(*rows):
         feed.send(*rows)
-        wait_for(watchers.start_repeat_voter_alerts(feed.stream, alerts, run))
+        wait_for(watchers.start_voter_sightings(feed.stream, sightings, run.part("sightings")))
+        wait_for(watchers.start_repeat_voter_alerts(sightings, alerts, run.part("alerts")))
         return rows_of(alerts.read())
 
     assert alerts_after(vote(), vote(city_code="2B031")) == []

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallyhall.core.tables import BatchFolder
@@ -5,8 +7,10 @@ from tallyhall.operators import updates
 from tallyhall.operators.counts import BY_CITY_MINUTE, BY_DEPARTMENT_BLOCK
 from tallyhall.plans.serving import compact_changelog, upsert_city_tables, upsert_department_block
 from tallyhall.schemas import MESSAGE
+from tallyhall.sources.logs import ARRIVAL_ORDER
+from tallyhall.sources.replay import Replay
 from tallyhall.sources.serving import ServingStore
-from tallyhall.streaming.follow import follow_updates
+from tallyhall.streaming.follow import follow_replay, follow_updates
 from tallyhall.streaming.loader import start_loader
 from tallyhall.streaming.runtime import Run, wait_for
 from tests.builders import NOON_MILLIS, frame, message, messages
@@ -48,6 +52,20 @@ def test_aliases_defaults_and_message_keys(spark):
     ]
 
 
+def test_the_whole_key_is_searched_unless_keys_are_ignored(spark):
+    key = b'{"CITY_CODE":"41007","WINDOW_START":1778414400000,"CANDIDATE_ID":"C01"}'
+    sent = messages(spark, message(0, {"VOTES_IN_MINUTE": 3}, topic=BY_CITY_MINUTE.topic, msg_key=key))
+    assert rows_of(updates.decode_updates(sent), "area_code", "choice", "outcome") == [("41007", "C01", "stored")]
+    assert rows_of(updates.decode_updates(sent, recover_keys=False), "outcome") == [("missing_key",)]
+
+
+@pytest.mark.parametrize("span", [1, 3, 1000])
+def test_decreases_are_found_across_spans_of_a_history(spark, span):
+    sent = messages(spark, *(city_update(*update) for update in enumerate([5, 7, "junk", 4, 4, 7, 9, 2, 8])))
+    found = updates.lowering_updates(updates.usable_updates(updates.decode_updates(sent)), span)
+    assert rows_of(found, "msg_offset", "previous_count", "restored") == [(3, 7, True), (7, 9, False)]
+
+
 def test_published_counts_load_back_and_a_minute_is_never_taken_for_a_city(spark):
     rows = [(city, "C01", NOON_MILLIS, NOON_MILLIS + 60_000, 3) for city in ("2B031", "", None)]
     sent = BY_CITY_MINUTE.to_messages(frame(spark, BY_CITY_MINUTE.layout.schema, rows))
@@ -106,3 +124,12 @@ def test_following_a_live_changelog_ends_after_the_limit(spark, folder, log):
     followed = follow_updates(changelog.stream(), 3, output, Run(f"{folder}/progress", "1 second"))
     assert rows_of(followed, "seq_no", "msg_offset") == [(1, 1), (2, 2), (3, 3)]
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(("batches", "needed"), [(1, 1), (10, 2)])
+def test_following_a_replay_asks_only_for_the_batches_it_needs(spark, folder, run, batches, needed):
+    sent = messages(spark, *(city_update(offset, 1) for offset in reversed(range(100))))
+    replay = Replay(sent, ARRIVAL_ORDER, f"{folder}/replay", batches)
+    followed = follow_replay(replay, 15, BatchFolder(spark, f"{folder}/followed"), run)
+    assert_rows(followed.select("seq_no", "msg_offset"), enumerate(range(15), 1))
+    assert len(list(Path(folder, "replay", "inbox").iterdir())) == needed

@@ -2,6 +2,8 @@
 
 import random
 import re
+import uuid
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pytest
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyhall.core import joins, storage
 from tallyhall.core.grouping import with_group_values, with_running_max
 from tallyhall.core.tables import KeyedLayout, KeyedTable
-from tallyhall.operators import validation
+from tallyhall.functions.times import parse_instant
+from tallyhall.operators import counts, integrity, updates, validation
 from tallyhall.plans import sql
 from tallyhall.plans.catalog import all_plans
 from tallyhall.schemas import LONG, VALID_TOPIC, VOTE, struct
@@ -19,35 +22,30 @@ from tests.builders import frame
 from tests.comparing import assert_matches_sql, assert_rows, open_in_duckdb
 
 
-@pytest.fixture
-def explain(capsys):
-    def physical_plan(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return physical_plan
-
-
-@pytest.fixture
-def configure(spark):
-    """Changes session settings until the test ends."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+@contextmanager
+def shuffle_reads(spark):
+    """Fills a list with the rows that each task of the block read from a shuffle."""
+    context, group, reads = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield reads
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1000)
+            for number in range(tasks.size()):
+                reads.append(tasks.apply(number).taskMetrics().get().shuffleReadMetrics().recordsRead())
 
 
 def shuffled_columns(plan):
     return " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
 
 
-def test_routing_shuffles_no_message_and_parses_it_once(spark, small_dataset, explain):
-    data = Dataset(spark, small_dataset)
+def test_routing_shuffles_no_message_and_parses_it_once(spark, large_dataset, explain):
+    data = Dataset(spark, large_dataset)
     valid = validation.typed_from_raw(data["vote_log"], data["candidates"], VALID_TOPIC, VOTE.names)
     assert explain(valid.where("city_code != '' AND channel = 'booth'")).count("parseJson(") == 1
     routed = validation.route_messages(data["vote_log"], data["candidates"])
@@ -55,6 +53,57 @@ def test_routing_shuffles_no_message_and_parses_it_once(spark, small_dataset, ex
     assert "msg_value" not in shuffled_columns(explain(routed))
 
 
+def test_an_update_is_parsed_once(spark, small_dataset, explain):
+    plan = explain(updates.usable_updates(updates.decode_updates(Dataset(spark, small_dataset)["count_updates"])))
+    assert plan.count("parseJson(") == 1 and "from_json" not in plan
+
+
+def test_all_four_changelogs_come_from_one_scan(spark, small_dataset, explain):
+    data = Dataset(spark, small_dataset)
+    classified = validation.classify_votes(data["votes"], data["candidates"])
+    assert explain(counts.all_count_messages(classified, parse_instant("event_time"))).count("/votes.parquet") == 1
+
+
+def test_millions_of_rows_are_not_broadcast_however_well_they_compress(spark, folder):
+    dense = spark.range(5_000_000).selectExpr("string(id div 5000) AS city_code", "id % 5 AS votes")
+    dense = storage.materialize(dense, f"{folder}/dense")
+    assert storage.estimated_bytes(dense) < joins.BROADCAST_LIMIT_BYTES / 10 and not joins.is_small(dense)
+    assert joins.is_small(dense.where("city_code = '7'"))
+    assert not joins.is_small(spark.range(100).select(F.array(F.repeat(F.lit("x"), 1_000_000)).alias("notes")))
+
+
+def test_possible_matches_miss_no_key_and_let_few_others_through(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key < 50000")
+    passed = joins.possible_matches(rows, keys)
+    assert keys.exceptAll(passed).isEmpty() and passed.count() < 51_000
+
+
+def test_a_salted_lookup_leaves_a_hot_key_spread_over_tasks(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(4000).selectExpr("id", "IF(id < 3990, 0, id) AS key")
+    joined = joins.join_lookup(rows, spark.range(3995).selectExpr("id AS key", "true AS listed"), "key", ["id"], "left")
+    assert_rows(joined.groupBy("listed").count(), [(True, 3995), (None, 5)])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
+@pytest.mark.parametrize("hot", [("vote_id",), ("voter_hash",), ("vote_id", "voter_hash")])
+@pytest.mark.parametrize("audit", [integrity.duplicate_ids, integrity.surplus_votes])
+def test_no_task_of_an_audit_receives_a_whole_hot_key(spark, folder, configure, audit, hot):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "16")
+    number = F.col("id").cast("string")
+    skewed = F.when(F.col("id") % 3 == 0, "hot").otherwise(number)
+    columns = {name: skewed if name in hot else number for name in VOTE.names}
+    valid = storage.materialize(spark.range(9000).withColumns(columns).drop("id"), f"{folder}/valid")
+    with shuffle_reads(spark) as reads:
+        audit(valid).collect()
+    assert 0 < max(reads) < 1500
+
+
 def test_rules_and_columns_reach_the_parquet_scan(spark, small_dataset, explain):
     plan = explain(all_plans()["turnout_by_department"](spark, small_dataset))
     assert "EqualTo(signature_ok,true)" in plan
@@ -80,7 +129,8 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = all_plans()[name](spark, odd_dataset)
-    assert "Broadcast" not in explain(result)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", explain(result))
+    assert all("filter_bits" in columns for columns in broadcast)
     assert_matches_sql(result, open_in_duckdb(odd_dataset), sql.statements()[name])
 
 
@@ -115,16 +165,25 @@ def test_a_running_maximum_carries_across_spans(spark):
     assert_rows(scanned.select("key", "at", "running_max"), expected)
 
 
-def test_few_changes_to_a_large_table_are_merged_by_broadcast(spark, folder, monkeypatch, explain):
+def test_changes_are_merged_into_a_large_table_by_version(spark, folder):
     layout = KeyedLayout(struct(key=LONG, version=LONG), ("key",), versioned_by=("version",))
     table = KeyedTable(spark, folder, layout)
     table.create(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "5L AS version"))
     table.upsert(frame(spark, layout.schema, [(None, 6), (1, 4), (2, 6), (-1, 1)]))
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
-    assert "LeftAnti" in explain(table.read()) and table.read().count() == 50_001
+    assert table.read().count() == 50_001
     assert_rows(table.read().where("key IS NULL OR key < 4"), [(None, 6), (-1, 1), (1, 5), (2, 6), (3, 5)])
 
 
+def test_untouched_rows_are_not_shuffled_when_the_changes_are_too_many_to_broadcast(spark, folder, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    table = KeyedTable(spark, folder, KeyedLayout(struct(key=LONG, votes=LONG), ("key",)))
+    table.create(spark.range(200_000).selectExpr("id AS key", "1L AS votes"))
+    table.upsert(spark.range(0, 200_000, 50).selectExpr("id AS key", "2L AS votes"))
+    with shuffle_reads(spark) as reads:
+        assert table.read().agg(F.sum("votes")).first()[0] == 204_000
+    assert sum(reads) < 15_000
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(storage, "is_local", lambda session: False)
     monkeypatch.setattr(type(spark.conf), "get", lambda *arguments: None)

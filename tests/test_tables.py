@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +6,7 @@ from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.operators.validation import classify_votes
 from tallyhall.schemas import LONG, TEXT, struct
 from tallyhall.sources import logs
-from tallyhall.sources.replay import replay_in_order, replay_table
+from tallyhall.sources.replay import Replay
 from tallyhall.sources.vote_tables import VoteTables
 from tallyhall.streaming.runtime import wait_for
 from tests.builders import NOON, frame, vote, votes
@@ -56,6 +54,17 @@ def test_the_greatest_version_of_a_key_counts_also_after_compaction(spark, folde
     assert_rows(table.read(), [("a", None, None), ("b", 9, 5), (None, 2, 1)])
 
 
+def test_small_changes_are_merged_among_themselves_and_leave_the_base_alone(spark, folder):
+    table = KeyedTable(spark, folder, KeyedLayout(SCORES, ("name",)), compact_after=4)
+    table.create(spark.range(30_000).selectExpr("string(id) AS name", "xxhash64(id) AS score", "0L AS version"))
+    base = table.folder.current_batches()
+    for version in range(1, 9):
+        table.upsert(scores(spark, ("7", 0, version), (f"new {version}", 0, version)))
+        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) < 4
+    assert table.folder.current_batches()[:1] == base
+    assert_rows(table.read().where("version > 0"), [("7", 0, 8), *((f"new {n}", 0, n) for n in range(1, 9))])
+
+
 def test_new_messages_get_distinct_rising_offsets(spark, log):
     for value in ("first", "second"):
         sent = spark.range(10, numPartitions=3).selectExpr("'t' topic", "'k' msg_key", f"'{value}' msg_value")
@@ -74,24 +83,25 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert logs.open_log(spark, "kafka://broker:9092") == logs.KafkaLog(spark, "broker:9092")
 
 
-def batches_of(stream, run):
+def batches_of(replay, run):
     seen = []
-    wait_for(run.start(stream, lambda rows, label: seen.append(sorted(row.id for row in rows.collect()))))
+    for stream in replay:
+        wait_for(run.start(stream, lambda rows, label: seen.append(sorted(row.id for row in rows.collect()))))
     return seen
 
 
-def test_a_replay_delivers_ordered_batches(spark, folder, run):
-    shuffled = spark.range(300).select((F.col("id") * 7 % 300).alias("id"))
-    seen = batches_of(replay_in_order(shuffled, "id", f"{folder}/replay", batches=3), run)
+def test_a_replay_delivers_ordered_batches_and_goes_on_after_a_stop(spark, folder, run):
+    replay = Replay(spark.range(300).select((F.col("id") * 7 % 300).alias("id")), ["id"], f"{folder}/replay")
+    next(iter(replay))
+    seen = batches_of(replay, run)
     assert len(seen) == 3 and sum(seen, []) == list(range(300))
+    assert batches_of(replay, run) == []
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_table_is_copied_for_a_replay_only_if_it_has_too_few_files(spark, folder, run, files):
-    table = storage.materialize(spark.range(60, numPartitions=files), f"{folder}/table")
-    seen = batches_of(replay_table(table, f"{folder}/table", f"{folder}/replay", batches=3), run)
-    assert len(seen) == 3 and sorted(sum(seen, [])) == list(range(60))
-    assert Path(folder, "replay").exists() == (files == 1)
+def test_a_larger_table_is_replayed_in_more_batches(spark, folder):
+    per_core = 100_000 // spark.sparkContext.defaultParallelism
+    few, many = (len(list(Replay(spark.range(n), ["id"], f"{folder}/{n}", 1, per_core))) for n in (50_000, 500_000))
+    assert many >= 5 * few
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
