@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm import queries
 from tallyhall.llm.mixing import calibrate, keyword_topic, tempered_targets, with_selection
-from tests.llm.corpus import in_order, odd_rows, table
+from tests.llm.corpus import odd_rows, table
 
 SCHEMA = "doc_id long, text string, source string, lang string, topic int, n_tokens long"
 TARGETS = {
