@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -76,6 +77,16 @@ def unpacked(column: pa.ChunkedArray, dtype: np.typing.DTypeLike) -> np.ndarray:
     return np.require(to_bytes(column)[0].view(dtype), requirements="A")
 
 
+def compressed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like ``packed``, with the entropy coding that Spark's default shuffle codec lacks."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, packed(values, bounds).to_pylist()), pa.binary())
+
+
+def decompressed(column: pa.ChunkedArray, dtype: np.typing.DTypeLike) -> np.ndarray:
+    """The values of all rows of a compressed column, end to end."""
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, column.to_pylist())), dtype)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``key`` into tables that never split a key."""
     held, rows = [], 0

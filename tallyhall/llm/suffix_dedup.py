@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.basics import total
 from tallyhall.llm import arrays
-from tallyhall.llm.arrays import packed, unpacked
+from tallyhall.llm.arrays import compressed, decompressed, packed, unpacked
 from tallyhall.llm.suffix_merge import common_prefixes, merge_runs, sort_order, tail_mask
 
 _ROW_BYTES = 64
@@ -193,12 +193,12 @@ class _Steps:
         nearest, farthest = unpacked(runs["offsets"], np.uint8).reshape(-1, 2).T.astype(np.int64)
         shared = unpacked(runs["shared"], np.min_scalar_type(self.window))
         tails = np.zeros((len(shared), self.window), np.uint8)
-        tails[tail_mask(shared, self.window - nearest, self.window)] = unpacked(runs["tails"], np.uint8)
+        tails[tail_mask(shared, self.window - nearest, self.window)] = decompressed(runs["tails"], np.uint8)
         before = np.zeros((len(shared), self.reach), np.uint8)
-        before[self._needed_before(farthest)] = unpacked(runs["before"], np.uint8)
+        before[self._needed_before(farthest)] = decompressed(runs["before"], np.uint8)
 
         order, common = merge_runs(bounds, shared, tails)
-        doc_ids = unpacked(runs["doc_ids"], np.int64)[order]
+        doc_ids = decompressed(runs["doc_ids"], np.int64)[order]
         masks = np.zeros(len(order), np.uint32)
         masks[order] = self._repeated_windows(common, before[order], nearest[order], farthest[order], doc_ids)
         found = np.flatnonzero(masks)
@@ -295,11 +295,11 @@ class _Steps:
                 "shard": np.full(len(run_buckets), shard.number),
                 "size": np.diff(bounds),
                 "shared": packed(shared.astype(np.min_scalar_type(self.window)), bounds),
-                "tails": packed(suffixes[is_tail], arrays.bounds_of(is_tail.sum(axis=1))[bounds]),
-                "before": packed(before, arrays.bounds_of(anchors.farthest)[bounds]),
+                "tails": compressed(suffixes[is_tail], arrays.bounds_of(is_tail.sum(axis=1))[bounds]),
+                "before": compressed(before, arrays.bounds_of(anchors.farthest)[bounds]),
                 "offsets": packed(offsets[sent], bounds),
                 "positions": packed(anchors.position.astype(np.uint32), bounds),
-                "doc_ids": packed(doc_ids[sent], bounds),
+                "doc_ids": compressed(doc_ids[sent], bounds),
                 "repeats": packed(repeats, np.searchsorted(settled.key >> 32, [*run_buckets, self.buckets])),
             }
         )
