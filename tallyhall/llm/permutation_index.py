@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.core.storage import materialize
@@ -30,6 +30,7 @@ _SHARD = {
 }
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _MIN_CANDIDATES_PER_RESULT = 20
+_VECTORS_AT_ONCE = 256
 
 
 def searchable(vectors: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ class Pivots:
 
     def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector, the numbers of its ``count`` nearest pivots by angle, nearest first."""
-        parts = np.array_split(_unit(vectors), len(vectors) // 1024 + 1)
+        parts = _in_parts(_unit(vectors))
         return np.vstack([np.argsort(-part @ self.directions.T)[:, :count].astype(np.int32) for part in parts])
 
     def postings(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
@@ -120,7 +121,7 @@ class PermutationIndex:
         """The same index with its shards written to ``path``, for more than one search."""
         return PermutationIndex(self.pivots, materialize(self.shards, path), self.shard_count)
 
-    def search(self, queries: DataFrame, k: int, rerank_share: float = 0.05, block_rows: int = 512) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, rerank_share: float = 0.05, block_rows: int = 8192) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score`` of each query's ``k`` best found.
 
         Rows with the query's own id are passed over, and ties go to the lower id. Queries are filtered like
@@ -146,7 +147,7 @@ class PermutationIndex:
         return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
 
 
-def _each_below(count: int):
+def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
@@ -154,6 +155,10 @@ def _matrix(rows: pa.Table, size: int) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, size)
 
 
+def _in_parts(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, math.ceil(len(vectors) / _VECTORS_AT_ONCE))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -185,8 +190,8 @@ def _search_shard(
     norms, copies = np.linalg.norm(vectors, axis=1), np.minimum(np.diff(shard["id_bounds"]), k + 1)
     wanted = min(max(math.ceil(rerank_share * len(vectors)), _MIN_CANDIDATES_PER_RESULT * k), len(vectors))
 
-    found = []
-    for query_id, query, footrules in zip(queries["vec_id"].to_pylist(), asked, pivots.footrules(shard, asked)):
+    found, distances = [], (row for part in _in_parts(asked) for row in pivots.footrules(shard, part))
+    for query_id, query, footrules in zip(queries["vec_id"].to_pylist(), asked, distances):
         # The footrule stands for the angle. Weighing it by length changes nothing among unit vectors.
         candidates = np.sort(np.argpartition((footrules - right_angle) * norms, wanted - 1)[:wanted])
         scores = np.repeat((vectors[candidates] * query).cumsum(axis=1)[:, -1], copies[candidates])
