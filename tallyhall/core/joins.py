@@ -26,7 +26,8 @@ def is_small(rows: DataFrame) -> bool:
     if estimated_bytes(rows) > BROADCAST_LIMIT_BYTES:
         return False
     size = _ROW_BYTES + _decoded_bytes(F.struct("*"), rows.schema)
-    return (rows.coalesce(1).agg(F.sum(size)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    enough_to_tell = rows.coalesce(1).limit(BROADCAST_LIMIT_BYTES // _ROW_BYTES + 1)
+    return (enough_to_tell.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.core.grouping import latest_per_key
 from tallyhall.core.joins import as_list
+from tallyhall.core.storage import materialize
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.blocks import OTHER_BLOCK
 
@@ -43,7 +44,8 @@ def require_usable_communes(communes: DataFrame) -> DataFrame:
 def with_commune_columns(rows: DataFrame, communes: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the register by ``city_code``; they are null for an unlisted city."""
     lookup = current_communes(communes, *columns).drop("entry_no")
-    return rows.join(as_list(lookup), "city_code", "left")
+    # A stream would reduce the register anew for every batch.
+    return rows.join(as_list(materialize(lookup) if rows.isStreaming else lookup), "city_code", "left")
 
 
 def with_commune_name(rows: DataFrame, communes: DataFrame) -> DataFrame:
