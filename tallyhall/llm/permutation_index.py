@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.core.storage import materialize
 from tallyhall.llm import arrays
+from tallyhall.llm.samples import hashed_sample
 
 # A shard's distinct vectors, the ids that have each, and the postings of all pivots end to end.
 _SHARD = {
@@ -102,17 +103,17 @@ class PermutationIndex:
         The pivots are a sample of at most ``pivots`` rows, chosen by a hash. Vectors whose length is not
         the most common one have no inner product with the others and take no part.
         """
-        rows = searchable(vectors)
+        rows = materialize(searchable(vectors).distinct())
         sizes = rows.groupBy(F.size("embedding").alias("size")).count()
         size, count = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
         rows = rows.where(F.size("embedding") == size)
-        sample = rows.orderBy(F.xxhash64(F.lit("pivot"), "vec_id", "embedding")).limit(pivots).toArrow()
+        sample = hashed_sample(rows, pivots, count, "vec_id", "embedding").toArrow()
         directions = np.unique(_unit(_matrix(sample, size)), axis=0) if count else np.ones((1, 1))
         probed = min(probed, math.ceil(len(directions) / 2))
         chosen = Pivots(directions, min(posted, probed), probed)
 
         shard_count = max(math.ceil(count / shard_rows), 1)
-        dealt = rows.distinct().withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shard_count)))
+        dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shard_count)))
         schema = ", ".join(["shard long", *(f"{name} binary" for name in _SHARD)])
         shards = dealt.groupBy("shard").applyInArrow(lambda shard: _index_shard(chosen, shard), schema)
         return cls(chosen, shards, shard_count)

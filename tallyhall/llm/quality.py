@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.basics import evaluated_once
 from tallyhall.llm import arrays
 from tallyhall.llm.decision_list import Rule, first_match, learn_rules
+from tallyhall.llm.samples import hashed_sample
 from tallyhall.llm.text import NON_SPACE, Words, text_function
 
 MIN_WORDS = 50
@@ -68,7 +69,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_training_rows: i
     """
     known = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
     verdicts = known.agg((F.max("quality") == 0).alias("is_bad"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
+    chosen = hashed_sample(verdicts, max_training_rows, verdicts.count(), "doc_id")
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = examples.select("doc_id", "is_bad", evaluated_once(text_statistics("text")).alias("counts"))
     counts = F.col("counts")
