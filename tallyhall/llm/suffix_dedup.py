@@ -32,6 +32,8 @@ from tallyhall.llm import arrays
 from tallyhall.llm.arrays import compressed, decompressed, packed, unpacked
 from tallyhall.llm.suffix_merge import common_prefixes, merge_runs, sort_order, tail_mask
 
+_SHARD_BYTES = (8 << 20, 64 << 20)
+_TEXT_BYTES_PER_RUN = 4096
 _ROW_BYTES = 64
 _MAX_REACH = 22
 _PLACE_BITS = 16
@@ -50,7 +52,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 << 20, crowd: int = 50_000
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int | None = None, crowd: int = 50_000
 ) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` bytes that a document with a lower id has too.
 
@@ -59,14 +61,16 @@ def remove_repeated_passages(
     id take nothing from each other, and a row with a null id neither loses nor takes anything. Other
     columns are ignored, and no rows give none.
 
-    A task holds about ``shard_bytes`` of text, or one longer document; raise it for a very large corpus
-    so that runs stay long. An anchor in more than ``crowd`` documents is spread over all buckets.
-    Neither setting changes the result.
+    A task holds about ``shard_bytes`` of text, or one longer document, and needs some ten times that in
+    memory. An anchor in more than ``crowd`` documents is spread over all buckets. Neither setting changes
+    the result.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     )
     size = texts.agg(total(F.octet_length("text") + _ROW_BYTES)).first()[0]
+    # Every shard sends every bucket a run. Shards that grow with the root of the corpus keep those long.
+    shard_bytes = shard_bytes or np.clip(math.isqrt(size * _TEXT_BYTES_PER_RUN), *_SHARD_BYTES)
     parts = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(min_bytes, parts, crowd)
 
