@@ -61,8 +61,8 @@ def with_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.4)
 def extract(html: str, threshold: float = 0.4) -> str:
     """The main text of one page."""
     paths, blocks = read_page(html)
-    in_article = _marked_below(paths, _is_article)
-    furniture = _furniture(paths, blocks, in_article)
+    furniture = _furniture(paths, blocks)
+    in_article = _article([path for path in paths if path not in furniture])
     blocks = [[(path, text) for path, text in block if path not in furniture] for block in blocks]
     blocks = _without_link_lists(paths, blocks)
     features = _path_features(blocks, in_article)
@@ -90,23 +90,39 @@ def _marked_below(paths: list[TagPath], is_marked) -> set[TagPath]:
     return marked
 
 
-def _furniture(paths: list[TagPath], blocks: list[Block], in_article: set[TagPath]) -> set[TagPath]:
+def _marked_above(paths: list[TagPath], is_marked) -> set[TagPath]:
+    """The paths that pass the test or lead to one that does."""
+    marked = set()
+    for path in reversed(paths):
+        if path in marked or is_marked(path):
+            marked |= {path, path.parent}
+    return marked
+
+
+def _article(paths: list[TagPath]) -> set[TagPath]:
+    """The paths within the innermost article elements that have a headline, or else within any."""
+    around_headline = _marked_above(paths, lambda path: path.tag == "h1")
+    titled = {path for path in paths if _is_article(path) and path in around_headline}
+    outer = _marked_above(paths, lambda path: not titled.isdisjoint(path.children.values()))
+    return _marked_below(paths, (titled - outer).__contains__ if titled else _is_article)
+
+
+def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
     length = dict.fromkeys(paths, 0)
     for block in blocks:
         for path, text in block:
             length[path] += len(text.strip())
-    around_headline = {path for path in paths if path.tag in ("h1", "main")}
     for path in paths[:0:-1]:
         length[path.parent] += length[path]
-        if path in around_headline:
-            around_headline.add(path.parent)
+    in_article, around_article = _marked_below(paths, _is_article), _marked_above(paths, _is_article)
+    around_headline = _marked_above(paths, lambda path: path.tag in ("h1", "main"))
     in_code = _marked_below(paths, lambda path: path.tag in ("pre", "code"))
 
     def is_furniture(path: TagPath) -> bool:
-        if path.tag in _FURNITURE_TAGS or path.tag == "header" and path not in in_article:
-            return True
-        # An element with the headline and most of the text wraps the layout, whatever it is called.
+        # An element with the headline and most of the text wraps the layout, or was left unclosed.
         is_wrapper = path in around_headline and 2 * length[path] > length[paths[0]]
+        if path.tag in _FURNITURE_TAGS or path.tag == "header" and path not in in_article:
+            return not (is_wrapper and path in around_article)
         if is_wrapper or path in in_code or path.tag in HEADINGS:
             return False
         is_page_header = "header" in path.names and path not in in_article

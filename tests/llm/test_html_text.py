@@ -29,6 +29,8 @@ ARTICLE = "\n\n".join(["Title", *BODY])
         f"<form><div class='page sidebar-left'><h1>Title</h1>{PARAGRAPHS}<aside>{BODY[0]}</aside></div></form>",
         f"<head><title>T</title><body><h1>Title</h2><script>'<p>'</script><p hidden>No.</p>{PARAGRAPHS}<!-- <p>x -->",
         f"<table><tr><td class=l>{LINKS}<td class=m><h1>Title</h1>{PARAGRAPHS}</table>",
+        f"<main><article><h1>Title</h1>{PARAGRAPHS}</article><div class=z><article>{PARAGRAPHS}</article></div></main>",
+        f"<nav>{LINKS}<article><h1>Title</h1>{PARAGRAPHS}</article>",
     ],
 )
 def test_the_article_is_found_with_or_without_helpful_markup(page):
