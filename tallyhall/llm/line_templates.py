@@ -63,7 +63,9 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
         lines = _recurring_lines(docs, tree, scratch)
         lines = lines.where("NOT is_first") if keep_first else lines
         cuts = materialize(lines.groupBy("document").agg(F.collect_set("line_no").alias("dropped")))
-    rows = docs.select(identity().alias("document"), F.struct("*").alias("row")).join(cuts, "document", "left")
+    rows = docs.select(identity().alias("document"), F.struct("*").alias("row"))
+    # The cuts grow with the corpus and compress well, so their stored size must not earn them a broadcast.
+    rows = rows.join(cuts.hint("merge"), "document", "left")
     rows = rows.withColumn("lines", evaluated_once(F.when(F.isnotnull("dropped"), F.split("row.text", "\n"))))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
