@@ -2,7 +2,7 @@
 
 Tokens are summed per *cell*, which is one level of every dimension, such as source, language and topic.
 Raking then finds one factor per level, so that sampling each document with the product of its factors
-meets the targets of all dimensions at once. Only the cells reach the driver, and their number is bounded
+meets the targets of all dimensions at once. Only the cells are collected, and their number is bounded
 by the targets: values that are not listed there share one level.
 """
 

@@ -47,7 +47,7 @@ def text_function(
 
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The unsigned XXH64, with the seed of Spark's ``xxhash64``, of each ``data[start:end]``."""
-    pieces = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    pieces = map(data.tobytes().__getitem__, map(slice, memoryview(starts), memoryview(ends)))
     return np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(_HASH_SEED)), np.uint64, len(starts))
 
 
