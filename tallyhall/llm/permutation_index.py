@@ -31,6 +31,8 @@ _SHARD = {
 }
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _MIN_CANDIDATES_PER_RESULT = 20
+_MARGIN_IN_ERRORS = 2
+_SAMPLED_PER_PIVOT = 4
 _VECTORS_AT_ONCE = 256
 
 
@@ -76,14 +78,18 @@ class Pivots:
             overlap[postings["members"][file]] += np.minimum(offered[file, None], asked[pivot])
         return int(weights.sum() + weights[: self.posted].sum()) - 2 * overlap.T.astype(np.int32, order="C")
 
-    def right_angle(self) -> float:
-        """The footrule distance that stands for a cosine of 0, from a line fitted among the pivots."""
+    def calibration(self) -> tuple[float, float]:
+        """The footrule distance that stands for a cosine of 0, and by how much a footrule typically errs.
+
+        Both come from a line that is fitted to the pivots' own footrules and cosines.
+        """
         footrules = self.footrules(self.postings(self.directions), self.directions).ravel()
         cosines = (self.directions @ self.directions.T).ravel()
         covariance = np.mean((footrules - footrules.mean()) * cosines)
         if covariance > -1e-9:
-            return float(self.probed**2 + 2)
-        return float(footrules.mean() - cosines.mean() * footrules.var() / covariance)
+            return float(self.probed**2 + 2), 0.0
+        at_right_angle = footrules - cosines * footrules.var() / covariance
+        return float(at_right_angle.mean()), float(at_right_angle.std())
 
 
 @dataclass(frozen=True)
@@ -100,15 +106,16 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index every ``searchable`` row; repeated rows count once and other columns are ignored.
 
-        The pivots are a sample of at most ``pivots`` rows, chosen by a hash. Vectors whose length is not
-        the most common one have no inner product with the others and take no part.
+        The ``pivots`` are picked farthest first from a sample of at most four times as many rows, so that a
+        crowd of near copies gives only one. Vectors whose length is not the most common one have no inner
+        product with the others and take no part.
         """
         rows = materialize(searchable(vectors).distinct())
         sizes = rows.groupBy(F.size("embedding").alias("size")).count()
         size, count = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
         rows = rows.where(F.size("embedding") == size)
-        sample = hashed_sample(rows, pivots, count, "vec_id", "embedding").toArrow()
-        directions = np.unique(_unit(_matrix(sample, size)), axis=0) if count else np.ones((1, 1))
+        sample = hashed_sample(rows, _SAMPLED_PER_PIVOT * pivots, count, "vec_id", "embedding").toArrow()
+        directions = _farthest_first(_unit(_matrix(sample, size)), pivots) if count else np.ones((1, 1))
         probed = min(probed, math.ceil(len(directions) / 2))
         chosen = Pivots(directions, min(posted, probed), probed)
 
@@ -128,13 +135,14 @@ class PermutationIndex:
         Rows with the query's own id are passed over, and ties go to the lower id. Queries are filtered like
         indexed rows, and those with the same id share one ranking. No queries or no vectors give no rows.
         Each shard reranks ``rerank_share`` of its vectors, but at least 20 per result; 1 is an exact search.
+        It also reranks all that the footrule cannot tell from its ``k``-th best, however many those are.
         """
         asked = searchable(queries).where(F.size("embedding") == self.pivots.directions.shape[1]).distinct()
         blocks = max(math.ceil(asked.count() / block_rows), 1)
         visits = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)))
         visits = visits.withColumn("shard", _each_below(self.shard_count)).groupBy("shard", "block")
         hosts = self.shards.withColumn("block", _each_below(blocks)).groupBy("shard", "block")
-        settings = (self.pivots, self.pivots.right_angle(), k, rerank_share)
+        settings = (self.pivots, self.pivots.calibration(), k, rerank_share)
         found = visits.cogroup(hosts).applyInArrow(
             lambda block, host: _search_shard(*settings, block, host), "query_id long, vec_id long, score double"
         )
@@ -165,6 +173,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _farthest_first(directions: np.ndarray, count: int) -> np.ndarray:
+    directions = np.unique(directions, axis=0)
+    chosen, closeness = [], np.full(len(directions), -np.inf)
+    for _ in range(min(count, len(directions))):
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, directions @ directions[chosen[-1]])
+        closeness[chosen[-1]] = np.inf
+    return directions[chosen]
+
+
 def _index_shard(pivots: Pivots, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
     matrix = _matrix(rows, pivots.directions.shape[1])
@@ -181,7 +199,7 @@ def _index_shard(pivots: Pivots, rows: pa.Table) -> pa.Table:
 
 
 def _search_shard(
-    pivots: Pivots, right_angle: float, k: int, rerank_share: float, queries: pa.Table, host: pa.Table
+    pivots: Pivots, calibration: tuple[float, float], k: int, rerank_share: float, queries: pa.Table, host: pa.Table
 ) -> pa.Table:
     if not len(queries) or not len(host):
         return _FOUND.empty_table()
@@ -190,11 +208,14 @@ def _search_shard(
     vectors = shard["vectors"].reshape(-1, asked.shape[1])
     norms, copies = np.linalg.norm(vectors, axis=1), np.minimum(np.diff(shard["id_bounds"]), k + 1)
     wanted = min(max(math.ceil(rerank_share * len(vectors)), _MIN_CANDIDATES_PER_RESULT * k), len(vectors))
+    right_angle, error = calibration
 
     found, distances = [], (row for part in _in_parts(asked) for row in pivots.footrules(shard, part))
     for query_id, query, footrules in zip(queries["vec_id"].to_pylist(), asked, distances):
         # The footrule stands for the angle. Weighing it by length changes nothing among unit vectors.
-        candidates = np.sort(np.argpartition((footrules - right_angle) * norms, wanted - 1)[:wanted])
+        estimates = (footrules - right_angle) * norms
+        kth, last = np.partition(estimates, places := [min(k, wanted - 1), wanted - 1])[places]
+        candidates = np.flatnonzero(estimates <= np.maximum(last, kth + _MARGIN_IN_ERRORS * error * norms))
         scores = np.repeat((vectors[candidates] * query).cumsum(axis=1)[:, -1], copies[candidates])
         ids = shard["ids"][arrays.ranges(shard["id_bounds"][candidates], copies[candidates])]
         ids, scores = _best(ids[ids != query_id], scores[ids != query_id], k)

@@ -32,12 +32,14 @@ def test_inverted_files_give_the_footrule_of_the_pivot_orders():
     assert (pivots.footrules(pivots.postings(vectors), asked) == wanted).all()
 
 
-@pytest.mark.parametrize("kind", ["unit", "any length", "off centre"])
+@pytest.mark.parametrize("kind", ["unit", "any length", "off centre", "a third near copies"])
 def test_recall_over_several_shards_and_blocks(spark, kind):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(9000, 64)) + (kind == "off centre")
+    if kind == "a third near copies":
+        matrix[::3] = matrix[0] + 0.05 * matrix[::3]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    matrix *= 1 if kind == "unit" else chance.lognormal(0, 0.3, (len(matrix), 1))
+    matrix *= chance.lognormal(0, 0.3, (len(matrix), 1)) if kind in ("any length", "off centre") else 1
     vectors = table(spark, list(enumerate(matrix.tolist())), VECTORS)
     index = PermutationIndex.build(vectors, shard_rows=4500)
     found = index.search(vectors.where("vec_id % 50 = 0"), 20, block_rows=100).collect()
