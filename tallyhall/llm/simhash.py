@@ -57,7 +57,8 @@ def drop_near_duplicates(
     rows = docs.select(identity().alias("document"), F.struct("*").alias("row"))
     copy_no = F.row_number().over(Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string"))))
     once = rows.withColumn("copy_no", copy_no).where("copy_no = 1")
-    return once.join(staying, "document", "semi").select("row.*")
+    # The window and the join share one shuffle of the texts.
+    return once.join(staying.hint("merge"), "document").select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segment_bits: int) -> DataFrame:

@@ -27,7 +27,9 @@ def identity(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Co
     Only rows with the same id and text share it. It sorts by id, with null ids last.
     """
     doc_id, text = as_column(doc_id), as_column(text)
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("hash"))
+    # This is the type that Parquet gives back. A join would cast any other, and shuffle again for it.
+    stored = "struct<unnamed: boolean, doc_id: long, hash: long>"
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(text)).cast(stored)
 
 
 def text_function(

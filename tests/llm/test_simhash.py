@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -84,6 +85,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order(zip([2, 901, None, 904, 904, -905, 906]))
 
 
+def test_dropping_shuffles_the_texts_once(spark, explain):
+    plan = explain(drop_near_duplicates(table(spark, [(1, "a"), (2, "a")]), max_distance=0))
+    assert len(re.findall(r"\) Exchange\nInput .*row#", plan)) == 1
+
+
 def test_no_rows_give_none(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
 
