@@ -35,9 +35,12 @@ PASSAGE_BYTES = 50
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
-    """One table of the corpus."""
+    """One table of the corpus. Unless the session has chosen, its rows will reach Python in small batches."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
     return spark.read.parquet(f"{corpus}/{name}.parquet")
 
 
