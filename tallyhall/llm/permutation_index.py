@@ -71,11 +71,14 @@ class Pivots:
         weights = np.arange(self.probed, 0, -1)
         asked = np.zeros((len(self.directions), len(queries)), small)
         asked[self.nearest(queries, self.probed), np.arange(len(queries))[:, None]] = weights
-        offered = weights[postings["positions"]].astype(small)
-        overlap = np.zeros((len(offered) // self.posted, len(queries)), small)
+        offered = weights[: self.posted, None].astype(small)
+        overlap = np.zeros((len(postings["members"]) // self.posted, len(queries)), small)
         for pivot in np.flatnonzero(asked.any(axis=1)):
             file = slice(*postings["pivot_bounds"][pivot : pivot + 2])
-            overlap[postings["members"][file]] += np.minimum(offered[file, None], asked[pivot])
+            members, positions = postings["members"][file], postings["positions"][file]
+            sums = overlap.take(members, axis=0)
+            sums += np.minimum(offered, asked[pivot]).take(positions, axis=0)
+            overlap[members] = sums
         return int(weights.sum() + weights[: self.posted].sum()) - 2 * overlap.T.astype(np.int32, order="C")
 
     def calibration(self) -> tuple[float, float]:
