@@ -4,7 +4,7 @@ Each pass hooks every node to its lowest neighbour, follows those hooks upward a
 every edge to where its two ends arrived. This is the connect, shortcut and alter scheme of Liu and
 Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). The number of passes
 follows the logarithm of a component's size and not the length of its chains. Neighbours are only
-ever reduced to their minimum, so a node may have any number of them.
+ever reduced to their minimum, and joins are broadcast or salted, so a node may have any number of them.
 """
 
 import itertools
@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.core.joins import as_lookup, is_small
+from tallyhall.core.joins import is_small, join_lookup
 from tallyhall.core.storage import materialize, scratch_folder
 
 _SHORTCUTS_PER_PASS = 3
@@ -45,25 +45,27 @@ def _contract(edges: DataFrame, scratch: str) -> DataFrame:
     """Links with the same components as the edges, but closer to their lowest nodes."""
     # There are no more pointers than edges.
     few_pointers = is_small(edges)
-
-    def prepared(pointers: DataFrame, name: str) -> DataFrame:
-        pointers = pointers.toDF("node", "target")
-        return F.broadcast(pointers) if few_pointers else as_lookup(pointers, f"{scratch}/{name}")
-
-    ancestors = edges.groupBy("high").agg(F.min("low").alias("low"))
-    parents = prepared(ancestors, "parents")
+    folders = (f"{scratch}/{number}" for number in itertools.count())
+
+    def stored(rows: DataFrame) -> DataFrame:
+        # A salted join reads its rows twice, which would double the work at every step of a chain.
+        return rows if few_pointers else materialize(rows, next(folders))
+
+    def follow(rows: DataFrame, end: str, pointers: DataFrame) -> DataFrame:
+        """Move one end of each row to the node that it points to, if it points anywhere."""
+        pointers = pointers.toDF(end, "target")
+        if few_pointers:
+            joined = rows.join(F.broadcast(pointers), end, "left")
+        else:
+            joined = join_lookup(rows, pointers, end, rows.columns, "left")
+        return joined.withColumn(end, F.coalesce("target", end)).select(*rows.columns)
+
+    ancestors = parents = stored(edges.groupBy("high").agg(F.min("low").alias("low")))
     for _ in range(_SHORTCUTS_PER_PASS):
-        ancestors = _follow(ancestors, "low", parents)
-    lifted = prepared(ancestors, "ancestors")
-    moved = _follow(_follow(edges.withColumn("origin", F.col("high")), "high", lifted), "low", lifted)
+        ancestors = stored(follow(ancestors, "low", parents))
+    lifted = stored(follow(edges.withColumn("origin", F.col("high")), "high", ancestors))
     # Each edge now joins two ancestors, and the node that it came from is tied to the first.
-    return moved.select("high", F.explode(F.array("low", "origin")))
-
-
-def _follow(rows: DataFrame, end: str, pointers: DataFrame) -> DataFrame:
-    """Move one end of each row to the node that it points to, if it points anywhere."""
-    joined = rows.join(pointers, F.col(end) == F.col("node"), "left")
-    return joined.withColumn(end, F.coalesce("target", end)).select(*rows.columns)
+    return follow(lifted, "low", ancestors).select("high", F.explode(F.array("low", "origin")))
 
 
 def _forms_stars(edges: DataFrame) -> bool:

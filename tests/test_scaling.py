@@ -14,6 +14,7 @@ from tallyhall.core.grouping import with_group_values, with_running_max
 from tallyhall.core.tables import KeyedLayout, KeyedTable
 from tallyhall.functions.times import parse_instant
 from tallyhall.operators import counts, integrity, updates, validation
+from tallyhall.operators.components import connected_components
 from tallyhall.plans import sql
 from tallyhall.plans.catalog import all_plans
 from tallyhall.schemas import LONG, VALID_TOPIC, VOTE, struct
@@ -104,6 +105,18 @@ def test_no_task_of_an_audit_receives_a_whole_hot_key(spark, folder, configure,
     assert 0 < max(reads) < 1500
 
 
+def test_no_task_receives_all_links_of_a_hub(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "16")
+    links = spark.range(9000).selectExpr("id", "4500L AS hub")
+    with shuffle_reads(spark) as reads:
+        found = connected_components(links)
+    assert_rows(found.groupBy("component").count(), [(0, 9000)])
+    assert 0 < max(reads) < 3000
+
+
 def test_rules_and_columns_reach_the_parquet_scan(spark, small_dataset, explain):
     plan = explain(all_plans()["turnout_by_department"](spark, small_dataset))
     assert "EqualTo(signature_ok,true)" in plan
