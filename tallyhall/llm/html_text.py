@@ -10,11 +10,12 @@ Markup that declares an element to be page furniture rules its paths out. The jo
 import math
 import re
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tallyhall.llm.tag_paths import BLOCKS, HEADINGS, Block, TagPath, read_page
+from tallyhall.llm.tag_paths import BLOCKS, HEADINGS, Block, TagPath, read_page, text_of
 from tallyhall.llm.text import text_function
 
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
@@ -25,6 +26,7 @@ _FURNITURE_NAMES = frozenset(
     "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _PROSE_TAGS = frozenset("blockquote dl figure ol p pre table ul".split())
 _PART_TAGS = HEADINGS | frozenset("caption dd dt figcaption hgroup li tbody td tfoot th thead tr".split())
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？।؟،]")
@@ -61,7 +63,9 @@ def with_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.4)
 def extract(html: str, threshold: float = 0.4) -> str:
     """The main text of one page."""
     paths, blocks = read_page(html)
-    furniture = _furniture(paths, blocks)
+    furniture = _furniture(paths, blocks, ("h1", "main"))
+    if not _leaves_a_body(paths, blocks, furniture):
+        furniture = _furniture(paths, blocks, ("h1", "h2", "main"))
     in_article = _article([path for path in paths if path not in furniture])
     blocks = [[(path, text) for path, text in block if path not in furniture] for block in blocks]
     blocks = _without_link_lists(paths, blocks)
@@ -69,8 +73,8 @@ def extract(html: str, threshold: float = 0.4) -> str:
     smoothed = _smooth(paths, features, in_article)
     scores = {path: math.prod(values) ** (1 / len(values)) for path, values in smoothed.items()}
     least = threshold * max((scores[path] for path in features), default=0)
-    texts = ("".join(text for path, text in block if scores[path] >= least).split() for block in blocks)
-    return "\n\n".join(" ".join(words) for words in texts if words)
+    texts = (text_of([(path, text) for path, text in block if scores[path] >= least]) for block in blocks)
+    return "\n\n".join(filter(None, texts))
 
 
 def _extract_all(pages: pa.Array, threshold: float) -> pa.Array:
@@ -107,7 +111,15 @@ def _article(paths: list[TagPath]) -> set[TagPath]:
     return _marked_below(paths, (titled - outer).__contains__ if titled else _is_article)
 
 
-def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
+def _leaves_a_body(paths: list[TagPath], blocks: list[Block], furniture: set[TagPath]) -> bool:
+    """Whether an article element, or any text besides headings and links, lies outside the furniture."""
+    if any(_is_article(path) for path in paths if path not in furniture):
+        return True
+    no_body = furniture | _marked_below(paths, lambda path: path.tag == "a" or path.tag in HEADINGS)
+    return any(text.strip() for block in blocks for path, text in block if path not in no_body)
+
+
+def _furniture(paths: list[TagPath], blocks: list[Block], headline_tags: tuple[str, ...]) -> set[TagPath]:
     length = dict.fromkeys(paths, 0)
     for block in blocks:
         for path, text in block:
@@ -115,24 +127,27 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
     for path in paths[:0:-1]:
         length[path.parent] += length[path]
     in_article, around_article = _marked_below(paths, _is_article), _marked_above(paths, _is_article)
-    around_headline = _marked_above(paths, lambda path: path.tag in ("h1", "main"))
+    around_headline = _marked_above(paths, lambda path: path.tag in headline_tags)
     in_code = _marked_below(paths, lambda path: path.tag in ("pre", "code"))
 
+    def heads_the_page(path: TagPath) -> bool:
+        return path not in in_article and _ARTICLE_NAMES.isdisjoint(path.names | path.parent.names)
+
     def is_furniture(path: TagPath) -> bool:
         # An element with the headline and most of the text wraps the layout, or was left unclosed.
         is_wrapper = path in around_headline and 2 * length[path] > length[paths[0]]
-        if path.tag in _FURNITURE_TAGS or path.tag == "header" and path not in in_article:
+        if path.tag in _FURNITURE_TAGS or path.tag == "header" and heads_the_page(path):
             return not (is_wrapper and path in around_article)
         if is_wrapper or path in in_code or path.tag in HEADINGS:
             return False
-        is_page_header = "header" in path.names and path not in in_article
+        is_page_header = "header" in path.names and heads_the_page(path)
         return path.tag == "form" or is_page_header or not _FURNITURE_NAMES.isdisjoint(path.names)
 
     return _marked_below(paths, is_furniture)
 
 
 def _without_link_lists(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
-    """Drop the blocks of those paths whose text, over the whole page, is mostly links."""
+    """Drop rows of bare links, and the blocks of those paths whose text, over the whole page, is mostly links."""
     in_link = _marked_below(paths, lambda path: path.tag == "a")
     holder, balance = {}, dict.fromkeys(paths, 0.0)
     for path in paths:
@@ -141,7 +156,16 @@ def _without_link_lists(paths: list[TagPath], blocks: list[Block]) -> list[Block
         for path, text in block:
             balance[holder[path]] += len(text.strip()) * ((path in in_link) - _MAX_LINK_SHARE)
     link_lists = {path for path in paths if balance[path] > 0 and path.tag != "h1"}
-    return [[(path, text) for path, text in block if holder[path] not in link_lists] for block in blocks]
+    worded = (block for block in blocks if not _is_row_of_links(block, in_link))
+    return [[(path, text) for path, text in block if holder[path] not in link_lists] for block in worded]
+
+
+def _is_row_of_links(block: Block, in_link: set[TagPath]) -> bool:
+    """Whether the block is several links with no word or punctuation between them."""
+    if sum(is_link for is_link, _ in groupby(path in in_link for path, _ in block)) < 2:
+        return False
+    rest = "".join(text for path, text in block if path not in in_link)
+    return not any(map(str.isalnum, rest)) and not _PUNCTUATION.search(rest)
 
 
 def _path_features(blocks: list[Block], in_article: set[TagPath]) -> dict[TagPath, tuple[float, ...]]:
@@ -175,7 +199,7 @@ def _kinship(path: TagPath, in_article: set[TagPath]) -> float:
         return 1.0
     if _is_article(path):
         return _ARTICLE_KINSHIP
-    if path in in_article:
+    if path in in_article or not _ARTICLE_NAMES.isdisjoint(path.parent.names):
         return _SECTION_KINSHIP
     return _PROSE_KINSHIP if path.tag in _PROSE_TAGS else _CONTAINER_KINSHIP
 

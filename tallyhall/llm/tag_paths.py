@@ -32,6 +32,13 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Subheadings that open the readers' comments or a list of other stories, in English, French, German and Spanish.
+_AFTERMATTER_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments|commentaires|kommentare|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|responses?|replies|reply)|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(eq=False)
 class TagPath:
@@ -47,6 +54,11 @@ class TagPath:
 Block = list[tuple[TagPath, str]]
 
 
+def text_of(block: Block) -> str:
+    """The words of a block, joined by single spaces."""
+    return " ".join("".join(text for _, text in block).split())
+
+
 def read_page(html: str) -> tuple[list[TagPath], list[Block]]:
     """All paths, parents first, and the blocks of visible text in page order."""
     reader = _Reader()
@@ -71,17 +83,29 @@ class _Reader(HTMLParser):
         self._end_implied(*_IMPLIED_ENDS.get(tag, ((), ())))
         if tag == "br":
             self.handle_data(" ")
-        elif tag not in _VOID and tag not in _IGNORED:
+        elif tag not in _VOID and tag not in _IGNORED and not self._is_heading_anchor(tag, attrs):
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(self._path_below(self._open[-1], tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
-        self._end_implied(HEADINGS if tag in HEADINGS else (tag,), ())
+        if tag not in HEADINGS:
+            self._end_implied((tag,), ())
+        elif self._innermost(HEADINGS):
+            heading = self.blocks[-1]
+            self._end_implied(HEADINGS, ())
+            if tag != "h1" and _AFTERMATTER_HEADING.fullmatch(text_of(heading)):
+                # The rest of the enclosing element is filed as if it had been marked up as comments.
+                heading.clear()
+                self.handle_starttag("aftermatter", [("class", "comments")])
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self.blocks[-1].append((self._open[-1], data))
 
+    def _is_heading_anchor(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether this is a link within a heading that leads to no other page."""
+        return tag == "a" and self._innermost(HEADINGS) > 0 and (dict(attrs).get("href") or "#").startswith("#")
+
     def _path_below(self, parent: TagPath, tag: str, attributes: dict[str, str | None]) -> TagPath:
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
         words = _NAME_WORD.findall(" ".join(label for label in labels if not _STATE_NAME.match(label)))

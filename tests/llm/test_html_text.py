@@ -31,12 +31,33 @@ ARTICLE = "\n\n".join(["Title", *BODY])
         f"<table><tr><td class=l>{LINKS}<td class=m><h1>Title</h1>{PARAGRAPHS}</table>",
         f"<main><article><h1>Title</h1>{PARAGRAPHS}</article><div class=z><article>{PARAGRAPHS}</article></div></main>",
         f"<nav>{LINKS}<article><h1>Title</h1>{PARAGRAPHS}</article>",
+        f"<div class='post comments-open'><h2>Title</h2>{PARAGRAPHS}</div><div class=sidebar><p>More, later.</div>",
+        f"<form><div class=menu>{LINKS}</div><div class=c><h2>Title</h2>{PARAGRAPHS}</div></form>",
+        f"<div class=post><header><h1>Title</h1></header>{PARAGRAPHS}</div>",
+        f"<div class=header>Site</div><div><div class=entry-header><h1>Title</h1></div>{PARAGRAPHS}</div>",
+        f"<div class=post><div class=entry-header><h1>Title</h1></div><div class=entry-content>{PARAGRAPHS}</div>",
+        f"<article><h1>Title</h1><section>{PARAGRAPHS}</section><section><h2>3 Comments</h2>{PARAGRAPHS}</article>",
+        f"<div><h1>Title</h1>{PARAGRAPHS}</div><div><h3>Kommentare (12)</h3>{PARAGRAPHS * 3}</div>",
+        f"<article><h2><a href=#top>Title</a></h2>{PARAGRAPHS}<h3><a href=/next>Next story</a></h3></article>",
+        f"<div><p><a href=/>Home</a> | <a href=/news>News</a><h1>Title</h1>{PARAGRAPHS}</div>",
     ],
 )
 def test_the_article_is_found_with_or_without_helpful_markup(page):
     assert extract(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=ad><h2>Sale</h2>{PARAGRAPHS}</div><article></article>",
+        f"<div class=comments>{PARAGRAPHS}</div>",
+        f"<div><h2>Comments</h2>{PARAGRAPHS}</div>",
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(page):
+    assert extract(page) == ""
+
+
 def test_short_blocks_and_inline_markup_stay_with_their_article():
     inner = "<p>Yes<h2>Part&nbsp;2</h2><ul><li>a &amp; b<li>c</ul><p>un<b>bro</b>ken<br>\n <a href=x>link</a> &#233;"
     wanted = "\n\n".join([*BODY, "Yes", "Part 2", "a & b", "c", "unbroken link é"])
