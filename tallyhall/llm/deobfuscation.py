@@ -1,10 +1,12 @@
 """Transducers that undo disguised characters, digits and separators, and remember the source offsets."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 # Cyrillic and Greek letters, dots and dashes that look like the ASCII character they are listed under.
 _LOOKALIKES = {
@@ -23,12 +25,22 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+
+# The English names of 10 to 19 and of the tens from 20.
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_NUMBERS = {
+    **_DIGITS,
+    **{name: str(number) for number, name in enumerate(_TEENS, 10)},
+    **{name: f"{digit}0" for digit, name in enumerate(_TENS, 2)},
+    "hundred": "00",
+}
 _TIMES = {"double": 2, "triple": 3}
 _EVERYDAY_WORDS = ("un", "oh", "null", "uno")
 
 _DOT = "dot|point|punkt|punto"
-_OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
-_NAMED_DIGIT = f"(?:{'|'.join(_DIGITS)})"
+_OPEN, _CLOSE = r"\s{0,3}[\[({<] ?", r" ?[\])}>]\s{0,3}"
+_NAMED_DIGIT = f"(?:{'|'.join(_NUMBERS)})"
 _SPOKEN_DIGIT = f"(?:(?:{'|'.join(_TIMES)}) )?{_NAMED_DIGIT}"
 
 # Top-level domains that are taken as such after a spoken or spaced dot.
@@ -84,7 +96,7 @@ class Transducer:
 
 
 def _plain_character(character: str) -> str:
-    if unicodedata.category(character) == "Cf":
+    if unicodedata.category(character) in ("Cf", "Me", "Mn"):
         return ""
     if character.isdigit():
         return str(unicodedata.digit(character))
@@ -95,9 +107,15 @@ def _plain_character(character: str) -> str:
 def _spoken_number(spoken: str) -> str:
     if spoken.lower() in _EVERYDAY_WORDS:
         return spoken
-    words = re.split("[ ,-]+", spoken.lower())
-    digits = (_DIGITS.get(word, ".") * _TIMES.get(last, 1) for last, word in zip(["", *words], words))
-    return "".join(digit for digit, word in zip(digits, words) if word not in _TIMES)
+    digits, open_zeros = [], 0
+    for last, word in pairwise(["", *re.split("[ ,-]+", spoken.lower())]):
+        said = "" if word in _TIMES else _NUMBERS.get(word, ".") * _TIMES.get(last, 1)
+        # In "one hundred ninety two", each of the last words fills the zeros of the one before.
+        if 0 < len(said) <= open_zeros and said[0] not in "0.":
+            del digits[-len(said) :]
+        digits += said
+        open_zeros = 2 if word == "hundred" else int(word in _TENS)
+    return "".join(digits)
 
 
 def _digits_for_letters(number: str) -> str:
@@ -105,13 +123,16 @@ def _digits_for_letters(number: str) -> str:
 
 
 CASCADE = (
+    Transducer(r"(&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);)", html.unescape),
     Transducer(r"([^\x00-\x7f\xc0-\xff])", _plain_character),
     Transducer(rf"\b({_SPOKEN_DIGIT}(?:(?:,? |-| (?:{_DOT}) ){_SPOKEN_DIGIT})*)\b", _spoken_number),
     Transducer(r"\b((?:[oil]+[0-9]|[0-9]+[oil])[0-9oil]*)\b", _digits_for_letters),
+    Transducer(r"\b((?:[a-z0-9._-] ){2,64}@(?: [a-z0-9.-]){4,255})\b", lambda spelled: spelled[::2]),
+    Transducer(r"\b([0-9]{4}(?:[./_][0-9]{4}){3})\b", lambda groups: re.sub("[./_]", " ", groups)),
     Transducer(r"\b(plus )[0-9]", "+"),
     Transducer(r"[0-9]( (?:dash|hyphen|-) )[0-9]", "-"),
-    Transducer(rf"({_OPEN}(?:{_DOT}|\.){_CLOSE}|_dot_|-dot-| (?:{_DOT}|\.) |&#0*46;)\w", "."),
-    Transducer(rf"({_OPEN}(?:at|@){_CLOSE}|_at_|-at-| (?:@|arroba|arobase) |&#0*64;|&commat;|%40)\w", "@"),
+    Transducer(rf"({_OPEN}(?:{_DOT}|\.){_CLOSE}|_dot_|-dot-| (?:{_DOT}|\.) )\w", "."),
+    Transducer(rf"({_OPEN}(?:at|@){_CLOSE}|_at_|-at-| (?:@|arroba|arobase) |@ |%40)\w", "@"),
     Transducer(r"( at )[a-z0-9-]+\.[a-z0-9]", "@"),
 )
 

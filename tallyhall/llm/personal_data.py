@@ -109,7 +109,7 @@ def _is_phone(match: str) -> bool:
 def _is_address(source: str, address: str) -> bool:
     """Tell a spoken address from prose such as "sold at example.com" or "look at the dot on it"."""
     local, _, domain = address.partition("@")
-    if re.search(r" (\w+|\.) \w", source) and domain.rpartition(".")[2].lower() not in COMMON_DOMAINS:
+    if re.search(r"( \w+| \.|\S@) \w", source) and domain.rpartition(".")[2].lower() not in COMMON_DOMAINS:
         return False
     return source != f"{local} at {domain}" or not local.rstrip(".").isalpha()
 

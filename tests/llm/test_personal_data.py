@@ -22,6 +22,15 @@ DISGUISES = [
     ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "a​nn@exam­ple.org"),
     ("email", "ann&#64;example&#46;org"),
+    ("email", "&#97;nn&#x40;example&period;org"),
+    ("email", "ann  [at]\n example  [dot]  org"),
+    ("email", "a n n @ e x a m p l e . o r g"),
+    ("email", "ann@ example.org"),
+    ("email", "a\u0332nn@exa\u0301mple.org"),
+    ("ip", "one hundred ninety two dot zero dot two dot seventeen"),
+    ("ip", "ten dot twenty dot two hundred five dot thirty-one"),
+    ("card", "4111.1111/1111_1111"),
+    ("phone", "plus forty-four twenty seventy-nine forty-six zero nine fifty double eight"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "192 point 0 point 2 point 17"),
@@ -86,6 +95,8 @@ def test_the_screen_lets_every_disguise_through(spark):
     [
         "It is sold at example.com today.",
         "Look at the dot on the map. At one point two of the three met at noon.",
+        "Twenty of the one hundred came at ten, and forty-two more at nineteen thirty.",
+        "Apples: 3@ 1.50 each.",
         "Un point de vue, un point final.",
         "Это обычный русский текст.",
     ],
@@ -96,7 +107,7 @@ def test_prose_is_left_alone(text):
 
 def test_odd_rows_long_runs_and_clashing_columns(spark):
     runs = ["a" * 300_000 + "@", "9" * 300_000, "a@" * 100_000, "+1" + " " * 300_000, "9" * 9000 + ".1.1.1"]
-    rows = odd_rows() + list(enumerate(runs))
+    rows = odd_rows() + list(enumerate([*runs, "a " * 100_000, "twenty one " * 30_000]))
     found = with_personal_data(table(spark, rows).withColumn("spans", F.lit("old")))
     wanted = [(doc_id, [], text or "") for doc_id, text in rows]
     assert in_order(found.select("doc_id", "spans", "redacted").collect()) == in_order(wanted)
