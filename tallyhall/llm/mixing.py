@@ -118,7 +118,11 @@ def tempered_targets(
 
 
 def with_selection(docs: DataFrame, mixture: Mixture, seed: int = 0, drawn_by=("doc_id", "text")) -> DataFrame:
-    """Add ``probability`` and ``selected`` to every row, replacing any columns of those names."""
+    """Add ``probability`` and ``selected`` to every row, replacing any columns of those names.
+
+    Null is a value of its own in every dimension and in the draw. Rows of one cell have the same probability,
+    whether their texts are empty or long. Repeated rows stay and share their fate, and no rows give none.
+    """
     return docs.withColumns({"probability": mixture.probability(), "selected": mixture.selects(seed, drawn_by)})
 
 
