@@ -5,10 +5,14 @@ stage before it kept. All but the last return the columns of ``documents`` and d
 nulls, repeated rows and ties as its operator does, and gives no rows for none.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.core.storage import materialize, scratch_folder
+from tallyhall.core.session import build_session
+from tallyhall.core.storage import exists, materialize, rename, scratch_folder
 from tallyhall.llm import line_templates, quality, queries, simhash
 from tallyhall.llm.queries import DOCUMENT_COLUMNS
 from tallyhall.llm.text import NON_SPACE
@@ -59,11 +63,40 @@ STAGES = [
 ]
 
 
+def build(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Apply all stages to the corpus's documents, and keep each result in ``out_dir`` under its stage's name.
+
+    The placements of the last stage refer to the texts of the one before it. A result appears only once it
+    is whole, and one that is there is reused, so a second call goes on where a failed one stopped. A changed
+    corpus therefore needs a new ``out_dir``.
+    """
+    docs, results = queries.read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        path = f"{out_dir}/{name}"
+        if not exists(spark, path):
+            with scratch_folder(spark, "_writing", out_dir) as scratch:
+                stage(spark, docs, sf_dir).write.parquet(f"{scratch}/{name}")
+                rename(spark, f"{scratch}/{name}", path)
+        docs = results[name] = spark.read.parquet(path)
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each result is written to the shared folder and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
+    """The result of the last stage alone. The others are written to the shared folder, reread and removed."""
     with scratch_folder(spark, "corpus") as scratch:
-        for name, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir), f"{scratch}/{name}")
-        return materialize(last(spark, docs, sf_dir))
+        *_, placements = build(spark, sf_dir, scratch).values()
+        return materialize(placements)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a training corpus from the command line, and print the rows that each stage gave."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="folder for the result of every stage; finished stages are reused")
+    options = parser.parse_args(arguments)
+    for name, rows in build(build_session("corpus-pipeline"), options.corpus, options.out).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
