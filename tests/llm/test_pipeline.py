@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,3 +40,22 @@ def test_the_corpus_ends_up_as_a_sample_of_its_good_documents(spark, medium_data
     placed = {row.doc_id for row in corpus_pipeline.run(spark, medium_dataset).collect()}
     good = {row.doc_id for row in queries.quality_verdicts(spark, medium_dataset).where("kept").collect()}
     assert placed < good and 0.3 < len(placed) / len(good) < 0.6
+
+
+def test_a_failed_build_keeps_its_finished_stages_and_the_command_goes_on_from_them(
+    spark, small_dataset, tmp_path, monkeypatch, capsys
+):
+    def keep_three(spark, docs, sf_dir):
+        return docs.orderBy("doc_id").limit(3)
+
+    def fail(spark, docs, sf_dir):
+        return docs.select(F.raise_error(F.col("doc_id").cast("string")).cast("long").alias("doc_id"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_three), ("second", fail)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.build(spark, small_dataset, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", keep_three)])
+    corpus_pipeline.main([small_dataset, str(tmp_path)])
+    assert capsys.readouterr().out == "first: 3 rows\nsecond: 3 rows\n"
