@@ -7,12 +7,13 @@ wildcards too. Counting instead of clustering line by line makes the result inde
 whose template recurs across documents are dropped.
 
 The tree is a grouping key, not a structure in memory. Only the lines of leaves that recur are split into
-tokens, and every join to a count is broadcast behind a size check or salted.
+tokens, by the task that receives their leaf; single tokens are shuffled only for a leaf that is too large for
+one task. Every join to a count is broadcast behind a size check or salted.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.core.joins import join_lookup
@@ -32,13 +33,15 @@ class TemplateTree:
 
     Lines with fewer than ``min_tokens`` tokens recur by chance and are left alone, as are lines that have
     only wildcards. At least ``similarity`` of a line's tokens must recur in its leaf. A template recurs
-    if ``min_documents`` different texts have it, so exact copies of a document count once.
+    if ``min_documents`` different texts have it, so exact copies of a document count once. A leaf whose
+    distinct lines exceed ``leaf_bytes`` is counted by many tasks, which does not change the result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_tokens: int = 3
     min_documents: int = 5
+    leaf_bytes: int = 8 << 20
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -111,18 +114,14 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _templates(shapes: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:
     """The ``template`` of each distinct masked line that is similar enough to the rest of its leaf."""
-    tokens = shapes.select("shape", "leaf", "documents", F.split("masked", " ").alias("tokens"))
-    hashed = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
-    fields = tokens.select("shape", "documents", F.posexplode(hashed).alias("position", "field"))
-    supports = fields.groupBy("field").agg(F.sum("documents").alias("support"))
-    supports = materialize(supports.where(F.col("support") >= tree.min_documents), f"{folder}/supports")
-    supported = join_lookup(fields, supports, "field", ["shape"]).groupBy("shape")
-    supported = supported.agg(F.sort_array(F.collect_list(F.struct("support", "position")), asc=False).alias("fields"))
-
-    needed = F.greatest(F.ceil(F.size("tokens") * tree.similarity - 1e-9), F.lit(1)).cast("int")
-    similar = tokens.join(supported, "shape").where(F.size("fields") >= needed)
+    needed = F.greatest(F.ceil(F.col("length") * tree.similarity - 1e-9), F.lit(1)).cast("int")
+    similar = _supported_fields(shapes, tree, folder).where(F.size("fields") >= needed)
     similar = similar.withColumn("typical", evaluated_once(F.element_at("fields", needed)["support"]))
-    constants = F.filter("fields", lambda field: 2 * field["support"] > F.col("typical"))["position"]
+    positions = F.filter("fields", lambda field: 2 * field["support"] > F.col("typical"))["position"]
+    similar = shapes.join(similar.select("shape", positions.alias("constants")).hint("merge"), "shape")
+    similar = similar.withColumn("tokens", evaluated_once(F.split("masked", " ")))
+
+    constants = F.col("constants")
     variables = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), constants)
     parts = F.concat(
         F.transform(constants, lambda position: _part(position, F.col("tokens")[position])),
@@ -133,6 +132,34 @@ def _templates(shapes: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:
     return worded.select("shape", F.array_join("tokens", " ").alias("template"))
 
 
+def _supported_fields(shapes: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:
+    """Each shape's ``length``, and the support and position of the ``fields`` that recur, best supported first."""
+    recurs = F.col("support") >= tree.min_documents
+    listed = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False).alias("fields")
+    sizes = shapes.groupBy("leaf").agg(F.sum(F.octet_length("masked")).alias("bytes"))
+    crowded = materialize(sizes.where(F.col("bytes") > tree.leaf_bytes).select("leaf"), f"{folder}/crowded")
+
+    # The window and the last grouping include the leaf, so they need no shuffle beyond this one of lines.
+    gathered = _fields(join_lookup(shapes, crowded, "leaf", ["shape"], "anti").repartition("leaf"))
+    gathered = gathered.withColumn("support", F.sum("documents").over(Window.partitionBy("field", "leaf")))
+    supported = gathered.where(recurs).groupBy("shape", "leaf", "length").agg(listed)
+    if crowded.isEmpty():
+        return supported
+
+    spread = _fields(join_lookup(shapes, crowded, "leaf", ["shape"], "semi"))
+    supports = spread.groupBy("field").agg(F.sum("documents").alias("support")).where(recurs)
+    spread = join_lookup(spread, materialize(supports, f"{folder}/supports"), "field", ["shape"])
+    return supported.union(spread.groupBy("shape", "leaf", "length").agg(listed))
+
+
+def _fields(shapes: DataFrame) -> DataFrame:
+    """One row per token, as a hash of its leaf, position and text."""
+    tokens = shapes.withColumn("tokens", evaluated_once(F.split("masked", " ")))
+    hashed = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
+    measured = tokens.withColumn("length", F.size("tokens"))
+    return measured.select("shape", "leaf", "length", "documents", F.posexplode(hashed).alias("position", "field"))
+
+
 def _part(position: Column, token: Column) -> Column:
     return F.struct(position.alias("position"), token.alias("token"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.core import joins
 from tallyhall.llm import queries
-from tallyhall.llm.line_templates import drop_recurring_lines, recurring_lines
+from tallyhall.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.corpus import in_order, odd_rows, prose, table, words_of
 
 NAMES = "Ana Bo Cy Di Ed Flo Gus Hal".split()
@@ -82,6 +82,14 @@ def test_copies_and_repeats_within_a_text_do_not_recur_and_the_first_holder_can_
     assert sorted(row.doc_id for row in cut.collect()) == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize(("leaf_bytes", "broadcast_limit"), [(0, -1), (400, joins.BROADCAST_LIMIT_BYTES)])
+def test_crowded_leaves_give_the_same_templates(spark, monkeypatch, leaf_bytes, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    rows = [(number, page(number)[0]) for number in range(8)]
+    cut = drop_recurring_lines(table(spark, rows), TemplateTree(leaf_bytes=leaf_bytes))
+    assert in_order(cut.collect()) == in_order(brute_force(rows))
+
+
 def test_no_rows_give_none(spark):
     assert drop_recurring_lines(table(spark, [])).collect() == []
 
