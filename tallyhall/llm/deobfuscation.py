@@ -42,6 +42,10 @@ _DOT = "dot|point|punkt|punto"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<] ?", r" ?[\])}>]\s{0,3}"
 _NAMED_DIGIT = f"(?:{'|'.join(_NUMBERS)})"
 _SPOKEN_DIGIT = f"(?:(?:{'|'.join(_TIMES)}) )?{_NAMED_DIGIT}"
+_PAUSE = f"(?:,? |-| (?:{_DOT}) )"
+
+# The Latin letters beyond ASCII.
+_ACCENTED = "À-ÖØ-öø-ž"
 
 # Top-level domains that are taken as such after a spoken or spaced dot.
 COMMON_DOMAINS = (
@@ -109,7 +113,8 @@ def _spoken_number(spoken: str) -> str:
         return spoken
     digits, open_zeros = [], 0
     for last, word in pairwise(["", *re.split("[ ,-]+", spoken.lower())]):
-        said = "" if word in _TIMES else _NUMBERS.get(word, ".") * _TIMES.get(last, 1)
+        written = word if word.isdigit() else _NUMBERS.get(word, ".")
+        said = "" if word in _TIMES else written * _TIMES.get(last, 1)
         # In "one hundred ninety two", each of the last words fills the zeros of the one before.
         if 0 < len(said) <= open_zeros and said[0] not in "0.":
             del digits[-len(said) :]
@@ -122,25 +127,37 @@ def _digits_for_letters(number: str) -> str:
     return number.translate(str.maketrans("OoIl", "0011"))
 
 
+def _unaccented(word: str) -> str:
+    """As many ASCII characters; "x" stands for a letter such as "ß" that has no base letter."""
+    bases = (unicodedata.normalize("NFD", character)[0] for character in word)
+    return "".join(base if base.isascii() else "x" for base in bases)
+
+
 CASCADE = (
     Transducer(r"(&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);)", html.unescape),
     Transducer(r"([^\x00-\x7f\xc0-\xff])", _plain_character),
-    Transducer(rf"\b({_SPOKEN_DIGIT}(?:(?:,? |-| (?:{_DOT}) ){_SPOKEN_DIGIT})*)\b", _spoken_number),
+    Transducer(rf"\b({_SPOKEN_DIGIT}(?:{_PAUSE}(?:[0-9]{_PAUSE})*{_SPOKEN_DIGIT})*)\b", _spoken_number),
     Transducer(r"\b((?:[oil]+[0-9]|[0-9]+[oil])[0-9oil]*)\b", _digits_for_letters),
     Transducer(r"\b((?:[a-z0-9._-] ){2,64}@(?: [a-z0-9.-]){4,255})\b", lambda spelled: spelled[::2]),
     Transducer(r"\b([0-9]{4}(?:[./_][0-9]{4}){3})\b", lambda groups: re.sub("[./_]", " ", groups)),
-    Transducer(r"\b(plus )[0-9]", "+"),
+    Transducer(r"(\bplus |\+ |\(\+\) ?)[0-9]", "+"),
     Transducer(r"[0-9]( (?:dash|hyphen|-) )[0-9]", "-"),
     Transducer(rf"({_OPEN}(?:{_DOT}|\.){_CLOSE}|_dot_|-dot-| (?:{_DOT}|\.) )\w", "."),
-    Transducer(rf"({_OPEN}(?:at|@){_CLOSE}|_at_|-at-| (?:@|arroba|arobase) |@ |%40)\w", "@"),
+    Transducer(rf"({_OPEN}(?:at|@){_CLOSE}|_at_|-at-| (?:@|arroba|arobase) |@ | @|%40)\w", "@"),
     Transducer(r"( at )[a-z0-9-]+\.[a-z0-9]", "@"),
 )
 
+# These follow the cascade. They act only beside an @, so a text needs no screening for them.
+_ADDRESS_FOLDS = (
+    Transducer(rf"([{_ACCENTED}][\w{_ACCENTED}.%+-]{{0,63}})@", _unaccented),
+    Transducer(rf"@([\w.-]*[{_ACCENTED}][\w{_ACCENTED}.-]*)", _unaccented),
+)
+
 
 def normalise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
     """The text after the whole cascade, and a function that maps its spans back to the source."""
     trail = []
-    for transducer in CASCADE:
+    for transducer in CASCADE + _ADDRESS_FOLDS:
         text, edits = transducer.apply(text)
         trail.append(edits)
 

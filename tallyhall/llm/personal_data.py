@@ -28,6 +28,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SCREEN = "|".join(["(?i)[0-9@]", *(transducer.pattern for transducer in CASCADE)])
 
+# What tells an address from a web site in prose: a mail provider, the words before it, and its local part.
+_MAIL_PROVIDERS = frozenset("aol gmail gmx googlemail hotmail icloud outlook proton protonmail yahoo yandex".split())
+_MAIL_CUE = re.compile(r"\b(?:e-?mail|mail|contact|write)(?: to| is)?:? \Z", re.IGNORECASE)
+_FUNCTION_WORDS = frozenset("a an and as at by for from her him in is it like me of on or the them to us with".split())
+_ADDEND = re.compile(r"[0-9] \Z")
+_CONTEXT_CHARACTERS = 16
+
 
 def personal_data_spans(text: Column | str) -> Column:
     """The spans of a text in code points, end exclusive, by kind as in ``KINDS`` and then by start.
@@ -65,7 +72,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     if normalised != text:
         for kind, start, end in _detect(normalised):
             first, beyond = source_span(start, end)
-            if kind != "email" or _is_address(text[first:beyond], normalised[start:end]):
+            before = text[max(first - _CONTEXT_CHARACTERS, 0) : first]
+            if _is_disguise(kind, before, text[first:beyond], normalised[start:end]):
                 found.add((kind, first, beyond))
     ordered = sorted(found, key=lambda span: (KINDS.index(span[0]), *span[1:]))
     return [(*span, span not in plain) for span in ordered]
@@ -106,12 +114,25 @@ def _is_phone(match: str) -> bool:
     return 9 <= sum(map(str.isdigit, match)) <= 15
 
 
-def _is_address(source: str, address: str) -> bool:
+def _is_disguise(kind: str, before: str, source: str, identifier: str) -> bool:
+    """Whether the ``source`` of a normalised match stands for an identifier, and is not prose or a sum."""
+    if kind == "email":
+        return _is_address(before, source, identifier)
+    return not (source.startswith("+ ") and _ADDEND.search(before))
+
+
+def _is_address(before: str, source: str, address: str) -> bool:
     """Tell a spoken address from prose such as "sold at example.com" or "look at the dot on it"."""
     local, _, domain = address.partition("@")
-    if re.search(r"( \w+| \.|\S@) \w", source) and domain.rpartition(".")[2].lower() not in COMMON_DOMAINS:
+    if re.search(r"( \w+| \.|\S@) \w| @\w", source) and domain.rpartition(".")[2].lower() not in COMMON_DOMAINS:
         return False
-    return source != f"{local} at {domain}" or not local.rstrip(".").isalpha()
+    could_be_name = local.lower() not in _FUNCTION_WORDS and not local.endswith(".")
+    if re.search(r" @\w", source):
+        return could_be_name
+    if re.fullmatch(r"\S+ at [\w-]+(\.[\w-]+)+", source):
+        announced = domain.partition(".")[0].lower() in _MAIL_PROVIDERS or bool(_MAIL_CUE.search(before))
+        return not local.rstrip(".").isalpha() or could_be_name and announced
+    return True
 
 
 def _redact(text: str, spans: list[tuple[str, int, int, bool]]) -> str:

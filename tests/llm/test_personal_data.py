@@ -26,6 +26,13 @@ DISGUISES = [
     ("email", "ann  [at]\n example  [dot]  org"),
     ("email", "a n n @ e x a m p l e . o r g"),
     ("email", "ann@ example.org"),
+    ("email", "ann @example.org"),
+    ("email", "ann at gmail.example.com"),
+    ("email", "jörg.weiß@example.org"),
+    ("email", "zoë [at] bücher.example.org"),
+    ("ip", "one 9 two dot zero dot 2 dot one seven"),
+    ("phone", "+ 44 20 7946 0958"),
+    ("phone", "(+) 44 20 7946 0958"),
     ("email", "a\u0332nn@exa\u0301mple.org"),
     ("ip", "one hundred ninety two dot zero dot two dot seventeen"),
     ("ip", "ten dot twenty dot two hundred five dot thirty-one"),
@@ -90,6 +97,12 @@ def test_the_screen_lets_every_disguise_through(spark):
     assert all(row.spans and list(map(tuple, row.spans)) == find_spans(row.text) for row in found)
 
 
+@pytest.mark.parametrize("cue", ["Write to ", "E-mail: ", "Please contact ", "My email is "])
+def test_the_words_before_it_tell_an_address_from_a_web_site(cue):
+    text = f"{cue}ann at example.com"
+    assert find_spans(text) == [("email", len(cue), len(text), True)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -97,6 +110,9 @@ def test_the_screen_lets_every_disguise_through(spark):
         "Look at the dot on the map. At one point two of the three met at noon.",
         "Twenty of the one hundred came at ten, and forty-two more at nineteen thirty.",
         "Apples: 3@ 1.50 each.",
+        "Contact us at example.com or meet in the café at example.org.",
+        "Addresses end in @example.com. Thanks @ann.lee for that.",
+        "The sum 7 + 123456789 is even.",
         "Un point de vue, un point final.",
         "Это обычный русский текст.",
     ],
@@ -107,7 +123,7 @@ def test_prose_is_left_alone(text):
 
 def test_odd_rows_long_runs_and_clashing_columns(spark):
     runs = ["a" * 300_000 + "@", "9" * 300_000, "a@" * 100_000, "+1" + " " * 300_000, "9" * 9000 + ".1.1.1"]
-    rows = odd_rows() + list(enumerate([*runs, "a " * 100_000, "twenty one " * 30_000]))
+    rows = odd_rows() + list(enumerate([*runs, "a " * 100_000, "twenty one " * 30_000, "é" * 100_000 + "@"]))
     found = with_personal_data(table(spark, rows).withColumn("spans", F.lit("old")))
     wanted = [(doc_id, [], text or "") for doc_id, text in rows]
     assert in_order(found.select("doc_id", "spans", "redacted").collect()) == in_order(wanted)
