@@ -15,7 +15,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tallyhall.llm.tag_paths import BLOCKS, HEADINGS, Block, TagPath, read_page, text_of
+from tallyhall.llm.tag_paths import BLOCKS, HEADED_CELL, HEADINGS, Block, TagPath, read_page, text_of
 from tallyhall.llm.text import text_function
 
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
@@ -188,13 +188,17 @@ def _path_features(blocks: list[Block], in_article: set[TagPath]) -> dict[TagPat
 def _smooth(paths: list[TagPath], features: dict, in_article: set[TagPath]) -> dict[TagPath, tuple[float, ...]]:
     """Give each path the best value of any path, reduced by every step in the path tree between them."""
     smoothed = {path: features.get(path, (0, 0, 0, 0)) for path in paths}
-    steps = [(path, path.parent, _kinship(path, in_article)) for path in paths[1:]]
+    longest = max(features, key=features.get, default=None)
+    around_body = _marked_above(paths, lambda path: path is longest)
+    steps = [(path, path.parent, _kinship(path, in_article, around_body)) for path in paths[1:]]
     for source, target, kinship in [*reversed(steps), *((up, down, kinship) for down, up, kinship in steps)]:
         smoothed[target] = tuple(map(max, smoothed[target], _scaled(smoothed[source], kinship)))
     return smoothed
 
 
-def _kinship(path: TagPath, in_article: set[TagPath]) -> float:
+def _kinship(path: TagPath, in_article: set[TagPath], around_body: set[TagPath]) -> float:
+    if path.tag == HEADED_CELL and path in around_body:
+        return _ARTICLE_KINSHIP
     if path.tag not in BLOCKS or path.tag in _PART_TAGS:
         return 1.0
     if _is_article(path):

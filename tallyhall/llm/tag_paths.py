@@ -6,6 +6,9 @@ from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# The step that sets a table cell with a headline apart from the other cells, which have the same tags.
+HEADED_CELL = "headed cell"
+
 # HTML elements that start a new block of text, that have no content, and that are never shown as text.
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -81,6 +84,8 @@ class _Reader(HTMLParser):
             self._end_implied(("p",), ())
             self._end_block()
         self._end_implied(*_IMPLIED_ENDS.get(tag, ((), ())))
+        if tag == "h1" and self._open[-1].tag == "td":
+            self.handle_starttag(HEADED_CELL, [])
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID and tag not in _IGNORED and not self._is_heading_anchor(tag, attrs):

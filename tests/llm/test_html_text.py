@@ -30,6 +30,8 @@ ARTICLE = "\n\n".join(["Title", *BODY])
         f"<head><title>T</title><body><h1>Title</h2><script>'<p>'</script><p hidden>No.</p>{PARAGRAPHS}<!-- <p>x -->",
         f"<table><tr><td class=l>{LINKS}<td class=m><h1>Title</h1>{PARAGRAPHS}</table>",
         f"<main><article><h1>Title</h1>{PARAGRAPHS}</article><div class=z><article>{PARAGRAPHS}</article></div></main>",
+        f"<table><tr><td>Welcome, reader!<tr><td><h1>Title</h1>{PARAGRAPHS}<td>Sale.<tr><td><p>Rights kept.</table>",
+        f"<table><tr><td><h1>Title</h1><tr><td>{PARAGRAPHS}</table>",
         f"<nav>{LINKS}<article><h1>Title</h1>{PARAGRAPHS}</article>",
         f"<div class='post comments-open'><h2>Title</h2>{PARAGRAPHS}</div><div class=sidebar><p>More, later.</div>",
         f"<form><div class=menu>{LINKS}</div><div class=c><h2>Title</h2>{PARAGRAPHS}</div></form>",
