@@ -14,7 +14,7 @@ offset, so nothing is missed. Documents are dealt into *shards* and anchors, by
 Hashes only route and rule out; every match is decided on the bytes. Texts are shuffled once, and all
 three visits to a shard read that shuffle. A shard sends a passage once however many of its documents
 have it. An anchor that is too common for one bucket is replaced by the suffixes of all its windows,
-which spread by their whole content.
+which spread by their whole content. A row that is repeated often enough to swell a shard travels as a count.
 """
 
 import math
@@ -24,9 +24,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.core.joins import flag_possible_matches
+from tallyhall.core.storage import materialize, scratch_folder
 from tallyhall.functions.basics import total
 from tallyhall.llm import arrays
 from tallyhall.llm.arrays import compressed, decompressed, packed, unpacked
@@ -35,6 +37,7 @@ from tallyhall.llm.suffix_merge import common_prefixes, merge_runs, sort_order,
 _SHARD_BYTES = (8 << 20, 64 << 20)
 _TEXT_BYTES_PER_RUN = 4096
 _ROW_BYTES = 64
+_SWELLING_SHARE = 0.25
 _MAX_REACH = 22
 _PLACE_BITS = 16
 _WINDOWS_AT_ONCE = 1 << (_PLACE_BITS - 1)
@@ -48,7 +51,7 @@ _RUNS = (
     "offsets binary, positions binary, doc_ids binary, repeats binary"
 )
 _REPEATS = "shard long, repeats binary"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, copies long"
 
 
 def remove_repeated_passages(
@@ -58,8 +61,8 @@ def remove_repeated_passages(
 
     Gives, per row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (byte offsets, end exclusive)
     and the ``kept`` bytes, which need not be valid UTF-8. Null counts as empty text. Rows with the same
-    id take nothing from each other, and a row with a null id neither loses nor takes anything. Other
-    columns are ignored, and no rows give none.
+    id take nothing from each other, and a row with a null id neither loses nor takes anything. Repeated
+    rows stay, however many they are. Other columns are ignored, and no rows give none.
 
     A task holds about ``shard_bytes`` of text, or one longer document, and needs some ten times that in
     memory. An anchor in more than ``crowd`` documents is spread over all buckets. Neither setting changes
@@ -68,14 +71,12 @@ def remove_repeated_passages(
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     )
-    size = texts.agg(total(F.octet_length("text") + _ROW_BYTES)).first()[0]
-    # Every shard sends every bucket a run. Shards that grow with the root of the corpus keep those long.
-    shard_bytes = shard_bytes or np.clip(math.isqrt(size * _TEXT_BYTES_PER_RUN), *_SHARD_BYTES)
-    parts = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt, parts = deal_into_shards(texts, shard_bytes)
     steps = _Steps(min_bytes, parts, crowd)
 
     def shards():
-        return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))).groupBy("shard")
+        # Fresh column identities let a shard be cogrouped with messages that derive from it.
+        return dealt.toDF(*dealt.columns).groupBy("shard")
 
     def at_buckets(messages: DataFrame, step, schema: str) -> DataFrame:
         return messages.groupBy("bucket").applyInArrow(lambda received: step(received), schema)
@@ -88,7 +89,44 @@ def remove_repeated_passages(
     shared = at_buckets(announced, steps.find_shared, _SHARED)
     runs = at_shards(shared, steps.sort_suffixes, _RUNS)
     repeats = at_buckets(runs, steps.merge_suffixes, _REPEATS)
-    return at_shards(repeats, steps.cut_repeats, _RESULT)
+    cut = at_shards(repeats, steps.cut_repeats, _RESULT)
+    return cut.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def deal_into_shards(texts: DataFrame, shard_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """Rows of ``doc_id`` and ``text`` with their ``shard`` and the ``copies`` they stand for, and the shard count."""
+    spark = texts.sparkSession
+    hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    weights = hashed.groupBy("row_hash").agg(F.count("*").alias("rows"), F.sum(_row_bytes()).alias("bytes"))
+    with scratch_folder(spark, "passages") as scratch:
+        weights = materialize(weights, f"{scratch}/weights")
+        size = weights.agg(total(F.col("bytes"))).first()[0]
+        # Every shard sends every bucket a run. Shards that grow with the root of the corpus keep those long.
+        shard_bytes = shard_bytes or int(np.clip(math.isqrt(size * _TEXT_BYTES_PER_RUN), *_SHARD_BYTES))
+        swells = (F.col("rows") > 1) & (F.col("bytes") > _SWELLING_SHARE * shard_bytes)
+        swelling = materialize(weights.where(swells).select("row_hash"))
+    parts = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
+    shard = F.pmod("row_hash", F.lit(parts)).alias("shard")
+    return _with_copies(hashed, swelling, shard_bytes).select("doc_id", "text", "copies", shard), parts
+
+
+def _with_copies(rows: DataFrame, swelling: DataFrame, shard_bytes: int) -> DataFrame:
+    """Reduce each swelling row to one per shard's worth of ``copies``, so that many tasks write its results."""
+    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    if swelling.isEmpty():
+        return single
+    flagged = flag_possible_matches(single, swelling, "swells")
+    counted = flagged.where("swells").groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+    portion = F.ceil(shard_bytes / _row_bytes())
+    portions = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, portion)))
+    portions = portions.withColumns(
+        {"copies": F.least(portion, F.col("rows") - F.col("first")), "row_hash": F.xxhash64("row_hash", "first")}
+    )
+    return flagged.where("NOT swells").select(*single.columns).union(portions.select(*single.columns))
+
+
+def _row_bytes() -> Column:
+    return F.octet_length("text") + _ROW_BYTES
 
 
 class _Shard:
@@ -97,7 +135,7 @@ class _Shard:
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
-        self.doc_ids = rows["doc_id"]
+        self.doc_ids, self.copies = rows["doc_id"], rows["copies"]
         self.data, self.bounds = arrays.to_bytes(rows["text"])
         self._named = self.doc_ids.drop_null().to_numpy()
         self.named_bytes = self.bounds[len(self._named)]
@@ -234,6 +272,7 @@ class _Steps:
                 "n_bytes": np.diff(shard.bounds),
                 "spans": pa.ListArray.from_arrays(span_bounds.astype(np.int32), listed),
                 "kept": packed(kept, shard.bounds - arrays.bounds_of(ends - starts)[span_bounds]),
+                "copies": shard.copies,
             }
         )
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhall.llm import arrays, queries
-from tallyhall.llm.suffix_dedup import remove_repeated_passages
+from tallyhall.llm.suffix_dedup import deal_into_shards, remove_repeated_passages
 from tallyhall.llm.suffix_merge import common_prefixes, merge_runs, tail_mask
 from tests.llm.corpus import in_order, odd_rows, prose, table
 
@@ -74,6 +74,18 @@ def test_odd_rows_limits_and_clashing_columns(spark):
     assert removed(table(spark, [])) == []
 
 
+def test_no_shard_receives_a_whole_crowd_of_repeated_rows(spark):
+    common = prose("common", 30)
+    rows = [(number, prose(number, 30)) for number in range(300)] + [(-1, common[:70]), (999, common)]
+    rows += [(500, common)] * 400 + [(None, None)] * 400
+    docs = table(spark, rows)
+    dealt = deal_into_shards(docs.fillna(""), 10_000)[0].collect()
+    portions = [row for row in dealt if row.doc_id == 500]
+    assert sum(row.copies for row in dealt) == len(rows)
+    assert len(portions) < 20 and len({row.shard for row in portions}) > 3
+    assert removed(docs, 50, 10_000) == in_order(brute_force(rows))
+
+
 def test_the_corpus_matches_brute_force_and_is_shuffled_once(spark, small_dataset):
     docs = queries.read_table(spark, small_dataset, "documents").select("doc_id", "text").collect()
     wanted = [
