@@ -31,17 +31,19 @@ _VARIABLE_TOKEN = rf"(?<!{NON_SPACE}){NON_SPACE}*?(?:{_VARIABLE_MARK}){NON_SPACE
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    Lines with fewer than ``min_tokens`` tokens recur by chance and are left alone, as are lines that have
-    only wildcards. At least ``similarity`` of a line's tokens must recur in its leaf. A template recurs
-    if ``min_documents`` different texts have it, so exact copies of a document count once. A leaf whose
-    distinct lines exceed ``leaf_bytes`` is counted by many tasks, which does not change the result.
+    Blank lines and lines that have only wildcards are left alone. At least ``similarity`` of a line's tokens
+    must recur in its leaf. A template recurs if ``min_documents`` different texts have it, so exact copies of
+    a document count once. One of at most ``short_tokens`` tokens, such as "Yes.", repeats by chance more
+    easily, and must also reach the higher ``min_short_documents``. A leaf whose distinct lines exceed
+    ``leaf_bytes`` is counted by many tasks, which does not change the result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
-    min_tokens: int = 3
+    short_tokens: int = 2
     min_documents: int = 5
     leaf_bytes: int = 8 << 20
+    min_short_documents: int = 20
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -92,7 +94,9 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, folder: str) -> DataFr
     templates = materialize(templates.withColumn("template_id", _digest("template")), f"{folder}/templates")
     lines = join_lookup(lines.select("shape", *spread), templates, "shape", spread)
 
-    recurring = lines.groupBy("template_id").agg(documents, F.min("document").alias("first")).where(recurs)
+    counted = lines.groupBy("template_id", "is_short").agg(documents, F.min("document").alias("first"))
+    beyond_chance = ~F.col("is_short") | (F.col("documents") >= tree.min_short_documents)
+    recurring = counted.where(recurs & beyond_chance).drop("is_short")
     lines = join_lookup(lines, materialize(recurring, f"{folder}/recurring"), "template_id", spread)
     return lines.select(*spread, "template", "documents", (F.col("document") == F.col("first")).alias("is_first"))
 
@@ -107,8 +111,7 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     rewritten = F.regexp_replace(F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD), f"{SPACE}+", " ")
     lines = lines.withColumn("masked", evaluated_once(F.trim(F.when(is_plain, line).otherwise(rewritten))))
     tokens = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "))) + 1
-    lines = lines.withColumn("tokens", evaluated_once(tokens)).where(F.col("tokens") >= tree.min_tokens)
-    leaf = F.xxhash64("tokens", F.substring_index("masked", " ", tree.leading_tokens))
+    leaf = F.xxhash64(tokens, F.substring_index("masked", " ", tree.leading_tokens))
     return lines.where("masked != ''").select("document", "line_no", "masked", leaf.alias("leaf"))
 
 
@@ -129,7 +132,8 @@ def _templates(shapes: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:
     )
     generalised = similar.select("shape", evaluated_once(F.sort_array(parts)["token"]).alias("tokens"))
     worded = generalised.where(F.exists("tokens", lambda token: token != WILDCARD))
-    return worded.select("shape", F.array_join("tokens", " ").alias("template"))
+    is_short = F.size("tokens") <= tree.short_tokens
+    return worded.select("shape", F.array_join("tokens", " ").alias("template"), is_short.alias("is_short"))
 
 
 def _supported_fields(shapes: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:

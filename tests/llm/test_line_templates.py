@@ -28,16 +28,17 @@ def brute_force(rows):
             texts[shape(line)].add(text)
     for tokens in texts:
         support.update(dict.fromkeys(fields(tokens), len(texts[tokens])))
-    for tokens in (tokens for tokens in texts if len(tokens) >= 3):
+    for tokens in (tokens for tokens in texts if tokens):
         counts = [support[field] for field in fields(tokens)]
         typical = sorted(counts)[-math.ceil(len(tokens) * 7 / 10)]
         template = tuple(token if n >= 5 and 2 * n > typical else "<*>" for token, n in zip(tokens, counts))
         if typical >= 5 and set(template) != {"<*>"}:
             templates[tokens] = template
             having[template] |= texts[tokens]
+    recurring = {template for template in having if len(having[template]) >= (20 if len(template) <= 2 else 5)}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        staying = [line for line in lines if len(having[templates.get(shape(line))]) < 5]
+        staying = [line for line in lines if templates.get(shape(line)) not in recurring]
         yield doc_id, text and "\n".join(staying), len(lines) - len(staying)
 
 
@@ -66,6 +67,22 @@ def test_templates_go_and_everything_else_stays_as_it_is(spark, monkeypatch, bro
     assert in_order(cut.select("doc_id", "text", "n_dropped_lines").collect()) == in_order(wanted)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_short_footers_of_many_texts_go(spark, keep_first):
+    footers = "\nAdvertisement\nRead more\nPage {}\n版权所有，不得转载"
+    bodies = [f"{prose(number)}\n\n \t\n{number}\n{number} 7" for number in range(30)]
+    rows = [(number, body + footers.format(number)) for number, body in enumerate(bodies)]
+    wanted = [(*rows[0], 0) if keep_first and n == 0 else (n, body, 4) for n, body in enumerate(bodies)]
+    assert in_order(drop_recurring_lines(table(spark, rows), keep_first=keep_first).collect()) == in_order(wanted)
+
+
+def test_short_lines_need_more_texts_than_longer_ones(spark):
+    holders = {"Share": 20, "Read more": 20, "Yes.": 19, "Thank you.": 19, "Back to top": 5, "See you soon": 4}
+    texts = [f"{prose(line + str(number))}\n{line}" for line, count in holders.items() for number in range(count)]
+    found = recurring_lines(table(spark, list(enumerate(texts + ["Copied"] * 30))))
+    assert dict(found.select("template", "documents").collect()) == {"Share": 20, "Read more": 20, "Back to top": 5}
+
+
 def test_variable_fields_become_wildcards(spark):
     found = recurring_lines(table(spark, [(number, page(number)[0]) for number in range(8)]))
     first = found.where("is_first").select("document.doc_id", "line_no", "template", "documents")
