@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.core.session import build_session
 from tallyhall.core.storage import exists, materialize, rename, scratch_folder
-from tallyhall.llm import line_templates, quality, queries, simhash
+from tallyhall.llm import line_templates, mixing, quality, queries, simhash
 from tallyhall.llm.queries import DOCUMENT_COLUMNS
 from tallyhall.llm.text import NON_SPACE
 
@@ -45,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample that meets the target shares of sources, languages and topics."""
     described = queries.with_mixing_columns(docs.select(*DOCUMENT_COLUMNS))
-    mixture = queries.tempered_mixture(described)
-    return described.where(mixture.selects(drawn_by=["document"])).select(*DOCUMENT_COLUMNS)
+    drawn = mixing.with_selection(described, queries.tempered_mixture(described), drawn_by=["document"])
+    return drawn.where("selected").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,53 +2,51 @@
 
 Tokens are summed per *cell*, which is one level of every dimension, such as source, language and topic.
 Raking then finds one factor per level, so that sampling each document with the product of its factors
-meets the targets of all dimensions at once. Only the cells are collected, and their number is bounded
-by the targets: values that are not listed there share one level.
+meets the targets of all dimensions at once. Targets and factors are tables, so a dimension may have any
+number of values. Cells that pass a size check are raked in memory, and others by the same steps in Spark.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.basics import uniform_draw
+from tallyhall.core.joins import is_small, join_lookup
+from tallyhall.core.storage import materialize, scratch_folder
+from tallyhall.functions.basics import total, uniform_draw
 from tallyhall.llm import arrays
 from tallyhall.llm.text import Words, hash_slices, text_function
 
-# Per dimension, the share of tokens wanted for each value, written as text. None stands for null.
-Targets = Mapping[str, Mapping[str | None, float]]
+# The share of tokens wanted for each value of a dimension, written as text. None stands for null.
+# A table has the columns ``value`` and ``share``, and one row per value.
+Shares = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Shares]
 
 _KEYWORD_BYTES = 7
+_MAX_SWEEPS = 1000
+_TOLERANCE = 1e-9
+_UNLISTED = "unlisted"
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated sampling. Level 0 of a dimension is the unlisted values; the ``listed`` ones follow.
+    """Calibrated sampling. Per dimension, ``listed`` stores the ``log_factor`` of each ``level``, and
+    ``unlisted`` is the one for values without a target of their own.
 
     ``gap`` is the largest miss of any level, as a share of the budget. It is near 0 unless the targets
     of different dimensions contradict each other.
     """
 
-    listed: dict[str, list[str | None]]
-    log_factors: dict[str, list[float]]
+    listed: dict[str, DataFrame]
+    unlisted: dict[str, float]
     gap: float
 
-    def probability(self) -> Column:
-        """The chance of a document to be sampled."""
-        factors = (
-            F.array(*map(F.lit, self.log_factors[name]))[_level(name, values)]
-            for name, values in self.listed.items()
-        )
-        return F.exp(F.least(sum(factors, F.lit(0.0)), F.lit(0.0)))
-
-    def selects(self, seed: int = 0, drawn_by: Sequence[str] = ("doc_id", "text")) -> Column:
-        """Whether a document is in the sample. The draw is a hash, so repeated rows share their fate."""
-        return uniform_draw(seed, "mixing", *drawn_by) < self.probability()
-
 
 def calibrate(docs: DataFrame, targets: Targets, budget_share: float, tokens: str = "n_tokens") -> Mixture:
     """Rake the token weights so that a sample of ``budget_share`` of all tokens meets the targets.
@@ -60,23 +58,21 @@ def calibrate(docs: DataFrame, targets: Targets, budget_share: float, tokens: st
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("Mixing needs a dimension, and a budget share above 0 and at most 1")
-    listed = {name: list(shares) for name, shares in targets.items()}
-    cell = F.array(*(_level(name, values) for name, values in listed.items()))
-    cells = docs.groupBy(cell.alias("levels")).agg(_token_sum(tokens).alias("tokens")).toArrow()
-    levels = cells["levels"].combine_chunks().flatten().to_numpy().reshape(-1, len(listed))
-    order = np.lexsort(levels.T)
-    levels, weights = levels[order].T, cells["tokens"].to_numpy()[order].astype(float)
-
-    budget, wanted = budget_share * weights.sum(), []
-    for level, shares in zip(levels, targets.values()):
-        shares = np.array([max(round(1 - sum(shares.values()), 12), 0), *shares.values()], float)
-        wanted.append(_within_reach(shares, np.bincount(level, weights, len(shares)), budget))
-    factors, miss = rake(weights, levels, wanted)
-    return Mixture(listed, {name: logs.tolist() for name, logs in zip(listed, factors)}, miss / (budget or 1))
+    spark, axes = docs.sparkSession, [f"level_{axis}" for axis in range(len(targets))]
+    with scratch_folder(spark, "raking") as scratch:
+        cells = docs.groupBy(*(_level(name).alias(axis) for name, axis in zip(targets, axes)))
+        cells = materialize(cells.agg(_token_sum(tokens).alias("tokens")), f"{scratch}/cells")
+        budget, wanted = budget_share * cells.agg(total("tokens")).first()[0], {}
+        for axis, shares in zip(axes, targets.values()):
+            cells, wanted[axis] = _deal_budget(cells, axis, _share_table(spark, shares), budget, f"{scratch}/{axis}")
+        fits = is_small(cells) and all(map(is_small, wanted.values()))
+        factors, miss = _rake_in_memory(cells, wanted) if fits else _rake_in_spark(cells, wanted)
+    unlisted = (levels.where(F.col("level") == _UNLISTED).first().log_factor for levels in factors)
+    return Mixture(dict(zip(targets, factors)), dict(zip(targets, unlisted)), miss / (budget or 1))
 
 
 def rake(
-    weights: np.ndarray, levels: np.ndarray, wanted: Sequence[np.ndarray], max_sweeps: int = 1000
+    weights: np.ndarray, levels: np.ndarray, wanted: Sequence[np.ndarray], max_sweeps: int = _MAX_SWEEPS
 ) -> tuple[list[np.ndarray], float]:
     """Log factors per dimension and level that scale the cells to the wanted sums, and the largest miss.
 
@@ -94,26 +90,22 @@ def rake(
             with np.errstate(divide="ignore"):
                 factors[axis][sums > 0] += np.log(wanted[axis][sums > 0]) - np.log(sums[sums > 0])
         miss = max(np.abs(reached(axis) - sums).max() for axis, sums in enumerate(wanted))
-        if miss <= 1e-9 * weights.sum():
+        if miss <= _TOLERANCE * weights.sum():
             break
     return factors, float(miss)
 
 
-def tempered_targets(
-    docs: DataFrame, dimensions: Sequence[str], exponent: float, tokens: str = "n_tokens", max_listed: int = 100
-) -> Targets:
+def tempered_targets(docs: DataFrame, dimensions: Sequence[str], exponent: float, tokens: str = "n_tokens") -> Targets:
     """Targets in proportion to each value's tokens to the power ``exponent``; below 1 favours rare values.
 
-    The ``max_listed`` largest values of a dimension are listed, and the others share what is left.
+    Every value that has tokens is listed. The tables are computed from ``docs`` when they are used.
     """
     targets = {}
     for name in dimensions:
         values = docs.groupBy(F.col(name).cast("string").alias("value")).agg(_token_sum(tokens).alias("tokens"))
-        # Decimal sums do not depend on the order of the rows.
-        weighed = values.withColumn("weight", F.pow("tokens", exponent).cast("decimal(28, 6)"))
-        shares = weighed.withColumn("total", weighed.agg(F.sum("weight")).scalar()).where("tokens > 0")
-        largest = shares.orderBy(F.desc("tokens"), "value").limit(max_listed).collect()
-        targets[name] = {row.value: float(row.weight / row.total) for row in largest}
+        weighed = values.where("tokens > 0").withColumn("weight", F.pow("tokens", exponent))
+        share = F.col("weight") / weighed.agg(_steady_sum(F.col("weight"))).scalar()
+        targets[name] = weighed.select("value", share.alias("share"))
     return targets
 
 
@@ -123,7 +115,15 @@ def with_selection(docs: DataFrame, mixture: Mixture, seed: int = 0, drawn_by=("
     Null is a value of its own in every dimension and in the draw. Rows of one cell have the same probability,
     whether their texts are empty or long. Repeated rows stay and share their fate, and no rows give none.
     """
-    return docs.withColumns({"probability": mixture.probability(), "selected": mixture.selects(seed, drawn_by)})
+    rows = docs.withColumn("mixing_log", F.lit(0.0))
+    for name, levels in mixture.listed.items():
+        factors = levels.select(F.col("level").alias("mixing_level"), F.col("log_factor").alias("mixing_factor"))
+        rows = join_lookup(rows.withColumn("mixing_level", _level(name)), factors, "mixing_level", drawn_by, "left")
+        factor = F.coalesce("mixing_factor", F.lit(mixture.unlisted[name]))
+        rows = rows.withColumn("mixing_log", F.col("mixing_log") + factor).drop(*factors.columns)
+    probability = _probability(F.col("mixing_log"))
+    selected = uniform_draw(seed, "mixing", *drawn_by) < probability
+    return rows.withColumns({"probability": probability, "selected": selected}).drop("mixing_log")
 
 
 def keyword_topic(text: Column | str, topics: int = 8) -> Column:
@@ -148,24 +148,97 @@ def _keyword_topics(texts: pa.Array, topics: int) -> pa.Array:
     return pa.array((best & 0xFFFFFFFF) % topics, mask=best == 0)
 
 
-def _level(name: str, listed: list[str | None]) -> Column:
-    values = F.array(*map(F.lit, listed)).cast("array<string>")
-    null_level = listed.index(None) + 1 if None in listed else 0
-    return F.coalesce(F.array_position(values, F.col(name).cast("string")), F.lit(null_level)).cast("int")
+def _level(name: str) -> Column:
+    """A value as a join key that is never null, and never that of the unlisted values."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null"))
+
+
+def _probability(log_factor: Column) -> Column:
+    return F.exp(F.least(log_factor, F.lit(0.0)))
 
 
 def _token_sum(tokens: str) -> Column:
     return F.sum(F.greatest(F.col(tokens).cast("long"), F.lit(0)))
 
 
-def _within_reach(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Deal the budget out by shares, but give no level more than it has."""
-    wanted, is_open = np.zeros(len(shares)), shares > 0
-    while is_open.any():
-        wanted[is_open] = (budget - wanted[~is_open].sum()) * shares[is_open] / shares[is_open].sum()
-        is_short = is_open & (wanted > available)
-        if not is_short.any():
-            break
-        wanted[is_short] = available[is_short]
-        is_open &= ~is_short
-    return wanted
+def _steady_sum(numbers: Column) -> Column:
+    """A sum that does not depend on the order of the rows: whole parts and fractions are added as decimals."""
+    whole = F.rint(numbers)
+    parts = whole.cast("decimal(38, 0)"), (numbers - whole).cast("decimal(25, 24)")
+    return sum(total(part).cast("double") for part in parts)
+
+
+def _share_table(spark: SparkSession, shares: Shares) -> DataFrame:
+    if not isinstance(shares, DataFrame):
+        rows = [(value, float(share)) for value, share in shares.items()]
+        shares = spark.createDataFrame(rows, "value string, share double")
+    return shares.select(_level("value").alias("level"), F.col("share").cast("double"))
+
+
+def _deal_budget(
+    cells: DataFrame, axis: str, shares: DataFrame, budget: float, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The cells with the unlisted values of ``axis`` as one level, and the tokens ``wanted`` of each level."""
+    shares = materialize(shares.withColumnRenamed("level", axis), f"{folder}/shares")
+    cells = join_lookup(cells, shares, axis, cells.columns, "left")
+    cells = cells.withColumn(axis, F.when(F.isnull("share"), _UNLISTED).otherwise(F.col(axis)))
+    cells = materialize(cells.drop("share"), f"{folder}/cells")
+
+    rest = shares.agg(F.lit(_UNLISTED), F.greatest(F.round(1 - _steady_sum(F.col("share")), 12), F.lit(0.0)))
+    levels = shares.union(rest).unionByName(cells.select(axis, "tokens"), allowMissingColumns=True)
+    levels = levels.groupBy(axis).agg(F.max("share").alias("share"), total("tokens").alias("available"))
+    levels = materialize(levels, f"{folder}/levels")
+    return cells, levels.select(axis, _within_reach(levels, budget).alias("wanted"))
+
+
+def _within_reach(levels: DataFrame, budget: float) -> Column:
+    """Deal the budget out by ``share``, but give no level more than is ``available``."""
+    share, available, scale = F.col("share"), F.col("available"), 0.0
+    while True:
+        is_short = share * scale > available
+        sums = levels.agg(total(F.when(is_short, available)), _steady_sum(F.when(~is_short, share)))
+        taken, open_shares = sums.first()
+        if not open_shares or (budget - taken) / open_shares <= scale:
+            return F.least(share * scale, available)
+        scale = (budget - taken) / open_shares
+
+
+def _rake_in_memory(cells: DataFrame, wanted: Mapping[str, DataFrame]) -> tuple[list[DataFrame], float]:
+    """Per axis, a stored table of each ``level`` and its ``log_factor``; and the largest miss."""
+    collected = cells.toArrow().sort_by([(name, "ascending") for name in cells.columns])
+    tables = {axis: levels.toArrow().sort_by(axis) for axis, levels in wanted.items()}
+    codes = np.array([pc.index_in(collected[axis], levels[axis]).to_numpy() for axis, levels in tables.items()])
+    weights = collected["tokens"].to_numpy().astype(float)
+    logs, miss = rake(weights, codes, [levels["wanted"].to_numpy() for levels in tables.values()])
+    factors = (pa.table({"level": tables[axis][axis], "log_factor": log}) for axis, log in zip(tables, logs))
+    return [materialize(cells.sparkSession.createDataFrame(levels).coalesce(1)) for levels in factors], miss
+
+
+def _rake_in_spark(cells: DataFrame, wanted: Mapping[str, DataFrame]) -> tuple[list[DataFrame], float]:
+    """What ``_rake_in_memory`` gives, without collecting cells or levels."""
+    factors = {axis: levels.withColumn("log_factor", F.lit(0.0)) for axis, levels in wanted.items()}
+    allowed = _TOLERANCE * cells.agg(total("tokens")).first()[0]
+    step = F.coalesce(F.log("wanted"), F.lit(-np.inf)) - F.log("reached")
+    adjusted = (F.col("log_factor") + F.when(F.col("reached") > 0, step).otherwise(0.0)).alias("log_factor")
+    largest_miss = F.max(F.abs(F.zeroifnull("reached") - F.col("wanted")))
+
+    def reached(axis: str) -> DataFrame:
+        rows = cells.withColumn("log", F.lit(0.0))
+        for other, levels in factors.items():
+            rows = join_lookup(rows, levels.drop("wanted"), other, cells.columns)
+            rows = rows.withColumn("log", F.col("log") + F.col("log_factor")).drop("log_factor")
+        sums = rows.groupBy(axis).agg(_steady_sum(F.col("tokens") * _probability(F.col("log"))).alias("reached"))
+        return factors[axis].join(sums.hint("merge"), axis, "left")
+
+    with ExitStack() as folders:
+        for _ in range(_MAX_SWEEPS):
+            # A sweep's folder goes once the next sweep is written.
+            with folders.pop_all():
+                folder = folders.enter_context(scratch_folder(cells.sparkSession, "sweep"))
+                for axis in reversed(list(factors)):
+                    factors[axis] = materialize(reached(axis).select(axis, "wanted", adjusted), f"{folder}/{axis}")
+            if all(reached(axis).agg(largest_miss).first()[0] <= allowed for axis in reversed(factors)):
+                break
+        miss = max(reached(axis).agg(largest_miss).first()[0] for axis in factors)
+        tables = (levels.select(F.col(axis).alias("level"), "log_factor") for axis, levels in factors.items())
+        return [materialize(levels) for levels in tables], miss

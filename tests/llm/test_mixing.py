@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhall.core import joins
 from tallyhall.llm import queries
 from tallyhall.llm.mixing import calibrate, keyword_topic, tempered_targets, with_selection
 from tests.llm.corpus import odd_rows, table
@@ -64,10 +65,32 @@ def test_contradicting_targets_are_reported_and_the_first_dimension_wins(spark):
     assert [row.probability for row in with_selection(docs, mixture).collect()] == pytest.approx([0.8, 0.2])
 
 
-def test_tempering_lists_the_largest_values_and_leaves_the_rest_their_share(spark):
+def test_tempering_lists_every_value_that_has_tokens(spark):
     sizes = {"a": 1600, None: 900, "c": 100, "b": 100, "d": 100, "e": None}
     docs = table(spark, list(sizes.items()), "source string, n_tokens long")
-    assert tempered_targets(docs, ["source"], 0.5, max_listed=3) == {"source": {"a": 0.4, None: 0.3, "b": 0.1}}
+    listed = dict(tempered_targets(docs, ["source"], 0.5)["source"].collect())
+    assert listed == {"a": 0.4, None: 0.3, "b": 0.1, "c": 0.1, "d": 0.1}
+
+
+def test_every_source_of_a_long_tail_meets_its_own_target(spark):
+    sizes = {f"large {n}": 1_000_000 for n in range(101)} | {f"small {n}": 100 for n in range(1000)}
+    docs = table(spark, [(0, "", source, "en", 0, tokens) for source, tokens in sizes.items()], SCHEMA)
+    chances = dict(with_selection(docs, queries.tempered_mixture(docs)).select("source", "probability").collect())
+    of_large = (sum(sizes.values()) / 2 - 1000 * 100) / (101 * 1_000_000)
+    assert chances == pytest.approx({source: 1 if tokens == 100 else of_large for source, tokens in sizes.items()})
+
+
+def test_cells_too_many_to_collect_get_the_same_probabilities(spark, monkeypatch):
+    cells = [(f"site {n}", lang, 900 + n + n * k % 50) for n in range(120) for k, lang in enumerate(["en", "fr", None])]
+    cells += [(None, "en", 1), (None, "fr", 1), ("empty", "en", 0), ("site 0", "unwanted", 5)]
+    docs = table(spark, [(n, "", source, lang, 0, tokens) for n, (source, lang, tokens) in enumerate(cells)], SCHEMA)
+    targets = {**tempered_targets(docs, ["source"], 0.5), "lang": {"en": 0.4, "unwanted": 0}}
+    in_memory = dict(with_selection(docs, calibrate(docs, targets, 0.5)).select("doc_id", "probability").collect())
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    mixture = calibrate(docs, targets, 0.5)
+    drawn = with_selection(docs, mixture)
+    assert mixture.gap < 1e-6 and drawn.columns == [*docs.columns, "probability", "selected"]
+    assert dict(drawn.select("doc_id", "probability").collect()) == pytest.approx(in_memory, abs=1e-9)
 
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 6] * 2])
