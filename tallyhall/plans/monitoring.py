@@ -7,6 +7,7 @@ from tallyhall.plans.workspace import Workspace
 from tallyhall.sources.dataset import Dataset
 from tallyhall.sources.replay import Replay
 from tallyhall.streaming import rankings, watchers
+from tallyhall.streaming.portions import start_portioning, stream_portions
 from tallyhall.streaming.retries import RetryTracker
 from tallyhall.streaming.runtime import wait_for
 
@@ -35,7 +36,10 @@ def stream_repeat_voter_alerts(
 ) -> DataFrame:
     """Keep a live list of the voters who cast more than one valid vote."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    valid = valid_votes(data.stream("votes"), data["candidates"])
+    arriving = valid_votes(data.stream("votes"), data["candidates"]).select(*watchers.SIGHTED_FIELDS)
+    portions = work.table("portions")
+    wait_for(start_portioning(arriving, portions, work.run.part("portions")))
+    valid = stream_portions(portions, arriving.schema)
     sightings, table = work.table("sightings"), work.keyed_table("repeat_voters", watchers.REPEAT_VOTERS)
     wait_for(watchers.start_voter_sightings(valid, sightings, work.run.part("sightings")))
     wait_for(watchers.start_repeat_voter_alerts(sightings, table, work.run.part("alerts")))

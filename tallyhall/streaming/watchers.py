@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.core import storage
 from tallyhall.core.tables import BatchFolder, KeyedLayout, KeyedTable
 from tallyhall.functions.basics import non_empty
 from tallyhall.functions.times import MINUTE, parse_instant, period_number
 from tallyhall.operators.integrity import STATION, at_a_station
 from tallyhall.operators.timelines import with_readable_time
 from tallyhall.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIMESTAMP, struct
-from tallyhall.sources.logs import stream_parquet
+from tallyhall.streaming.portions import start_portioning, stream_portions
 from tallyhall.streaming.runtime import Run
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -47,6 +46,9 @@ REPEAT_VOTERS = KeyedLayout(
 )
 _SIGHTING = REPEAT_VOTERS.schema
 
+# The fields of a vote that its sightings are made from.
+SIGHTED_FIELDS = ("voter_hash", "vote_id", "city_code", "event_time")
+
 
 def start_rejection_alerts(
     classified: DataFrame, table: KeyedTable, run: Run, max_rate: float = 0.16, min_votes: int = 20
@@ -103,6 +105,7 @@ def start_voter_sightings(valid: DataFrame, sightings: BatchFolder, run: Run) ->
 
     The state has one small row per voter and vote id and per voter and city, so a voter with any number of
     either is spread over all tasks. A sighting counts 1 the first time that its id or city is seen.
+    A task holds its share of a batch in memory, so a large backlog should come from ``stream_portions``.
     """
     named = valid.where(non_empty("voter_hash")).withColumn("cast", parse_instant("event_time"))
     facts = named.unpivot(["voter_hash", "cast"], ["vote_id", "city_code"], "kind", "value").where(non_empty("value"))
@@ -115,7 +118,7 @@ def start_voter_sightings(valid: DataFrame, sightings: BatchFolder, run: Run) ->
         F.min("cast").alias("first_cast"),
         F.max("cast").alias("last_cast"),
     )
-    return run.start(seen.select(*_SIGHTING.names), sightings.append)
+    return start_portioning(seen.select(*_SIGHTING.names), sightings, run)
 
 
 def start_repeat_voter_alerts(sightings: BatchFolder, table: KeyedTable, run: Run) -> StreamingQuery:
@@ -123,8 +126,7 @@ def start_repeat_voter_alerts(sightings: BatchFolder, table: KeyedTable, run: Ru
 
     Only the voters with new sightings are touched, and the state of each is four numbers.
     """
-    storage.make_folder(sightings.spark, sightings.path)
-    seen = stream_parquet(sightings.spark, sightings.path, struct(*_SIGHTING, batch=TEXT))
+    seen = stream_portions(sightings, _SIGHTING)
     voters = seen.groupBy("voter_hash").agg(
         F.sum("ballots").alias("ballots"),
         F.sum("cities").alias("cities"),

@@ -8,15 +8,16 @@ from tallyhall.operators.counts import BY_CITY_MINUTE
 from tallyhall.operators.validation import classify_votes, route_messages, typed_messages
 from tallyhall.plans import sql
 from tallyhall.plans.counting import stream_counts_with_lateness_limit
+from tallyhall.plans.monitoring import stream_repeat_voter_alerts
 from tallyhall.schemas import VALID_TOPIC
 from tallyhall.sources.logs import ARRIVAL_ORDER
 from tallyhall.sources.replay import Replay
-from tallyhall.streaming import dedup, event_time, rankings, watchers
+from tallyhall.streaming import dedup, event_time, portions, rankings, watchers
 from tallyhall.streaming.retries import RetryTracker, touched_stretches
 from tallyhall.streaming.runtime import wait_for
-from tests.builders import NOON_MILLIS, VoteFeed, at, iso, message, messages, vote
+from tests.builders import CANDIDATES, NOON_MILLIS, VoteFeed, at, iso, message, messages, vote, write_dataset
 from tests.comparing import assert_rows, open_in_duckdb, rows_of
-from tests.failures import fails_instead, wait_for_failure
+from tests.failures import fails_after, fails_instead, wait_for_failure
 
 
 @pytest.fixture
@@ -149,6 +150,41 @@ def test_a_voter_is_listed_from_the_second_id_on(spark, folder, feed, table, run
     assert alerts_after(vote(event_time=iso(-86400))) == [("vh_a", 2, 2, at(-86400), at(0))]
 
 
+def test_one_large_file_reaches_the_voter_states_in_small_batches(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(portions, "ROWS_PER_FILE", 200)
+    monkeypatch.setattr(portions, "BYTES_PER_TASK", 4 << 10)
+    voters = 1000
+    # Made-up votes: each voter casts two ids in two cities, and then resends the first.
+    sent = [
+        vote(voter_hash=f"vh_{n}", vote_id=f"v{n}-{turn % 2}", city_code=f"c{turn % 2}", event_time=iso(n - turn))
+        for turn in range(3)
+        for n in range(voters)
+    ]
+    dataset = write_dataset(tmp_path, {"votes": sent, "candidates": CANDIDATES})
+    alerts = stream_repeat_voter_alerts(spark, dataset, f"{folder}/work")
+    assert_rows(alerts, [(f"vh_{n}", 2, 2, at(n - 2), at(n)) for n in range(voters)])
+
+    def most_keys_in_a_batch(output):
+        written = spark.read.parquet(f"{folder}/work/{output}")
+        return max(keys for _, keys in written.groupBy("batch").count().collect())
+
+    assert most_keys_in_a_batch("sightings") <= 2 * voters
+    assert most_keys_in_a_batch("repeat_voters") < voters
+
+
+def test_portions_hold_each_row_once_even_across_a_crash(spark, feed, folder, run):
+    waiting, output = BatchFolder(spark, f"{folder}/portions"), BatchFolder(spark, f"{folder}/output")
+    ids = feed.stream.select("vote_id")
+    stream = portions.stream_portions(waiting, ids.schema)
+    feed.send(vote(), vote(), vote(vote_id=None))
+    with fails_after(BatchFolder, "commit"):
+        wait_for_failure(portions.start_portioning(ids, waiting, run.part("portions")))
+    feed.send(vote(vote_id="v2"))
+    wait_for(portions.start_portioning(ids, waiting, run.part("portions")))
+    wait_for(run.part("output").start(stream, output.append))
+    assert_rows(output.read(ids.schema), [("v1",), ("v1",), (None,), ("v2",)])
+
+
 def test_rejects_find_their_answer_in_any_order_of_arrival(spark, feed, candidates, folder, run):
     tracker = RetryTracker(spark, f"{folder}/retries")
 
