op4_pii: search a text only with the steps that it needs

Symptom: Finding personal data took 278 CPU seconds per GB of documents, 259 of them in Python.
Evidence: One digit or number word sent a whole text through all 13 rewriting patterns and the detectors. In a profile of one input file, 12 of the 13 never matched.
Fix: Arrow screens the texts before each rewriting step and before the detectors, and Python searches only those that match. Results are unchanged.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 471 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3041 -> 572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,10 +4,13 @@ import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Cyrillic and Greek letters, dots and dashes that look like the ASCII character they are listed under.
 _LOOKALIKES = {
     "A": "АΑ", "B": "ВΒ", "C": "С", "E": "ЕΕ", "H": "НΗ", "I": "ІΙ", "J": "Ј", "K": "КΚ", "M": "МΜ",
@@ -47,6 +50,9 @@ _PAUSE = f"(?:,? |-| (?:{_DOT}) )"
 # The Latin letters beyond ASCII.
 _ACCENTED = "À-ÖØ-öø-ž"
 
+# A character that may be invisible, or stand for an ASCII one.
+_UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
+
 # Top-level domains that are taken as such after a spoken or spaced dot.
 COMMON_DOMAINS = (
     "com org net edu gov mil int info biz io co ai app dev eu me "
@@ -79,10 +85,18 @@ class Transducer:
     """Rewrites the one capturing group of a pattern; what the pattern has around it is only context.
 
     Patterns ignore case and use no look-around, so that Arrow can screen whole batches with them.
+    A ``trigger`` takes the pattern's place in ``screen``; it must occur in every text that the transducer changes.
     """
 
     pattern: str
     rewrite: Callable[[str], str] | str
+    trigger: str | None = None
+
+    @property
+    def screen(self) -> str:
+        """A pattern that Arrow finds in every text that ``apply`` would change."""
+        # Unlike Python's, Arrow's \s leaves out the vertical tab.
+        return f"(?i:{self.trigger or self.pattern})".replace(r"\s", r"[\s\v]")
 
     def apply(self, text: str) -> tuple[str, Edits]:
         """The rewritten text, and the way back."""
@@ -135,7 +149,8 @@ def _unaccented(word: str) -> str:
 
 CASCADE = (
     Transducer(r"(&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);)", html.unescape),
-    Transducer(r"([^\x00-\x7f\xc0-\xff])", _plain_character),
+    # If it ignored case here, Arrow would take the long s and the Kelvin sign for ASCII letters.
+    Transducer(f"({_UNUSUAL})", _plain_character, trigger=f"(?-i:{_UNUSUAL})"),
     Transducer(rf"\b({_SPOKEN_DIGIT}(?:{_PAUSE}(?:[0-9]{_PAUSE})*{_SPOKEN_DIGIT})*)\b", _spoken_number),
     Transducer(r"\b((?:[oil]+[0-9]|[0-9]+[oil])[0-9oil]*)\b", _digits_for_letters),
     Transducer(r"\b((?:[a-z0-9._-] ){2,64}@(?: [a-z0-9.-]){4,255})\b", lambda spelled: spelled[::2]),
@@ -147,17 +162,41 @@ CASCADE = (
     Transducer(r"( at )[a-z0-9-]+\.[a-z0-9]", "@"),
 )
 
-# These follow the cascade. They act only beside an @, so a text needs no screening for them.
+# These follow the cascade. They act only beside an @, so they never make a text suspect by themselves.
 _ADDRESS_FOLDS = (
     Transducer(rf"([{_ACCENTED}][\w{_ACCENTED}.%+-]{{0,63}})@", _unaccented),
     Transducer(rf"@([\w.-]*[{_ACCENTED}][\w{_ACCENTED}.-]*)", _unaccented),
 )
 
+TRANSDUCERS = CASCADE + _ADDRESS_FOLDS
+_ANY_SCREEN = "|".join(transducer.screen for transducer in TRANSDUCERS)
 
-def normalise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
-    """The text after the whole cascade, and a function that maps its spans back to the source."""
+
+def normalise_all(texts: pa.Array) -> tuple[pa.Array, list[list[Transducer]]]:
+    """Each text after the whole cascade, and the transducers that it needed. A text that needed none gives null.
+
+    Each transducer screens the texts as the one before left them, since a rewrite can uncover another disguise.
+    Offsets can take far more memory than their text and are not kept; ``normalise`` gives them for one text.
+    """
+    needed = [[] for _ in range(len(texts))]
+    needs_any = pc.match_substring_regex(texts, _ANY_SCREEN)
+    rows, current = pc.indices_nonzero(needs_any), texts.filter(needs_any)
+    for transducer in TRANSDUCERS:
+        matches = pc.match_substring_regex(current, transducer.screen)
+        if matches.true_count:
+            rewritten = (transducer.apply(text.as_py())[0] for text in current.filter(matches))
+            current = pc.replace_with_mask(current, matches, pa.array(rewritten, texts.type))
+            for row in rows.filter(matches).to_pylist():
+                needed[row].append(transducer)
+    return pc.replace_with_mask(pa.nulls(len(texts), texts.type), needs_any, current), needed
+
+
+def normalise(
+    text: str, transducers: Sequence[Transducer] = TRANSDUCERS
+) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
+    """The text after the transducers, and a function that maps its spans back to the source."""
     trail = []
-    for transducer in CASCADE + _ADDRESS_FOLDS:
+    for transducer in transducers:
         text, edits = transducer.apply(text)
         trail.append(edits)
 

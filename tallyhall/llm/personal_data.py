@@ -1,19 +1,20 @@
 """E-mail addresses, IP addresses, card numbers and phone numbers, written plainly or in disguise.
 
 The same detectors run on a text as it is and after deobfuscation, and what they find there is mapped
-back to the source characters. The job is one map. Each batch is first screened by a linear-time automaton,
-so Python only sees the texts that have a digit, an @ or something to undo.
+back to the source characters. The job is one map. Each batch is first screened by a linear-time automaton
+for texts that have a digit, an @ or something to undo. Those are screened again before each transducer and before
+the detectors, so Python's much slower patterns only search texts in which they have something to find.
 """
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from tallyhall.llm.deobfuscation import CASCADE, COMMON_DOMAINS, normalise
+from tallyhall.llm.deobfuscation import CASCADE, COMMON_DOMAINS, TRANSDUCERS, Transducer, normalise, normalise_all
 from tallyhall.llm.text import text_function
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,6 +29,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SCREEN = "|".join(["(?i)[0-9@]", *(transducer.pattern for transducer in CASCADE)])
 
+# What every identifier of a kind contains, as patterns that Arrow can run.
+_SHAPES = {
+    "email": r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]",
+    "ip": r"[0-9](?:\.[0-9]+){3}",
+    "card": r"[0-9](?:[ -]?[0-9]){12}",
+    "phone": r"\+[0-9](?:[ ().-]*[0-9]){8}",
+}
+_ANY_SHAPE = "|".join(_SHAPES[kind] for kind in KINDS)
+
 # What tells an address from a web site in prose: a mail provider, the words before it, and its local part.
 _MAIL_PROVIDERS = frozenset("aol gmail gmx googlemail hotmail icloud outlook proton protonmail yahoo yandex".split())
 _MAIL_CUE = re.compile(r"\b(?:e-?mail|mail|contact|write)(?: to| is)?:? \Z", re.IGNORECASE)
@@ -64,11 +74,11 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({"spans": personal_data_spans(text), "redacted": redacted(text)})
 
 
-def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    """(kind, start, end, disguised) for one text."""
+def find_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> list[tuple[str, int, int, bool]]:
+    """(kind, start, end, disguised) for one text. ``transducers`` may leave out those that would not change it."""
     plain = set(_detect(text))
     found = set(plain)
-    normalised, source_span = normalise(text)
+    normalised, source_span = normalise(text, transducers)
     if normalised != text:
         for kind, start, end in _detect(normalised):
             first, beyond = source_span(start, end)
@@ -80,8 +90,14 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
 
 
 def _find_all(texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
-    suspect = pc.match_substring_regex(texts, _SCREEN).to_pylist()
-    return [find_spans(text.as_py()) if is_suspect else [] for text, is_suspect in zip(texts, suspect)]
+    found = [[] for _ in range(len(texts))]
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, _SCREEN)).to_numpy()
+    suspects = texts.take(rows)
+    normalised, needed = normalise_all(suspects)
+    has_shape = pc.or_kleene(*(pc.match_substring_regex(form, _ANY_SHAPE) for form in (suspects, normalised)))
+    for suspect in pc.indices_nonzero(has_shape).to_pylist():
+        found[rows[suspect]] = find_spans(suspects[suspect].as_py(), needed[suspect])
+    return found
 
 
 def _detect(text: str) -> Iterator[tuple[str, int, int]]:

@@ -3,12 +3,14 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhall.llm import queries
+from tallyhall.llm import personal_data, queries
+from tallyhall.llm.deobfuscation import Transducer, normalise, normalise_all
 from tallyhall.llm.personal_data import KINDS, find_spans, with_personal_data
 from tests.llm.corpus import in_order, odd_rows, table
 
@@ -97,6 +99,60 @@ def test_the_screen_lets_every_disguise_through(spark):
     assert all(row.spans and list(map(tuple, row.spans)) == find_spans(row.text) for row in found)
 
 
+def test_a_disguise_that_another_hides_or_that_has_odd_characters_gets_through(spark):
+    texts = [
+        "ann &#91;at&#93; example &#91;dot&#93; org",
+        "ｔｅｎ ｄｏｔ ｔｗｏ ｄｏｔ ｔｗｏ ｄｏｔ ｓｉｘ",
+        "ann1[at]\vexample.org",
+        "ann@example.u\N{LATIN SMALL LETTER LONG S}",
+        "ann@example.u\N{KELVIN SIGN}",
+    ]
+    found = with_personal_data(table(spark, list(enumerate(texts)))).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert (0, len(row.text), True) in [span[1:] for span in row.spans], row.text
+
+
+PIECES = [
+    *PARTS,
+    *"\v\n[])0lOſß’\N{KELVIN SIGN}\N{ZERO WIDTH SPACE}",
+    *"un|UNO|oh|null|ten|zéro|double |, |at|dot| dot |plus | dash |&#64;|&#xd800;|%40|a b @ c . d e".split("|"),
+]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=16).map("".join), max_size=8))
+def test_screening_a_batch_gives_what_searching_each_text_gives(texts):
+    texts = [f"{text}; 1" for text in texts]
+    batch = pa.array(texts, pa.string())
+    for text, normalised in zip(texts, normalise_all(batch)[0].to_pylist(), strict=True):
+        assert (normalised or text) == normalise(text)[0]
+    assert personal_data._find_all(batch) == list(map(find_spans, texts))
+
+
+def test_the_shortest_identifiers_are_found_among_null_empty_and_repeated_rows(spark):
+    shortest = {"a@b.c": "<EMAIL>", "1.2.3.4": "<IP>", "4222222222222": "<CARD>", "+123456789": "<PHONE>"}
+    cases = {None: "", "": "", "Page 3": "Page 3", **shortest, "a [at] b.org": "<EMAIL>", "two": "two"}
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in cases]
+    found = with_personal_data(table(spark, rows, partitions=1)).select("doc_id", "text", "redacted").collect()
+    assert in_order(found) == in_order((doc_id, text, cases[text]) for doc_id, text in rows)
+
+
+@pytest.fixture
+def searched(monkeypatch):
+    """The text of every search by a transducer or by the detectors."""
+    texts, apply, detect = [], Transducer.apply, personal_data._detect
+    monkeypatch.setattr(Transducer, "apply", lambda self, text: texts.append(text) or apply(self, text))
+    monkeypatch.setattr(personal_data, "_detect", lambda text: texts.append(text) or detect(text))
+    return texts
+
+
+def test_a_text_is_searched_only_by_the_steps_that_it_needs(searched):
+    texts = ["Built in 1984 for 2.50 a foot.", "Write to ann@example.org.", "Two of them came."]
+    assert personal_data._find_all(pa.array(texts)) == [[], [("email", 9, 24, False)], []]
+    assert sorted(searched) == sorted(texts[1:])
+
+
 @pytest.mark.parametrize("cue", ["Write to ", "E-mail: ", "Please contact ", "My email is "])
 def test_the_words_before_it_tell_an_address_from_a_web_site(cue):
     text = f"{cue}ann at example.com"
