op4_pii: try number words by their first letter

Symptom: Finding personal data still took 165 CPU seconds per GB, 148 of them in Python.
Evidence: Most of that was the pattern for spelled-out numbers, which tried every number word in turn at each word boundary.
Fix: The words are grouped by first letter, so one comparison rules out a whole group. The pattern matches the same text as before.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 471 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3041 -> 572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,7 +4,7 @@ import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -41,10 +41,20 @@ _NUMBERS = {
 _TIMES = {"double": 2, "triple": 3}
 _EVERYDAY_WORDS = ("un", "oh", "null", "uno")
 
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for lower-case words. Python tries alternatives one by one, so they are grouped by first letter."""
+    endings = {}
+    for word in words:
+        endings.setdefault(word[0], []).append(word[1:])
+    groups = (f"{letter}(?:{'|'.join(rest)})" for letter, rest in endings.items())
+    return f"(?:{'|'.join(groups)})"
+
+
 _DOT = "dot|point|punkt|punto"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<] ?", r" ?[\])}>]\s{0,3}"
-_NAMED_DIGIT = f"(?:{'|'.join(_NUMBERS)})"
-_SPOKEN_DIGIT = f"(?:(?:{'|'.join(_TIMES)}) )?{_NAMED_DIGIT}"
+_NAMED_DIGIT = _any_of(_NUMBERS)
+_SPOKEN_DIGIT = f"(?:{_any_of(_TIMES)} )?{_NAMED_DIGIT}"
 _PAUSE = f"(?:,? |-| (?:{_DOT}) )"
 
 # The Latin letters beyond ASCII.

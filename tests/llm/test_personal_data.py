@@ -153,6 +153,11 @@ def test_a_text_is_searched_only_by_the_steps_that_it_needs(searched):
     assert sorted(searched) == sorted(texts[1:])
 
 
+def test_number_words_that_begin_alike_are_told_apart():
+    spoken = "Six; SIXTEEN; sixty; seis; sechs; dos; double dos; tres; triple trois; zéro; zero; fünf; sixth; doubles"
+    assert normalise(spoken)[0] == "6; 16; 60; 6; 6; 2; 22; 3; 333; 0; 0; 5; sixth; doubles"
+
+
 @pytest.mark.parametrize("cue", ["Write to ", "E-mail: ", "Please contact ", "My email is "])
 def test_the_words_before_it_tell_an_address_from_a_web_site(cue):
     text = f"{cue}ann at example.com"
