op4_pii: do not search for numbers because of a lone everyday word

Symptom: Finding personal data still took 100 CPU seconds per GB, 83 of them in Python.
Evidence: A lone "un", "uno", "oh" or "null" is never rewritten, yet it sent the text through the number pattern. In one input file, 1,356 texts matched that pattern and 57 were changed.
Fix: The screen for that step counts such a word only after "double" or "triple", or beside another number word. Results are unchanged.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 471 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3041 -> 572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -56,6 +56,12 @@ _OPEN, _CLOSE = r"\s{0,3}[\[({<] ?", r" ?[\])}>]\s{0,3}"
 _NAMED_DIGIT = _any_of(_NUMBERS)
 _SPOKEN_DIGIT = f"(?:{_any_of(_TIMES)} )?{_NAMED_DIGIT}"
 _PAUSE = f"(?:,? |-| (?:{_DOT}) )"
+_GAP = f"{_PAUSE}(?:[0-9]{_PAUSE})*"
+
+# An everyday word that stands alone is left as it is, so only these are signs of a spoken number.
+_EVERYDAY = _any_of(_EVERYDAY_WORDS)
+_UNMISTAKABLE = _any_of(name for name in _NUMBERS if name not in _EVERYDAY_WORDS)
+_NUMBER_CUE = rf"\b(?:{_UNMISTAKABLE}|{_any_of(_TIMES)} {_EVERYDAY}|{_EVERYDAY}{_GAP}{_EVERYDAY})\b"
 
 # The Latin letters beyond ASCII.
 _ACCENTED = "À-ÖØ-öø-ž"
@@ -161,7 +167,7 @@ CASCADE = (
     Transducer(r"(&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);)", html.unescape),
     # If it ignored case here, Arrow would take the long s and the Kelvin sign for ASCII letters.
     Transducer(f"({_UNUSUAL})", _plain_character, trigger=f"(?-i:{_UNUSUAL})"),
-    Transducer(rf"\b({_SPOKEN_DIGIT}(?:{_PAUSE}(?:[0-9]{_PAUSE})*{_SPOKEN_DIGIT})*)\b", _spoken_number),
+    Transducer(rf"\b({_SPOKEN_DIGIT}(?:{_GAP}{_SPOKEN_DIGIT})*)\b", _spoken_number, trigger=_NUMBER_CUE),
     Transducer(r"\b((?:[oil]+[0-9]|[0-9]+[oil])[0-9oil]*)\b", _digits_for_letters),
     Transducer(r"\b((?:[a-z0-9._-] ){2,64}@(?: [a-z0-9.-]){4,255})\b", lambda spelled: spelled[::2]),
     Transducer(r"\b([0-9]{4}(?:[./_][0-9]{4}){3})\b", lambda groups: re.sub("[./_]", " ", groups)),

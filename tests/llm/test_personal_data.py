@@ -153,6 +153,13 @@ def test_a_text_is_searched_only_by_the_steps_that_it_needs(searched):
     assert sorted(searched) == sorted(texts[1:])
 
 
+def test_everyday_words_cause_a_search_only_as_part_of_a_number(searched):
+    assert personal_data._find_all(pa.array(["Un chat et un chien.", "Oh, solo uno de ellos es null."])) == [[], []]
+    assert searched == []
+    numbers = {"un, UN": "11", "double oh": "00", "uno 2 3 null": "1230", "oh dot oh": "0.0", "un deux": "12"}
+    assert normalise_all(pa.array(list(numbers)))[0].to_pylist() == list(numbers.values())
+
+
 def test_number_words_that_begin_alike_are_told_apart():
     spoken = "Six; SIXTEEN; sixty; seis; sechs; dos; double dos; tres; triple trois; zéro; zero; fünf; sixth; doubles"
     assert normalise(spoken)[0] == "6; 16; 60; 6; 6; 2; 22; 3; 333; 0; 0; 5; sixth; doubles"
