op4_pii: keep long counted repeats out of the per-step screens

Symptom: Finding personal data still took 56 CPU seconds per GB, 39 of them in Python.
Evidence: The joint screen of all rewriting steps was the largest item in a profile. Two of its patterns count up to 63 and 255 repeats, and Arrow builds their large automaton anew at every call.
Fix: Those two steps are screened by a short pattern that all their matches contain. The rewriting patterns and the results are unchanged.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 471 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3041 -> 572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -102,6 +102,7 @@ class Transducer:
 
     Patterns ignore case and use no look-around, so that Arrow can screen whole batches with them.
     A ``trigger`` takes the pattern's place in ``screen``; it must occur in every text that the transducer changes.
+    A pattern with a long counted repeat should have one, since Arrow is slow to build an automaton for that.
     """
 
     pattern: str
@@ -169,7 +170,7 @@ CASCADE = (
     Transducer(f"({_UNUSUAL})", _plain_character, trigger=f"(?-i:{_UNUSUAL})"),
     Transducer(rf"\b({_SPOKEN_DIGIT}(?:{_GAP}{_SPOKEN_DIGIT})*)\b", _spoken_number, trigger=_NUMBER_CUE),
     Transducer(r"\b((?:[oil]+[0-9]|[0-9]+[oil])[0-9oil]*)\b", _digits_for_letters),
-    Transducer(r"\b((?:[a-z0-9._-] ){2,64}@(?: [a-z0-9.-]){4,255})\b", lambda spelled: spelled[::2]),
+    Transducer(r"\b((?:[a-z0-9._-] ){2,64}@(?: [a-z0-9.-]){4,255})\b", lambda spelled: spelled[::2], trigger=" @ "),
     Transducer(r"\b([0-9]{4}(?:[./_][0-9]{4}){3})\b", lambda groups: re.sub("[./_]", " ", groups)),
     Transducer(r"(\bplus |\+ |\(\+\) ?)[0-9]", "+"),
     Transducer(r"[0-9]( (?:dash|hyphen|-) )[0-9]", "-"),
@@ -180,7 +181,7 @@ CASCADE = (
 
 # These follow the cascade. They act only beside an @, so they never make a text suspect by themselves.
 _ADDRESS_FOLDS = (
-    Transducer(rf"([{_ACCENTED}][\w{_ACCENTED}.%+-]{{0,63}})@", _unaccented),
+    Transducer(rf"([{_ACCENTED}][\w{_ACCENTED}.%+-]{{0,63}})@", _unaccented, trigger=rf"[{_ACCENTED}][\w.%+-]*@"),
     Transducer(rf"@([\w.-]*[{_ACCENTED}][\w{_ACCENTED}.-]*)", _unaccented),
 )
 

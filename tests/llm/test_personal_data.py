@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhall.llm import personal_data, queries
-from tallyhall.llm.deobfuscation import Transducer, normalise, normalise_all
+from tallyhall.llm.deobfuscation import TRANSDUCERS, Transducer, normalise, normalise_all
 from tallyhall.llm.personal_data import KINDS, find_spans, with_personal_data
 from tests.llm.corpus import in_order, odd_rows, table
 
@@ -160,6 +160,12 @@ def test_everyday_words_cause_a_search_only_as_part_of_a_number(searched):
     assert normalise_all(pa.array(list(numbers)))[0].to_pylist() == list(numbers.values())
 
 
+def test_screens_have_no_long_counted_repeats_yet_let_long_addresses_through():
+    assert not any(re.search(r",\d\d+}", transducer.screen) for transducer in TRANSDUCERS)
+    texts = [" ".join("a" * 64 + "@example.org"), "é" + "a" * 63 + "@example.org", "éa" * 50 + "@example.org"]
+    assert normalise_all(pa.array(texts))[0].to_pylist() == [normalise(text)[0] for text in texts]
+
+
 def test_number_words_that_begin_alike_are_told_apart():
     spoken = "Six; SIXTEEN; sixty; seis; sechs; dos; double dos; tres; triple trois; zéro; zero; fünf; sixth; doubles"
     assert normalise(spoken)[0] == "6; 16; 60; 6; 6; 2; 22; 3; 333; 0; 0; 5; sixth; doubles"
