op4_pii: run the first screen once per 8 MB of text

Symptom: Finding personal data still took 44 CPU seconds per GB, 27 of them in Python.
Evidence: The first screen was compiled anew for every 1 MB of text, which in a profile cost more than the scan itself.
Fix: That screen copies no text, so it now takes 8 MB at once. The texts that pass it still go on in groups of 1 MB. Results are unchanged.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 471 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3041 -> 572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,11 +9,13 @@ the detectors, so Python's much slower patterns only search texts in which they
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+from tallyhall.llm import arrays
 from tallyhall.llm.deobfuscation import CASCADE, COMMON_DOMAINS, TRANSDUCERS, Transducer, normalise, normalise_all
 from tallyhall.llm.text import text_function
 
@@ -38,6 +40,11 @@ _SHAPES = {
 }
 _ANY_SHAPE = "|".join(_SHAPES[kind] for kind in KINDS)
 
+# Arrow compiles a pattern at every call. The first screen copies no text, so it can take much at once.
+# Suspects are copied and their spans held as Python objects, so they go on in small groups.
+_SCREEN_BYTES = 8 << 20
+_GROUP_BYTES = 1 << 20
+
 # What tells an address from a web site in prose: a mail provider, the words before it, and its local part.
 _MAIL_PROVIDERS = frozenset("aol gmail gmx googlemail hotmail icloud outlook proton protonmail yahoo yandex".split())
 _MAIL_CUE = re.compile(r"\b(?:e-?mail|mail|contact|write)(?: to| is)?:? \Z", re.IGNORECASE)
@@ -53,14 +60,14 @@ def personal_data_spans(text: Column | str) -> Column:
     leftmost matches of each kind that do not overlap, less those that fail the kind's check: IP parts up to
     255, 13 to 19 card digits that pass Luhn, 9 to 15 phone digits.
     """
-    return text_function(lambda texts: pa.array(_find_all(texts), pa.list_(_ARROW_SPAN)), _SPANS, text)
+    return text_function(_find_in_groups, _SPANS, text, _SCREEN_BYTES)
 
 
 def redacted(text: Column | str) -> Column:
     """The text with each span replaced by its kind, as in ``<EMAIL>``; overlapping spans become one."""
 
     def redact_all(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_redact, texts.to_pylist(), _find_all(texts)), pa.string())
+        return pa.array(map(_redact, texts.to_pylist(), _find_all(texts, _screen(texts))), pa.string())
 
     return text_function(redact_all, "string", text)
 
@@ -89,10 +96,22 @@ def find_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> li
     return [(*span, span not in plain) for span in ordered]
 
 
-def _find_all(texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
+def _screen(texts: pa.Array) -> pa.BooleanArray:
+    return pc.match_substring_regex(texts, _SCREEN)
+
+
+def _find_in_groups(texts: pa.Array) -> pa.Array:
+    """Screen all texts at once, then search them in runs that hold about ``_GROUP_BYTES`` of suspects."""
+    is_suspect = _screen(texts)
+    sizes = pc.if_else(is_suspect, pc.binary_length(texts), 0).to_numpy()
+    cuts = arrays.run_bounds(sizes.cumsum() // _GROUP_BYTES)
+    groups = ((texts[start:end], is_suspect[start:end]) for start, end in pairwise(cuts))
+    return pa.concat_arrays([pa.array(_find_all(*group), pa.list_(_ARROW_SPAN)) for group in groups])
+
+
+def _find_all(texts: pa.Array, is_suspect: pa.BooleanArray) -> list[list[tuple[str, int, int, bool]]]:
     found = [[] for _ in range(len(texts))]
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, _SCREEN)).to_numpy()
-    suspects = texts.take(rows)
+    rows, suspects = pc.indices_nonzero(is_suspect).to_pylist(), texts.filter(is_suspect)
     normalised, needed = normalise_all(suspects)
     has_shape = pc.or_kleene(*(pc.match_substring_regex(form, _ANY_SHAPE) for form in (suspects, normalised)))
     for suspect in pc.indices_nonzero(has_shape).to_pylist():

@@ -113,6 +113,11 @@ def test_a_disguise_that_another_hides_or_that_has_odd_characters_gets_through(s
         assert (0, len(row.text), True) in [span[1:] for span in row.spans], row.text
 
 
+def spans_of_batch(texts):
+    found = personal_data._find_in_groups(pa.array(texts, pa.string())).to_pylist()
+    return [[tuple(span.values()) for span in spans] for spans in found]
+
+
 PIECES = [
     *PARTS,
     *"\v\n[])0lOſß’\N{KELVIN SIGN}\N{ZERO WIDTH SPACE}",
@@ -127,7 +132,7 @@ def test_screening_a_batch_gives_what_searching_each_text_gives(texts):
     batch = pa.array(texts, pa.string())
     for text, normalised in zip(texts, normalise_all(batch)[0].to_pylist(), strict=True):
         assert (normalised or text) == normalise(text)[0]
-    assert personal_data._find_all(batch) == list(map(find_spans, texts))
+    assert personal_data._find_all(batch, personal_data._screen(batch)) == list(map(find_spans, texts))
 
 
 def test_the_shortest_identifiers_are_found_among_null_empty_and_repeated_rows(spark):
@@ -149,12 +154,12 @@ def searched(monkeypatch):
 
 def test_a_text_is_searched_only_by_the_steps_that_it_needs(searched):
     texts = ["Built in 1984 for 2.50 a foot.", "Write to ann@example.org.", "Two of them came."]
-    assert personal_data._find_all(pa.array(texts)) == [[], [("email", 9, 24, False)], []]
+    assert spans_of_batch(texts) == [[], [("email", 9, 24, False)], []]
     assert sorted(searched) == sorted(texts[1:])
 
 
 def test_everyday_words_cause_a_search_only_as_part_of_a_number(searched):
-    assert personal_data._find_all(pa.array(["Un chat et un chien.", "Oh, solo uno de ellos es null."])) == [[], []]
+    assert spans_of_batch(["Un chat et un chien.", "Oh, solo uno de ellos es null."]) == [[], []]
     assert searched == []
     numbers = {"un, UN": "11", "double oh": "00", "uno 2 3 null": "1230", "oh dot oh": "0.0", "un deux": "12"}
     assert normalise_all(pa.array(list(numbers)))[0].to_pylist() == list(numbers.values())
@@ -166,6 +171,20 @@ def test_screens_have_no_long_counted_repeats_yet_let_long_addresses_through():
     assert normalise_all(pa.array(texts))[0].to_pylist() == [normalise(text)[0] for text in texts]
 
 
+def test_suspects_are_searched_in_small_groups_and_keep_their_rows(monkeypatch):
+    sizes = []
+
+    def measured(suspects):
+        sizes.append(suspects.nbytes)
+        return normalise_all(suspects)
+
+    monkeypatch.setattr(personal_data, "normalise_all", measured)
+    texts = ["word " * (2000 + number) + ("end" if number % 3 else "10.0.0.1") for number in range(600)]
+    wanted = [[] if text.endswith("end") else [("ip", len(text) - 8, len(text), False)] for text in texts]
+    assert spans_of_batch(texts) == wanted
+    assert len(sizes) == 3 and max(sizes) < 1.1 * personal_data._GROUP_BYTES
+
+
 def test_number_words_that_begin_alike_are_told_apart():
     spoken = "Six; SIXTEEN; sixty; seis; sechs; dos; double dos; tres; triple trois; zéro; zero; fünf; sixth; doubles"
     assert normalise(spoken)[0] == "6; 16; 60; 6; 6; 2; 22; 3; 333; 0; 0; 5; sixth; doubles"
