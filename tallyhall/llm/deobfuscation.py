op4_pii: rewrite a text that holds an identifier only once

Symptom: With per-step screening, non-Latin text that holds an address had become slower than without it.
Evidence: Such a text was rewritten character by character twice: once to screen it, and once more to get its offsets.
Fix: The offsets of the first pass are kept, as integer arrays so that those of a whole group stay small. Results are unchanged.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 471 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3041 -> 572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,14 +3,19 @@
 import html
 import re
 import unicodedata
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Maps a span of a rewritten text to the span that it was made from.
+WayBack = Callable[[int, int], tuple[int, int]]
+
 # Cyrillic and Greek letters, dots and dashes that look like the ASCII character they are listed under.
 _LOOKALIKES = {
     "A": "АΑ", "B": "ВΒ", "C": "С", "E": "ЕΕ", "H": "НΗ", "I": "ІΙ", "J": "Ј", "K": "КΚ", "M": "МΜ",
@@ -78,21 +83,23 @@ COMMON_DOMAINS = (
 
 @dataclass
 class Edits:
-    """Where a transducer changed the length of a text, as (start, end) before and after."""
+    """Where a transducer changed the length of a text, as starts and ends before and after."""
 
-    sources: list[tuple[int, int]] = field(default_factory=list)
-    targets: list[tuple[int, int]] = field(default_factory=list)
+    source_starts: array = field(default_factory=lambda: array("q"))
+    source_ends: array = field(default_factory=lambda: array("q"))
+    target_starts: array = field(default_factory=lambda: array("q"))
+    target_ends: array = field(default_factory=lambda: array("q"))
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The characters from which a non-empty span of the output was made."""
         return self._source_of(start)[0], self._source_of(end - 1)[1]
 
     def _source_of(self, position: int) -> tuple[int, int]:
-        edit = bisect_right(self.targets, position, key=lambda target: target[0]) - 1
+        edit = bisect_right(self.target_starts, position) - 1
         if edit >= 0:
-            if position < self.targets[edit][1]:
-                return self.sources[edit]
-            position += self.sources[edit][1] - self.targets[edit][1]
+            if position < self.target_ends[edit]:
+                return self.source_starts[edit], self.source_ends[edit]
+            position += self.source_ends[edit] - self.target_ends[edit]
         return position, position + 1
 
 
@@ -125,8 +132,10 @@ class Transducer:
             parts += (text[read:start], plain)
             read, written = end, written + start - read + len(plain)
             if len(plain) != end - start:
-                edits.sources.append((start, end))
-                edits.targets.append((written - len(plain), written))
+                edits.source_starts.append(start)
+                edits.source_ends.append(end)
+                edits.target_starts.append(written - len(plain))
+                edits.target_ends.append(written)
         return "".join(parts) + text[read:], edits
 
 
@@ -189,37 +198,36 @@ TRANSDUCERS = CASCADE + _ADDRESS_FOLDS
 _ANY_SCREEN = "|".join(transducer.screen for transducer in TRANSDUCERS)
 
 
-def normalise_all(texts: pa.Array) -> tuple[pa.Array, list[list[Transducer]]]:
-    """Each text after the whole cascade, and the transducers that it needed. A text that needed none gives null.
+def normalise_all(texts: pa.Array) -> tuple[pa.Array, list[WayBack]]:
+    """Each text after the whole cascade, or null if it needs no transducer, and each text's way back.
 
     Each transducer screens the texts as the one before left them, since a rewrite can uncover another disguise.
-    Offsets can take far more memory than their text and are not kept; ``normalise`` gives them for one text.
     """
-    needed = [[] for _ in range(len(texts))]
+    trails = [[] for _ in range(len(texts))]
     needs_any = pc.match_substring_regex(texts, _ANY_SCREEN)
     rows, current = pc.indices_nonzero(needs_any), texts.filter(needs_any)
     for transducer in TRANSDUCERS:
         matches = pc.match_substring_regex(current, transducer.screen)
         if matches.true_count:
-            rewritten = (transducer.apply(text.as_py())[0] for text in current.filter(matches))
+            rewritten, ways_back = zip(*(normalise(text.as_py(), [transducer]) for text in current.filter(matches)))
             current = pc.replace_with_mask(current, matches, pa.array(rewritten, texts.type))
-            for row in rows.filter(matches).to_pylist():
-                needed[row].append(transducer)
-    return pc.replace_with_mask(pa.nulls(len(texts), texts.type), needs_any, current), needed
+            for row, way_back in zip(rows.filter(matches).to_pylist(), ways_back):
+                trails[row].append(way_back)
+    normalised = pc.replace_with_mask(pa.nulls(len(texts), texts.type), needs_any, current)
+    return normalised, [partial(_source_span, trail) for trail in trails]
 
 
-def normalise(
-    text: str, transducers: Sequence[Transducer] = TRANSDUCERS
-) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
+def normalise(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> tuple[str, WayBack]:
     """The text after the transducers, and a function that maps its spans back to the source."""
     trail = []
     for transducer in transducers:
         text, edits = transducer.apply(text)
-        trail.append(edits)
+        if edits.target_starts:
+            trail.append(edits.source_span)
+    return text, partial(_source_span, trail)
 
-    def source_span(start: int, end: int) -> tuple[int, int]:
-        for edits in reversed(trail):
-            start, end = edits.source_span(start, end)
-        return start, end
 
-    return text, source_span
+def _source_span(trail: list[WayBack], start: int, end: int) -> tuple[int, int]:
+    for way_back in reversed(trail):
+        start, end = way_back(start, end)
+    return start, end

@@ -8,7 +8,7 @@ the detectors, so Python's much slower patterns only search texts in which they
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from tallyhall.llm import arrays
-from tallyhall.llm.deobfuscation import CASCADE, COMMON_DOMAINS, TRANSDUCERS, Transducer, normalise, normalise_all
+from tallyhall.llm.deobfuscation import CASCADE, COMMON_DOMAINS, WayBack, normalise, normalise_all
 from tallyhall.llm.text import text_function
 
 KINDS = ("email", "ip", "card", "phone")
@@ -81,11 +81,11 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({"spans": personal_data_spans(text), "redacted": redacted(text)})
 
 
-def find_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> list[tuple[str, int, int, bool]]:
-    """(kind, start, end, disguised) for one text. ``transducers`` may leave out those that would not change it."""
+def find_spans(text: str, normal_form: tuple[str, WayBack] | None = None) -> list[tuple[str, int, int, bool]]:
+    """(kind, start, end, disguised) for one text. ``normal_form`` is ``normalise(text)``, if already known."""
     plain = set(_detect(text))
     found = set(plain)
-    normalised, source_span = normalise(text, transducers)
+    normalised, source_span = normal_form or normalise(text)
     if normalised != text:
         for kind, start, end in _detect(normalised):
             first, beyond = source_span(start, end)
@@ -112,10 +112,11 @@ def _find_in_groups(texts: pa.Array) -> pa.Array:
 def _find_all(texts: pa.Array, is_suspect: pa.BooleanArray) -> list[list[tuple[str, int, int, bool]]]:
     found = [[] for _ in range(len(texts))]
     rows, suspects = pc.indices_nonzero(is_suspect).to_pylist(), texts.filter(is_suspect)
-    normalised, needed = normalise_all(suspects)
+    normalised, ways_back = normalise_all(suspects)
     has_shape = pc.or_kleene(*(pc.match_substring_regex(form, _ANY_SHAPE) for form in (suspects, normalised)))
     for suspect in pc.indices_nonzero(has_shape).to_pylist():
-        found[rows[suspect]] = find_spans(suspects[suspect].as_py(), needed[suspect])
+        text, rewritten = suspects[suspect].as_py(), normalised[suspect].as_py()
+        found[rows[suspect]] = find_spans(text, (text if rewritten is None else rewritten, ways_back[suspect]))
     return found
 
 

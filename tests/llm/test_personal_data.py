@@ -158,6 +158,12 @@ def test_a_text_is_searched_only_by_the_steps_that_it_needs(searched):
     assert sorted(searched) == sorted(texts[1:])
 
 
+def test_a_text_with_an_identifier_is_rewritten_only_once(searched):
+    text = "ann [at] example.org"
+    assert spans_of_batch([text]) == [[("email", 0, len(text), True)]]
+    assert searched == [text, text, "ann@example.org"]  # One rewrite, then the detectors on both forms.
+
+
 def test_everyday_words_cause_a_search_only_as_part_of_a_number(searched):
     assert spans_of_batch(["Un chat et un chien.", "Oh, solo uno de ellos es null."]) == [[], []]
     assert searched == []
